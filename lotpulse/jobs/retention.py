@@ -26,10 +26,10 @@ def reading_archive(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.READINGS, ["reading_id"], "event_date", event_date)
 
 
-def archive_readings(delivery: DataFrame, archive: KeyedTable) -> None:
-    """Add the readings that the archive lacks. Only the delivery's own dates are looked at."""
+def archive_readings(readings: DataFrame, archive: KeyedTable) -> None:
+    """Add the readings that the archive lacks. Only their own dates are looked at."""
     archive.create()
-    archive.insert_missing(delivery)
+    archive.insert_missing(readings)
 
 
 def archive_contents(archive: KeyedTable) -> DataFrame:

@@ -27,12 +27,18 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def all_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one, over views named like the tables."""
-    return {path.stem: _expanded(path) for path in sorted(_SQL_FOLDER.glob("*.sql"))}
+    return {path.stem: _statement_in(path) for path in sorted(_SQL_FOLDER.glob("*.sql"))}
 
 
-def _expanded(path: Path) -> str:
-    """A file's SQL, with each `${name}` replaced by the subquery in `shared/name.sql`."""
-    return _PLACEHOLDER.sub(
-        lambda match: f"(\n{_expanded(_SQL_FOLDER / 'shared' / f'{match[1]}.sql')})",
-        path.read_text(encoding="utf-8"),
-    )
+def with_shared_parts(sql: str) -> str:
+    """Replace each `${name}` by the content of `shared/name.sql`, in parentheses."""
+
+    def part(match: re.Match) -> str:
+        path = _SQL_FOLDER / "shared" / f"{match[1]}.sql"
+        return f"(\n{_statement_in(path)})"
+
+    return _PLACEHOLDER.sub(part, sql)
+
+
+def _statement_in(path: Path) -> str:
+    return with_shared_parts(path.read_text(encoding="utf-8"))

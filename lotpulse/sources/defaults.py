@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lotpulse import schemas
 
@@ -34,9 +38,15 @@ STANDARD_RULES = (
 
 def default_catalog(spark: SparkSession) -> DataFrame:
     """The ten standard sensor types."""
-    return spark.createDataFrame(list(STANDARD_CATALOG), schemas.CATALOG)
+    return _literal_table(spark, STANDARD_CATALOG, schemas.CATALOG)
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
     """The standard thresholds. Occupancy, light and humidity have none."""
-    return spark.createDataFrame(list(STANDARD_RULES), schemas.RULES)
+    return _literal_table(spark, STANDARD_RULES, schemas.RULES)
+
+
+def _literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows handed over as Arrow, so that reading them in each micro-batch starts no Python."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows)))), fields)

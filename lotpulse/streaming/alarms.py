@@ -84,6 +84,7 @@ def stream_alarm_escalations(
 
     An alarm is escalated once both streams have passed its deadline, and is forgotten then, as
     are acknowledgements too old to match. Each stream may be out of order by less than `disorder`.
+    After a restart, time moves on once each stream has had a new row or a heartbeat.
     """
     graded = graded_readings(readings, rules, "left").select(
         F.col("reading_id").alias("alarm_id"),

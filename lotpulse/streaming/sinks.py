@@ -19,7 +19,11 @@ KEEP_RUNNING: Trigger = {"processingTime": "0 seconds"}
 
 
 def append_sink(
-    rows: DataFrame, checkpoint: str, trigger: Trigger, format: str = "parquet", **options: str
+    rows: DataFrame,
+    checkpoint: str,
+    trigger: Trigger = CATCH_UP,
+    format: str = "parquet",
+    **options: str,
 ) -> StreamingQuery:
     """Append rows with one of Spark's own sinks.
 

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lotpulse.queries.registry import with_shared_parts
 from lotpulse.schemas import TABLES
 
 
@@ -21,7 +22,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(with_shared_parts(statement)))
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:

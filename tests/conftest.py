@@ -10,16 +10,19 @@ import pytest
 from lotpulse.plans.ordered import MIN_SLICE_ROWS_SETTING
 from lotpulse.session import build_session, temporary_settings
 from lotpulse.sources.defaults import default_catalog, default_rules
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session outside UTC, since no result may depend on the zone."""
     session = build_session(
         "lotpulse-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,19 +31,27 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def fleet_dir() -> str:
+    """The provided tables of a small fleet."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """A folder of ordinary tables, and one with more nulls and repeats if it is provided."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("no folder of odd tables")
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Tables full of edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
     return str(folder)
 
 
+@pytest.fixture(params=["fleet", "awkward"])
+def data_dir(request) -> str:
+    """Each of the two folders. The awkward one also takes the paths for large groups."""
+    if request.param == "awkward":
+        request.getfixturevalue("tiny_slices")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="session")
 def catalog(spark):
     return default_catalog(spark)
@@ -53,13 +64,13 @@ def rules(spark):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Make groups of a few dozen rows count as large, so that small tables take the split paths."""
-    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "5"}):
+    """Make a few dozen rows count as a large group, so that small tables get split."""
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "30"}):
         yield
 
 
-@pytest.fixture(params=["whole groups", "split groups"])
+@pytest.fixture(params=["whole", "split"])
 def either_slicing(request):
     """Run a test once on the ordinary paths and once on those for large groups."""
-    if request.param == "split groups":
+    if request.param == "split":
         request.getfixturevalue("tiny_slices")

@@ -8,36 +8,7 @@ from tests.comparing import assert_matches_sql
 QUERIES = all_queries()
 STATEMENTS = all_statements()
 
-# The queries whose plans change when a group is too large for one task.
-SPLITTING = [
-    "aggregate_gaps",
-    "aggregate_history",
-    "alarm_episodes",
-    "alarm_response_times",
-    "alarms_under_rule_changes",
-    "event_rate",
-    "ingest_lag",
-    "late_reading_audit",
-    "proximity_speed_context",
-    "resample_series",
-    "rolling_anomalies",
-    "stream_latched_alarms",
-    "stuck_sensors",
-    "time_weighted_stats",
-    "topic_partition_audit",
-    "value_jumps",
-]
-
-
-def test_every_statement_belongs_to_a_query():
-    assert set(STATEMENTS) <= set(QUERIES)
-
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", SPLITTING)
-def test_splitting_large_groups_changes_nothing(spark, data_dir, tiny_slices, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
