@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluated_once(expression: Column) -> Column:
-    """A column that later filters and projections share instead of repeating.
+def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, in a form in which later filters read `columns` instead of computing them.
 
     The optimizer copies an ordinary column's expression into every filter that mentions it. It
-    can't do so with the output of a generator. Use at most one per `select`.
+    can't do so with the output of a generator.
     """
-    return F.explode(F.array(expression))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.stack(F.lit(1), *columns).alias(*columns))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,6 +19,12 @@ _TEXT_MAP = "map<string, string>"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 
+# What `outline` shortens: a valid string that isn't a name, and a number after its first digit.
+# Other strings are matched too, and kept, so that the search never starts inside one.
+_VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"(?<=[:\s])-?([1-9]|0(?!\d))\d*+(?:\.\d++)?+(?=[\s,}])"
+_OUTLINE = rf'("){_VALID_CONTENT}(")(?!\s*+:)|{_NUMBER}|({_STRING})'
+
 # Spellings of infinity that Spark takes as numbers but the wire format doesn't.
 _FOREIGN_INFINITY = r"INF|\+Inf"
 
@@ -49,6 +55,14 @@ def parsed_cleanly(parsed: Column, text: Column) -> Column:
     )
 
 
+def outline(text: Column) -> Column:
+    """The text with its strings emptied and its numbers cut to one digit.
+
+    Names, kinds and faults stay as they are, so messages of one layout share a few outlines.
+    """
+    return F.regexp_replace(text, _OUTLINE, "$1$2$3$4")
+
+
 def parse_members(text: Column) -> Column:
     """The members of one JSON object as a map of texts; null if `text` is anything else.
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotpulse import schemas
 from lotpulse.functions.values import is_finite, present
 from lotpulse.operators.catalog import sample_readings
-from lotpulse.operators.wire import decode_readings, encode_readings, flatten_readings
+from lotpulse.operators.wire import decode_published, encode_readings
 from lotpulse.sources.topics import Topic
 
 
@@ -29,4 +28,4 @@ def republish_readings(readings: DataFrame, destination: Topic) -> None:
 
 def load_published(spark: SparkSession, topic: Topic) -> DataFrame:
     """Every published message: its `payload` and its decoded fields."""
-    return flatten_readings(decode_readings(topic.read(spark), schemas.PUBLISHED_PAYLOAD))
+    return decode_published(topic.read(spark))

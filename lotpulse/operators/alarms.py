@@ -17,6 +17,8 @@ from lotpulse.operators.readings import once_each
 from lotpulse.plans.lookups import broadcast_if_small
 from lotpulse.plans.ranks import newest_first, top_per_group
 
+DISTANCE = "distance"
+
 # Centimetres below which a distance reading is reported to staff, whatever the rules say.
 PROXIMITY_LIMIT = 50.0
 
@@ -128,10 +130,14 @@ def recent_alarms(
     )
 
 
+def is_proximity_alert(limit: float = PROXIMITY_LIMIT) -> Column:
+    """True for a distance reading that is strictly below `limit` centimetres."""
+    return (F.col("sensor_type") == DISTANCE) & is_finite() & (F.col("value") < limit)
+
+
 def proximity_alerts(readings: DataFrame, limit: float = PROXIMITY_LIMIT) -> DataFrame:
-    """The distance readings of a table or stream that are strictly below `limit` centimetres."""
-    is_distance = F.col("sensor_type") == "distance"
-    return readings.where(is_distance & is_finite() & (F.col("value") < limit))
+    """The readings of a table or stream that put two vehicles closer than `limit` centimetres."""
+    return readings.where(is_proximity_alert(limit))
 
 
 def outbox_entries(alerts: DataFrame) -> DataFrame:

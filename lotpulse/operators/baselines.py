@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,15 @@ from lotpulse.functions.values import is_finite, present, zero_if_below
 from lotpulse.operators.catalog import readings_in_range
 from lotpulse.operators.readings import once_each
 from lotpulse.operators.sensor_faults import OUTLIER_DEVIATIONS
-from lotpulse.plans.ordered import large_group_condition, min_slice_rows, ordered_groups
+from lotpulse.plans.lookups import broadcast_if_small
+from lotpulse.plans.ordered import min_slice_rows, ordered_groups
 from lotpulse.plans.ranks import ranked_median
 from lotpulse.plans.reuse import cached, checkpointed
 from lotpulse.schemas import SERIES
 
+_BASELINE = (
+    "reading_count bigint, kept_count bigint, baseline_mean double, baseline_sd double, rounds int"
+)
 _PEERS = ["parking_lot", "sensor_type"]
 _NEGLIGIBLE_OFFSET = 1e-6
 
@@ -29,25 +35,21 @@ def clipped_baselines(
     A pass discards, for good, all values further than `deviations` from the current mean. The
     column `rounds` counts the passes that discarded something.
 
-    Series of ordinary size are shuffled once and go through all passes where they land. The few
-    that are too large for one task stay spread out, and only their statistics travel.
+    A series of ordinary size goes through all passes in one task. Those that are too large for
+    that stay spread out, and only their statistics travel in each pass.
     """
-    values = readings.where(present(*SERIES) & is_finite()).select("reading_id", *SERIES, "value")
-    is_large = large_group_condition(values, SERIES, ["reading_id"])
-    if is_large is None:
-        clipped = _clip_in_windows(values.distinct(), deviations, max_passes)
-    else:
-        ordinary = _clip_in_windows(values.where(~is_large).distinct(), deviations, max_passes)
-        large = _clip_spread_out(values.where(is_large).distinct(), deviations, max_passes)
-        clipped = ordinary.unionByName(large)
-    is_flat = (F.col("kept_count") > 1) & (F.col("least") == F.col("greatest"))
-    return clipped.select(
-        *SERIES,
-        "reading_count",
-        "kept_count",
-        F.col("mean").alias("baseline_mean"),
-        F.when(is_flat, 0.0).otherwise(F.col("sd")).alias("baseline_sd"),
-        F.col("passes").alias("rounds"),
+    usable = readings.where(present(*SERIES) & is_finite()).select("reading_id", *SERIES, "value")
+    sizes = usable.groupBy(*SERIES).count()
+    large = checkpointed(sizes.where(F.col("count") > min_slice_rows(usable)).select(*SERIES))
+    if large.isEmpty():
+        return _clip_in_memory(usable.distinct(), deviations, max_passes)
+
+    large = broadcast_if_small(large)
+    ordinary, spread_out = (
+        usable.join(large, list(SERIES), side).distinct() for side in ("left_anti", "left_semi")
+    )
+    return _clip_in_memory(ordinary, deviations, max_passes).unionByName(
+        _clip_spread_out(spread_out, deviations, max_passes)
     )
 
 
@@ -86,69 +88,60 @@ def calibration_offsets(
     )
 
 
-def _spread() -> dict[str, Column]:
-    return {
-        "mean": F.avg("value"),
-        "sd": F.stddev_samp("value"),
-        "least": F.min("value"),
-        "greatest": F.max("value"),
-    }
-
-
-def _kept_statistics() -> list[Column]:
-    named = {"kept_count": F.count("*"), **_spread()}
-    return [statistic.alias(name) for name, statistic in named.items()]
-
-
-def _is_outlier(value: str, deviations: float) -> Column:
-    is_far = F.abs(F.col(value) - F.col("mean")) > deviations * F.col("sd")
-    return (F.col("least") < F.col("greatest")) & is_far
-
-
-def _has_outliers(deviations: float) -> Column:
-    return _is_outlier("least", deviations) | _is_outlier("greatest", deviations)
-
-
-def _discard_outliers(values: DataFrame, deviations: float) -> DataFrame:
-    """One pass over values that carry the `_spread` of their series."""
-    passes = F.col("passes") + _has_outliers(deviations).cast("int")
-    return values.where(~_is_outlier("value", deviations)).select(
-        *SERIES, "reading_count", passes.alias("passes"), "value"
+def _clip_in_memory(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    def clip(series: np.ndarray) -> tuple:
+        kept, passes = series, 0
+        while passes < max_passes and kept.min() < kept.max():
+            is_outlier = np.abs(kept - kept.mean()) > deviations * kept.std(ddof=1)
+            if not is_outlier.any():
+                break
+            kept, passes = kept[~is_outlier], passes + 1
+        spread = kept.std(ddof=1) if kept.min() < kept.max() else 0.0
+        return len(series), len(kept), kept.mean(), spread if len(kept) > 1 else None, passes
+
+    @F.pandas_udf(_BASELINE)
+    def clip_each(all_series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, all_series))
+
+    return (
+        values.groupBy(*SERIES)
+        .agg(F.collect_list("value").alias("series"))
+        .select(*SERIES, clip_each("series").alias("baseline"))
+        .select(*SERIES, "baseline.*")
     )
 
 
-def _summarise(kept: DataFrame) -> DataFrame:
-    return kept.groupBy(*SERIES, "reading_count", "passes").agg(*_kept_statistics())
-
-
-def _clip_in_windows(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    series = Window.partitionBy(*SERIES)
-    spread = {name: statistic.over(series) for name, statistic in _spread().items()}
-    kept = values.withColumns({"reading_count": F.count("*").over(series), "passes": F.lit(0)})
-    for _ in range(max_passes):
-        kept = _discard_outliers(kept.withColumns(spread), deviations)
-    return _summarise(kept)
-
-
 def _clip_spread_out(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """The kept values are always those from `least` to `greatest`, so no pass rewrites them.
-
-    The broadcast holds one row per large series, and those number at most `MAX_SLICES`.
-    """
+    """The kept values are always those from `least` to `greatest`, so no pass rewrites them."""
+    statistics = [
+        F.count("*").alias("kept_count"),
+        F.avg("value").alias("baseline_mean"),
+        F.stddev_samp("value").alias("baseline_sd"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    ]
+    is_flat = F.col("least") == F.col("greatest")
+
+    def is_outlier(value: str) -> Column:
+        distance = F.abs(F.col(value) - F.col("baseline_mean"))
+        return ~is_flat & (distance > deviations * F.col("baseline_sd"))
+
+    has_outliers = is_outlier("least") | is_outlier("greatest")
+    is_kept = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
+    rounds = (F.col("rounds") + has_outliers.cast("int")).alias("rounds")
     with cached(values.drop("reading_id")) as spread_out:
         summary = checkpointed(
             spread_out.groupBy(*SERIES).agg(
-                F.count("*").alias("reading_count"), F.lit(0).alias("passes"), *_kept_statistics()
+                F.count("*").alias("reading_count"), F.lit(0).alias("rounds"), *statistics
             )
         )
         for _ in range(max_passes):
-            if summary.where(_has_outliers(deviations)).isEmpty():
+            if summary.where(has_outliers).isEmpty():
                 break
-            kept = spread_out.join(F.broadcast(summary), list(SERIES)).where(
-                F.col("value").between(F.col("least"), F.col("greatest"))
-            )
-            summary = checkpointed(_summarise(_discard_outliers(kept, deviations)))
-    return summary
+            kept = spread_out.join(broadcast_if_small(summary), list(SERIES)).where(is_kept)
+            summary = checkpointed(kept.groupBy(*SERIES, "reading_count", rounds).agg(*statistics))
+    spread = F.when(is_flat & (F.col("kept_count") > 1), 0.0).otherwise(F.col("baseline_sd"))
+    return summary.withColumn("baseline_sd", spread).drop("least", "greatest")
 
 
 def _with_window_median(

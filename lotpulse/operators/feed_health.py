@@ -38,6 +38,7 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
 
     Top-level fields and the fields of objects directly under them are listed; arrays aren't
     entered. Every payload that is one JSON object counts, whether or not it is a valid reading.
+    Messages are counted per outline first, and only the outlines are taken apart.
     """
 
     def describe(members: Column, prefix: Column) -> Column:
@@ -58,15 +59,22 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
         children = F.flatten(F.transform(F.map_entries(objects), describe_children))
         return F.array_union(describe(members, F.lit("")), children)
 
-    fields = let(strict_json.parse_members(strict_json.utf8_text(F.col("payload"))), describe_all)
+    outline = strict_json.outline(strict_json.utf8_text(F.col("payload")))
+    fields = let(strict_json.parse_members(F.col("outline")), describe_all)
     return (
-        messages.select("received_at", F.inline(fields))
-        .groupBy("field_path", "json_kind")
+        messages.groupBy(outline.alias("outline"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
+        .select("*", F.inline(fields))
+        .groupBy("field_path", "json_kind")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 
@@ -156,7 +164,7 @@ def ingest_lag(readings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> D
         "reading_id",
     )
     return (
-        ordered_groups(lags.distinct(), keys, ["lag", "reading_id"], sample_from=lags)
+        ordered_groups(lags, keys, ["lag", "reading_id"], has_copies=True)
         .ranked()
         .rows.groupBy(*keys)
         .agg(
@@ -181,7 +189,7 @@ def late_reading_audit(
     arrivals = readings.where(
         present("sensor_type") & is_finite() & (F.col("event_time") <= F.col("received_at"))
     ).select(*ARRIVAL_ORDER, "sensor_type", "event_time")
-    feed = ordered_groups(arrivals.distinct(), [], ARRIVAL_ORDER, sample_from=arrivals)
+    feed = ordered_groups(arrivals, [], ARRIVAL_ORDER, has_copies=True)
     past_window_end = micros_between("minute", "newest_before") - micros(MINUTE)
     per_minute = (
         feed.preceding(maxima={"newest_before": F.col("event_time")})

@@ -83,9 +83,8 @@ def repair_report(stored: DataFrame, computed: DataFrame) -> DataFrame:
 
 def _uncovered(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     order = ["window_start", "window_end"]
-    spans = windows.select(*keys, *order)
     return (
-        ordered_groups(spans.distinct(), keys, order, sample_from=spans)
+        ordered_groups(windows.select(*keys, *order), keys, order, has_copies=True)
         .preceding(maxima={"gap_start": F.col("window_end")})
         .rows.where(F.col("window_start") > F.col("gap_start"))
         .select(*keys, "gap_start", F.col("window_start").alias("gap_end"))

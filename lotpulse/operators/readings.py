@@ -33,7 +33,7 @@ def series_points(readings: DataFrame, *extra: Column | str) -> DataFrame:
 def ordered_series(readings: DataFrame, *extra: Column | str, reach: int = 1) -> OrderedGroups:
     """Each series' distinct points in event order, ready for window calculations."""
     points = series_points(readings, *extra)
-    return ordered_groups(points.distinct(), SERIES, EVENT_ORDER, reach=reach, sample_from=points)
+    return ordered_groups(points, SERIES, EVENT_ORDER, has_copies=True, reach=reach)
 
 
 def section_cells(

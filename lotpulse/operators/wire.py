@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, NumericType, StringType, StructField, StructType
 
 from lotpulse import schemas
 from lotpulse.functions import strict_json
@@ -24,50 +28,45 @@ def decode_readings(messages: DataFrame, schema: str = schemas.PAYLOAD) -> DataF
     * `bad_timestamp`: no real time in the ISO form;
     * `bad_value`: no finite value.
 
-    A healthy message is parsed once. Only the others are parsed again, member by member.
+    A healthy message is parsed once. Only the others are parsed again, member by member. Any
+    `schema` that includes `BARE_PAYLOAD` gives the same reasons, and a narrow one is faster.
     """
-    text, parsed = F.col("_text"), F.col("_parsed")
-    fields = F.get(parsed["items"], 0)
+    text, parsed, sent = F.col("_text"), F.col("_parsed"), F.col("_sent")
+    is_healthy, members, event_time = F.col("_is_healthy"), F.col("_members"), F.col("_event_time")
     # Spark reads the string "NaN" as a number too, so a value that isn't finite gets a second look.
-    is_healthy = strict_json.parsed_cleanly(parsed, text) & (
-        fields["value"].isNull() | is_finite(fields["value"])
-    )
-    findings = F.struct(
-        is_healthy.alias("is_healthy"),
-        F.when(~is_healthy, strict_json.parse_members(text)).alias("members"),
-        parse_event_time(fields["timestamp"]).alias("event_time"),
-    )
-    typed = strict_json.parse_sealed(text, f"struct<{schema}, seal string>")
+    has_finite_value = is_finite(sent["value"]).eqNullSafe(True)
     examined = (
         messages.withColumn("_text", strict_json.utf8_text(F.col("payload")))
-        .withColumn("_parsed", evaluated_once(typed))
-        .withColumn("_found", evaluated_once(findings))
+        .withColumn("_parsed", strict_json.parse_sealed(text, f"struct<{schema}, seal string>"))
+        .withColumn("_sent", F.get(parsed["items"], 0))
+        .withColumn("_is_healthy", strict_json.parsed_cleanly(parsed, text) & has_finite_value)
+        .withColumn("_members", F.when(~is_healthy, strict_json.parse_members(text)))
+        .withColumn("_event_time", parse_event_time(sent["timestamp"]))
     )
 
-    def has_kind(name: str, *kinds: str) -> Column:
-        kind = strict_json.member_kind(F.col("_found.members"), name)
-        return F.col("_found.is_healthy") | kind.isin(*kinds)
-
-    is_object = F.col("_found.is_healthy") | F.col("_found.members").isNotNull()
-    event_time = F.col("_found.event_time")
-    value = F.when(has_kind("value", "number"), fields["value"])
-    metadata = strict_json.last_per_name(fields["metadata"])
-    reading = (
-        fields.dropFields("seal")
-        .withField("value", value)
-        .withField("location", F.when(has_kind("location", "object"), fields["location"]))
-        .withField("metadata", F.when(has_kind("metadata", "object"), metadata))
-        .withField("event_time", event_time)
-    )
+    def was_sent_as(name: str, *kinds: str) -> Column:
+        return is_healthy | strict_json.member_kind(members, name).isin(*kinds)
+
+    def readable(field: StructField) -> Column:
+        content = sent[field.name]
+        if isinstance(field.dataType, StringType):
+            return content
+        if isinstance(field.dataType, MapType):
+            content = strict_json.last_per_name(content)
+        kind = "number" if isinstance(field.dataType, NumericType) else "object"
+        return F.when(was_sent_as(field.name, kind), content)
+
+    is_object = is_healthy | members.isNotNull()
+    fields = (readable(field).alias(field.name) for field in StructType.fromDDL(schema))
+    reading = F.when(is_object, F.struct(*fields, event_time.alias("event_time")))
     reason = (
-        F.when(~is_object | ~has_kind("value", "number", "null"), "malformed")
-        .when(fields["sensor_type"].isNull(), "missing_type")
+        F.when(~is_object | ~was_sent_as("value", "number", "null"), "malformed")
+        .when(sent["sensor_type"].isNull(), "missing_type")
         .when(event_time.isNull(), "bad_timestamp")
-        .when(value.isNull() | ~is_finite(value), "bad_value")
-    )
-    return examined.select(
-        *messages.columns, F.when(is_object, reading).alias("reading"), reason.alias("reason")
+        .when(~has_finite_value, "bad_value")
     )
+    decoded = examined.select(*messages.columns, reading.alias("reading"), reason.alias("reason"))
+    return evaluated_once(decoded, "reading", "reason")
 
 
 def flatten_readings(decoded: DataFrame) -> DataFrame:
@@ -80,29 +79,39 @@ def quarantine_bad_records(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A reading takes its message's id and receive time. A reject keeps its untouched payload.
     """
-    readings = flatten_readings(decoded.where(F.col("reason").isNull())).select(
+    readings = decoded.where(F.col("reason").isNull()).select(
         F.col("message_id").alias("reading_id"),
-        "sensor_id",
-        "sensor_type",
-        "value",
-        "event_time",
+        "reading.*",
         "received_at",
-        "location",
-        "metadata",
         F.lit("sensor").alias("origin"),
     )
-    rejects = decoded.where(F.col("reason").isNotNull())
-    return readings, rejects.select("message_id", "received_at", "reason", "payload")
+    rejects = decoded.where(F.col("reason").isNotNull()).select(
+        "message_id", "received_at", "reason", "payload"
+    )
+    return readings.drop("timestamp"), rejects
 
 
-def valid_readings(messages: DataFrame) -> DataFrame:
-    """The readings in a table or stream of raw messages."""
-    return quarantine_bad_records(decode_readings(stamp_received(messages)))[0]
+def valid_readings(messages: DataFrame, schema: str = schemas.PAYLOAD) -> DataFrame:
+    """The readings in a table or stream of raw messages, with the fields of `schema`."""
+    readings, _ = quarantine_bad_records(decode_readings(stamp_received(messages), schema))
+    return readings
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that hold no usable reading, with the reason."""
-    return quarantine_bad_records(decode_readings(stamp_received(messages)))[1]
+    decoded = decode_readings(stamp_received(messages), schemas.BARE_PAYLOAD)
+    _, rejects = quarantine_bad_records(decoded)
+    return rejects
+
+
+def messages_mentioning(messages: DataFrame, word: str) -> DataFrame:
+    """The messages that may hold an ASCII word, found without parsing any.
+
+    JSON can spell a letter only as itself or by its code, so no message with the word is missed.
+    """
+    text = F.col("payload").cast("string")
+    escapes = sorted({f"\\u{ord(letter):04x}"[:-1] for letter in word})
+    return messages.where(reduce(or_, map(text.contains, [word, *escapes])))
 
 
 def stamp_received(rows: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -124,3 +133,10 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         "metadata",
     )
     return readings.select(F.to_json(message).alias("value"))
+
+
+def decode_published(messages: DataFrame) -> DataFrame:
+    """Undo `encode_readings` on the column `payload`. Our own messages need no validation."""
+    reading = F.from_json("payload", schemas.PUBLISHED_PAYLOAD)
+    fields = flatten_readings(messages.withColumn("reading", reading))
+    return fields.withColumn("event_time", parse_event_time(F.col("timestamp")))

@@ -40,7 +40,7 @@ def as_of_join(
         .unionByName(entries, allowMissingColumns=True)
     )
     return (
-        ordered_groups(timeline.distinct(), keys, ["_time", "_is_row", "_id"], sample_from=timeline)
+        ordered_groups(timeline, keys, ["_time", "_is_row", "_id"], has_copies=True)
         .preceding(maxima={into: F.col("_entry")})
         .rows.where("_is_row")
         .withColumnsRenamed({new: old for old, new in renamed.items()})

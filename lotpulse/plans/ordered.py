@@ -9,6 +9,9 @@ that share one time. Where the cuts fall never changes a result:
 * running figures are exact because each slice receives the totals of the slices before it.
 
 Groups of ordinary size are not cut, and without a large group the plan is a plain window.
+
+Copies of a row sort next to each other, so dropping them takes no shuffle of its own. Only if the
+sample shows a flood of copies, which no cut could divide, are they merged beforehand.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.lotpulse.minSliceRows"
@@ -41,12 +44,13 @@ class OrderedGroups:
     sliced_rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    in_large_group: Column | None
+    has_copies: bool
+    in_large_group: Column | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced_rows.drop(_SLICE, _SHARED)
+        return self._once_each(self.sliced_rows).drop(_SLICE, _SHARED)
 
     @property
     def window(self) -> WindowSpec:
@@ -74,24 +78,28 @@ class OrderedGroups:
         inputs = {**sums, **maxima}
         fold = {name: F.sum if name in sums else F.max for name in inputs}
         earlier_rows = self.window.rowsBetween(*_EARLIER)
-        rows = self.sliced_rows.withColumns(
+        distinct_rows = self._once_each(self.sliced_rows)
+        rows = distinct_rows.withColumns(
             {name: fold[name](column).over(earlier_rows) for name, column in inputs.items()}
         ).withColumns({name: F.zeroifnull(name) for name in sums})
         if self.in_large_group is not None:
             earlier_slices = self._slice_window.rowsBetween(*_EARLIER)
             rows = self._join_slice_totals(
                 rows,
+                # Copies don't change a maximum, which can therefore be taken before any shuffle.
+                totals_of=distinct_rows if sums else self.sliced_rows,
                 totals=[fold[name](column).alias(name) for name, column in inputs.items()],
                 carried=[fold[name](name).over(earlier_slices).alias(name) for name in inputs],
             ).withColumns(
                 {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
                 | {name: F.greatest(name, f"_carried.{name}") for name in maxima}
             )
-        return replace(self, sliced_rows=rows.drop("_carried"))
+        return replace(self, sliced_rows=rows.drop("_carried"), has_copies=False)
 
     def ranked(self) -> OrderedGroups:
         """Add each row's `rank` in its group, counted from 1, and the `group_size`."""
-        rows = self.sliced_rows.withColumns(
+        distinct_rows = self._once_each(self.sliced_rows)
+        rows = distinct_rows.withColumns(
             {
                 "rank": F.row_number().over(self.window).cast("bigint"),
                 "group_size": F.count("*").over(self.window.rowsBetween(*_ALL)),
@@ -100,6 +108,7 @@ class OrderedGroups:
         if self.in_large_group is not None:
             rows = self._join_slice_totals(
                 rows,
+                totals_of=distinct_rows,
                 totals=[F.count("*").alias("size")],
                 carried=[
                     F.sum("size").over(self._slice_window.rowsBetween(*_EARLIER)).alias("before"),
@@ -111,34 +120,46 @@ class OrderedGroups:
                     "group_size": F.coalesce("_carried.size", "group_size"),
                 }
             )
-        return replace(self, sliced_rows=rows.drop("_carried"))
+        return replace(self, sliced_rows=rows.drop("_carried"), has_copies=False)
 
     @property
     def _slice_window(self) -> WindowSpec:
         return _partitioned_by(self.keys).orderBy(_SLICE)
 
+    def _once_each(self, rows: DataFrame) -> DataFrame:
+        if not self.has_copies:
+            return rows
+        position = F.struct(*self.order)
+        is_copy = F.lag(position).over(self.window).eqNullSafe(position)
+        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
     def _with_neighbours(self, columns: Mapping[str, Column], owner: int) -> OrderedGroups:
-        """Copy the rows before each cut into the next slice, and keep the copy that saw enough."""
+        """Lend the rows before each cut to the next slice, and keep the version that saw enough."""
         if self.in_large_group is None:
-            return replace(self, sliced_rows=self.sliced_rows.withColumns(dict(columns)))
-        copies = F.when(F.col(_SHARED), F.lit([0, 1])).otherwise(F.lit([0]))
-        rows = (
-            self.sliced_rows.withColumn("_copy", F.explode(copies))
-            .withColumn(_SLICE, F.col(_SLICE) + F.col("_copy"))
-            .withColumns(dict(columns))
-            .where(~F.col(_SHARED) | (F.col("_copy") == owner))
-        )
-        if owner:
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) - F.col("_copy"))
-        return replace(self, sliced_rows=rows.drop("_copy"))
+            rows = self._once_each(self.sliced_rows).withColumns(dict(columns))
+        else:
+            moves = F.when(F.col(_SHARED), F.lit([0, 1])).otherwise(F.lit([0]))
+            lent = self.sliced_rows.withColumn("_moved", F.explode(moves))
+            rows = (
+                self._once_each(lent.withColumn(_SLICE, F.col(_SLICE) + F.col("_moved")))
+                .withColumns(dict(columns))
+                .where(~F.col(_SHARED) | (F.col("_moved") == owner))
+            )
+            if owner:
+                rows = rows.withColumn(_SLICE, F.col(_SLICE) - F.col("_moved"))
+        return replace(self, sliced_rows=rows.drop("_moved"), has_copies=False)
 
     def _join_slice_totals(
-        self, rows: DataFrame, totals: Sequence[Column], carried: Sequence[Column]
+        self,
+        rows: DataFrame,
+        totals_of: DataFrame,
+        totals: Sequence[Column],
+        carried: Sequence[Column],
     ) -> DataFrame:
         """Give the rows of large groups a `_carried` struct, computed from one row per slice."""
         slice_id = F.struct(*self.keys, _SLICE)
         per_slice = (
-            self.sliced_rows.where(self.in_large_group)
+            totals_of.where(self.in_large_group)
             .groupBy(*self.keys, _SLICE)
             .agg(*totals)
             .select(slice_id.alias("_slice_id"), F.struct(*carried).alias("_carried"))
@@ -152,52 +173,29 @@ def ordered_groups(
     keys: Sequence[str],
     order: Sequence[str],
     *,
+    has_copies: bool = False,
     reach: int = 1,
     sample_from: DataFrame | None = None,
 ) -> OrderedGroups:
     """Prepare `rows` for calculations in ascending `order` within each group of `keys`.
 
-    `keys` and `order` together must identify a row. Null is a key like any other, and without
-    keys the table is one group. `reach` is the furthest that `look_back` and `look_ahead` read.
+    `keys` and `order` together must identify a row. With `has_copies` a row may be repeated, and
+    is taken once. Null is a key like any other, and without keys the table is one group. `reach`
+    is the furthest that `look_back` and `look_ahead` read.
 
     The rows are counted and sampled right away. If they come out of a shuffle, pass its input as
     `sample_from`: a cheaper table with the same combinations of keys and order, repeated or not.
     """
-    cuts = _choose_cuts(rows if sample_from is None else sample_from, keys, order, reach)
-    if not cuts:
-        return OrderedGroups(rows, tuple(keys), tuple(order), None)
-
-    rows = rows.withColumn("_sort_key", _sort_key(rows, keys, order))
-    sort_key, key_type = F.col("_sort_key"), rows.schema["_sort_key"].dataType.simpleString()
-    cut_list = F.sort_array(
-        F.from_json(
-            F.lit(f"[{','.join(cut for _, cut in cuts)}]"),
-            f"array<struct<last: {key_type}, shared_from: {key_type}>>",
-        )
-    )
-    in_large_group = _group_hash(keys).isin(sorted({group for group, _ in cuts}))
-    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.get(cut_list, passed + step - 1)["last"] < sort_key, passed + step
-        ).otherwise(passed),
-    )
-    is_shared = in_large_group & (F.get(cut_list, F.col(_SLICE))["shared_from"] <= sort_key)
-    sliced = (
-        rows.withColumn(_SLICE, F.when(in_large_group, cuts_passed).otherwise(0))
-        .withColumn(_SHARED, F.coalesce(is_shared, F.lit(False)))
-        .drop("_sort_key")
-    )
-    return OrderedGroups(sliced, tuple(keys), tuple(order), in_large_group)
-
+    large_groups = _large_groups(rows if sample_from is None else sample_from, keys, order, reach)
+    if has_copies and any(group.is_flooded for group in large_groups):
+        rows, has_copies = rows.distinct(), False
 
-def large_group_condition(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
-) -> Column | None:
-    """A test on `keys` for the groups that are too large for one task; None if there are none."""
-    return ordered_groups(rows, keys, identity).in_large_group
+    cuts = [cut for group in large_groups for cut in group.cuts]
+    if not cuts:
+        return OrderedGroups(rows, tuple(keys), tuple(order), has_copies)
+    in_large_group = _group_hash(keys).isin(sorted({group.hash for group in large_groups}))
+    sliced = _sliced(rows, _sort_key(rows, keys, order), cuts, in_large_group)
+    return OrderedGroups(sliced, tuple(keys), tuple(order), has_copies, in_large_group)
 
 
 def min_slice_rows(rows: DataFrame) -> int:
@@ -205,12 +203,13 @@ def min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _choose_cuts(
+def _large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
-) -> list[tuple[int, str]]:
-    """For each cut, its group's hash and, as JSON, the sort keys that bound its shared rows.
+) -> list[Row]:
+    """For each group larger than a slice: its `hash`, its `cuts`, and if it `is_flooded` by copies.
 
-    Both bounds are sampled rows, `reach - 1` samples apart, so at least `reach` rows are shared.
+    A cut is the JSON of the two sort keys that bound its shared rows. Both are sampled rows,
+    `reach - 1` samples apart, so at least `reach` rows are shared.
     """
     shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_slices = min(SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions, MAX_SLICES)
@@ -220,23 +219,52 @@ def _choose_cuts(
         return []
 
     per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_SHARED_ROW * reach)
-    large_groups = (
+
+    def cut_after(sample: Column, index: Column) -> Column:
+        shared_from = F.get("samples", index - reach + 1)
+        cut = F.struct(sample.alias("last"), shared_from.alias("shared_from"))
+        return F.when((index + 1) % per_slice == 0, F.to_json(cut))
+
+    return (
         rows.select(*keys, *order)
         .sample(fraction=min(1.0, per_slice / slice_rows), seed=0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(_sort_key(rows, keys, order))).alias("samples"))
-        .where(F.size("samples") > per_slice)
+        .agg(
+            F.count("*").alias("drawn"),
+            F.sort_array(F.collect_set(_sort_key(rows, keys, order))).alias("samples"),
+        )
+        .where(F.col("drawn") > per_slice)
+        .select(
+            _group_hash(keys).alias("hash"),
+            F.array_compact(F.transform("samples", cut_after)).alias("cuts"),
+            (F.col("drawn") - F.size("samples") > per_slice).alias("is_flooded"),
+        )
+        .collect()
     )
-    cuts = F.transform(
-        F.sequence(F.lit(per_slice), F.size("samples") - 1, F.lit(per_slice)),
-        lambda last: F.to_json(
-            F.struct(
-                F.element_at("samples", last).alias("last"),
-                F.element_at("samples", last - reach + 1).alias("shared_from"),
-            )
-        ),
+
+
+def _sliced(
+    rows: DataFrame, sort_key: Column, cuts: Sequence[str], in_large_group: Column
+) -> DataFrame:
+    """Number the slices of large groups by binary search in the cuts, and mark the shared rows."""
+    rows = rows.withColumn("_sort_key", sort_key)
+    key, key_type = F.col("_sort_key"), rows.schema["_sort_key"].dataType.simpleString()
+    cut_type = f"array<struct<last: {key_type}, shared_from: {key_type}>>"
+    cut_list = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
+    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+    cuts_passed = F.aggregate(
+        halving_steps,
+        F.lit(0),
+        lambda passed, step: F.when(
+            F.get(cut_list, passed + step - 1)["last"] < key, passed + step
+        ).otherwise(passed),
+    )
+    is_shared = in_large_group & (F.get(cut_list, F.col(_SLICE))["shared_from"] <= key)
+    return (
+        rows.withColumn(_SLICE, F.when(in_large_group, cuts_passed).otherwise(0))
+        .withColumn(_SHARED, F.coalesce(is_shared, F.lit(False)))
+        .drop("_sort_key")
     )
-    return large_groups.select(_group_hash(keys), F.explode(cuts)).collect()
 
 
 def _sort_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -11,10 +11,10 @@ ARRIVAL_ORDER = ("received_at", "reading_id")
 
 LOCATION = "struct<parking_lot: string, floor: string, section: string>"
 
-PAYLOAD = (
-    "sensor_id string, sensor_type string, value double, timestamp string, "
-    f"location {LOCATION}, metadata map<string, string>"
-)
+# The fields that decide whether a message is valid, and wider choices for jobs that need more.
+BARE_PAYLOAD = "sensor_type string, value double, timestamp string"
+PLACED_PAYLOAD = f"{BARE_PAYLOAD}, location {LOCATION}"
+PAYLOAD = f"sensor_id string, {PLACED_PAYLOAD}, metadata map<string, string>"
 PUBLISHED_PAYLOAD = f"reading_id bigint, {PAYLOAD}"
 
 MESSAGES = (

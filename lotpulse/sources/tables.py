@@ -35,7 +35,8 @@ class Tables:
         stored = self.read("sensor_messages")
         messages = self.stream("sensor_messages") if streaming else stored
         cores = self.spark.sparkContext.defaultParallelism
-        return messages.repartition(cores) if stored.rdd.getNumPartitions() < cores else messages
+        would_idle = stored.rdd.getNumPartitions() < cores / 2
+        return messages.repartition(cores) if would_idle else messages
 
     @property
     def messages(self) -> DataFrame:

@@ -12,14 +12,16 @@ from lotpulse.functions.thresholds import is_critical
 from lotpulse.functions.times import HOUR, MINUTE, QUARTER_HOUR, SECOND, interval_text, plus
 from lotpulse.functions.values import LOCATION_FIELDS, clock_within, present
 from lotpulse.operators.alarms import (
+    DISTANCE,
     graded_readings,
     outbox_entries,
     proximity_alerts,
     threshold_alarms,
 )
 from lotpulse.operators.catalog import DEFAULT_LOCATION
-from lotpulse.operators.wire import valid_readings
+from lotpulse.operators.wire import messages_mentioning, valid_readings
 from lotpulse.plans.reuse import CacheScope
+from lotpulse.schemas import PLACED_PAYLOAD
 from lotpulse.session import temporary_settings
 from lotpulse.sources.stores import SnapshotTable
 from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink, folding_sink
@@ -47,7 +49,7 @@ def stream_alarms(
     messages: DataFrame, rules: DataFrame, table: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append an unacknowledged alarm to `table` for each valid message that reaches a threshold."""
-    alarms = threshold_alarms(valid_readings(messages), rules).select(
+    alarms = threshold_alarms(valid_readings(messages, PLACED_PAYLOAD), rules).select(
         F.col("reading_id").alias("alarm_id"),
         "event_time",
         F.col("received_at").alias("raised_at"),
@@ -65,7 +67,8 @@ def alert_outbox(
     messages: DataFrame, outbox: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append a notification to `outbox` for each proximity alert. Nothing is sent from here."""
-    entries = outbox_entries(proximity_alerts(valid_readings(messages)))
+    distances = valid_readings(messages_mentioning(messages, DISTANCE), PLACED_PAYLOAD)
+    entries = outbox_entries(proximity_alerts(distances))
     return append_sink(entries, checkpoint, trigger, path=outbox)
 
 

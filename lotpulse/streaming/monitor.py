@@ -12,7 +12,7 @@ from lotpulse.operators.charts import CHART_POINTS, trailing_points
 from lotpulse.operators.wire import valid_readings
 from lotpulse.plans.ranks import newest_first, top_per_group
 from lotpulse.plans.reuse import CacheScope, cached
-from lotpulse.schemas import ARRIVAL_ORDER
+from lotpulse.schemas import ARRIVAL_ORDER, BARE_PAYLOAD
 from lotpulse.sources.stores import KeyedTable, SnapshotTable, hash_bucket, no_rows
 from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink, micro_batch_sink
 
@@ -54,7 +54,7 @@ def stream_monitor_counters(
         target.publish(_figures(counters))
         return counters
 
-    arrivals = valid_readings(messages).select("sensor_type", "received_at")
+    arrivals = valid_readings(messages, BARE_PAYLOAD).select("sensor_type", "received_at")
     return folding_sink(arrivals, step, _TYPE_COUNTERS, checkpoint, trigger)
 
 
@@ -79,7 +79,7 @@ def stream_latest_values(
     target.create(with_defaults(no_rows(messages.sparkSession, _LATEST)))
     arrival = F.struct(F.col("received_at").alias("updated_at"), "reading_id", "value")
     latest = (
-        known_readings(valid_readings(messages), catalog)
+        known_readings(valid_readings(messages, BARE_PAYLOAD), catalog)
         .groupBy("sensor_type")
         .agg(F.max(arrival).alias("last"))
         .select("sensor_type", "last.*")
@@ -119,7 +119,7 @@ def stream_trailing_points(
             points = arrived.unionByName(buffered)
             target.upsert(trailing_points(points, limit, ["sensor_type"], ARRIVAL_ORDER))
 
-    points = known_readings(valid_readings(messages), catalog).select(*columns)
+    points = known_readings(valid_readings(messages, BARE_PAYLOAD), catalog).select(*columns)
     return micro_batch_sink(points, merge, checkpoint, trigger)
 
 

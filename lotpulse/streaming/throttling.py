@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from lotpulse.functions.times import MINUTE, plus
-from lotpulse.functions.values import LOCATION_FIELDS
+from lotpulse.functions.times import MINUTE, micros, plus
+from lotpulse.functions.values import LOCATION_FIELDS, present
 from lotpulse.operators.alarms import proximity_alerts
-from lotpulse.plans.ordered import min_slice_rows, ordered_groups
+from lotpulse.plans.ordered import min_slice_rows
+from lotpulse.plans.ranks import top_per_group
 from lotpulse.plans.reuse import CacheScope, checkpointed
 from lotpulse.schemas import ARRIVAL_ORDER, LOCATION
 from lotpulse.sources.stores import BatchLog
@@ -21,10 +23,11 @@ _SENT_ALERTS = (
     "reading_id bigint, parking_lot string, floor string, section string, value double, "
     "sent_at timestamp, held_back bigint"
 )
-# Per section: its last sent alert's time and number, and its last alert's number and id.
-_PAUSES = (
-    f"place {LOCATION}, sent_at timestamp, sent_number bigint, last_number bigint, last_id bigint"
-)
+# As structs, alerts compare in order of arrival, and places are equal even with null fields.
+_ALERT = "struct<received_at: timestamp, reading_id: bigint, value: double>"
+# Per section: when its next alert may go out, how many it has held back, and the last one seen.
+_PAUSES = f"place {LOCATION}, due_at timestamp, held_back bigint, last_seen {_ALERT}"
+_AT_START = ("place", "due_at", "held_back")
 
 
 def sent_alerts_table(spark: SparkSession, path: str) -> BatchLog:
@@ -42,98 +45,96 @@ def stream_throttled_alerts(
     """Append a section's alert to the outbox if the last one sent is at least `pause` older.
 
     Readings must come in order of arrival. An alert that is held back doesn't extend the pause.
-    Alerts are numbered per section, so `held_back` is the distance between two sent numbers.
     """
     outbox.create()
 
     def step(batch: DataFrame, pauses: DataFrame, batch_id: int, cache: CacheScope) -> DataFrame:
-        alerts = cache(_numbered(batch, pauses))
-        sent = _pick_sent(alerts, pause, cache)
-        previous = F.lag("number").over(Window.partitionBy("place").orderBy("number"))
-        held_back = F.col("number") - F.coalesce(previous, "sent_number", F.lit(0)) - 1
-        entries = sent.select(
-            "reading_id",
-            "place.*",
-            "value",
-            F.col("received_at").alias("sent_at"),
-            held_back.alias("held_back"),
-        )
-        outbox.append(entries, batch_id)
-        return _next_pauses(pauses, alerts, sent)
-
-    # As a struct, the place compares equal to itself even where its fields are null.
-    place = F.struct(*LOCATION_FIELDS).alias("place")
-    alerts = proximity_alerts(readings).select(place, *ARRIVAL_ORDER, "value")
-    return folding_sink(alerts, step, _PAUSES, checkpoint, trigger)
-
+        sent, pauses = _throttle(cache(batch.distinct()), pauses, pause, cache)
+        entries = sent.select("place.*", "alert.*", "held_back")
+        outbox.append(entries.withColumnRenamed("received_at", "sent_at"), batch_id)
+        return pauses
 
-def _numbered(batch: DataFrame, pauses: DataFrame) -> DataFrame:
-    """The batch's new alerts with their `number` and their section's last sent alert."""
-    seen = pauses.select(F.col("last_id").alias("reading_id"))
-    unseen = batch.distinct().join(seen, "reading_id", "left_anti")
-    return (
-        ordered_groups(unseen, ["place"], ARRIVAL_ORDER, sample_from=batch)
-        .ranked()
-        .rows.join(pauses, "place", "left")
-        .withColumn("number", F.zeroifnull("last_number") + F.col("rank"))
+    alerts = proximity_alerts(readings).select(
+        F.struct(*LOCATION_FIELDS).alias("place"), F.struct(*ARRIVAL_ORDER, "value").alias("alert")
     )
+    return folding_sink(alerts, step, _PAUSES, checkpoint, trigger)
 
 
-def _is_due(received_at: Column, last_sent_at: Column, pause: timedelta) -> Column:
-    return last_sent_at.isNull() | (received_at >= plus(last_sent_at, pause))
-
-
-def _pick_sent(alerts: DataFrame, pause: timedelta, cache: CacheScope) -> DataFrame:
-    """The alerts to send. Each depends on the one before, so a section's are walked in order.
+def _throttle(
+    alerts: DataFrame, pauses: DataFrame, pause: timedelta, cache: CacheScope
+) -> tuple[DataFrame, DataFrame]:
+    """The alerts to send, and every section's pause afterwards.
 
-    No walk takes in more than a bounded number of alerts. A section with more needs further walks,
-    and each of those skips ahead to the first alert that is due, at least one pause later.
+    Whether an alert is sent depends on the one sent before, so each section's are walked in order.
+    A walk has a bounded number of steps. It nearly always reaches the end of the batch; where it
+    doesn't, another walk goes on from there.
     """
-    walk_length = min_slice_rows(alerts)
-    due = alerts.where(_is_due(F.col("received_at"), F.col("sent_at"), pause))
-    if due.where(F.col("group_size") > walk_length).isEmpty():
-        return cache(_walk(due, pause))
-
-    sent = None
-    while not due.isEmpty():
-        starts = due.groupBy("place").agg(F.min("number").alias("start"))
-        leg = due.join(starts, "place").where(F.col("number") < F.col("start") + walk_length)
-        picked = checkpointed(_walk(leg, pause))
-        sent = picked if sent is None else sent.unionByName(picked)
-        progress = picked.groupBy("place").agg(F.max("received_at").alias("picked_at"))
-        due = alerts.join(progress, "place")
-        due = due.where(_is_due(F.col("received_at"), F.col("picked_at"), pause))
-    return sent
-
-
-def _walk(due: DataFrame, pause: timedelta) -> DataFrame:
-    """Send each section's first alert, and then each one that is a pause after the last sent."""
-    alert = F.struct("number", *ARRIVAL_ORDER, "value", "sent_number")
-    sent = F.aggregate(
-        "queue",
-        F.slice("queue", 1, 1),
-        lambda so_far, candidate: F.when(
-            _is_due(candidate["received_at"], F.element_at(so_far, -1)["received_at"], pause),
-            F.concat(so_far, F.array(candidate)),
-        ).otherwise(so_far),
+    sent = []
+    while True:
+        is_unseen = ~present("last_seen") | (F.col("alert") > F.col("last_seen"))
+        unseen = alerts.join(pauses, "place", "left").where(is_unseen)
+        walked = cache(_walk(_steps(unseen, pause), pause))
+        sent.append(walked.select("place", F.inline("sent")))
+        untouched = pauses.join(walked, "place", "left_anti")
+        pauses = untouched.unionByName(walked.select(*pauses.columns))
+        if walked.where("has_more").isEmpty():
+            return reduce(DataFrame.unionByName, sent), pauses
+        pauses = checkpointed(pauses)
+
+
+def _steps(alerts: DataFrame, pause: timedelta) -> DataFrame:
+    """Each section's `steps` in order of arrival, and whether the list `was_cut` to fit one task.
+
+    Time is divided into laps of one pause from when the section is due, so the alerts to send lie
+    early in their laps. Those early alerts are a step each. All the rest of a lap is one step, with
+    their number and the last of them, so a flood shrinks before it is shuffled.
+    """
+    most_steps = min_slice_rows(alerts)
+    per_lap = math.isqrt(most_steps)
+    since_due = F.unix_micros("alert.received_at") - F.zeroifnull(F.unix_micros("due_at"))
+    alerts = alerts.withColumn("lap", since_due - F.pmod(since_due, F.lit(micros(pause))))
+    early = top_per_group(alerts, ["place", "lap"], [F.asc("alert")], per_lap)
+    rest = (
+        alerts.groupBy(*_AT_START, "lap")
+        .agg(F.max("alert").alias("alert"), (F.count("*") - per_lap).alias("number"))
+        .where(F.col("number") > 0)
+    )
+    steps = rest.unionByName(early.withColumn("number", F.lit(1)).select(*rest.columns))
+    return (
+        top_per_group(steps, ["place"], [F.asc("alert")], most_steps)
+        .groupBy(*_AT_START)
+        .agg(F.sort_array(F.collect_list(F.struct("alert", "number"))).alias("steps"))
+        .withColumn("was_cut", F.size("steps") == most_steps)
     )
-    queues = due.groupBy("place").agg(F.sort_array(F.collect_list(alert)).alias("queue"))
-    return queues.select("place", F.inline(sent))
 
 
-def _next_pauses(pauses: DataFrame, alerts: DataFrame, sent: DataFrame) -> DataFrame:
-    seen_now = alerts.select(
-        "place", F.col("number").alias("last_number"), F.col("reading_id").alias("last_id")
-    )
-    sent_now = sent.select(
-        "place", F.col("received_at").alias("sent_at"), F.col("number").alias("sent_number")
-    )
-    return (
-        pauses.unionByName(seen_now, allowMissingColumns=True)
-        .unionByName(sent_now, allowMissingColumns=True)
-        .groupBy("place")
-        .agg(
-            *(F.max(name).alias(name) for name in ("sent_at", "sent_number", "last_number")),
-            F.max_by("last_id", "last_number").alias("last_id"),
+def _walk(sections: DataFrame, pause: timedelta) -> DataFrame:
+    """Hold or send step by step. A walk is stuck if the alert to send is hidden inside a step."""
+
+    def advance(state: Column, step: Column) -> Column:
+        alert = step["alert"]
+        passed = state.withField("last_seen", alert)
+        held = passed.withField("held_back", state["held_back"] + step["number"])
+        entry = F.struct(alert.alias("alert"), state["held_back"].alias("held_back"))
+        sent = (
+            passed.withField("sent", F.array_append(state["sent"], entry))
+            .withField("due_at", plus(alert["received_at"], pause))
+            .withField("held_back", F.lit(0).cast("bigint"))
         )
+        return (
+            F.when(state["is_stuck"], state)
+            .when(alert["received_at"] < state["due_at"], held)
+            .when(step["number"] == 1, sent)
+            .otherwise(state.withField("is_stuck", F.lit(True)))
+        )
+
+    start = F.struct(
+        "due_at",
+        F.zeroifnull("held_back").alias("held_back"),
+        F.lit(None).cast(_ALERT).alias("last_seen"),
+        F.array().cast(f"array<struct<alert: {_ALERT}, held_back: bigint>>").alias("sent"),
+        F.lit(False).alias("is_stuck"),
     )
+    has_more = (F.col("was_cut") | F.col("end.is_stuck")).alias("has_more")
+    walked = sections.withColumn("end", F.aggregate("steps", start, advance))
+    return walked.select("place", "end.*", has_more)

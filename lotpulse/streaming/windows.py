@@ -12,7 +12,7 @@ from lotpulse.functions.times import MINUTE, interval_text, period_start, plus
 from lotpulse.functions.values import is_finite, present
 from lotpulse.operators.aggregates import window_stats
 from lotpulse.operators.wire import valid_readings
-from lotpulse.schemas import COUNTED_AGGREGATES
+from lotpulse.schemas import BARE_PAYLOAD, COUNTED_AGGREGATES
 from lotpulse.sources.stores import UpsertTarget
 from lotpulse.streaming.feed import quarantine_stream
 from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink, micro_batch_sink
@@ -35,7 +35,7 @@ def stream_window_stats(
     Invalid messages are skipped, and kept in the `quarantine` table if one is given.
     """
     target.create()
-    statistics = window_stats(valid_readings(messages), duration)
+    statistics = window_stats(valid_readings(messages, BARE_PAYLOAD), duration)
     queries = [micro_batch_sink(statistics, target.upsert, f"{checkpoint}/windows", trigger)]
     if quarantine is not None:
         queries.append(quarantine_stream(messages, quarantine, checkpoint, trigger))
