@@ -11,12 +11,17 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results don't depend on these. Microsecond Parquet timestamps carry statistics, so time
-# filters skip row groups; the legacy default has none.
+# Results don't depend on any of these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Microsecond timestamps carry statistics, so that time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every stream runs in a session of its own. These let them share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -12,6 +12,9 @@ from lotpulse.session import build_session, temporary_settings
 from lotpulse.sources.defaults import default_catalog, default_rules
 from tests.awkward_tables import write_awkward_tables
 
+# Tests run many plans over few rows, so the JVM's optimizing compiler would never pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,6 +24,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
