@@ -2,132 +2,174 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lotpulse.functions.times import HOUR, QUARTER_HOUR, period_start, time_frame
-from lotpulse.functions.values import LOCATION_FIELDS, MAX_CLOCK_LAG, clock_within, present
+from lotpulse.functions.times import HOUR, MINUTE, period_start, time_frame
+from lotpulse.functions.values import LOCATION_FIELDS, MAX_CLOCK_LAG, clamp, clock_within, present
 from lotpulse.operators.catalog import readings_in_range
 from lotpulse.operators.readings import once_each
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import SECTION, SERIES
 
-_SENSOR = [*SERIES, *SECTION]
+_SENSOR = (*SERIES, *SECTION)
 
-# Who may share a change: sensors of the type on the floor, in the lot, and across the fleet.
-_PEER_SCOPES = (
+# Who may share a change: the sensors of the section, whatever they measure, and those of the same
+# type on the floor, in the lot and across the fleet.
+_NEIGHBOURHOODS = (
+    SECTION,
     ("sensor_type", "parking_lot", "floor"),
     ("sensor_type", "parking_lot"),
     ("sensor_type",),
 )
-# If this share of a section's other sensors move too, whatever they measure, the change is real.
-_SECTION_QUORUM = 1 / 3
+# If this share of the others in any neighbourhood jump too, it is the world that changed. They
+# count from half the size of a shift, and this many times their usual scatter.
+_QUORUM = 1 / 3
+_NEIGHBOUR_STRENGTH = 3.0
+
+# Each line is fitted to this many slots, and needs readings in more than half of them.
+_SLOTS_PER_LINE = 5
+
+# Multiples of a sensor's usual scatter: below the first it is frozen, above the second in turmoil.
+_FROZEN, _TURBULENT = 0.1, 2.0
+
+# Scatter below this share of a type's range is arithmetic noise.
+_NO_SCATTER = 1e-5
 
 
 def sensor_level_shifts(
     readings: DataFrame,
     catalog: DataFrame,
     min_share_of_range: float = 0.08,
-    min_strength: float = 5.0,
-    hold: timedelta = 3 * HOUR,
-    slot: timedelta = QUARTER_HOUR,
+    min_strength: float = 8.0,
+    hold: timedelta = 2 * HOUR,
+    slot: timedelta = 10 * MINUTE,
 ) -> DataFrame:
     """One row per shift: the sensor, the slot `shifted_at`, its levels around it and the `shift`.
 
-    A slot's step is the level just after it less the level just before, net of the slope on both
-    sides, so a smooth daily cycle makes no step. A step is a shift if it is
+    Two parallel lines are fitted, one on either side of every slot. The `shift` is the gap between
+    them, and its `strength` that gap in units of the scatter around them. The daily cycle leaves no
+    gap, and a surge that swells and ebbs leaves much scatter. A gap is a shift if it is
 
-    * large: at least `min_share_of_range`, and `min_strength` times the sensor's median step;
-    * lasting: at least half of it is left an hour later, and no opposite step within `hold` shows
-      it to be one edge of an excursion;
-    * the sensor's own: at least half of it is left after taking off its peers' mean step, at every
-      scope, and the rest of its section stays calm.
+    * clear: at least `min_share_of_range`, and of at least `min_strength`;
+    * between two normal stretches: the sensor is neither frozen nor in turmoil;
+    * lasting: the sensor reports before and after, and no move within `hold` undoes half of it;
+    * the sensor's own: its neighbours don't jump with it.
+
+    The defaults prefer missing a shift that is buried in noise to reporting a false one.
     """
-    steps = checkpointed(_steps(_slot_means(readings, catalog, slot), slot))
-    size, sign = F.abs("step"), F.signum("step")
-    nearby = time_frame(_SENSOR, "slot", -4 * slot, 4 * slot)
-    around = time_frame(_SENSOR, "slot", -hold, hold)
-    opposite = F.when(sign > 0, -F.min("raw_step").over(around)).otherwise(
-        F.max("raw_step").over(around)
-    )
-    shifts = (
-        steps.withColumns({"peak": F.max(size).over(nearby), "opposite": opposite})
-        .where((size == F.col("peak")) & (size >= min_share_of_range * F.col("span")))
-        .where(F.col("strength") >= min_strength)
-        .where((sign * F.col("kept") >= size / 2) & (F.col("opposite") < size * 2 / 3))
-    )
-    for scope in _PEER_SCOPES:
-        shifts = _with_mean_of_others(shifts, steps, scope, F.col("step"))
-        shifts = shifts.where(sign * F.col("others") <= size / 2)
-    is_moving = (F.col("strength") >= min_strength / 2).cast("int")
-    return (
-        _with_mean_of_others(shifts, steps, SECTION, is_moving)
-        .where(F.col("others") < _SECTION_QUORUM)
-        .select(
-            *_SENSOR,
-            F.col("slot").alias("shifted_at"),
-            "level_before",
-            "level_after",
-            F.col("step").alias("shift"),
-            "strength",
-        )
+
+    def within(start: timedelta, end: timedelta) -> WindowSpec:
+        return time_frame(_SENSOR, "shifted_at", start, end)
+
+    size, usual, min_size = F.abs("shift"), F.col("usual"), min_share_of_range * F.col("span")
+    noise = F.greatest(usual, F.col("span") * _NO_SCATTER)
+    is_normal = (F.col("variation") >= _FROZEN * usual) & (F.col("scatter") <= _TURBULENT * noise)
+    strength = F.when(is_normal, size / F.greatest("scatter", noise))
+
+    is_clear = (size >= min_size) & (F.col("strength") >= min_strength)
+    rank = F.struct("strength", "shifted_at")
+    is_peak = rank == F.max(rank).over(within(-_SLOTS_PER_LINE * slot, _SLOTS_PER_LINE * slot))
+    falls, rises = (extreme("move").over(within(-hold, hold)) for extreme in (F.min, F.max))
+    is_kept = F.when(F.col("shift") > 0, -falls).otherwise(rises) < size / 2
+    watched = F.least(*map(F.count("*").over, [within(-hold, -slot), within(slot, hold)]))
+    is_suspect = is_clear & is_peak & is_kept & (watched >= hold / slot / 3)
+    jumps = (size >= _NEIGHBOUR_STRENGTH * noise) & (F.abs("move") >= min_size / 2)
+
+    columns = [*_SENSOR, "shifted_at", "level_before", "level_after", "shift", "strength"]
+    gaps = (
+        _gaps(_slot_levels(readings, catalog, slot), slot)
+        .withColumn("usual", F.median("scatter").over(Window.partitionBy(*_SENSOR)))
+        .withColumn("strength", strength)
+        .select(*columns, is_suspect.alias("is_suspect"), (jumps | is_clear).alias("jumps"))
     )
+    return _unshared(checkpointed(gaps)).select(*columns)
 
 
-def _slot_means(readings: DataFrame, catalog: DataFrame, slot: timedelta) -> DataFrame:
-    is_timely = clock_within(lag=MAX_CLOCK_LAG)
-    usable = readings.where(present("sensor_id", *LOCATION_FIELDS) & is_timely)
+def _slot_levels(readings: DataFrame, catalog: DataFrame, slot: timedelta) -> DataFrame:
+    """Each sensor's mean per slot. Its extremes are left out if it can spare them."""
+    usable = readings.where(
+        present("sensor_id", *LOCATION_FIELDS) & clock_within(lag=MAX_CLOCK_LAG)
+    )
+    trimmed = (F.sum("value") - F.min("value") - F.max("value")) / (F.count("*") - 2)
     return (
         once_each(
             readings_in_range(usable, catalog),
             *SERIES,
             *LOCATION_FIELDS,
             (F.col("range_max") - F.col("range_min")).alias("span"),
-            period_start("event_time", slot).alias("slot"),
+            period_start("event_time", slot).alias("shifted_at"),
             "value",
         )
-        .groupBy(*_SENSOR, "span", "slot")
-        .agg(F.avg("value").alias("mean"))
+        .groupBy(*_SENSOR, "span", "shifted_at")
+        .agg(F.when(F.count("*") > 2, trimmed).otherwise(F.avg("value")).alias("level"))
     )
 
 
-def _steps(means: DataFrame, slot: timedelta) -> DataFrame:
-    """Compare pairs of slots whose centres are all three slots apart, two before and two after."""
+def _gaps(levels: DataFrame, slot: timedelta) -> DataFrame:
+    """Where the lines before and after each slot reach it, and the `scatter` of the worse one.
+
+    `move` is as much of the `shift` as also shows in the two sides' plain means, and `variation`
+    the standard deviation of the quieter side.
+    """
+
+    def line(first: int, last: int) -> Column:
+        frame = time_frame(_SENSOR, "shifted_at", first * slot, last * slot)
+        moments = {
+            "slots": F.count("*"),
+            "time": F.avg("time"),
+            "level": F.avg("level"),
+            "time_variance": F.var_pop("time"),
+            "level_variance": F.var_pop("level"),
+            "covariance": F.covar_pop("time", "level"),
+        }
+        return F.struct(*(moment.over(frame).alias(name) for name, moment in moments.items()))
+
+    before, after = F.col("before"), F.col("after")
+    slope = F.try_divide(
+        before["covariance"] + after["covariance"], before["time_variance"] + after["time_variance"]
+    )
 
-    def level(first: int, last: int) -> Column:
-        return F.avg("mean").over(time_frame(_SENSOR, "slot", first * slot, last * slot))
+    def level_here(side: Column) -> Column:
+        return side["level"] + slope * (F.col("time") - side["time"])
 
-    before, after = F.col("level_before"), F.col("level_after")
-    slope = ((before - F.col("earlier")) + (F.col("later") - after)) / 2
-    usual_step = F.median(F.abs("step")).over(Window.partitionBy(*_SENSOR))
+    def misfit(side: Column) -> Column:
+        explained = slope * (2 * side["covariance"] - slope * side["time_variance"])
+        return F.abs(side["level_variance"] - explained)
+
+    shift, rise = level_here(after) - level_here(before), after["level"] - before["level"]
     return (
-        means.withColumns(
-            {
-                "earlier": level(-5, -4),
-                "level_before": level(-2, -1),
-                "level_after": level(1, 2),
-                "later": level(4, 5),
-            }
-        )
+        levels.withColumn("time", F.col("shifted_at").cast("double"))
+        .withColumns({"before": line(-_SLOTS_PER_LINE, -1), "after": line(1, _SLOTS_PER_LINE)})
+        .where(F.least(before["slots"], after["slots"]) > _SLOTS_PER_LINE / 2)
         .withColumns(
             {
-                "raw_step": after - before,
-                "step": after - before - slope,
-                "kept": F.col("later") - before,
+                "level_before": level_here(before),
+                "level_after": level_here(after),
+                "shift": shift,
+                "move": clamp(shift, F.least(rise, F.lit(0.0)), F.greatest(rise, F.lit(0.0))),
+                "scatter": F.sqrt(F.greatest(misfit(before), misfit(after))),
+                "variation": F.sqrt(F.least(before["level_variance"], after["level_variance"])),
             }
         )
-        .where(present("step"))
-        .withColumn("strength", F.abs("step") / F.greatest(usual_step, F.col("span") / 1000))
     )
 
 
-def _with_mean_of_others(
-    shifts: DataFrame, steps: DataFrame, scope: Sequence[str], value: Column
-) -> DataFrame:
-    """Add `others`: the mean of `value` over the scope's other sensors in the slot, or 0."""
-    totals = steps.groupBy(*scope, "slot").agg(F.sum(value).alias("total"), F.count("*").alias("n"))
-    others = F.zeroifnull(F.try_divide(F.col("total") - value, F.col("n") - 1))
-    return shifts.join(totals, [*scope, "slot"]).withColumn("others", others).drop("total", "n")
+def _unshared(gaps: DataFrame) -> DataFrame:
+    """The suspects that have no quorum of jumping sensors in any of their neighbourhoods."""
+    neighbourhoods = (
+        F.struct(*(F.when(F.lit(name in shared), F.col(name)).alias(name) for name in _SENSOR[1:]))
+        for shared in _NEIGHBOURHOODS
+    )
+    placed = gaps.withColumn("neighbourhood", F.explode(F.array(*neighbourhoods)))
+    others_jumping = F.try_divide(F.count_if("jumps") - 1, F.count("*") - 1)
+    shares = placed.groupBy("neighbourhood", "shifted_at").agg(others_jumping.alias("share"))
+    return (
+        placed.where("is_suspect")
+        .join(shares, ["neighbourhood", "shifted_at"])
+        .groupBy(*gaps.columns)
+        .agg(F.zeroifnull(F.max("share")).alias("share"))
+        .where(F.col("share") < _QUORUM)
+    )
