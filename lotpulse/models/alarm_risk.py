@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from lotpulse.operators.readings import series_points
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import EVENT_ORDER, SERIES
 
-_RIDGE_PENALTY = 1e-3
-_MAX_ITERATIONS = 25
+# With so few inputs, reweighted least squares needs far fewer passes than a gradient method.
+_SOLVER = {"family": "binomial", "regParam": 1e-3, "maxIter": 10, "tol": 1e-2}
 
 # Nearness to the critical level fades over this share of the type's range.
 _NEARNESS_SCALE = 0.1
@@ -38,8 +38,8 @@ def critical_alarm_risk(
     training = training.withColumn("label", F.col("went_critical").cast("double"))
     (base_rate,) = training.agg(F.zeroifnull(F.avg("label"))).first()
     if 0 < base_rate < 1:
-        model = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=_MAX_ITERATIONS).fit(training)
-        scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
+        model = GeneralizedLinearRegression(predictionCol="risk", **_SOLVER).fit(training)
+        scored = model.transform(examples)
     else:
         scored = examples.withColumn("risk", F.lit(base_rate))
     return scored.select(*SERIES, "slot_start", "went_critical", "risk")
@@ -80,9 +80,9 @@ def _examples(readings: DataFrame, rules: DataFrame, catalog: DataFrame) -> Data
         F.ln("readings"),
         critical_between(-HOUR, -QUARTER_HOUR).cast("double"),
     )
-    return slots.withColumns(
-        {
-            "features": array_to_vector(features),
-            "went_critical": critical_between(QUARTER_HOUR, QUARTER_HOUR),
-        }
-    ).where(~F.col("was_critical")).select(*SERIES, "slot_start", "went_critical", "features")
+    return (
+        slots.withColumn("features", array_to_vector(features))
+        .withColumn("went_critical", critical_between(QUARTER_HOUR, QUARTER_HOUR))
+        .where(~F.col("was_critical"))
+        .select(*SERIES, "slot_start", "went_critical", "features")
+    )

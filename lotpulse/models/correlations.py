@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.times import MINUTE, plus
 from lotpulse.operators.readings import section_cells
+from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import SECTION
 
 # A side whose values span less than this is constant, and correlates with nothing.
@@ -26,7 +27,7 @@ def type_correlations(
     Means are matched within a section and slot, which holds at most one per registered type, and
     are summed up before they are shuffled again.
     """
-    cells = section_cells(readings, catalog)
+    cells = checkpointed(section_cells(readings, catalog))
     later_slots = (
         F.struct(
             F.lit(lag).alias("lag_minutes"), plus("slot_start", lag * MINUTE).alias("slot_start")

@@ -20,6 +20,9 @@ from lotpulse.schemas import SECTION
 _LOOK_BACKS = ((1, 1), (3, 2), (7, 4), (15, 8), (27, 16), (96, 0))
 _RIDGE_PENALTY = 0.005
 
+# If the past changes differ by less than this there is nothing to learn, and the solver refuses.
+_MIN_SPREAD = 1e-6
+
 # With this many examples the model is given half its say, and "no change" the other half.
 _EXAMPLES_FOR_HALF_TRUST = 400
 
@@ -52,12 +55,15 @@ def occupancy_forecast(
             array_to_vector(F.array(*rises)).alias("features"),
         )
     )
-    training = examples.where(F.col("slot_start") < F.lit(train_until)).dropna(subset="actual")
-    size = training.count()
-    if size:
+    training = (
+        examples.where(F.col("slot_start") < F.lit(train_until))
+        .dropna(subset="actual")
+        .withColumn("label", F.col("actual") - F.col("known_value"))
+    )
+    size, spread = training.agg(F.count("*"), F.zeroifnull(F.stddev_pop("label"))).first()
+    if spread > _MIN_SPREAD:
         regression = LinearRegression(fitIntercept=False, regParam=_RIDGE_PENALTY, solver="normal")
-        model = regression.fit(training.withColumn("label", F.col("actual") - F.col("known_value")))
-        scored = model.transform(examples)
+        scored = regression.fit(training).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0.0))
     change = F.col("prediction") * size / (size + _EXAMPLES_FOR_HALF_TRUST)
