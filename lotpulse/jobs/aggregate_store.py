@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.times import utc_date
 from lotpulse.functions.values import is_finite
-from lotpulse.operators.aggregates import multi_resolution_history, window_stats
+from lotpulse.operators.aggregates import coarser_history, minute_history, window_stats
 from lotpulse.operators.history import WRITE_ORDER, last_writes, repair_report
 from lotpulse.operators.readings import once_each
 from lotpulse.operators.sketches import hourly_sensor_sketches
@@ -39,10 +39,15 @@ def backfill_aggregates(readings: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def write_zoomable_history(readings: DataFrame, path: str) -> DataFrame:
-    """Write minute, hour and day statistics to a new table, one folder per resolution."""
-    history = multi_resolution_history(readings)
-    history.write.partitionBy("resolution").parquet(path)
-    return readings.sparkSession.read.schema(history.schema).parquet(path).select(*history.columns)
+    """Write minute, hour and day statistics to a new table, one folder per resolution.
+
+    Only the minutes are computed from the readings. The rest is merged from the written minutes.
+    """
+    minutes = minute_history(readings)
+    reader = readings.sparkSession.read.schema(minutes.schema)
+    minutes.write.partitionBy("resolution").parquet(path)
+    coarser_history(reader.parquet(path)).write.partitionBy("resolution").parquet(path, "append")
+    return reader.parquet(path).select(*minutes.columns)
 
 
 def store_sensor_sketches(readings: DataFrame, path: str) -> DataFrame:

@@ -78,7 +78,7 @@ def expire_raw_readings(raw: ExpiringTable, summary: PartitionedTable, cut_off:
         .agg(*value_stats(), F.count("value").alias("value_count"))
         .join(part_ids, "received_date")
     )
-    raw.expire(in_old_dates & is_expired)
+    raw.expire(is_expired, in_old_dates)
 
 
 def hourly_summary(summary: PartitionedTable) -> DataFrame:

@@ -22,7 +22,7 @@ from lotpulse.operators.catalog import known_readings, readings_in_range
 from lotpulse.operators.readings import once_each
 from lotpulse.schemas import SECTION
 
-RESOLUTIONS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
+COARSER_RESOLUTIONS = {"hour": HOUR, "day": DAY}
 
 # The levels of the location hierarchy, by the number of location fields that they use.
 LOCATION_LEVELS = ("fleet", "lot", "floor", "section")
@@ -62,25 +62,32 @@ def window_bounds(windowed: DataFrame) -> DataFrame:
     return windowed.select(*windowed.columns[:at], *bounds, *windowed.columns[at + 1 :])
 
 
-def multi_resolution_history(readings: DataFrame) -> DataFrame:
-    """Minute, hour and day statistics per lot and type. Longer periods are merged from minutes."""
-    keys = ["parking_lot", "sensor_type"]
+def minute_history(readings: DataFrame) -> DataFrame:
+    """Statistics of the distinct readings per lot, type and minute, as `resolution` `minute`."""
     usable = readings.where(
         present("location.parking_lot", "sensor_type", "event_time") & is_finite()
     )
-    minute = period_start("event_time", MINUTE).alias("minute")
+    minute = period_start("event_time", MINUTE).alias("period_start")
+    return (
+        once_each(usable, "location.parking_lot", "sensor_type", minute, "value")
+        .groupBy("parking_lot", "sensor_type", "period_start")
+        .agg(*value_stats())
+        .select(F.lit("minute").alias("resolution"), "*")
+    )
+
+
+def coarser_history(minutes: DataFrame) -> DataFrame:
+    """The hours and days of a `minute_history`, in which every reading keeps the same weight."""
     periods = (
         F.struct(
-            F.lit(name).alias("resolution"), period_start("minute", size).alias("period_start")
+            F.lit(name).alias("resolution"),
+            period_start("period_start", size).alias("period_start"),
         )
-        for name, size in RESOLUTIONS.items()
+        for name, size in COARSER_RESOLUTIONS.items()
     )
     return (
-        once_each(usable, "location.parking_lot", "sensor_type", minute, "value")
-        .groupBy(*keys, "minute")
-        .agg(*value_stats())
-        .select("*", F.inline(F.array(*periods)))
-        .groupBy("resolution", *keys, "period_start")
+        minutes.withColumn("period", F.explode(F.array(*periods)))
+        .groupBy("period.resolution", "parking_lot", "sensor_type", "period.period_start")
         .agg(*merged_value_stats())
     )
 

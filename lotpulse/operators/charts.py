@@ -26,7 +26,6 @@ from lotpulse.functions.times import (
 from lotpulse.functions.values import present, zero_if_below
 from lotpulse.operators.alarms import graded_readings
 from lotpulse.operators.readings import ordered_series, series_points
-from lotpulse.plans.ordered import ordered_groups
 from lotpulse.plans.ranks import newest_first, top_per_group
 from lotpulse.schemas import EVENT_ORDER, SERIES
 
@@ -88,17 +87,22 @@ def resample_series(
     """Each series at the multiples of `step`, by straight lines between neighbouring readings.
 
     Gaps longer than `max_gap` aren't bridged and nothing is extrapolated. Of readings with one
-    event time, the last counts.
+    event time, the last counts. Only the first and last point between two ticks can matter, so the
+    calendar bounds what is shuffled of a series, however much its sensor sends.
     """
-    points = series_points(readings)
-    instants = points.groupBy(*SERIES, "event_time").agg(
-        F.max_by("value", "reading_id").alias("value")
+    latest_id_first = F.bitwise_not("reading_id")
+    following = F.lead("first").over(Window.partitionBy(*SERIES).orderBy("tick"))
+    segments = (
+        series_points(readings)
+        .groupBy(*SERIES, next_tick("event_time", step).alias("tick"))
+        .agg(
+            F.min(F.struct("event_time", latest_id_first, "value")).alias("first"),
+            F.max(F.struct(*EVENT_ORDER, "value")).alias("last"),
+        )
+        .select(*SERIES, "last.*", following.alias("following"))
+        .withColumn("gap", micros_between("event_time", "following.event_time"))
+        .withColumn("rise", F.col("following.value") - F.col("value"))
     )
-    series = ordered_groups(instants, SERIES, ["event_time"], sample_from=points)
-    segments = series.look_ahead(
-        gap=micros_between("event_time", F.lead("event_time").over(series.window)),
-        rise=F.lead("value").over(series.window) - F.col("value"),
-    ).rows
 
     to_first_tick = micros_between("event_time", next_tick("event_time", step))
     covered = F.when(F.col("gap") <= micros(max_gap), F.col("gap") - 1).otherwise(0)

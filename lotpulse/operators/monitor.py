@@ -75,23 +75,23 @@ def last_update(rows: DataFrame, time: str = "received_at") -> DataFrame:
 
 
 def event_rate(readings: DataFrame, period: timedelta = SECOND) -> DataFrame:
-    """Per period with an arrival: events per second, and the events and distinct types so far."""
-    counts = readings.groupBy(
-        period_start("received_at", period).alias("second_start"), "sensor_type"
-    ).agg(F.count("*").alias("events"))
-    counts = checkpointed(counts)
-    debuts = (
-        counts.where(present("sensor_type"))
-        .groupBy("sensor_type")
-        .agg(F.min("second_start").alias("second_start"), F.lit(True).alias("is_debut"))
-    )
-    per_period = (
-        counts.unionByName(debuts, allowMissingColumns=True)
+    """Per period with an arrival: events per second, and the events and distinct types so far.
+
+    One scan counts each period's events and finds the period in which each type first arrived.
+    """
+    is_type_row = F.grouping("sensor_type") == 0
+    per_period = checkpointed(
+        readings.withColumn("period", period_start("received_at", period))
+        .groupingSets([["period"], ["sensor_type"]], "period", "sensor_type")
+        .agg(
+            period_start(F.min("received_at"), period).alias("second_start"),
+            F.when(~is_type_row, F.count("*")).alias("events"),
+        )
         .groupBy("second_start")
-        .agg(F.sum("events").alias("events"), F.count("is_debut").alias("new_types"))
+        .agg(F.sum("events").alias("events"), F.count("sensor_type").alias("new_types"))
     )
     return (
-        ordered_groups(per_period, [], ["second_start"], sample_from=counts)
+        ordered_groups(per_period, [], ["second_start"])
         .preceding(sums={"events_before": F.col("events"), "types_before": F.col("new_types")})
         .rows.select(
             "second_start",

@@ -16,11 +16,14 @@ sample shows a flood of copies, which no cut could divide, are they merged befor
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from lotpulse.plans.reuse import cached
 
 MIN_SLICE_ROWS_SETTING = "spark.lotpulse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -175,18 +178,14 @@ def ordered_groups(
     *,
     has_copies: bool = False,
     reach: int = 1,
-    sample_from: DataFrame | None = None,
 ) -> OrderedGroups:
     """Prepare `rows` for calculations in ascending `order` within each group of `keys`.
 
     `keys` and `order` together must identify a row. With `has_copies` a row may be repeated, and
     is taken once. Null is a key like any other, and without keys the table is one group. `reach`
-    is the furthest that `look_back` and `look_ahead` read.
-
-    The rows are counted and sampled right away. If they come out of a shuffle, pass its input as
-    `sample_from`: a cheaper table with the same combinations of keys and order, repeated or not.
+    is the furthest that `look_back` and `look_ahead` read. The rows are sampled right away.
     """
-    large_groups = _large_groups(rows if sample_from is None else sample_from, keys, order, reach)
+    large_groups = _large_groups(rows, keys, order, reach)
     if has_copies and any(group.is_flooded for group in large_groups):
         rows, has_copies = rows.distinct(), False
 
@@ -208,63 +207,61 @@ def _large_groups(
 ) -> list[Row]:
     """For each group larger than a slice: its `hash`, its `cuts`, and if it `is_flooded` by copies.
 
-    A cut is the JSON of the two sort keys that bound its shared rows. Both are sampled rows,
-    `reach - 1` samples apart, so at least `reach` rows are shared.
+    Groups and cuts are in ascending order. A cut holds, as JSON, the two sort keys that bound its
+    shared rows. Both are sampled rows, `reach - 1` samples apart, so at least `reach` are shared.
     """
     shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_slices = min(SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions, MAX_SLICES)
-    row_count = rows.count()
-    slice_rows = max(min_slice_rows(rows), row_count / most_slices)
-    if row_count <= slice_rows:
-        return []
-
     per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_SHARED_ROW * reach)
 
     def cut_after(sample: Column, index: Column) -> Column:
         shared_from = F.get("samples", index - reach + 1)
-        cut = F.struct(sample.alias("last"), shared_from.alias("shared_from"))
-        return F.when((index + 1) % per_slice == 0, F.to_json(cut))
-
-    return (
-        rows.select(*keys, *order)
-        .sample(fraction=min(1.0, per_slice / slice_rows), seed=0)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("drawn"),
-            F.sort_array(F.collect_set(_sort_key(rows, keys, order))).alias("samples"),
-        )
-        .where(F.col("drawn") > per_slice)
-        .select(
-            _group_hash(keys).alias("hash"),
-            F.array_compact(F.transform("samples", cut_after)).alias("cuts"),
-            (F.col("drawn") - F.size("samples") > per_slice).alias("is_flooded"),
+        cut = F.struct(F.to_json(sample).alias("last"), F.to_json(shared_from).alias("shared_from"))
+        return F.when((index + 1) % per_slice == 0, cut)
+
+    # One scan draws enough for the smallest slices. The draw is then thinned to a fixed size.
+    fraction = min(1.0, per_slice / min_slice_rows(rows))
+    with cached(rows.select(*keys, *order).sample(fraction=fraction, seed=0)) as first_draw:
+        drawn = first_draw.count()
+        if drawn <= per_slice:
+            return []
+        return (
+            first_draw.sample(fraction=min(1.0, most_slices * per_slice / drawn), seed=drawn)
+            .groupBy(*keys)
+            .agg(
+                F.count("*").alias("drawn"),
+                F.sort_array(F.collect_set(_sort_key(rows, keys, order))).alias("samples"),
+            )
+            .where(F.col("drawn") > per_slice)
+            .orderBy(F.get("samples", 0))
+            .select(
+                _group_hash(keys).alias("hash"),
+                F.array_compact(F.transform("samples", cut_after)).alias("cuts"),
+                (F.col("drawn") - F.size("samples") > per_slice).alias("is_flooded"),
+            )
+            .take(MAX_SLICES)
         )
-        .collect()
-    )
 
 
 def _sliced(
-    rows: DataFrame, sort_key: Column, cuts: Sequence[str], in_large_group: Column
+    rows: DataFrame, sort_key: Column, cuts: Sequence[Row], in_large_group: Column
 ) -> DataFrame:
-    """Number the slices of large groups by binary search in the cuts, and mark the shared rows."""
-    rows = rows.withColumn("_sort_key", sort_key)
-    key, key_type = F.col("_sort_key"), rows.schema["_sort_key"].dataType.simpleString()
-    cut_type = f"array<struct<last: {key_type}, shared_from: {key_type}>>"
-    cut_list = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.get(cut_list, passed + step - 1)["last"] < key, passed + step
-        ).otherwise(passed),
-    )
-    is_shared = in_large_group & (F.get(cut_list, F.col(_SLICE))["shared_from"] <= key)
-    return (
-        rows.withColumn(_SLICE, F.when(in_large_group, cuts_passed).otherwise(0))
-        .withColumn(_SHARED, F.coalesce(is_shared, F.lit(False)))
-        .drop("_sort_key")
-    )
+    """Number the slices of large groups by binary search in the cuts, and mark the shared rows.
+
+    Each step of the search is a column of its own, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_sort_key": sort_key, _SLICE: F.when(in_large_group, 0)})
+    key, key_list = F.col("_sort_key"), ArrayType(rows.schema["_sort_key"].dataType)
+
+    def at_slice(sort_keys: Iterable[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(sort_keys)}]"), key_list), F.col(_SLICE))
+
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = cuts[2**power - 1 :: 2 ** (power + 1)]
+        is_beyond = (at_slice(cut.last for cut in midpoints) < key).eqNullSafe(True)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_beyond.cast("int"))
+    is_shared = (at_slice(cut.shared_from for cut in cuts) <= key).eqNullSafe(True)
+    return rows.withColumns({_SHARED: is_shared, _SLICE: F.zeroifnull(_SLICE)}).drop("_sort_key")
 
 
 def _sort_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:

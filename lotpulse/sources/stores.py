@@ -20,6 +20,9 @@ from lotpulse import schemas
 from lotpulse.functions.times import utc_date
 from lotpulse.plans.reuse import cached
 
+# Up to this many partitions, a file in each from every task is cheaper than one more shuffle.
+_FEW_PARTITIONS = 16
+
 
 class UpsertTarget(Protocol):
     """Anything that takes rows by key, with the last write winning."""
@@ -60,7 +63,7 @@ class PartitionedTable:
     def create(self, initial: DataFrame | None = None) -> None:
         """Make the table, empty or with `initial` rows. One that exists is left as it is."""
         rows = self._with_partition(self._empty if initial is None else initial)
-        self._writer(rows).mode("ignore").save(self.path)
+        self._writer(self._arranged(rows)).mode("ignore").save(self.path)
 
     def scan(self) -> DataFrame:
         """The stored rows with their partition column. Filters on it skip whole folders."""
@@ -94,11 +97,11 @@ class PartitionedTable:
         )
 
     def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._arranged(rows).write.format("parquet").partitionBy(self.partition)
+        return rows.write.format("parquet").partitionBy(self.partition)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing joins small partitions into few files and splits a large one over many tasks.
@@ -130,9 +133,14 @@ class KeyedTable(PartitionedTable):
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append one row for each key that isn't stored yet. No stored file is rewritten."""
-        stored = self.read_partitions(self.partitions_of(rows)).select(*self.keys)
-        missing = rows.dropDuplicates(self.keys).join(stored, self.keys, "left_anti")
-        self._writer(self._with_partition(missing)).mode("append").save(self.path)
+        touched = self.partitions_of(rows)
+        stored = self.read_partitions(touched).select(*self.keys)
+        missing = self._with_partition(
+            rows.dropDuplicates(self.keys).join(stored, self.keys, "left_anti")
+        )
+        if len(touched) > _FEW_PARTITIONS:
+            missing = self._arranged(missing)
+        self._writer(missing).mode("append").save(self.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows).sortWithinPartitions(self.partition, *self.keys)
@@ -141,21 +149,33 @@ class KeyedTable(PartitionedTable):
 class ExpiringTable(PartitionedTable):
     """A table from which rows can be taken out again. Its first column must never be null.
 
-    A partition can only be overwritten with at least one row, so one that loses all its rows
-    keeps a blank row, which reads skip.
+    It is meant for bulky rows that come roughly in the order of their partitions, so they are
+    written where they are, without a shuffle. A partition can only be overwritten with at least
+    one row, so one that loses all its rows keeps a blank row, which reads skip.
     """
 
     def scan(self) -> DataFrame:
         """The stored rows with their partition column, without the blank ones."""
         return super().scan().where(F.col(self.columns[0]).isNotNull())
 
-    def expire(self, condition: Column) -> None:
-        """Rewrite the partitions that hold matching rows without them. Others are untouched."""
-        touched = self.scan().where(self._is_in(self.partitions_of(self.scan().where(condition))))
-        survives = ~condition.eqNullSafe(True)
-        blanks = touched.groupBy(self.partition).agg(F.bool_or(survives).alias("has_rows"))
-        blanks = blanks.where(~F.col("has_rows")).select(self.partition)
-        self._overwrite(touched.where(survives).unionByName(blanks, allowMissingColumns=True))
+    def expire(self, condition: Column, in_partitions: Column) -> None:
+        """Rewrite, without them, those of the partitions that hold rows matching `condition`."""
+        is_expired = condition.eqNullSafe(True)
+        touched = (
+            self.scan()
+            .where(in_partitions)
+            .groupBy(self.partition)
+            .agg(F.bool_or(is_expired).alias("some"), F.bool_and(is_expired).alias("all"))
+            .where("some")
+            .collect()
+        )
+        emptied = F.lit([row[0] for row in touched if row["all"]])
+        blanks = self.spark.range(1).select(F.explode(emptied).alias(self.partition))
+        thinned = self.scan().where(self._is_in([row[0] for row in touched if not row["all"]]))
+        self._overwrite(thinned.where(~is_expired).unionByName(blanks, allowMissingColumns=True))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class SnapshotTable(PartitionedTable):

@@ -58,26 +58,20 @@ def advance_latches(graded: DataFrame, still_open: DataFrame) -> DataFrame:
     """The open latches and all new ones, as they stand after the graded readings.
 
     A latch is the part of a run of alarms from its first critical reading on. An open latch enters
-    its series as one critical row that weighs as much as all its readings so far.
+    its series as two rows. The first has no arrival, so it leads the series, and weighs as much as
+    all the latch's readings but the last. The second stands for that last reading, so that a copy
+    of it in this batch isn't counted again.
     """
-    carried = still_open.select(
-        *SERIES,
-        *ARRIVAL_ORDER,
-        "direction",
-        F.lit(CRITICAL).alias("severity"),
-        F.col("worst_value").alias("value"),
-        F.struct("opened_at", "alarm_id", "reading_count").alias("latch"),
-    )
-    unseen = graded.distinct().join(still_open, "reading_id", "left_anti")
+    carried = still_open.withColumns({"severity": F.lit(CRITICAL), "value": F.col("worst_value")})
+    latch = F.struct("opened_at", "alarm_id", "reading_count").alias("latch")
+    heads = carried.select(*graded.columns, latch).drop(*ARRIVAL_ORDER)
+    rows = graded.unionByName(carried.select(*graded.columns))
     series = ordered_groups(
-        unseen.unionByName(carried, allowMissingColumns=True),
-        SERIES,
-        ARRIVAL_ORDER,
-        sample_from=graded.unionByName(carried, allowMissingColumns=True),
+        rows.unionByName(heads, allowMissingColumns=True), SERIES, ARRIVAL_ORDER, has_copies=True
     )
 
     is_alarm = present("severity")
-    weight = F.coalesce("latch.reading_count", F.lit(1))
+    weight = F.coalesce(F.col("latch.reading_count") - 1, F.lit(1))
     opener = F.struct(
         "counted_before",
         F.coalesce("latch.alarm_id", "reading_id").alias("alarm_id"),
@@ -95,7 +89,7 @@ def advance_latches(graded: DataFrame, still_open: DataFrame) -> DataFrame:
             (counted_at_end - opening["counted_before"]).alias("reading_count"),
             badness(F.max(badness("value"))).alias("worst_value"),
             *(F.max(F.struct(*ARRIVAL_ORDER))[name].alias(name) for name in ARRIVAL_ORDER),
-            F.bool_or(~present("latch")).alias("has_changed"),
+            (F.count("*") > 2 * F.count("latch")).alias("has_changed"),
         )
         .where(present("alarm_id"))
     )

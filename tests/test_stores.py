@@ -132,7 +132,7 @@ def test_expiry_moves_old_readings_into_the_summary_once(expiry):
 def test_interrupted_expiry_loses_and_doubles_nothing(expiry, monkeypatch):
     raw, summary = expiry
     with monkeypatch.context() as patch:
-        patch.setattr(raw, "expire", lambda condition: None)
+        patch.setattr(raw, "expire", lambda *conditions: None)
         retention.expire_raw_readings(raw, summary, at(20))
     retention.expire_raw_readings(raw, summary, at(30))
     assert_rows(raw.read().select("reading_id"), [(5,), (5,)])
