@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Microsecond timestamps carry statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark removes an intermediate result from the shared folder once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every stream runs in a session of its own. These let them share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -17,11 +17,12 @@ _LINES = "lines:"
 
 
 def open_topic(address: str) -> Topic:
-    """`kafka://servers/topic?option=value`, or a folder of JSON lines, written `lines:folder`."""
-    url = urlsplit(address)
+    """`kafka://servers/topic` or a folder of JSON lines, `lines:folder`; then `?option=value`."""
+    place, options = _split_options(address)
+    url = urlsplit(place)
     if url.scheme == "kafka":
-        return Topic.kafka(url.netloc, url.path.strip("/"), **dict(parse_qsl(url.query)))
-    return Topic.folder(address.removeprefix(_LINES))
+        return Topic.kafka(url.netloc, url.path.strip("/"), **options)
+    return Topic.folder(place.removeprefix(_LINES), **options)
 
 
 def stream_source(spark: SparkSession, address: str) -> DataFrame:
@@ -59,5 +60,19 @@ def stored(schema: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def streamed(schema: str) -> Callable[[SparkSession, str], DataFrame]:
-    """A function that follows a growing Parquet folder of this schema."""
-    return lambda spark, path: spark.readStream.schema(schema).parquet(path)
+    """A function that follows a growing Parquet folder of this schema.
+
+    The address may end in reader options, such as `?maxBytesPerTrigger=50g` to work off a backlog
+    in batches of bounded size.
+    """
+
+    def follow(spark: SparkSession, address: str) -> DataFrame:
+        folder, options = _split_options(address)
+        return spark.readStream.schema(schema).options(**options).parquet(folder)
+
+    return follow
+
+
+def _split_options(address: str) -> tuple[str, dict[str, str]]:
+    place, _, options = address.partition("?")
+    return place, dict(parse_qsl(options))

@@ -26,9 +26,9 @@ class Topic:
         return cls("kafka", {**address, "startingOffsets": "earliest", **options})
 
     @classmethod
-    def folder(cls, path: str) -> Topic:
+    def folder(cls, path: str, **options: str) -> Topic:
         """A folder of UTF-8 text files with one message per line."""
-        return cls("text", {"path": path})
+        return cls("text", {"path": path, **options})
 
     def write(self, messages: DataFrame) -> None:
         """Add unkeyed messages, given in the column `value`."""

@@ -8,7 +8,7 @@ from lotpulse.sources import addresses
 from lotpulse.sources.stores import aggregate_table
 from lotpulse.sources.topics import from_kafka_records
 from lotpulse.streaming.latches import latch_table
-from tests.building import at, numbered, reading, table
+from tests.building import at, messages, numbered, payload, reading, table
 from tests.comparing import assert_rows, tuples
 
 
@@ -67,6 +67,17 @@ def test_addresses_name_connectors_and_their_options(spark):
     assert store.options == {"keyspace": "telemetry", "table": "minutes"}
 
 
+def test_an_address_can_bound_the_size_of_batches(spark, tmp_path):
+    for value in (10, 20, 60):
+        messages(spark, [payload(value)]).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+    run(
+        f"stream minute-aggregates --messages {tmp_path}/in?maxFilesPerTrigger=1"
+        f" --target {tmp_path}/minutes --checkpoint {tmp_path}/state --once"
+    )
+    assert len(list(tmp_path.glob("state/*/commits/[0-9]"))) == 3
+    assert_rows(aggregate_table(spark, f"{tmp_path}/minutes").read().select("avg_value"), [(30.0,)])
+
+
 def test_kafka_records_get_distinct_ids_that_rise_with_their_offsets(spark):
     layout = "partition int, offset bigint, timestamp timestamp, value binary"
     positions = [(0, 5_000_000_000), (1, 5_000_000_000), (0, 5_000_000_001)]
