@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from lotpulse.plans.ordered import MIN_SLICE_ROWS_SETTING
-from lotpulse.session import build_session, temporary_settings
+from lotpulse.session import SHARED_FOLDER_SETTING, build_session, temporary_settings
 from lotpulse.sources.defaults import default_catalog, default_rules
 from tests.awkward_tables import write_awkward_tables
 
@@ -17,7 +17,7 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session outside UTC, since no result may depend on the zone."""
     session = build_session(
         "lotpulse-tests",
@@ -28,6 +28,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

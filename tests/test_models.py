@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotpulse.functions.times import seconds_between
 from lotpulse.models.alarm_risk import critical_alarm_risk
 from lotpulse.models.anomaly_scores import MEASUREMENTS, section_anomaly_scores
 from lotpulse.models.occupancy import occupancy_forecast
 from lotpulse.models.usage_clusters import section_usage_clusters
 from lotpulse.models.wait_time import INPUTS, wait_time_model
+from lotpulse.operators.catalog import attach_ranges
 from lotpulse.operators.incidents import alarm_root_causes
 from lotpulse.operators.level_shifts import sensor_level_shifts
 from lotpulse.queries import learning
@@ -138,6 +140,12 @@ def test_models_cope_with_constant_examples(spark, catalog):
         assert_rows(model(fleet, catalog, at(180)).select("predicted"), [(0.1,)] * 16)
 
 
+def test_forecast_copes_with_occupancy_that_always_rises_alike(spark, catalog):
+    ramp = [reading(step / 32, 15 * step, sensor_type="occupancy") for step in range(16)]
+    forecast = occupancy_forecast(readings(spark, ramp), catalog, at(180))
+    assert_rows(forecast.select("predicted"), [(step / 32,) for step in range(16)])
+
+
 def occupancy_profiles(spark, profiles):
     rows = [
         reading(value, 60 * hour, sensor_type="occupancy", location=place(section=f"{number:03}"))
@@ -194,6 +202,45 @@ def test_only_a_lasting_shift_of_one_sensor_is_found(spark, catalog):
     assert shift == pytest.approx(9, abs=1)
 
 
+def test_surges_spikes_and_thawing_sensors_are_no_shifts(spark, catalog):
+    random = Random(4)
+
+    def ordinary(minute):
+        return 15 + 10 * math.sin(minute / 1440 * 2 * math.pi) + random.gauss(0, 0.4)
+
+    def surge(minute, length):
+        return 20 * math.sin(math.pi * min(max((minute - 600) / length, 0), 1))
+
+    courses = {
+        "short surge": lambda minute: ordinary(minute) + surge(minute, 40),
+        "long surge": lambda minute: ordinary(minute) + surge(minute, 100),
+        "spike": lambda minute: ordinary(minute) + 20 * (minute == 600),
+        "thawing": lambda minute: 25.0 if 360 <= minute < 900 else ordinary(minute),
+    }
+    rows = [
+        reading(course(minute), minute + 1440 * day, sensor_id=name, location=place(name))
+        for day, (name, course) in enumerate(courses.items())
+        for minute in range(0, 24 * 60, 2)
+    ]
+    assert_rows(sensor_level_shifts(readings(spark, rows), catalog), [])
+
+
+def test_most_shifts_planted_in_the_fleet_are_found(spark, fleet_dir, catalog):
+    fleet = attach_ranges(Tables(spark, fleet_dir).readings, catalog)
+    planted_at = F.timestamp_seconds(at(120).timestamp() + F.crc32("sensor_id") % (16 * 3600))
+    span = F.col("range_max") - F.col("range_min")
+    step = F.when(F.col("event_time") >= planted_at, span / 4).otherwise(0)
+    squeezed = F.col("range_min") + (F.col("value") - F.col("range_min")) * 3 / 4
+
+    shifts = sensor_level_shifts(
+        fleet.withColumn("value", squeezed + step).drop("range_min", "range_max"), catalog
+    )
+    is_hit = F.abs(seconds_between("shifted_at", planted_at)) <= 20 * 60
+    hits, listed = shifts.agg(F.count_if(is_hit), F.count("*")).first()
+    sensors = fleet.groupBy("sensor_id").count().where("count > 100").dropna().count()
+    assert hits >= 0.5 * sensors and hits >= 0.9 * listed
+
+
 def test_the_first_new_and_sustained_alarm_is_the_likeliest_cause(spark, rules):
     def alarming(section, minutes):
         return [reading(45.0, minute, location=place(section=section)) for minute in minutes]

@@ -105,6 +105,14 @@ def test_archive_files_late_rows_by_their_date_and_ignores_redelivery(spark, tmp
     assert {path.parent.name for path in new_files - old_files} == {"event_date=2025-03-11"}
 
 
+def test_a_load_that_spans_many_dates_makes_one_file_for_each(spark, tmp_path):
+    archive = retention.reading_archive(spark, f"{tmp_path}/archive")
+    hourly = readings(spark, [reading(1.0, minute) for minute in range(0, 20 * DAY, 60)])
+    retention.archive_readings(hourly, archive)
+    assert_rows(archive.read(), tuples(hourly))
+    assert len(files_in(archive.path)) == 20
+
+
 @pytest.fixture
 def expiry(spark, tmp_path):
     """A raw store whose readings share an hour of event time but arrived on three dates."""
