@@ -97,18 +97,20 @@ def stream_alarm_escalations(
         "severity",
         F.col("received_at").alias("raised_at"),
     )
-    answers = acks.select(F.col("alarm_id").alias("acked_id"), "acked_at")
     alarms = watermark_then_filter(graded, "raised_at", disorder, is_critical(), heartbeats)
-    answers = watermark_then_filter(answers, "acked_at", disorder, heartbeats=heartbeats)
-    # Spark derives how long to keep join state from interval arithmetic in the condition.
-    deadline = F.col("raised_at") + F.expr(f"INTERVAL {interval_text(grace)}")
-    is_timely = (F.col("acked_id") == F.col("alarm_id")) & F.col("acked_at").between(
-        F.col("raised_at"), deadline
-    )
+    slot = min(SECOND, grace)
+    answers = _ack_spans(watermark_then_filter(acks, "acked_at", disorder, None, heartbeats), slot)
+
+    # Spark derives how long to keep join state from the plain comparisons in the condition.
+    horizon = F.col("raised_at") + F.expr(f"INTERVAL {interval_text(grace + slot)}")
+    is_near = F.col("slot_end").between(F.col("raised_at"), horizon)
+    is_timely = F.when(
+        F.col("last_ack") >= F.col("raised_at"), F.col("first_ack") <= plus("raised_at", grace)
+    ).eqNullSafe(True)
     escalations = (
         settled_once(alarms)
-        .join(settled_once(answers), is_timely, "left")
-        .where(F.col("acked_at").isNull())
+        .join(answers, (F.col("acked_id") == F.col("alarm_id")) & is_near & is_timely, "left")
+        .where(~present("acked_id"))
         .select(
             "alarm_id",
             "parking_lot",
@@ -196,6 +198,18 @@ def stream_active_alarms(
     return folding_sink(status, step, _LOT_COUNTS, checkpoint, trigger, mode="update")
 
 
+def _ack_spans(acks: DataFrame, slot: timedelta) -> DataFrame:
+    """Each id's first and last acknowledgement per slot, so that a flood of them shrinks.
+
+    A period at least a slot long holds an acknowledgement exactly if it overlaps such a span.
+    """
+    return (
+        acks.groupBy(F.col("alarm_id").alias("acked_id"), F.window("acked_at", interval_text(slot)))
+        .agg(F.min("acked_at").alias("first_ack"), F.max("acked_at").alias("last_ack"))
+        .select("acked_id", "first_ack", "last_ack", F.window_time("window").alias("slot_end"))
+    )
+
+
 def _alarm_status(
     readings: DataFrame, overrides: DataFrame, acks: DataFrame, rules: DataFrame
 ) -> DataFrame:
