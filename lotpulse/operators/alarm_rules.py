@@ -81,11 +81,11 @@ def threshold_backtest(
         ),
     )
     rungs = F.sort_array(F.transform("threshold", lambda level: badness(level))).alias("rungs")
-    rungs_reached = F.filter("rungs", lambda rung: badness("value") >= rung)
-    strictest = F.when(badness("value") >= F.col("rungs")[0], F.array_max(rungs_reached))
     graded = readings.where(is_finite()).join(
         broadcast_if_small(ladders.select("sensor_type", "direction", rungs)), "sensor_type"
     )
+    graded = _with_rungs_climbed(graded, 2 * max_shift_percent + 1)
+    strictest = F.get("rungs", F.col("climbed") - 1)
     per_sensor = (
         once_each(graded, "sensor_type", "sensor_id", strictest.alias("reached"))
         .groupBy("sensor_type", "sensor_id", "reached")
@@ -109,3 +109,14 @@ def threshold_backtest(
             (alarm_count / F.sum("readings")).alias("alarm_rate"),
         )
     )
+
+
+def _with_rungs_climbed(readings: DataFrame, most: int) -> DataFrame:
+    """Add how many of the sorted `rungs` the value has `climbed`, by binary search."""
+    readings = readings.withColumn("climbed", F.lit(0))
+    for power in reversed(range(most.bit_length())):
+        higher = F.col("climbed") + 2**power
+        is_reached = badness("value") >= F.get("rungs", higher - 1)
+        climbed = F.when(is_reached, higher).otherwise(F.col("climbed"))
+        readings = readings.withColumn("climbed", climbed)
+    return readings
