@@ -38,6 +38,7 @@ _BATCH_OPENERS: dict[str, Opener] = _OPENERS | {
     "readings": stored(schemas.READINGS),
     "samples": stored(schemas.SAMPLES),
     "acks": stored(schemas.ACKS),
+    "quarantine": stored(schemas.QUARANTINE),
     "writes": stored(schemas.AGGREGATE_WRITES),
     "cut_off": lambda _, text: utc_time(text),
 }
@@ -54,6 +55,7 @@ BATCH_JOBS: dict[str, tuple[Callable, dict[str, Opener]]] = {
     "publish-samples": (publishing.publish_samples, {}),
     "republish": (publishing.republish_readings, {}),
     "archive": (retention.archive_readings, {"archive": retention.reading_archive}),
+    "salvage": (retention.salvage_quarantine, {"archive": retention.reading_archive}),
     "expire": (
         retention.expire_raw_readings,
         {"raw": retention.raw_store, "summary": retention.summary_store},

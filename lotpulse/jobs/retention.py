@@ -11,6 +11,7 @@ from lotpulse import schemas
 from lotpulse.functions.times import HOUR, period_start, utc_date
 from lotpulse.functions.values import is_finite, merged_value_stats, value_stats
 from lotpulse.operators.readings import once_each
+from lotpulse.operators.wire import salvaged_readings
 from lotpulse.sources.stores import ExpiringTable, KeyedTable, PartitionedTable
 
 _SUMMARY_KEY = [*schemas.SERIES, "hour_start"]
@@ -32,6 +33,11 @@ def archive_readings(readings: DataFrame, archive: KeyedTable) -> None:
     archive.insert_missing(readings)
 
 
+def salvage_quarantine(quarantine: DataFrame, archive: KeyedTable) -> None:
+    """Add to the archive, once each, the readings that can be mended from rejected messages."""
+    archive_readings(salvaged_readings(quarantine), archive)
+
+
 def archive_contents(archive: KeyedTable) -> DataFrame:
     """The number of archived readings and the span of their arrival, per date and sensor type."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotpulse.functions.thresholds import badness, is_critical
-from lotpulse.functions.times import MINUTE, period_start, plus, seconds_between
+from lotpulse.functions.times import HOUR, MINUTE, period_start, plus, seconds_between
 from lotpulse.functions.values import LOCATION_FIELDS, is_finite, present
 from lotpulse.operators.alarms import distinct_alarms, graded_readings, proximity_alerts
 from lotpulse.operators.monitor import filter_readings
@@ -63,6 +63,23 @@ def alarm_episodes(readings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def chattering_alarms(readings: DataFrame, rules: DataFrame, min_episodes: int = 3) -> DataFrame:
+    """The hours in which a sensor kept going in and out of alarm, which call for a latch."""
+    is_alarm = present("severity")
+    series = ordered_series(graded_readings(readings, rules), "severity")
+    return (
+        series.look_back(follows_alarm=F.lag(is_alarm, default=False).over(series.window))
+        .rows.where(is_alarm & ~F.col("follows_alarm"))
+        .groupBy(*SERIES, period_start("event_time", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("episode_count"),
+            F.min("event_time").alias("first_started_at"),
+            F.max("event_time").alias("last_started_at"),
+        )
+        .where(F.col("episode_count") >= min_episodes)
+    )
+
+
 def proximity_speed_context(readings: DataFrame, max_age: timedelta = 10 * MINUTE) -> DataFrame:
     """Each proximity alert with the speed last measured in its section, unless it is too old."""
     timed = readings.where(present("event_time") & is_finite())

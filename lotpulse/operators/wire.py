@@ -13,7 +13,9 @@ from lotpulse import schemas
 from lotpulse.functions import strict_json
 from lotpulse.functions.sharing import evaluated_once
 from lotpulse.functions.times import format_event_time, parse_event_time
-from lotpulse.functions.values import is_finite
+from lotpulse.functions.values import is_finite, present
+
+_PLAIN_NUMBER = r"\A-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
 
 def decode_readings(messages: DataFrame, schema: str = schemas.PAYLOAD) -> DataFrame:
@@ -104,6 +106,29 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return rejects
 
 
+def salvaged_readings(rejects: DataFrame) -> DataFrame:
+    """The readings that can be had from quarantined messages without guessing at a value.
+
+    A number in quotes is taken as that number (`was_quoted`), and a message without a usable
+    timestamp is dated by its arrival (`was_untimed`). All other rejects give no row.
+    """
+    value_text = F.from_json(F.col("payload").cast("string"), "value string")["value"]
+    unquoted = F.regexp_substr(value_text, F.lit(_PLAIN_NUMBER)).try_cast("double")
+    mended = flatten_readings(decode_readings(rejects.drop("reason"))).withColumns(
+        {
+            "reading_id": F.col("message_id"),
+            "value": F.coalesce("value", unquoted),
+            "event_time": F.coalesce("event_time", "received_at"),
+            "origin": F.lit("sensor"),
+            "was_quoted": ~present("value"),
+            "was_untimed": ~present("event_time"),
+        }
+    )
+    return mended.where(present("sensor_type") & is_finite()).select(
+        *StructType.fromDDL(schemas.READINGS).names, "was_quoted", "was_untimed"
+    )
+
+
 def messages_mentioning(messages: DataFrame, word: str) -> DataFrame:
     """The messages that may hold an ASCII word, found without parsing any.
 

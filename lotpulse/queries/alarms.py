@@ -186,6 +186,12 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarm_patterns.alarm_episodes(tables.readings, tables.rules)
 
 
+def chattering_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a sensor went into alarm three times or more."""
+    tables = Tables(spark, data_dir)
+    return alarm_patterns.chattering_alarms(tables.readings, tables.rules)
+
+
 def proximity_speed_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each proximity alert with the speed last measured in its section."""
     return alarm_patterns.proximity_speed_context(Tables(spark, data_dir).readings)

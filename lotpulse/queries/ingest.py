@@ -39,6 +39,20 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("message_id", "received_at", "reason", _payload_bytes())
 
 
+def salvage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that can be mended from rejected messages, with what was wrong."""
+    rejects = wire.rejected_messages(Tables(spark, data_dir).messages_to_decode())
+    return wire.salvaged_readings(rejects).select(
+        "reading_id",
+        *schemas.SERIES,
+        "value",
+        "event_time",
+        *LOCATION_FIELDS,
+        "was_quoted",
+        "was_untimed",
+    )
+
+
 def live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a feed table and a quarantine table, and list the feed."""
     work = new_workspace(spark, "live-feed")

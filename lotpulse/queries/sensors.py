@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotpulse.operators import baselines, level_shifts, sensor_faults
+from lotpulse.operators import baselines, blind_spots, level_shifts, sensor_faults
 from lotpulse.schemas import ARRIVAL_ORDER
 from lotpulse.session import new_workspace
 from lotpulse.sources.deliveries import split_in_order
@@ -31,6 +31,23 @@ def sensor_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_faults.sensor_uptime(Tables(spark, data_dir).readings)
 
 
+def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor's clock is from the broker's, and whether it needs setting."""
+    return blind_spots.clock_offsets(Tables(spark, data_dir).readings)
+
+
+def delivery_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a section's link was down, with the alarms that came late for it."""
+    tables = Tables(spark, data_dir)
+    return blind_spots.delivery_stalls(tables.readings, tables.rules)
+
+
+def unregistered_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types that are sent but not registered, with the alarms that misspellings hid."""
+    tables = Tables(spark, data_dir)
+    return blind_spots.unregistered_types(tables.readings, tables.catalog, tables.rules)
+
+
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a sensor kept sending the same value."""
     return sensor_faults.stuck_sensors(Tables(spark, data_dir).readings)

@@ -129,6 +129,15 @@ def test_a_missing_receive_time_comes_from_the_clock(spark):
     assert_rows(stamped, [(at(1), at(1)), (at(2), at(9))])
 
 
+def test_only_quoted_numbers_and_bad_timestamps_are_mended(spark):
+    mendable = [payload("-1.5e1", 7), payload(2, timestamp="no fix"), payload("3", timestamp=None)]
+    hopeless = [payload("NaN"), payload("12 cm"), payload("4", sensor_type=None), payload("5")[:-1]]
+    rejects = wire.rejected_messages(messages(spark, [*mendable, *hopeless, payload(6)]))
+    mended = wire.salvaged_readings(rejects)
+    expected = [(-15.0, at(7), True, False), (2.0, at(), False, True), (3.0, at(), True, True)]
+    assert_rows(mended.select("value", "event_time", "was_quoted", "was_untimed"), expected)
+
+
 def test_census_tells_kinds_apart_and_counts_a_path_once_per_message(spark):
     body = (
         b'{"a": "12", "b": 12, "c": "{}", "d": {"e": NaN, "f": {"g": 1}, "e ": "true"}, '
