@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
 from lotpulse import schemas
+from lotpulse.functions.times import SECOND, interval_text
 from lotpulse.jobs import aggregate_store, alarm_store, publishing, retention
 from lotpulse.queries.registry import all_queries
 from lotpulse.session import build_session
@@ -17,7 +19,8 @@ from lotpulse.sources import addresses
 from lotpulse.sources.addresses import stored, streamed
 from lotpulse.sources.stores import aggregate_table
 from lotpulse.streaming import alarms, feed, latches, monitor, silence, throttling, windows
-from lotpulse.streaming.sinks import CATCH_UP, KEEP_RUNNING, wait_for
+from lotpulse.streaming.running import stream_resume
+from lotpulse.streaming.sinks import CATCH_UP
 
 Opener = Callable[[SparkSession, str], object]
 
@@ -28,6 +31,11 @@ def utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def seconds(text: str) -> timedelta:
+    """A duration given in seconds."""
+    return timedelta(seconds=float(text))
+
+
 # How an option's text is opened, by the name of the job's parameter. Any other stays a path.
 _OPENERS: dict[str, Opener] = {
     "catalog": addresses.catalog,
@@ -44,7 +52,7 @@ _BATCH_OPENERS: dict[str, Opener] = _OPENERS | {
 }
 _STREAM_OPENERS: dict[str, Opener] = _OPENERS | {
     "messages": addresses.stream_source,
-    "readings": feed.follow_feed,
+    "readings": streamed(schemas.READINGS),
     "overrides": streamed(schemas.OVERRIDES),
     "acks": streamed(schemas.ACKS),
     "heartbeats": streamed(schemas.HEARTBEATS),
@@ -91,6 +99,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run what the arguments ask for, in the active session or a new one."""
     options = vars(build_parser().parse_args(argv))
     run = options.pop("run")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lotpulse").setLevel(logging.INFO)
     run(SparkSession.getActiveSession() or build_session(), **options)
 
 
@@ -110,10 +120,10 @@ def build_parser() -> argparse.ArgumentParser:
         _define_query(add_query(name, query), query)
     add_batch = commands("batch", "run a job that publishes messages or maintains a table")
     for name, (job, openers) in BATCH_JOBS.items():
-        _define_job(add_batch(name, job), job, _BATCH_OPENERS | openers)
+        _define_batch_job(add_batch(name, job), job, _BATCH_OPENERS | openers)
     add_stream = commands("stream", "run a streaming job")
     for name, (job, openers) in STREAM_JOBS.items():
-        _define_job(add_stream(name, job), job, _STREAM_OPENERS | openers)
+        _define_stream_job(add_stream(name, job), job, _STREAM_OPENERS | openers)
     return parser
 
 
@@ -127,35 +137,54 @@ def _define_query(parser: argparse.ArgumentParser, query: Callable) -> None:
 
     parser.add_argument("--data", required=True, help="folder that holds the input tables")
     parser.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
-    for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
-        default = parameter.default
-        convert = utc_time if isinstance(default, datetime) else type(default)
-        parser.add_argument(_flag(name), type=convert, default=default, help="default: %(default)s")
+    for parameter in list(inspect.signature(query).parameters.values())[2:]:
+        _add_option(parser, parameter)
     parser.set_defaults(run=run)
 
 
-def _define_job(parser: argparse.ArgumentParser, job: Callable, openers: dict[str, Opener]) -> None:
-    parameters = inspect.signature(job).parameters
-    is_streaming = "trigger" in parameters
+def _define_batch_job(
+    parser: argparse.ArgumentParser, job: Callable, openers: dict[str, Opener]
+) -> None:
+    for parameter in inspect.signature(job).parameters.values():
+        _add_option(parser, parameter)
+    parser.set_defaults(run=lambda spark, **options: job(**_opened(spark, options, openers)))
+
+
+def _define_stream_job(
+    parser: argparse.ArgumentParser, job: Callable, openers: dict[str, Opener]
+) -> None:
+    def run(
+        spark: SparkSession, once: bool, every: timedelta, restarts: int, **options: object
+    ) -> None:
+        trigger = CATCH_UP if once else {"processingTime": interval_text(every)}
+        stream_resume(lambda: job(**_opened(spark, options, openers), trigger=trigger), restarts)
+
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.name != "trigger":
+            _add_option(parser, parameter)
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--once", action="store_true", help="stop when caught up")
+    pace.add_argument("--every", type=seconds, default=10 * SECOND, help="seconds between batches")
+    parser.add_argument("--restarts", type=int, default=3, help="times to resume after a failure")
+    parser.set_defaults(run=run)
 
-    def run(spark: SparkSession, once: bool = False, **texts: str | None) -> None:
-        arguments = {
-            name: openers[name](spark, text) if name in openers else text
-            for name, text in texts.items()
-            if text is not None
-        }
-        if is_streaming:
-            wait_for(job(**arguments, trigger=CATCH_UP if once else KEEP_RUNNING))
-        else:
-            job(**arguments)
 
-    for name, parameter in parameters.items():
-        if parameter.default in (parameter.empty, None):
-            parser.add_argument(_flag(name), required=parameter.default is parameter.empty)
-    if is_streaming:
-        parser.add_argument("--once", action="store_true", help="stop when caught up")
-    parser.set_defaults(run=run)
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """An option for a parameter. Its default, if it has one, decides how the text is read."""
+    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    if default in (parameter.empty, None):
+        parser.add_argument(flag, required=default is parameter.empty)
+    elif isinstance(default, timedelta):
+        hint = f"default: {default.total_seconds():g}"
+        parser.add_argument(flag, type=seconds, default=default, metavar="SECONDS", help=hint)
+    else:
+        convert = utc_time if isinstance(default, datetime) else type(default)
+        parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 
-def _flag(parameter: str) -> str:
-    return "--" + parameter.replace("_", "-")
+def _opened(spark: SparkSession, options: dict, openers: dict[str, Opener]) -> dict:
+    return {
+        name: openers[name](spark, given) if name in openers else given
+        for name, given in options.items()
+        if given is not None
+    }

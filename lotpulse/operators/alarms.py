@@ -15,7 +15,7 @@ from lotpulse.functions.values import LOCATION_FIELDS, is_finite, present
 from lotpulse.operators.catalog import attach_units
 from lotpulse.operators.readings import once_each
 from lotpulse.plans.lookups import broadcast_if_small
-from lotpulse.plans.ranks import newest_first, top_per_group
+from lotpulse.plans.ranks import newest_first, top_overall, top_per_group
 
 DISTANCE = "distance"
 
@@ -100,6 +100,18 @@ def active_alarm_counts(alarms: DataFrame, time: str = "received_at") -> DataFra
 
 
 def recent_alarms(
+    alarms: DataFrame,
+    limit: int = 10,
+    severity: str | None = None,
+    sensor_type: str | None = None,
+    time: str = "raised_at",
+) -> DataFrame:
+    """The newest rows of an alarm table that match the filters, with their `position`."""
+    shown = filter_alarms(alarms, severity, sensor_type)
+    return top_overall(shown, newest_first([time, "alarm_id"]), limit)
+
+
+def alarm_cards(
     readings: DataFrame, rules: DataFrame, acks: DataFrame, catalog: DataFrame, limit: int = 10
 ) -> DataFrame:
     """The newest alarm cards for every pair of severity and type filter, `ANY` included.

@@ -17,7 +17,7 @@ from lotpulse.sources.stores import aggregate_table, create_aggregate_table
 from lotpulse.sources.tables import Tables
 from lotpulse.streaming import windows
 from lotpulse.streaming.replay import replay
-from lotpulse.streaming.sinks import wait_for
+from lotpulse.streaming.running import wait_for
 
 STOP_AT = datetime(2025, 3, 12, 0, 0, 30, tzinfo=timezone.utc)
 HISTORY_START = datetime(2025, 3, 9, 18, 0, tzinfo=timezone.utc)

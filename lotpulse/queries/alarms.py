@@ -14,7 +14,7 @@ from lotpulse.sources.tables import Tables
 from lotpulse.streaming import alarms as live
 from lotpulse.streaming import latches, throttling
 from lotpulse.streaming.replay import replay
-from lotpulse.streaming.sinks import wait_for
+from lotpulse.streaming.running import wait_for
 from lotpulse.streaming.stream_time import closing_heartbeats
 
 _BREACH = ("reading_id", "event_time", "sensor_type", "value", "severity", "message")
@@ -144,10 +144,10 @@ def active_alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.active_alarm_counts(alarms.acknowledge_alarms(raised, tables.acks))
 
 
-def recent_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_alarms(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten newest alarm cards for every choice of the severity and type filters."""
     tables = Tables(spark, data_dir)
-    return alarms.recent_alarms(tables.readings, tables.rules, tables.acks, tables.catalog)
+    return alarms.alarm_cards(tables.readings, tables.rules, tables.acks, tables.catalog, limit)
 
 
 def alarm_response_times(spark: SparkSession, data_dir: str) -> DataFrame:

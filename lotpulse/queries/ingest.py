@@ -17,7 +17,7 @@ from lotpulse.sources.tables import Tables
 from lotpulse.sources.topics import Topic
 from lotpulse.streaming import feed
 from lotpulse.streaming.replay import replay
-from lotpulse.streaming.sinks import wait_for
+from lotpulse.streaming.running import wait_for
 
 SECOND_DELIVERY_FROM = datetime(2025, 3, 11, 0, 0, tzinfo=timezone.utc)
 EXPIRE_BEFORE = datetime(2025, 3, 11, 10, 0, tzinfo=timezone.utc)

@@ -11,7 +11,7 @@ from lotpulse.session import new_workspace
 from lotpulse.sources.defaults import STANDARD_CATALOG
 from lotpulse.sources.tables import Tables
 from lotpulse.streaming import monitor as live
-from lotpulse.streaming.sinks import wait_for
+from lotpulse.streaming.running import wait_for
 
 
 def event_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:

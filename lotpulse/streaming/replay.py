@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.session import temporary_settings
-from lotpulse.streaming.sinks import wait_for
+from lotpulse.streaming.running import Started, wait_for
 
 # After each batch that moves a watermark, Spark runs an empty one to emit what has closed.
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def replay(
-    start: Callable[..., StreamingQuery | Iterable[StreamingQuery]],
-    inbox: str,
-    *sources: Sequence[DataFrame],
-) -> None:
+def replay(start: Callable[..., Started], inbox: str, *sources: Sequence[DataFrame]) -> None:
     """Feed each source's deliveries to a job, one micro-batch per delivery.
 
     `start` gets one stream per source and must start the job with the `CATCH_UP` trigger. It is

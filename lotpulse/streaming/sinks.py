@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -70,16 +70,5 @@ def folding_sink(
     return _writer(rows, checkpoint, trigger).outputMode(mode).foreachBatch(run).start()
 
 
-def wait_for(started: StreamingQuery | Iterable[StreamingQuery]) -> None:
-    """Wait until the queries of a job have ended. If one fails, stop the others and raise."""
-    running = [started] if isinstance(started, StreamingQuery) else list(started)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
 def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -15,6 +15,11 @@ from tests.awkward_tables import write_awkward_tables
 # Tests run many plans over few rows, so the JVM's optimizing compiler would never pay off.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# On a local disk, the default checkpoint writer starts several processes for each file.
+_LOCAL_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINTS,
             "spark.ui.showConsoleProgress": "false",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },

@@ -67,15 +67,16 @@ def test_addresses_name_connectors_and_their_options(spark):
     assert store.options == {"keyspace": "telemetry", "table": "minutes"}
 
 
-def test_an_address_can_bound_the_size_of_batches(spark, tmp_path):
+def test_options_set_the_size_of_batches_and_of_windows(spark, tmp_path):
     for value in (10, 20, 60):
         messages(spark, [payload(value)]).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
     run(
         f"stream minute-aggregates --messages {tmp_path}/in?maxFilesPerTrigger=1"
-        f" --target {tmp_path}/minutes --checkpoint {tmp_path}/state --once"
+        f" --target {tmp_path}/minutes --checkpoint {tmp_path}/state --duration 300 --once"
     )
     assert len(list(tmp_path.glob("state/*/commits/[0-9]"))) == 3
-    assert_rows(aggregate_table(spark, f"{tmp_path}/minutes").read().select("avg_value"), [(30.0,)])
+    windows = aggregate_table(spark, f"{tmp_path}/minutes").read()
+    assert_rows(windows.select("window_end", "avg_value"), [(at(5), 30.0)])
 
 
 def test_kafka_records_get_distinct_ids_that_rise_with_their_offsets(spark):

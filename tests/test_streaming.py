@@ -1,18 +1,23 @@
 """What the streaming jobs do between batches, across restarts, and when a batch is replayed."""
 
+from datetime import timedelta
 from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotpulse import schemas
 from lotpulse.jobs.publishing import load_published
+from lotpulse.operators.alarms import acknowledge_alarms, recent_alarms
+from lotpulse.sources.addresses import stream_source
 from lotpulse.sources.stores import aggregate_table
 from lotpulse.sources.topics import Topic
 from lotpulse.streaming import alarms, feed, latches, monitor, silence, throttling, windows
 from lotpulse.streaming.replay import replay
-from lotpulse.streaming.sinks import KEEP_RUNNING, append_sink, wait_for
-from tests.building import at, message, payload, reading, table
+from lotpulse.streaming.running import stream_resume, wait_for
+from lotpulse.streaming.sinks import KEEP_RUNNING, append_sink
+from tests.building import at, message, messages, payload, reading, table
 from tests.comparing import assert_rows, tuples
 
 
@@ -89,6 +94,22 @@ def test_a_failing_write_stops_the_job_and_the_restart_repeats_it(spark, runs_of
     assert_rows(counts(target.read()), [(at(0), 2)])
 
 
+def test_a_job_resumes_by_itself_until_its_restarts_are_used_up(spark, out, caplog):
+    messages(spark, [payload(10), payload(20)]).write.parquet(f"{out}-in")
+    target = aggregate_table(spark, out, with_counts=True)
+    target.upsert = Mock(wraps=target.upsert, side_effect=[OSError, OSError, DEFAULT])
+
+    def start():
+        return windows.stream_window_stats(stream_source(spark, f"{out}-in"), target, f"{out}-at")
+
+    with pytest.raises(StreamingQueryException):
+        stream_resume(start, restarts=0)
+    with caplog.at_level("INFO", logger="lotpulse"):
+        stream_resume(start, restarts=1, pause=timedelta(0))
+    assert_rows(counts(target.read()), [(at(0), 2)])
+    assert "Restarting" in caplog.text and caplog.text.count(": 2 rows in") == 1
+
+
 def test_watermark_frees_closed_windows_and_drops_their_stragglers(spark, runs_of, out):
     target = aggregate_table(spark, out, with_counts=True)
     job = runs_of(
@@ -146,6 +167,16 @@ def test_alarms_and_alerts_are_recorded_once(spark, rules, runs_of, out):
     assert_rows(spark.read.parquet(f"{out}-outbox"), [(1, at(), body)])
 
 
+def test_the_alarm_list_is_served_from_the_streamed_table(spark, rules, runs_of, out):
+    job = runs_of(
+        lambda rows, state: alarms.stream_alarms(rows, rules, out, state), schemas.MESSAGES
+    )
+    job.deliver([message(n, payload(value), n // 2) for n, value in enumerate([41, 42, 43, 36])])
+    acks = table(spark, schemas.ACKS, [(2, at(5))])
+    shown = recent_alarms(acknowledge_alarms(spark.read.parquet(out), acks), 2, "critical")
+    assert_rows(shown.select("position", "alarm_id", "acknowledged"), [(1, 2, True), (2, 1, False)])
+
+
 def test_overrides_are_published_once(spark, catalog, runs_of, out):
     topic = Topic.folder(out)
     job = runs_of(
