@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotpulse.functions.thresholds import CRITICAL, badness, is_critical
+from lotpulse.functions.thresholds import CRITICAL, WARNING, badness, is_critical
 from lotpulse.functions.times import utc_date
 from lotpulse.functions.values import is_finite, present
 from lotpulse.operators.alarm_patterns import alarm_runs
@@ -62,13 +62,12 @@ def advance_latches(graded: DataFrame, still_open: DataFrame) -> DataFrame:
     all the latch's readings but the last. The second stands for that last reading, so that a copy
     of it in this batch isn't counted again.
     """
-    carried = still_open.withColumns({"severity": F.lit(CRITICAL), "value": F.col("worst_value")})
+    carried = still_open.withColumn("value", F.col("worst_value"))
     latch = F.struct("opened_at", "alarm_id", "reading_count").alias("latch")
-    heads = carried.select(*graded.columns, latch).drop(*ARRIVAL_ORDER)
-    rows = graded.unionByName(carried.select(*graded.columns))
-    series = ordered_groups(
-        rows.unionByName(heads, allowMissingColumns=True), SERIES, ARRIVAL_ORDER, has_copies=True
-    )
+    heads = carried.withColumn("severity", F.lit(CRITICAL)).select(*graded.columns, latch)
+    tails = carried.withColumn("severity", F.lit(WARNING)).select(*graded.columns)
+    rows = graded.union(tails).unionByName(heads.drop(*ARRIVAL_ORDER), allowMissingColumns=True)
+    series = ordered_groups(rows, SERIES, ARRIVAL_ORDER, has_copies=True)
 
     is_alarm = present("severity")
     weight = F.coalesce(F.col("latch.reading_count") - 1, F.lit(1))
