@@ -15,6 +15,7 @@ from lotpulse.operators.monitor import filter_readings
 from lotpulse.operators.readings import ordered_series
 from lotpulse.plans.as_of import as_of_join
 from lotpulse.plans.ordered import OrderedGroups
+from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import EVENT_ORDER, SECTION, SERIES
 
 
@@ -104,6 +105,14 @@ def proximity_speed_context(readings: DataFrame, max_age: timedelta = 10 * MINUT
     )
 
 
+def slotted_alarms(readings: DataFrame, rules: DataFrame, slot: timedelta) -> DataFrame:
+    """The alarms that have a section and an event time, with the `slot` that holds that time."""
+    placed = readings.where(present("event_time", *LOCATION_FIELDS))
+    columns = [*LOCATION_FIELDS, "sensor_type", "event_time", "severity"]
+    alarms = distinct_alarms(placed, rules, *columns)
+    return alarms.withColumn("slot", period_start("event_time", slot))
+
+
 def alarm_sequences(
     readings: DataFrame, rules: DataFrame, within: timedelta = 10 * MINUTE
 ) -> DataFrame:
@@ -113,9 +122,7 @@ def alarm_sequences(
     last alarm in the same slot is later, or its first in the next slot is near enough. Each alarm
     therefore meets one summary row per type, never the other alarms.
     """
-    placed = readings.where(present("event_time", *LOCATION_FIELDS))
-    alarms = distinct_alarms(placed, rules, *LOCATION_FIELDS, "sensor_type", "event_time")
-    alarms = alarms.withColumn("slot", period_start("event_time", within))
+    alarms = checkpointed(slotted_alarms(readings, rules, within))
     in_next_slot = F.col("event_time") >= plus("slot", within)
     followers = (
         alarms.withColumn("slot", F.explode(F.array("slot", plus("slot", -within))))

@@ -71,7 +71,7 @@ def alarm_hotspots(readings: DataFrame, rules: DataFrame, limit: int = 5) -> Dat
     """Each lot's sensors with the most alarms, with their alarm rate and share of its alarms."""
     usable = readings.where(present("location.parking_lot", "sensor_id") & is_finite())
     graded = graded_readings(usable, rules, "left")
-    sensors = (
+    sensors = checkpointed(
         once_each(graded, "location.parking_lot", "sensor_id", "severity")
         .groupBy("parking_lot", "sensor_id")
         .agg(

@@ -10,17 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotpulse.functions.thresholds import is_critical
-from lotpulse.functions.times import (
-    HOUR,
-    MINUTE,
-    micros,
-    period_start,
-    plus,
-    seconds_between,
-    time_frame,
-)
-from lotpulse.functions.values import LOCATION_FIELDS, present
-from lotpulse.operators.alarms import distinct_alarms
+from lotpulse.functions.times import HOUR, MINUTE, micros, plus, seconds_between, time_frame
+from lotpulse.operators.alarm_patterns import slotted_alarms
 from lotpulse.plans.ranks import top_per_group
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import SECTION
@@ -40,7 +31,7 @@ def incident_groups(
     a section chain ties together the type chains it touches. What remains is a graph of type
     chains, with at most one node per rule and `gap` of time in a lot, however many alarms it has.
     """
-    alarms = _slotted_alarms(readings, rules, gap)
+    alarms = checkpointed(slotted_alarms(readings, rules, gap))
     cells = checkpointed(
         alarms.groupBy(*_CELL).agg(
             F.min("alarm_id").alias("least_id"),
@@ -97,7 +88,7 @@ def alarm_root_causes(
     """
     earlier = time_frame([*SECTION, "sensor_type"], "slot", -look_back, -slot)
     cells = checkpointed(
-        _slotted_alarms(readings, rules, slot)
+        slotted_alarms(readings, rules, slot)
         .groupBy(*_CELL)
         .agg(
             F.count("*").alias("alarm_count"),
@@ -141,13 +132,6 @@ def alarm_root_causes(
     )
 
 
-def _slotted_alarms(readings: DataFrame, rules: DataFrame, slot: timedelta) -> DataFrame:
-    placed = readings.where(present("event_time", *LOCATION_FIELDS))
-    columns = [*LOCATION_FIELDS, "sensor_type", "event_time", "severity"]
-    alarms = distinct_alarms(placed, rules, *columns)
-    return alarms.withColumn("slot", period_start("event_time", slot))
-
-
 def _chains(cells: DataFrame, keys: Sequence[str], gap: timedelta, name: str) -> DataFrame:
     """The chain that each key's slot belongs to, named after an alarm in the chain's first slot."""
     in_time = Window.partitionBy(*keys).orderBy("slot")

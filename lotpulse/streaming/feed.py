@@ -26,7 +26,11 @@ _RECENT_PAYLOADS = "digest binary, last_seen timestamp"
 def live_feed(
     messages: DataFrame, feed: str, quarantine: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Append valid messages to the `feed` table as readings, and the others to `quarantine`."""
+    """Append valid messages to the `feed` table as readings, and the others to `quarantine`.
+
+    Each table has a query of its own, because only a file sink's log lets consumers follow a table
+    exactly once. The quarantine's query decodes just the three fields that decide validity.
+    """
     return [
         append_sink(valid_readings(messages), f"{checkpoint}/feed", trigger, path=feed),
         quarantine_stream(messages, quarantine, checkpoint, trigger),
@@ -74,9 +78,9 @@ def drop_retries(
 ) -> StreamingQuery:
     """Append the messages whose very bytes weren't already received within `memory` before.
 
-    Messages must come in order of arrival. A dropped copy renews the memory too, which Spark's
-    `dropDuplicatesWithinWatermark` can't express. Only digests are remembered, and only as long
-    as they can still match. A null payload is never a retry.
+    Messages must have distinct ids and come in order of arrival. A dropped copy renews the memory
+    too, which Spark's `dropDuplicatesWithinWatermark` can't express. Only digests are remembered,
+    and only as long as they can still match. A null payload is never a retry.
     """
     target.create()
 

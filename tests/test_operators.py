@@ -117,7 +117,7 @@ def test_smoothing_stays_exact_over_a_long_series(spark, either_slicing):
     for reading_id, value in enumerate(values, start=1):
         level = 0.1 * value + 0.9 * level
         expected.append((reading_id, level))
-    smoothed = charts.smoothed_series(readings(spark, map(reading, values)))
+    smoothed = charts.smoothed_series(readings(spark, map(reading, values)).repartition(4))
     assert_rows(smoothed.select("reading_id", "smoothed"), expected)
 
 
