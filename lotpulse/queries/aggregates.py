@@ -19,23 +19,35 @@ from lotpulse.streaming import windows
 from lotpulse.streaming.replay import replay
 from lotpulse.streaming.running import wait_for
 
+# Defaults of the queries' time parameters. The stop falls in the middle of a window.
 STOP_AT = datetime(2025, 3, 12, 0, 0, 30, tzinfo=timezone.utc)
 HISTORY_START = datetime(2025, 3, 9, 18, 0, tzinfo=timezone.utc)
 HISTORY_END = datetime(2025, 3, 10, 6, 0, tzinfo=timezone.utc)
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, least and greatest value of each sensor type in each minute."""
+    """Mean, least and greatest value of each sensor type in each minute.
+
+    This is what history charts are drawn from. Every stored row counts, as it would on the stream,
+    but only finite values enter the statistics.
+    """
     return aggregates.window_stats(Tables(spark, data_dir).readings).drop("reading_count")
 
 
 def sliding_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of each sensor type over one-minute windows that start every 15 seconds."""
+    """Statistics of each sensor type over one-minute windows that start every 15 seconds.
+
+    Overlapping windows show a short peak that a minute's edge would cut in two.
+    """
     return aggregates.sliding_window_stats(Tables(spark, data_dir).readings)
 
 
 def minute_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into a copy of the stored minute history, and list the whole of it."""
+    """Stream the messages into a copy of the stored minute history, and list the whole of it.
+
+    Every valid message counts, however late. A computed window replaces the stored one of its type
+    and minute, and all other stored windows stay as they are.
+    """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "minute-aggregates")
     target = create_aggregate_table(spark, f"{work}/aggregates", tables.aggregates)
@@ -49,7 +61,11 @@ def minute_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
-    """Aggregate the messages in two runs, and list each window with its count at the stop."""
+    """Aggregate the messages in two runs, and list each window with its count at the stop.
+
+    It shows that a stop in the middle of a window costs nothing: the second run reads only what
+    arrived since, and ends with the figures of a run that never stopped.
+    """
     work = new_workspace(spark, "resumed-aggregates")
     target = aggregate_table(spark, f"{work}/aggregates", with_counts=True)
 
@@ -71,7 +87,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = ST
 
 
 def stream_watermarked_stats(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Stream the readings as they arrived, under a one-minute watermark, and list the minutes."""
+    """Stream the readings as they arrived, under a one-minute watermark, and list the minutes.
+
+    A job that runs for months pays for bounded state with the readings that come too late;
+    `late_reading_audit` tells how many those are.
+    """
     work = new_workspace(spark, "watermarked-stats")
     target = aggregate_table(spark, f"{work}/aggregates", with_counts=True)
     readings = Tables(spark, data_dir).readings.select(
@@ -86,7 +106,10 @@ def stream_watermarked_stats(spark: SparkSession, data_dir: str, batches: int =
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Stream the readings in order of arrival, and list the lots' minutes that closed for good."""
+    """Stream the readings in order of arrival, and list the lots' minutes that closed for good.
+
+    This suits consumers that can't take corrections. Windows still open at the end are withheld.
+    """
     work = new_workspace(spark, "closed-windows")
     readings = Tables(spark, data_dir).readings.drop("sensor_id", "metadata", "origin")
     replay(
@@ -98,7 +121,10 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, batches: int = 2)
 
 
 def upsert_aggregates(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Apply the backlog of emitted windows to a copy of the history, and list the whole of it."""
+    """Apply the backlog of emitted windows to a copy of the history, and list the whole of it.
+
+    A running job emits a window many times as it fills, so only its last write may stand.
+    """
     tables = Tables(spark, data_dir)
     target = create_aggregate_table(spark, new_workspace(spark, "upserted"), tables.aggregates)
     aggregate_store.upsert_aggregates(tables.aggregate_writes, target, batches)
@@ -106,7 +132,11 @@ def upsert_aggregates(spark: SparkSession, data_dir: str, batches: int = 3) -> D
 
 
 def backfill_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a copy of the history from the readings, and list what happened to each window."""
+    """Repair a copy of the history from the readings, and list what happened to each window.
+
+    An outage leaves minutes missing or half filled. `action` tells whether each was `inserted`,
+    `replaced` or `kept`.
+    """
     tables = Tables(spark, data_dir)
     target = create_aggregate_table(spark, new_workspace(spark, "backfilled"), tables.aggregates)
     return aggregate_store.backfill_aggregates(tables.readings, target)
@@ -124,12 +154,19 @@ def aggregate_history(
 
 
 def aggregate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches missing from each type's stored history, and whether all types lack them."""
+    """The stretches missing from each type's stored history, and whether all types lack them.
+
+    A gap in all types means that the job was down and a backfill is due. A gap in one means that
+    its sensors were silent.
+    """
     return history.aggregate_gaps(Tables(spark, data_dir).aggregates)
 
 
 def multi_resolution_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write minute, hour and day statistics per lot and type, and list them."""
+    """Write minute, hour and day statistics per lot and type, and list them.
+
+    A chart can then zoom out without reading more rows.
+    """
     readings = Tables(spark, data_dir).readings
     return aggregate_store.write_zoomable_history(readings, new_workspace(spark, "history"))
 
@@ -141,7 +178,10 @@ def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the manually set values change each minute's statistics, and the alarms they add."""
+    """How the manually set values change each minute's statistics, and the alarms they add.
+
+    Overrides count like any reading, so a few test values can distort a quiet minute.
+    """
     tables = Tables(spark, data_dir)
     return aggregates.override_impact(
         tables.readings, tables.overrides, tables.catalog, tables.rules
@@ -149,18 +189,27 @@ def override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly sketches, and estimate from them the sensors per type, hour, day and overall."""
+    """Store hourly sketches, and estimate from them the sensors per type, hour, day and overall.
+
+    Distinct counts can't be added up, but sketches can, and they outlive the raw readings.
+    """
     readings = Tables(spark, data_dir).readings
     stored = aggregate_store.store_sensor_sketches(readings, new_workspace(spark, "sketches"))
     return sketches.approx_active_sensors(stored)
 
 
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each type's values in each lot."""
+    """Estimated percentiles of each type's values in each lot.
+
+    They show where a lot's thresholds would have to lie to be reached only rarely.
+    """
     tables = Tables(spark, data_dir)
     return sketches.approx_value_percentiles(tables.readings, tables.catalog)
 
 
 def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that send about a hundredth or more of an hour's rows."""
+    """The sensors that send about a hundredth or more of an hour's rows.
+
+    Such a sensor outweighs the others in its type's statistics, and makes a hot key.
+    """
     return sketches.approx_chatty_sensors(Tables(spark, data_dir).readings)

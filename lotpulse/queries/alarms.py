@@ -21,7 +21,10 @@ _BREACH = ("reading_id", "event_time", "sensor_type", "value", "severity", "mess
 
 
 def threshold_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages through the rules into an alarm table, and list it."""
+    """Stream the messages through the rules into an alarm table, and list it.
+
+    Every message that reaches a threshold is an alarm of its own; nothing is debounced.
+    """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "alarms")
     messages = tables.messages_to_decode(streaming=True)
@@ -30,7 +33,10 @@ def threshold_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proximity_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into an outbox of proximity alerts, and list it."""
+    """Stream the messages into an outbox of proximity alerts, and list it.
+
+    Each distance below 50 cm gives one text, which a notifier can send on from there.
+    """
     work = new_workspace(spark, "outbox")
     messages = Tables(spark, data_dir).messages_to_decode(streaming=True)
     wait_for(live.alert_outbox(messages, f"{work}/outbox", f"{work}/checkpoint"))
@@ -38,7 +44,10 @@ def proximity_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_active_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream readings, overrides and acknowledgements, and give each lot's final alarm counts."""
+    """Stream readings, overrides and acknowledgements, and give each lot's final alarm counts.
+
+    The streams may run ahead of each other, so an acknowledgement counts even before its alarm.
+    """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "active-alarms")
     counts = live.lot_counts_table(spark, f"{work}/counts")
@@ -48,7 +57,10 @@ def stream_active_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alarm_escalations(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Stream readings and acknowledgements to their end, and list the escalated alarms."""
+    """Stream readings and acknowledgements to their end, and list the escalated alarms.
+
+    A critical alarm is escalated if nobody acknowledges it within 15 minutes of its arrival.
+    """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "escalations")
     replay(
@@ -64,7 +76,10 @@ def stream_alarm_escalations(spark: SparkSession, data_dir: str, batches: int =
 
 
 def stream_alarm_bursts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Stream the readings to their end, and list each lot's bursts of alarms."""
+    """Stream the readings to their end, and list each lot's bursts of alarms.
+
+    Ten quiet minutes end a burst, and staff get one digest of it instead of a flood.
+    """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "bursts")
     replay(
@@ -79,7 +94,10 @@ def stream_alarm_bursts(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 
 def stream_latched_alarms(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Stream the readings in order of arrival, and list every latch in its final state."""
+    """Stream the readings in order of arrival, and list every latch in its final state.
+
+    A latch holds from a critical reading until a normal one, so a wavering value alarms once.
+    """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "latches")
     table = latches.latch_table(spark, f"{work}/table")
@@ -92,7 +110,10 @@ def stream_latched_alarms(spark: SparkSession, data_dir: str, batches: int = 2)
 
 
 def stream_throttled_alerts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Stream the readings in order of arrival, and list the proximity alerts that were let out."""
+    """Stream the readings in order of arrival, and list the proximity alerts that were let out.
+
+    A section sends at most one in ten minutes, and each tells how many were held back before it.
+    """
     work = new_workspace(spark, "throttled-alerts")
     outbox = throttling.sent_alerts_table(spark, f"{work}/outbox")
     replay(
@@ -157,13 +178,19 @@ def alarm_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lot's unacknowledged alarms, quarter hour by quarter hour."""
+    """Each lot's unacknowledged alarms, quarter hour by quarter hour.
+
+    A count that keeps rising shows that staff are falling behind.
+    """
     tables = Tables(spark, data_dir)
     return alarm_workload.alarm_backlog(tables.readings, tables.rules, tables.acks)
 
 
 def alarm_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five sensors with the most alarms in each lot."""
+    """The five sensors with the most alarms in each lot.
+
+    A sensor with a large share of its lot's alarms is the first to inspect.
+    """
     tables = Tables(spark, data_dir)
     return alarm_workload.alarm_hotspots(tables.readings, tables.rules)
 
@@ -175,13 +202,19 @@ def alarms_under_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alarms that each of 41 warning levels per type would have raised."""
+    """The alarms that each of 41 warning levels per type would have raised.
+
+    The levels lie up to a fifth of the type's range on either side of the present one.
+    """
     tables = Tables(spark, data_dir)
     return alarm_rules.threshold_backtest(tables.readings, tables.rules, tables.catalog)
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's unbroken runs of alarms."""
+    """Each sensor's unbroken runs of alarms.
+
+    An episode has a start, an end and a worst value, and so reads as one event.
+    """
     tables = Tables(spark, data_dir)
     return alarm_patterns.alarm_episodes(tables.readings, tables.rules)
 
@@ -193,7 +226,10 @@ def chattering_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proximity_speed_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each proximity alert with the speed last measured in its section."""
+    """Each proximity alert with the speed last measured in its section.
+
+    The speed tells a near collision from cars that are merely parked close together.
+    """
     return alarm_patterns.proximity_speed_context(Tables(spark, data_dir).readings)
 
 
@@ -204,7 +240,11 @@ def alarm_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alarm with the incident it belongs to."""
+    """Every alarm with the incident it belongs to.
+
+    An incident joins a lot's alarms that are linked, step by step, by nearness in time and by their
+    type or section.
+    """
     tables = Tables(spark, data_dir)
     return incidents.incident_groups(tables.readings, tables.rules)
 

@@ -19,12 +19,16 @@ from lotpulse.streaming import feed
 from lotpulse.streaming.replay import replay
 from lotpulse.streaming.running import wait_for
 
+# Defaults of the queries' time parameters.
 SECOND_DELIVERY_FROM = datetime(2025, 3, 11, 0, 0, tzinfo=timezone.utc)
 EXPIRE_BEFORE = datetime(2025, 3, 11, 10, 0, tzinfo=timezone.utc)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored message as typed columns, with whatever is readable of the faulty ones."""
+    """Every stored message as typed columns, with whatever is readable of the faulty ones.
+
+    No message is dropped: one that isn't a JSON object keeps only its id.
+    """
     decoded = wire.decode_readings(Tables(spark, data_dir).messages_to_decode())
     return wire.flatten_readings(decoded).select(
         "message_id", *schemas.SERIES, "value", "event_time", *LOCATION_FIELDS, *_described()
@@ -32,7 +36,10 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the unusable messages to a quarantine table, and list them with the reason."""
+    """Write the unusable messages to a quarantine table, and list them with the reason.
+
+    The table keeps each payload untouched, so that a faulty producer can be traced.
+    """
     quarantine = new_workspace(spark, "quarantine")
     wire.rejected_messages(Tables(spark, data_dir).messages_to_decode()).write.parquet(quarantine)
     stored = spark.read.schema(schemas.QUARANTINE).parquet(quarantine)
@@ -54,7 +61,10 @@ def salvage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into a feed table and a quarantine table, and list the feed."""
+    """Stream the messages into a feed table and a quarantine table, and list the feed.
+
+    Any number of jobs can follow the feed at their own pace, without decoding anything.
+    """
     work = new_workspace(spark, "live-feed")
     messages = Tables(spark, data_dir).messages_to_decode(streaming=True)
     wait_for(feed.live_feed(messages, f"{work}/feed", f"{work}/quarantine", f"{work}/checkpoint"))
@@ -71,7 +81,10 @@ def live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Stream the messages in order of arrival, and list those that aren't producer retries."""
+    """Stream the messages in order of arrival, and list those that aren't producer retries.
+
+    A retry has the very bytes of a message received at most ten minutes before it.
+    """
     work = new_workspace(spark, "drop-retries")
     kept = feed.kept_messages_table(spark, f"{work}/kept")
     replay(
@@ -98,7 +111,10 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings, plus the manually set values as further readings."""
+    """All readings, plus the manually set values as further readings.
+
+    An override replaces nothing and isn't clamped, so that staff can try out any value.
+    """
     tables = Tables(spark, data_dir)
     return catalog.merge_overrides(tables.readings, tables.overrides, tables.catalog).select(
         "reading_id",
@@ -130,7 +146,10 @@ def publish_overrides_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readings as JSON lines, and list what is loaded back from them."""
+    """Export the readings as JSON lines, and list what is loaded back from them.
+
+    The export can be replayed through any job that reads messages. Nothing loses precision.
+    """
     topic = Topic.folder(new_workspace(spark, "republished"))
     publishing.republish_readings(Tables(spark, data_dir).readings, topic)
     entries = F.zeroifnull(F.array_size(F.array_compact(F.map_values("metadata"))))
@@ -150,7 +169,11 @@ def republish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_readings_by_date(
     spark: SparkSession, data_dir: str, second_delivery_from: datetime = SECOND_DELIVERY_FROM
 ) -> DataFrame:
-    """Archive the readings in two deliveries, the second one twice, and count what is stored."""
+    """Archive the readings in two deliveries, the second one twice, and count what is stored.
+
+    Each reading is stored once, under the date on which it was measured, however late or often it
+    is delivered.
+    """
     readings = Tables(spark, data_dir).readings
     archive = retention.reading_archive(spark, new_workspace(spark, "archive"))
     is_early = F.col("received_at") < F.lit(second_delivery_from)
@@ -162,7 +185,10 @@ def archive_readings_by_date(
 def expire_raw_readings(
     spark: SparkSession, data_dir: str, cut_off: datetime = EXPIRE_BEFORE
 ) -> DataFrame:
-    """Expire old rows from a copy of the readings, and list the hourly summary that they leave."""
+    """Expire old rows from a copy of the readings, and list the hourly summary that they leave.
+
+    Raw rows are costly to keep. What long-term charts need of them survives per sensor and hour.
+    """
     work = new_workspace(spark, "expiry")
     raw = retention.raw_store(spark, f"{work}/raw")
     summary = retention.summary_store(spark, f"{work}/summary")
@@ -172,7 +198,10 @@ def expire_raw_readings(
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields producers send, as which kind of JSON value, how often and since when."""
+    """Which fields producers send, as which kind of JSON value, how often and since when.
+
+    Decoding ignores unknown fields, so this is where a change in a producer's format shows.
+    """
     return feed_health.payload_field_census(Tables(spark, data_dir).messages_to_decode())
 
 
@@ -188,12 +217,18 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the delay from measuring to receiving, per lot and hour."""
+    """Exact percentiles of the delay from measuring to receiving, per lot and hour.
+
+    A rising delay means that alarms reach staff late. A negative one means a clock that is ahead.
+    """
     return feed_health.ingest_lag(Tables(spark, data_dir).readings)
 
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of five watermark delays would lose of each sensor type."""
+    """What each of five watermark delays would lose of each sensor type.
+
+    A longer delay loses fewer readings, but keeps more state and closes windows later.
+    """
     return feed_health.late_reading_audit(Tables(spark, data_dir).readings)
 
 

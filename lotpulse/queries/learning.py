@@ -18,6 +18,7 @@ from lotpulse.models import (
 )
 from lotpulse.sources.tables import Tables
 
+# The default boundary between the times learned from and those predicted.
 PREDICT_FROM = datetime(2025, 3, 11, 16, 0, tzinfo=timezone.utc)
 
 
@@ -33,7 +34,10 @@ def occupancy_forecast(
 def wait_time_model(
     spark: SparkSession, data_dir: str, predict_from: datetime = PREDICT_FROM
 ) -> DataFrame:
-    """Each section's wait time as estimated from its occupancy, density and speed."""
+    """Each section's wait time as estimated from its occupancy, density and speed.
+
+    It lets a wait be shown where no sensor measures one.
+    """
     tables = Tables(spark, data_dir)
     estimates = wait_time.wait_time_model(tables.readings, tables.catalog, predict_from)
     return _starting_at(estimates, predict_from)
@@ -56,7 +60,10 @@ def section_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def section_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each section's combination of measurements is, per quarter hour."""
+    """How unusual each section's combination of measurements is, per quarter hour.
+
+    A long wait in an empty section passes every single threshold, but scores high here.
+    """
     tables = Tables(spark, data_dir)
     return anomaly_scores.section_anomaly_scores(tables.readings, tables.catalog)
 

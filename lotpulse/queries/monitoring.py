@@ -15,7 +15,10 @@ from lotpulse.streaming.running import wait_for
 
 
 def event_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages, and give the monitor's final figures."""
+    """Stream the messages, and give the monitor's final figures.
+
+    They are the number of valid messages, of types seen, the last arrival and its second's rate.
+    """
     work = new_workspace(spark, "event-monitor")
     figures = live.monitor_table(spark, f"{work}/figures")
     messages = Tables(spark, data_dir).messages_to_decode(streaming=True)
@@ -24,7 +27,10 @@ def event_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages, and give each registered type's final value."""
+    """Stream the messages, and give each registered type's final value.
+
+    The last message to arrive wins, whatever its own timestamp says.
+    """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "current-values")
     values = live.current_values_table(spark, f"{work}/values")
@@ -110,7 +116,10 @@ def section_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lot_occupancy_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each lot was every five minutes."""
+    """How full each lot was every five minutes.
+
+    Each sensor counts once with its last value of the past quarter hour, however often it reports.
+    """
     return monitor.lot_occupancy_timeline(Tables(spark, data_dir).readings)
 
 
@@ -128,7 +137,10 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series on a five-minute grid."""
+    """Every series on a five-minute grid.
+
+    Sensors that report at different moments can then be compared row by row.
+    """
     return charts.resample_series(Tables(spark, data_dir).readings)
 
 
@@ -138,6 +150,9 @@ def smoothed_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_weighted_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' time-weighted mean and time in alarm, per hour."""
+    """Each series' time-weighted mean and time in alarm, per hour.
+
+    A plain mean would favour the stretches in which a sensor happened to report often.
+    """
     tables = Tables(spark, data_dir)
     return charts.time_weighted_stats(tables.readings, tables.rules)

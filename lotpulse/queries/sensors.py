@@ -14,7 +14,10 @@ from lotpulse.streaming.replay import replay
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Stream the readings in order of arrival, and list the notices about silent sensors."""
+    """Stream the readings in order of arrival, and list the notices about silent sensors.
+
+    A dead sensor raises no alarms. A notice opens after 15 silent minutes and closes on its return.
+    """
     work = new_workspace(spark, "silent-sensors")
     notices = silence.silence_table(spark, f"{work}/notices")
     readings = Tables(spark, data_dir).readings.select(*ARRIVAL_ORDER, "sensor_id")
@@ -49,7 +52,10 @@ def unregistered_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a sensor kept sending the same value."""
+    """The stretches in which a sensor kept sending the same value.
+
+    Ten equal readings over half an hour or more point to a frozen device that still looks alive.
+    """
     return sensor_faults.stuck_sensors(Tables(spark, data_dir).readings)
 
 
@@ -60,7 +66,10 @@ def value_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that are more than three deviations from their sensor's last 20."""
+    """The readings that are more than three deviations from their sensor's last 20.
+
+    This also watches the types that have no alarm rule.
+    """
     return sensor_faults.rolling_anomalies(Tables(spark, data_dir).readings)
 
 
@@ -70,7 +79,10 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sensor reads above or below its peers in the lot."""
+    """How far each sensor reads above or below its peers in the lot.
+
+    A sensor with a large offset needs calibrating, or it will alarm too early or too late.
+    """
     tables = Tables(spark, data_dir)
     return baselines.calibration_offsets(tables.readings, tables.catalog)
 
