@@ -12,6 +12,8 @@ from lotpulse.functions.times import HOUR, period_start, utc_date
 from lotpulse.functions.values import is_finite, merged_value_stats, value_stats
 from lotpulse.operators.readings import once_each
 from lotpulse.operators.wire import salvaged_readings
+from lotpulse.plans.lookups import broadcast_if_small
+from lotpulse.plans.reuse import checkpointed
 from lotpulse.sources.stores import ExpiringTable, KeyedTable, PartitionedTable
 
 _SUMMARY_KEY = [*schemas.SERIES, "hour_start"]
@@ -73,7 +75,7 @@ def expire_raw_readings(raw: ExpiringTable, summary: PartitionedTable, cut_off:
     in_old_dates = F.col("received_date") <= utc_date(F.lit(cut_off))
     expired = raw.scan().where(in_old_dates & is_expired)
     first_to_arrive = F.min_by("reading_id", F.struct(*schemas.ARRIVAL_ORDER))
-    part_ids = expired.groupBy("received_date").agg(first_to_arrive.alias("part_id"))
+    part_ids = checkpointed(expired.groupBy("received_date").agg(first_to_arrive.alias("part_id")))
     hour_start = period_start("event_time", HOUR).alias("hour_start")
     finite_value = F.when(is_finite(), F.col("value")).alias("value")
 
@@ -82,7 +84,7 @@ def expire_raw_readings(raw: ExpiringTable, summary: PartitionedTable, cut_off:
         once_each(expired, "received_date", *schemas.SERIES, hour_start, finite_value)
         .groupBy("received_date", *_SUMMARY_KEY)
         .agg(*value_stats(), F.count("value").alias("value_count"))
-        .join(part_ids, "received_date")
+        .join(broadcast_if_small(part_ids), "received_date")
     )
     raw.expire(is_expired, in_old_dates)
 

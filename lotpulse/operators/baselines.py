@@ -14,7 +14,7 @@ from lotpulse.functions.values import is_finite, present, zero_if_below
 from lotpulse.operators.catalog import readings_in_range
 from lotpulse.operators.readings import once_each
 from lotpulse.operators.sensor_faults import OUTLIER_DEVIATIONS
-from lotpulse.plans.lookups import broadcast_if_small
+from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.ordered import min_slice_rows, ordered_groups
 from lotpulse.plans.ranks import ranked_median
 from lotpulse.plans.reuse import cached, checkpointed
@@ -40,13 +40,13 @@ def clipped_baselines(
     """
     usable = readings.where(present(*SERIES) & is_finite()).select("reading_id", *SERIES, "value")
     sizes = usable.groupBy(*SERIES).count()
-    large = checkpointed(sizes.where(F.col("count") > min_slice_rows(usable)).select(*SERIES))
+    large = checkpointed(sizes.where(F.col("count") > min_slice_rows(usable)))
     if large.isEmpty():
         return _clip_in_memory(usable.distinct(), deviations, max_passes)
 
-    large = broadcast_if_small(large)
+    marked, is_large = join_lookup(usable, large, SERIES, "reading_id"), present("count")
     ordinary, spread_out = (
-        usable.join(large, list(SERIES), side).distinct() for side in ("left_anti", "left_semi")
+        marked.where(side).drop("count").distinct() for side in (~is_large, is_large)
     )
     return _clip_in_memory(ordinary, deviations, max_passes).unionByName(
         _clip_spread_out(spread_out, deviations, max_passes)
@@ -129,7 +129,7 @@ def _clip_spread_out(values: DataFrame, deviations: float, max_passes: int) -> D
     has_outliers = is_outlier("least") | is_outlier("greatest")
     is_kept = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
     rounds = (F.col("rounds") + has_outliers.cast("int")).alias("rounds")
-    with cached(values.drop("reading_id")) as spread_out:
+    with cached(values) as spread_out:
         summary = checkpointed(
             spread_out.groupBy(*SERIES).agg(
                 F.count("*").alias("reading_count"), F.lit(0).alias("rounds"), *statistics
@@ -138,7 +138,7 @@ def _clip_spread_out(values: DataFrame, deviations: float, max_passes: int) -> D
         for _ in range(max_passes):
             if summary.where(has_outliers).isEmpty():
                 break
-            kept = spread_out.join(broadcast_if_small(summary), list(SERIES)).where(is_kept)
+            kept = join_lookup(spread_out, summary, SERIES, "reading_id").where(is_kept)
             summary = checkpointed(kept.groupBy(*SERIES, "reading_count", rounds).agg(*statistics))
     spread = F.when(is_flat & (F.col("kept_count") > 1), 0.0).otherwise(F.col("baseline_sd"))
     return summary.withColumn("baseline_sd", spread).drop("least", "greatest")

@@ -51,14 +51,16 @@ def incident_groups(
         .select("parking_lot", "type_chain", "tied_to")
         .distinct()
     )
-    labelled = chained.join(checkpointed(_connect_chains(ties)), "type_chain")
+    components = checkpointed(_connect_chains(ties))
+    labelled = chained.join(components, "type_chain")
     incidents = labelled.groupBy("component").agg(
         F.min("least_id").alias("incident_id"),
         F.sum("alarm_count").alias("incident_size"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
     )
-    incident_of_cell = labelled.select(*_CELL, "component").join(incidents, "component")
+    incident_of_chain = components.join(incidents, "component")
+    incident_of_cell = chained.select(*_CELL, "type_chain").join(incident_of_chain, "type_chain")
     return alarms.join(incident_of_cell, _CELL).select(
         "alarm_id", "incident_id", "incident_size", "started_at", "ended_at"
     )

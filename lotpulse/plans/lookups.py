@@ -1,20 +1,35 @@
-"""Size-checked use of configuration tables such as the catalog and the rules."""
+"""Size-checked use of lookup tables, such as the catalog and the rules."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LOOKUP_ROWS = 10_000
 MAX_LOOKUP_BYTES = 8 * 1024 * 1024
 
+_SALTS_PER_TASK = 8
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it is measured to be small; otherwise leave it to a shuffle."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    sizes = [size for (size,) in table.select(row_bytes).take(MAX_LOOKUP_ROWS + 1)]
-    is_small = len(sizes) <= MAX_LOOKUP_ROWS and sum(sizes) <= MAX_LOOKUP_BYTES
-    return F.broadcast(table) if is_small else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Left join to a table of any size with one row per key, even if one key has many `rows`.
+
+    A small table is broadcast. Otherwise each key's rows are spread over the tasks by `row_id`,
+    and its entry is copied to those tasks only.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS_PER_TASK * tasks)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def lookup_keys(table: DataFrame, key: str) -> list:
@@ -23,3 +38,9 @@ def lookup_keys(table: DataFrame, key: str) -> list:
     if len(keys) > MAX_LOOKUP_ROWS:
         raise ValueError(f"More than {MAX_LOOKUP_ROWS} values of {key} are configured")
     return keys
+
+
+def _is_small(table: DataFrame) -> bool:
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    sizes = [size for (size,) in table.select(row_bytes).take(MAX_LOOKUP_ROWS + 1)]
+    return len(sizes) <= MAX_LOOKUP_ROWS and sum(sizes) <= MAX_LOOKUP_BYTES

@@ -14,7 +14,7 @@ from lotpulse.operators.alarms import graded_readings
 from lotpulse.plans.ordered import ordered_groups
 from lotpulse.plans.reuse import CacheScope
 from lotpulse.schemas import ARRIVAL_ORDER, SERIES
-from lotpulse.sources.stores import KeyedTable
+from lotpulse.sources.stores import KeyedTable, UpsertTarget
 from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink
 
 _LATCHES = (
@@ -33,7 +33,7 @@ def latch_table(spark: SparkSession, path: str) -> KeyedTable:
 def stream_latched_alarms(
     readings: DataFrame,
     rules: DataFrame,
-    target: KeyedTable,
+    target: UpsertTarget,
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:

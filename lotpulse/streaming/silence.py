@@ -12,7 +12,7 @@ from lotpulse.functions.times import QUARTER_HOUR, plus, utc_date
 from lotpulse.functions.values import present
 from lotpulse.operators.sensor_faults import activity_spans
 from lotpulse.plans.reuse import CacheScope
-from lotpulse.sources.stores import KeyedTable
+from lotpulse.sources.stores import KeyedTable, UpsertTarget
 from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink
 
 _NOTICES = "sensor_id string, last_seen timestamp, silent_at timestamp, resumed_at timestamp"
@@ -27,7 +27,7 @@ def silence_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def stream_silent_sensors(
     readings: DataFrame,
-    target: KeyedTable,
+    target: UpsertTarget,
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
     max_silence: timedelta = QUARTER_HOUR,

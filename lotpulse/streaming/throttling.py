@@ -8,10 +8,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.functions.times import MINUTE, micros, plus
 from lotpulse.functions.values import LOCATION_FIELDS, present
 from lotpulse.operators.alarms import proximity_alerts
+from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.ordered import min_slice_rows
 from lotpulse.plans.ranks import top_per_group
 from lotpulse.plans.reuse import CacheScope, checkpointed
@@ -72,7 +74,7 @@ def _throttle(
     sent = []
     while True:
         is_unseen = ~present("last_seen") | (F.col("alert") > F.col("last_seen"))
-        unseen = alerts.join(pauses, "place", "left").where(is_unseen)
+        unseen = join_lookup(alerts, pauses, ["place"], "alert.reading_id").where(is_unseen)
         walked = cache(_walk(_steps(unseen, pause), pause))
         sent.append(walked.select("place", F.inline("sent")))
         untouched = pauses.join(walked, "place", "left_anti")

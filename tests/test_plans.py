@@ -100,3 +100,14 @@ def test_a_lookup_is_broadcast_only_if_small(spark, plan_of, rows, width, is_bro
     lookup = spark.range(rows).withColumn("text", F.repeat(F.col("id").cast("string"), width))
     joined = spark.range(5).join(lookups.broadcast_if_small(lookup), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark):
+    rows = spark.range(60_000).withColumn("key", F.expr("if(id % 2 = 0, 7, id)"))
+    lookup = spark.range(40_000).select(F.col("id").alias("key"), F.col("id").alias("entry"))
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, no_help):
+        joined = lookups.join_lookup(rows, lookup, ["key"], "id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 60_000 and max(sizes) < 15_000
+        assert joined.where("entry <=> if(key < 40000, key, NULL)").count() == 60_000
