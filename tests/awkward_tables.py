@@ -13,10 +13,14 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from lotpulse.plans.ordered import MIN_SLICE_ROWS_SETTING
 from lotpulse.schemas import TABLES
 from lotpulse.sources.defaults import STANDARD_CATALOG, STANDARD_RULES
 from tests.building import INF, NAN, TICK, arrow_table, at, payload, place
 
+# With this setting a few dozen rows count as a large group, so that even these tables get split.
+TINY_SLICES = {MIN_SLICE_ROWS_SETTING: "30"}
+
 _VALUES = {
     "distance": [-0.001, 0.0, 2.675, 20.0, 20.01, 49.995, 50.0, 100.0, 500.0],
     "temperature": [-10.0, 25.0, 31.0, 34.99, 35.0, 40.0, 50.0, 60.0],

@@ -37,7 +37,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         pairs = zip(found_row, wanted_row, strict=True)
-        assert all(_same(*pair) for pair in pairs), f"{found_row} is not {wanted_row}"
+        is_same = found_row == wanted_row or all(_same(*pair) for pair in pairs)
+        assert is_same, f"{found_row} is not {wanted_row}"
     assert len(found) == len(wanted)
 
 
@@ -46,7 +47,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert [_kind(field) for field in actual.schema] == [_kind(field) for field in expected.schema]
-    assert_rows(actual, tuples(expected))
+    assert_rows(_with_plain_times(actual), tuples(_with_plain_times(expected)))
+
+
+def _with_plain_times(table: pa.Table) -> pa.Table:
+    """The same times in UTC but without a zone, which Python converts and compares far faster."""
+    fields = (
+        field.with_type(pa.timestamp("us")) if _kind(field) == "timestamp" else field
+        for field in table.schema
+    )
+    return table.cast(pa.schema(fields))
 
 
 def _kind(field: pa.Field) -> str:

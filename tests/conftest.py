@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from lotpulse.plans.ordered import MIN_SLICE_ROWS_SETTING
 from lotpulse.session import SHARED_FOLDER_SETTING, build_session, temporary_settings
 from lotpulse.sources.defaults import default_catalog, default_rules
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import TINY_SLICES, write_awkward_tables
 
 # Tests run many plans over few rows, so the JVM's optimizing compiler would never pay off.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -76,8 +75,8 @@ def rules(spark):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Make a few dozen rows count as a large group, so that small tables get split."""
-    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: "30"}):
+    """Take the paths for large groups."""
+    with temporary_settings(spark, TINY_SLICES):
         yield
 
 

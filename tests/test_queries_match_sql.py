@@ -1,14 +1,40 @@
 """Every query that plain SQL can state gives the same rows as its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotpulse.queries.registry import all_queries, all_statements
+from lotpulse.session import temporary_settings
+from tests.awkward_tables import TINY_SLICES
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = all_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, fleet_dir, awkward_dir):
+    """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
+    setups = {"fleet": (fleet_dir, {}), "awkward": (awkward_dir, TINY_SLICES)}
+
+    def compare(tables, name):
+        folder, settings = setups[tables]
+        session = spark.newSession()
+        with temporary_settings(session, settings):
+            assert_matches_sql(QUERIES[name](session, folder), folder, STATEMENTS[name])
+
+    selected = [
+        (test.callspec.params["tables"], test.callspec.params["name"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["fleet", "awkward"])
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -32,3 +32,7 @@ def test_temporary_settings_are_undone_even_after_an_error(spark):
     with pytest.raises(KeyError), temporary_settings(spark, changes):
         raise KeyError
     assert [spark.conf.get(name, None) for name in changes] == ["8", None]
+
+
+def test_given_settings_override_the_recommended_ones_in_every_session(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/New_York"
