@@ -18,7 +18,18 @@ from lotpulse.session import build_session
 from lotpulse.sources import addresses
 from lotpulse.sources.addresses import stored, streamed
 from lotpulse.sources.stores import aggregate_table
-from lotpulse.streaming import alarms, feed, latches, monitor, silence, throttling, windows
+from lotpulse.streaming import (
+    active_alarms,
+    alarms,
+    bursts,
+    escalations,
+    feed,
+    latches,
+    monitor,
+    silence,
+    throttling,
+    windows,
+)
 from lotpulse.streaming.running import stream_resume
 from lotpulse.streaming.sinks import CATCH_UP
 
@@ -86,9 +97,12 @@ STREAM_JOBS: dict[str, tuple[Callable, dict[str, Opener]]] = {
     "live-series": (monitor.stream_trailing_points, {"target": monitor.chart_buffers_table}),
     "watermarked-stats": (windows.stream_watermarked_stats, {"target": addresses.aggregate_target}),
     "closed-windows": (windows.stream_closed_windows, {}),
-    "active-alarms": (alarms.stream_active_alarms, {"target": alarms.lot_counts_table}),
-    "escalations": (alarms.stream_alarm_escalations, {}),
-    "bursts": (alarms.stream_alarm_bursts, {}),
+    "active-alarms": (
+        active_alarms.stream_active_alarms,
+        {"target": active_alarms.lot_counts_table},
+    ),
+    "escalations": (escalations.stream_alarm_escalations, {}),
+    "bursts": (bursts.stream_alarm_bursts, {}),
     "latches": (latches.stream_latched_alarms, {"target": latches.latch_table}),
     "throttle": (throttling.stream_throttled_alerts, {"outbox": throttling.sent_alerts_table}),
     "silent-sensors": (silence.stream_silent_sensors, {"target": silence.silence_table}),

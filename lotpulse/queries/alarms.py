@@ -11,8 +11,8 @@ from lotpulse.operators import alarm_patterns, alarm_rules, alarm_workload, alar
 from lotpulse.session import new_workspace
 from lotpulse.sources.deliveries import split_in_order
 from lotpulse.sources.tables import Tables
+from lotpulse.streaming import active_alarms, bursts, escalations, latches, throttling
 from lotpulse.streaming import alarms as live
-from lotpulse.streaming import latches, throttling
 from lotpulse.streaming.replay import replay
 from lotpulse.streaming.running import wait_for
 from lotpulse.streaming.stream_time import closing_heartbeats
@@ -50,9 +50,10 @@ def stream_active_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "active-alarms")
-    counts = live.lot_counts_table(spark, f"{work}/counts")
+    counts = active_alarms.lot_counts_table(spark, f"{work}/counts")
     streams = map(tables.stream, ["sensor_readings", "manual_overrides", "alarm_acks"])
-    wait_for(live.stream_active_alarms(*streams, tables.rules, counts, f"{work}/checkpoint"))
+    job = active_alarms.stream_active_alarms(*streams, tables.rules, counts, f"{work}/checkpoint")
+    wait_for(job)
     return counts.read()
 
 
@@ -64,7 +65,7 @@ def stream_alarm_escalations(spark: SparkSession, data_dir: str, batches: int =
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "escalations")
     replay(
-        lambda readings, acks, beats: live.stream_alarm_escalations(
+        lambda readings, acks, beats: escalations.stream_alarm_escalations(
             readings, acks, tables.rules, f"{work}/table", f"{work}/checkpoint", heartbeats=beats
         ),
         f"{work}/inbox",
@@ -72,7 +73,7 @@ def stream_alarm_escalations(spark: SparkSession, data_dir: str, batches: int =
         split_in_order(tables.acks, ("acked_at", "alarm_id"), batches),
         closing_heartbeats(spark, batches),
     )
-    return spark.read.schema(live.ESCALATIONS).parquet(f"{work}/table")
+    return spark.read.schema(escalations.ESCALATIONS).parquet(f"{work}/table")
 
 
 def stream_alarm_bursts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -83,14 +84,14 @@ def stream_alarm_bursts(spark: SparkSession, data_dir: str, batches: int = 2) ->
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "bursts")
     replay(
-        lambda readings, beats: live.stream_alarm_bursts(
+        lambda readings, beats: bursts.stream_alarm_bursts(
             readings, tables.rules, f"{work}/table", f"{work}/checkpoint", heartbeats=beats
         ),
         f"{work}/inbox",
         _arrivals(tables, batches, "location", "event_time"),
         closing_heartbeats(spark, batches),
     )
-    return spark.read.schema(live.BURSTS).parquet(f"{work}/table")
+    return spark.read.schema(bursts.BURSTS).parquet(f"{work}/table")
 
 
 def stream_latched_alarms(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

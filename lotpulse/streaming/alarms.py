@@ -1,48 +1,16 @@
-"""Raising alarms and alerts as messages arrive, and following what becomes of them."""
+"""Raising alarms and proximity alerts as messages arrive."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotpulse.functions.thresholds import is_critical
-from lotpulse.functions.times import HOUR, MINUTE, QUARTER_HOUR, SECOND, interval_text, plus
-from lotpulse.functions.values import LOCATION_FIELDS, clock_within, present
-from lotpulse.operators.alarms import (
-    DISTANCE,
-    graded_readings,
-    outbox_entries,
-    proximity_alerts,
-    threshold_alarms,
-)
-from lotpulse.operators.catalog import DEFAULT_LOCATION
+from lotpulse.functions.values import LOCATION_FIELDS
+from lotpulse.operators.alarms import DISTANCE, outbox_entries, proximity_alerts, threshold_alarms
 from lotpulse.operators.wire import messages_mentioning, valid_readings
-from lotpulse.plans.reuse import CacheScope
 from lotpulse.schemas import PLACED_PAYLOAD
-from lotpulse.session import temporary_settings
-from lotpulse.sources.stores import SnapshotTable
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink, folding_sink
-from lotpulse.streaming.stream_time import settled_once, watermark_then_filter
-
-ESCALATIONS = (
-    "alarm_id bigint, parking_lot string, sensor_type string, value double, raised_at timestamp, "
-    "deadline timestamp"
-)
-BURSTS = (
-    "parking_lot string, started_at timestamp, ended_at timestamp, alarm_count bigint, "
-    "critical_count bigint, type_count int"
-)
-_LOT_COUNTS = (
-    "parking_lot string, raised_count bigint, critical_count bigint, warning_count bigint, "
-    "active_count bigint"
-)
-
-_MERGE_SESSIONS_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink
 
 
 def stream_alarms(
@@ -70,197 +38,3 @@ def alert_outbox(
     distances = valid_readings(messages_mentioning(messages, DISTANCE), PLACED_PAYLOAD)
     entries = outbox_entries(proximity_alerts(distances))
     return append_sink(entries, checkpoint, trigger, path=outbox)
-
-
-def stream_alarm_escalations(
-    readings: DataFrame,
-    acks: DataFrame,
-    rules: DataFrame,
-    table: str,
-    checkpoint: str,
-    trigger: Trigger = CATCH_UP,
-    heartbeats: DataFrame | None = None,
-    grace: timedelta = QUARTER_HOUR,
-    disorder: timedelta = SECOND,
-) -> StreamingQuery:
-    """Append each critical alarm that isn't acknowledged within `grace` of being received.
-
-    An alarm is escalated once both streams have passed its deadline, and is forgotten then, as
-    are acknowledgements too old to match. Each stream may be out of order by less than `disorder`.
-    After a restart, time moves on once each stream has had a new row or a heartbeat.
-    """
-    graded = graded_readings(readings, rules, "left").select(
-        F.col("reading_id").alias("alarm_id"),
-        "location.parking_lot",
-        "sensor_type",
-        "value",
-        "severity",
-        F.col("received_at").alias("raised_at"),
-    )
-    alarms = watermark_then_filter(graded, "raised_at", disorder, is_critical(), heartbeats)
-    slot = min(SECOND, grace)
-    answers = _ack_spans(watermark_then_filter(acks, "acked_at", disorder, None, heartbeats), slot)
-
-    # Spark derives how long to keep join state from the plain comparisons in the condition.
-    horizon = F.col("raised_at") + F.expr(f"INTERVAL {interval_text(grace + slot)}")
-    is_near = F.col("slot_end").between(F.col("raised_at"), horizon)
-    is_timely = F.when(
-        F.col("last_ack") >= F.col("raised_at"), F.col("first_ack") <= plus("raised_at", grace)
-    ).eqNullSafe(True)
-    escalations = (
-        settled_once(alarms)
-        .join(answers, (F.col("acked_id") == F.col("alarm_id")) & is_near & is_timely, "left")
-        .where(~present("acked_id"))
-        .select(
-            "alarm_id",
-            "parking_lot",
-            "sensor_type",
-            "value",
-            "raised_at",
-            plus("raised_at", grace).alias("deadline"),
-        )
-    )
-    return append_sink(escalations, checkpoint, trigger, path=table)
-
-
-def stream_alarm_bursts(
-    readings: DataFrame,
-    rules: DataFrame,
-    table: str,
-    checkpoint: str,
-    trigger: Trigger = CATCH_UP,
-    heartbeats: DataFrame | None = None,
-    quiet: timedelta = 10 * MINUTE,
-    max_lateness: timedelta = HOUR,
-) -> StreamingQuery:
-    """Append one digest per burst of a lot's alarms; more than `quiet` between two ends a burst.
-
-    Alarms up to `max_lateness` late take their place by event time and may join two bursts, so a
-    burst is written and freed only when no such alarm can come any more.
-    """
-    timely = readings.where(clock_within(lead=timedelta(0), lag=max_lateness))
-    graded = graded_readings(timely, rules, "left").select(
-        "reading_id", "location.parking_lot", "sensor_type", "severity", "event_time"
-    )
-    # A row exactly on the watermark counts as late, so the watermark stays a little further back.
-    alarms = watermark_then_filter(
-        graded, "event_time", max_lateness + SECOND, present("parking_lot", "severity"), heartbeats
-    )
-    bursts = (
-        settled_once(alarms)
-        .groupBy("parking_lot", F.session_window("event_time", interval_text(quiet)))
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("alarm_count"),
-            F.count_if(is_critical()).alias("critical_count"),
-            F.size(F.collect_set("sensor_type")).alias("type_count"),
-        )
-        .drop("session_window")
-    )
-    with temporary_settings(readings.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
-        return append_sink(bursts, checkpoint, trigger, path=table)
-
-
-def lot_counts_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The table that `stream_active_alarms` publishes."""
-    return SnapshotTable(spark, path, _LOT_COUNTS)
-
-
-def stream_active_alarms(
-    readings: DataFrame,
-    overrides: DataFrame,
-    acks: DataFrame,
-    rules: DataFrame,
-    target: SnapshotTable,
-    checkpoint: str,
-    trigger: Trigger = CATCH_UP,
-) -> StreamingQuery:
-    """Publish each lot's raised and still unacknowledged alarms, from streams in any order.
-
-    Spark's state holds what is known of each id, for good, since a copy or an acknowledgement may
-    come at any time, even before its alarm. A batch only emits the ids it touched, and their
-    changes are added to the lots' counts, so its cost doesn't grow with the history.
-    """
-    target.create()
-
-    def step(batch: DataFrame, counts: DataFrame, _: int, cache: CacheScope) -> DataFrame:
-        figures = [name for name in counts.columns if name != "parking_lot"]
-        counts = cache(
-            counts.unionByName(_count_changes(batch))
-            .groupBy("parking_lot")
-            .agg(*(F.sum(name).alias(name) for name in figures))
-        )
-        target.publish(counts)
-        return counts
-
-    status = _alarm_status(readings, overrides, acks, rules)
-    return folding_sink(status, step, _LOT_COUNTS, checkpoint, trigger, mode="update")
-
-
-def _ack_spans(acks: DataFrame, slot: timedelta) -> DataFrame:
-    """Each id's first and last acknowledgement per slot, so that a flood of them shrinks.
-
-    A period at least a slot long holds an acknowledgement exactly if it overlaps such a span.
-    """
-    return (
-        acks.groupBy(F.col("alarm_id").alias("acked_id"), F.window("acked_at", interval_text(slot)))
-        .agg(F.min("acked_at").alias("first_ack"), F.max("acked_at").alias("last_ack"))
-        .select("acked_id", "first_ack", "last_ack", F.window_time("window").alias("slot_end"))
-    )
-
-
-def _alarm_status(
-    readings: DataFrame, overrides: DataFrame, acks: DataFrame, rules: DataFrame
-) -> DataFrame:
-    """Per id: its reading's alarm, its override's and its acknowledgement, each with two flags:
-    whether it is known now, and whether it was before this batch.
-
-    Rows are stamped with the batch's start, which Spark logs and repeats on replay. A fact was
-    known before if any of its rows has another stamp.
-    """
-
-    def alarms_of(rows: DataFrame, kind: str, lot: Column) -> DataFrame:
-        return threshold_alarms(rows, rules).select(
-            F.col("reading_id").alias("alarm_id"),
-            F.struct(lot.alias("parking_lot"), "severity").alias(kind),
-        )
-
-    def with_flags(kind: str) -> Column:
-        stamp = F.when(present(kind), F.col("batch_start"))
-        is_new = (F.min(stamp) == F.current_timestamp()) & (F.max(stamp) == F.current_timestamp())
-        return F.struct(
-            F.max(kind).alias("fact"),
-            is_new.isNotNull().cast("int").alias("now"),
-            is_new.eqNullSafe(False).cast("int").alias("before"),
-        ).alias(kind)
-
-    return (
-        alarms_of(readings, "measured", F.col("location.parking_lot"))
-        .unionByName(alarms_of(overrides, "manual", F.lit(DEFAULT_LOCATION[0])), True)
-        .unionByName(acks.select("alarm_id", F.lit(True).alias("ack")), True)
-        .withColumn("batch_start", F.current_timestamp())
-        .groupBy("alarm_id")
-        .agg(*map(with_flags, ["measured", "manual", "ack"]))
-    )
-
-
-def _count_changes(status: DataFrame) -> DataFrame:
-    """What each touched alarm adds to its lot's counts, or takes off them."""
-
-    def active(moment: str) -> Column:
-        return F.col(moment) * (1 - F.col(f"ack.{moment}"))
-
-    change = active("now") - active("before")
-    return (
-        status.select("ack", F.inline(F.array("measured", "manual")))
-        .where(present("fact"))
-        .select("*", "fact.*")
-        .select(
-            "parking_lot",
-            (F.col("now") - F.col("before")).alias("raised_count"),
-            F.when(is_critical(), change).otherwise(0).alias("critical_count"),
-            F.when(is_critical(), 0).otherwise(change).alias("warning_count"),
-            change.alias("active_count"),
-        )
-    )

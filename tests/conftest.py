@@ -22,11 +22,11 @@ _LOCAL_CHECKPOINTS = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session outside UTC, since no result may depend on the zone."""
+    """A session that retries a failed task, and lies outside UTC as no result may notice."""
     session = build_session(
         "lotpulse-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.buffer.pageSize": "1m",

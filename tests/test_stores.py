@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -57,6 +58,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, history):
     assert_rows(history.read(), before)
 
 
+def test_tasks_that_are_lost_and_retried_write_each_row_once(spark, history):
+    def lost_halfway(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    changes = windows(spark, window(1, 5.0), window(2, 6.0)).repartition(2)
+    history.upsert(changes.mapInArrow(lost_halfway, schemas.AGGREGATES))
+    history.replace_partitions(history.read().mapInArrow(lost_halfway, schemas.AGGREGATES))
+    assert_rows(history.read(), [window(0, 1.0), window(1, 5.0), window(2, 6.0), window(DAY, 3.0)])
+
+
 def test_a_range_of_history_does_not_open_other_dates(spark, history):
     for path in files_in(f"{history.path}/window_date=2025-03-12"):
         # Deliberately ruined, so that opening the file would fail.

@@ -13,7 +13,18 @@ from lotpulse.operators.alarms import acknowledge_alarms, recent_alarms
 from lotpulse.sources.addresses import stream_source
 from lotpulse.sources.stores import aggregate_table
 from lotpulse.sources.topics import Topic
-from lotpulse.streaming import alarms, feed, latches, monitor, silence, throttling, windows
+from lotpulse.streaming import (
+    active_alarms,
+    alarms,
+    bursts,
+    feed,
+    latches,
+    monitor,
+    silence,
+    throttling,
+    windows,
+)
+from lotpulse.streaming.escalations import ESCALATIONS, stream_alarm_escalations
 from lotpulse.streaming.replay import replay
 from lotpulse.streaming.running import stream_resume, wait_for
 from lotpulse.streaming.sinks import KEEP_RUNNING, append_sink
@@ -240,9 +251,9 @@ def test_chart_buffers_keep_the_last_twenty_points(spark, catalog, runs_of, out)
 
 
 def test_active_alarms_take_copies_and_acknowledgements_in_any_order(spark, rules, runs_of, out):
-    lots = alarms.lot_counts_table(spark, out)
+    lots = active_alarms.lot_counts_table(spark, out)
     job = runs_of(
-        lambda *given: alarms.stream_active_alarms(*given[:3], rules, lots, given[3]),
+        lambda *given: active_alarms.stream_active_alarms(*given[:3], rules, lots, given[3]),
         schemas.READINGS,
         schemas.OVERRIDES,
         schemas.ACKS,
@@ -261,7 +272,7 @@ CRITICAL_AT_START = [arrival(number, 45.0, 0) for number in (1, 2, 2, 3)]
 
 
 def escalated(spark, path):
-    return spark.read.schema(alarms.ESCALATIONS).parquet(path).select("alarm_id", "deadline")
+    return spark.read.schema(ESCALATIONS).parquet(path).select("alarm_id", "deadline")
 
 
 def test_an_alarm_is_escalated_when_both_streams_pass_its_deadline(spark, rules, out):
@@ -271,7 +282,7 @@ def test_an_alarm_is_escalated_when_both_streams_pass_its_deadline(spark, rules,
 
     rows = add("readings", schemas.READINGS, [*CRITICAL_AT_START, arrival(4, 20.0, 60)])
     acks = add("acks", schemas.ACKS, [(3, at(-1)), (9, at(10))])
-    query = alarms.stream_alarm_escalations(rows, acks, rules, out, f"{out}-state", KEEP_RUNNING)
+    query = stream_alarm_escalations(rows, acks, rules, out, f"{out}-state", KEEP_RUNNING)
     try:
         query.processAllAvailable()
         assert_rows(escalated(spark, out), [])
@@ -284,7 +295,7 @@ def test_an_alarm_is_escalated_when_both_streams_pass_its_deadline(spark, rules,
 
 def test_waiting_alarms_survive_a_restart_and_are_then_forgotten(spark, rules, runs_of, out):
     job = runs_of(
-        lambda rows, acks, state: alarms.stream_alarm_escalations(rows, acks, rules, out, state),
+        lambda rows, acks, state: stream_alarm_escalations(rows, acks, rules, out, state),
         schemas.READINGS,
         schemas.ACKS,
     )
@@ -296,12 +307,12 @@ def test_waiting_alarms_survive_a_restart_and_are_then_forgotten(spark, rules, r
 
 
 def test_a_late_alarm_joins_two_bursts_and_a_heartbeat_ends_them(spark, rules, runs_of, out):
-    def bursts():
-        stored = spark.read.schema(alarms.BURSTS).parquet(out)
+    def digests():
+        stored = spark.read.schema(bursts.BURSTS).parquet(out)
         return stored.select("started_at", "ended_at", "alarm_count")
 
     job = runs_of(
-        lambda rows, beats, state: alarms.stream_alarm_bursts(
+        lambda rows, beats, state: bursts.stream_alarm_bursts(
             rows, rules, out, state, heartbeats=beats
         ),
         schemas.READINGS,
@@ -309,9 +320,9 @@ def test_a_late_alarm_joins_two_bursts_and_a_heartbeat_ends_them(spark, rules, r
     )
     job.deliver([arrival(1, 45.0, 0), arrival(2, 45.0, 20), arrival(3, 45.0, 70)], [])
     job.deliver([arrival(4, 45.0, 70, event_time=at(10)), arrival(5, 20.0, 95)], [])
-    assert_rows(bursts(), [(at(0), at(20), 3)])
+    assert_rows(digests(), [(at(0), at(20), 3)])
     job.deliver([], [(at(200),)])
-    assert_rows(bursts(), [(at(0), at(20), 3), (at(70), at(70), 1)])
+    assert_rows(digests(), [(at(0), at(20), 3), (at(70), at(70), 1)])
     assert job.state_rows() == 0
 
 
