@@ -83,11 +83,16 @@ class Ragged:
         """The same rows with only the flagged values."""
         return Ragged(self.values[keep], _totals_before(keep)[self.offsets])
 
-    def distinct(self) -> Ragged:
-        """Each row sorted, and without repeats."""
+    def sorted(self) -> Ragged:
+        """Each row in ascending order."""
         ordered = Ragged(self.values.copy(), self.offsets)
         for row in ordered:
             row.sort()
+        return ordered
+
+    def distinct(self) -> Ragged:
+        """Each row sorted, and without repeats."""
+        ordered = self.sorted()
         return ordered.where(run_starts(ordered.values, ordered.rows))
 
     def to_arrow(self) -> pa.ListArray:

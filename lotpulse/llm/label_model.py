@@ -42,10 +42,15 @@ class LabelModel:
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each ballot."""
+        of_0, of_1 = self.log_joint(ballots)
+        return logistic(of_1 - of_0)
+
+    def log_joint(self, ballots: np.ndarray) -> np.ndarray:
+        """For label 0 and for label 1: the log-probability of it together with each ballot."""
         votes = _votes(ballots, len(self.parents))
         rates = self.rates[:, np.arange(len(self.parents)), votes[:, self.parents]]
-        of_0, of_1 = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return logistic(of_1 - of_0 + np.log(self.prior / (1 - self.prior)))
+        given_label = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
+        return given_label + np.log([[1 - self.prior], [self.prior]])
 
 
 def fit_label_model(
@@ -58,6 +63,8 @@ def fit_label_model(
         allowed = max(UNLABELLED_SHARE * weights[is_known].sum(), UNLABELLED_FLOOR)
         weights[~is_known] *= min(1.0, allowed / weights[~is_known].sum())
     votes = _votes(ballots, n_voters)
+    # What a dependency must add to the likelihood, by the Bayesian information criterion.
+    price = np.log(weights.sum() + 2)
 
     def converge(beliefs: np.ndarray, parents: np.ndarray) -> tuple[LabelModel, np.ndarray]:
         while True:
@@ -66,11 +73,23 @@ def fit_label_model(
             if np.abs(beliefs - before) @ weights <= _TOLERANCE * weights.sum():
                 return model, beliefs
 
+    def likelihood(model: LabelModel) -> float:
+        of_0, of_1 = model.log_joint(ballots)
+        either = np.logaddexp(of_0, of_1)
+        return weights @ np.select([labels == 0, labels == 1], [of_0, of_1], either)
+
     beliefs = np.where(is_known, labels, 1 - 0.95 * 0.3 ** votes.sum(axis=1))
     forests_tried = set()
-    while (parents := _forest(_pair_counts(votes, beliefs, weights))) not in forests_tried:
+    while (parents := _forest(_pair_counts(votes, beliefs, weights), price)) not in forests_tried:
         forests_tried.add(parents)
         model, beliefs = converge(beliefs, np.array(parents))
+
+    # A dependency bends the beliefs that seem to confirm it, so each must also beat a fit without.
+    voters = np.arange(n_voters)
+    for voter in voters[model.parents != voters]:
+        simpler = converge(beliefs, np.where(voters == voter, voter, model.parents))
+        if likelihood(simpler[0]) + price >= likelihood(model):
+            model, beliefs = simpler
     return model
 
 
@@ -115,12 +134,12 @@ def _estimate(pairs: np.ndarray, parents: np.ndarray) -> LabelModel:
     )
 
 
-def _forest(pairs: np.ndarray) -> tuple[int, ...]:
-    """Each voter's parent, by Prim's algorithm over the pairs that are worth their parameters."""
+def _forest(pairs: np.ndarray, price: float) -> tuple[int, ...]:
+    """Each voter's parent, by Prim's algorithm over the pairs whose gain exceeds the price."""
     texts = pairs[:, 0, :, 0].sum(axis=(1, 2)).reshape(2, 1, 1, 1, 1)
     apart = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=2, keepdims=True)
     ratios = np.divide(pairs * texts, apart, out=np.ones_like(pairs), where=pairs > 1e-12)
-    gains = (pairs * np.log(ratios)).sum(axis=(0, 2, 4)) - np.log(texts.sum() + 2)
+    gains = (pairs * np.log(ratios)).sum(axis=(0, 2, 4)) - price
 
     parents, best = np.arange(len(gains)), np.zeros(len(gains))
     is_outside = np.ones(len(gains), bool)

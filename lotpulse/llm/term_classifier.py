@@ -2,48 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotpulse.llm.arrays import Ragged, bounded_batches, text_slices
+from lotpulse.llm.arrays import Ragged, bounded_batches, strings, text_slices
 from lotpulse.llm.label_model import logistic
 from lotpulse.llm.terms import find_terms
 
 Batches = Iterator[pa.RecordBatch]
 
-MAX_TERMS = 2048
+# The terms that are densest in positive texts are candidates; the most telling ones are features.
+MAX_CANDIDATES = 20_000
+MAX_TERMS = 1024
 
-# A term is telling if this many positive texts have it, and they are this share of all that do.
-MIN_SUPPORT = 2.5
+# A term is telling if two positive texts have it, and positives hold this share of its density.
 MIN_PRECISION = 0.7
 
-_L1_PENALTY, _L2_PENALTY = 0.1, 0.001
+# What a term must add to a lexicon, in texts: more than any single one could give it.
+MIN_GAIN = 1.5
+
+# The first keeps chance terms out; the second shares weight among terms that come together.
+_L1_PENALTY, _L2_PENALTY = 0.3, 0.1
 _TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Texts as the `terms` that they have, by position in `present`, with `targets` from 0 to 1."""
+    """Texts with `targets` from 0 to 1. For each of `terms`: its `texts` and `densities` there."""
 
     terms: list[str]
-    present: Ragged
+    texts: Ragged
+    densities: Ragged
     targets: np.ndarray
 
-    def texts_by_term(self) -> Ragged:
-        """For each term, the texts that have it."""
-        return Ragged.grouped(self.present.values, self.present.rows, len(self.terms))
-
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Logistic regression on which terms a text has."""
+    """Logistic regression with two `weights` per term: for its presence and for its density."""
 
-    weights: dict[str, float]
+    weights: dict[str, tuple[float, float]]
     intercept: float
 
     def score(self, text: str | Column) -> Column:
@@ -57,99 +60,133 @@ class TermClassifier:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The same for texts in hand."""
-        terms = pa.array(list(self.weights), pa.string())
-        weights = np.array(list(self.weights.values()))
+        of_presence, of_density = np.reshape(list(self.weights.values()), (-1, 2)).T
         margins = np.full(len(texts), self.intercept)
         for part in text_slices(texts):
-            _, found = find_terms(texts[part], terms)
-            margins[part] += np.bincount(found.rows, weights[found.values], len(found))
+            found = find_terms(texts[part], list(self.weights))
+            terms = found.terms
+            evidence = of_presence[terms.values] + of_density[terms.values] * found.densities
+            margins[part] += np.bincount(terms.rows, evidence, len(terms))
         return pa.array(logistic(margins))
 
 
 def collect_examples(sample: DataFrame) -> Examples:
-    """A bounded sample (`text`, `target`), reduced to its `MAX_TERMS` most telling terms.
+    """A bounded sample (`text`, `target`), reduced to its most telling terms, strongest first.
 
-    Spark counts and ranks the terms, strongest and then longest first. The texts stay with it.
+    Spark counts and ranks the terms, and the texts stay with it. Of terms that occur exactly alike,
+    such as a word and its beginning, only the longest is kept.
     """
-    positives, texts = F.col("positives"), F.col("texts")
-    telling = (
-        sample.mapInArrow(_count_terms, "term string, texts bigint, positives double")
-        .groupBy("term")
-        .agg(F.sum(texts).alias("texts"), F.round(F.sum(positives), 6).alias("positives"))
-        .where((positives >= MIN_SUPPORT) & (positives >= MIN_PRECISION * texts))
-        .orderBy(F.desc(positives * positives / texts), F.desc(F.length("term")), "term")
-    )
-    terms = [row.term for row in telling.take(MAX_TERMS)]
-
-    def reduce(batches: Batches) -> Batches:
-        for batch in bounded_batches(batches):
-            _, found = find_terms(batch["text"], pa.array(terms, pa.string()))
-            present = Ragged(found.values.astype(np.int16), found.offsets).to_arrow()
-            yield pa.record_batch({"present": present, "target": batch["target"]})
-
-    rows = sample.mapInArrow(reduce, "present array<smallint>, target double").toArrow()
-    return Examples(terms, Ragged.of_arrow(rows["present"]), np.asarray(rows["target"]))
+    positive, total = F.col("positive"), F.col("total")
+    in_positives = _term_totals(sample.where(F.col("target") >= 0.5), None)
+    candidates = _top_terms(in_positives.where(F.col("texts") > 1), positive, MAX_CANDIDATES)
+    telling = _term_totals(sample, candidates).where(positive >= MIN_PRECISION * total)
+    terms = _top_terms(telling, positive * positive / total, MAX_TERMS)
+
+    schema = "terms array<smallint>, densities array<float>, target double"
+    rows = sample.mapInArrow(partial(_reduce, terms), schema).toArrow()
+    found, densities = Ragged.of_arrow(rows["terms"]), Ragged.of_arrow(rows["densities"])
+    texts = Ragged.grouped(found.values, found.rows, len(terms))
+    densities = Ragged.grouped(found.values, densities.values, len(terms))
+    firsts = {}
+    for term, columns in enumerate(zip(texts, densities)):
+        firsts.setdefault(b"".join(column.tobytes() for column in columns), term)
+    kept = np.fromiter(firsts.values(), int)
+    targets = np.asarray(rows["target"])
+    return Examples([terms[at] for at in kept], texts.take(kept), densities.take(kept), targets)
 
 
 def covering_terms(examples: Examples) -> list[str]:
-    """A short list of terms that the positive texts have and others lack, chosen greedily.
+    """A short list of terms that is dense in the positive texts and not in others, chosen greedily.
 
-    Each term must account for several positives that no earlier one does. That leaves out the terms
-    that a few positives share by chance, or by being copies of each other.
+    A text is explained once the list has density 1 in it. That leaves out the terms that a few
+    positives share by chance, or by being copies of each other.
     """
-    by_term = examples.texts_by_term()
-    terms, texts = by_term.rows, by_term.values
-    costs = np.bincount(terms, 1 - examples.targets[texts], len(by_term))
-    unexplained, chosen = examples.targets.copy(), []
+    terms, texts, densities = examples.texts.rows, examples.texts.values, examples.densities.values
+    costs = np.bincount(terms, (1 - examples.targets[texts]) * densities).astype(float)
+    unexplained, chosen = np.ones(len(examples.targets)), []
     while True:
-        gains = np.bincount(terms, unexplained[texts], len(by_term)) - costs
-        if gains.max(initial=0) < MIN_SUPPORT:
+        explained = examples.targets[texts] * np.clip(unexplained[texts], 0, densities)
+        gains = np.bincount(terms, explained) - costs
+        if gains.max(initial=0) < MIN_GAIN:
             return chosen
-        chosen.append(examples.terms[gains.argmax()])
-        unexplained[by_term[gains.argmax()]] = 0
+        best = gains.argmax()
+        chosen.append(examples.terms[best])
+        unexplained[examples.texts[best]] -= examples.densities[best]
+        costs[best] = np.inf
 
 
 def fit_classifier(examples: Examples) -> TermClassifier:
     """Minimise the penalised cross-entropy to the targets by coordinate descent, to convergence.
 
-    No weight is negative, so padding a text with harmless words can't lower its score.
+    No weight is negative, so no word can vouch for a text.
     """
-    by_term, targets = examples.texts_by_term(), examples.targets
-    weights = np.zeros(len(by_term))
+    targets, n_terms = examples.targets, len(examples.terms)
+    texts = examples.texts.take(np.tile(np.arange(n_terms), 2))
+    densities = examples.densities.values
+    values = Ragged(np.concatenate([np.ones(len(densities)), densities]), texts.offsets)
+    weights, features = np.zeros(len(texts)), texts.rows
     intercept = np.log((targets.sum() + 0.1) / ((1 - targets).sum() + 0.9))
     margins = np.full(len(targets), intercept)
 
-    def step(texts: np.ndarray | slice, slope: float, curvature: float) -> float:
+    def step(rows: np.ndarray | slice, x: np.ndarray | float, slope: float, bend: float) -> float:
         """A Newton step, shortened enough never to raise the loss."""
-        chances = logistic(margins[texts])
-        newton = -((chances - targets[texts]).sum() + slope) / (chances @ (1 - chances) + curvature)
-        return np.sign(newton) * np.log1p(abs(newton))
+        chances = logistic(margins[rows])
+        slope += np.sum(x * (chances - targets[rows]))
+        bend += np.sum(x * x * chances * (1 - chances))
+        return -np.sign(slope) * np.log1p(abs(slope) / bend)
 
     largest_step = np.inf
     while largest_step > _TOLERANCE:
         # One imagined text that is one tenth positive keeps the intercept finite.
         chance = logistic(intercept)
-        change = step(slice(None), chance - 0.1, chance * (1 - chance))
+        change = step(slice(None), 1.0, chance - 0.1, chance * (1 - chance))
         intercept, margins, largest_step = intercept + change, margins + change, abs(change)
-        pulls = np.bincount(by_term.rows, (targets - logistic(margins))[by_term.values], len(weights))
-        for term in np.flatnonzero((weights > 0) | (pulls > _L1_PENALTY)):
-            slope = _L1_PENALTY + _L2_PENALTY * weights[term]
-            change = max(step(by_term[term], slope, _L2_PENALTY), -weights[term])
-            weights[term] += change
-            margins[by_term[term]] += change
+        errors = (targets - logistic(margins))[texts.values]
+        pulls = np.bincount(features, errors * values.values, len(weights))
+        for at in np.flatnonzero((weights > 0) | (pulls > _L1_PENALTY)):
+            slope = _L1_PENALTY + _L2_PENALTY * weights[at]
+            change = max(step(texts[at], values[at], slope, _L2_PENALTY), -weights[at])
+            weights[at] += change
+            margins[texts[at]] += change * values[at]
             largest_step = max(largest_step, abs(change))
-    used = {term: weight for term, weight in zip(examples.terms, weights.tolist()) if weight}
-    return TermClassifier(used, float(intercept))
+    pairs = zip(examples.terms, zip(weights[:n_terms].tolist(), weights[n_terms:].tolist()))
+    return TermClassifier({term: pair for term, pair in pairs if any(pair)}, float(intercept))
+
+
+def _term_totals(sample: DataFrame, wanted: Sequence[str] | None) -> DataFrame:
+    """For each `term`: its `texts`, its `total` density, and the `positive` part of that."""
+    schema = "term string, texts bigint, total double, positive double"
+    counts = sample.mapInArrow(partial(_count, wanted), schema)
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
 
-def _count_terms(batches: Batches) -> Batches:
+def _top_terms(totals: DataFrame, strength: Column, limit: int) -> list[str]:
+    best = totals.orderBy(F.round(strength, 6).desc(), F.length("term").desc(), "term").limit(limit)
+    return strings(best.select("term").toArrow()["term"])
+
+
+def _count(wanted: Sequence[str] | None, batches: Batches) -> Batches:
+    for batch in bounded_batches(batches):
+        found = find_terms(batch["text"], wanted)
+        terms, size = found.terms.values, len(found.vocabulary)
+        targets = np.asarray(batch["target"])[found.terms.rows]
+        counts = {
+            "term": found.vocabulary,
+            "texts": np.bincount(terms, minlength=size),
+            "total": np.bincount(terms, found.densities, size).astype(float),
+            "positive": np.bincount(terms, targets * found.densities, size).astype(float),
+        }
+        yield pa.record_batch(counts).filter(pa.array(counts["texts"] > 0))
+
+
+def _reduce(wanted: Sequence[str], batches: Batches) -> Batches:
     for batch in bounded_batches(batches):
-        terms, found = find_terms(batch["text"])
-        targets = np.asarray(batch["target"])[found.rows]
+        found = find_terms(batch["text"], wanted)
+        offsets = found.terms.offsets
         yield pa.record_batch(
             {
-                "term": terms,
-                "texts": np.bincount(found.values, minlength=len(terms)),
-                "positives": np.bincount(found.values, targets, len(terms)).astype(float),
+                "terms": Ragged(found.terms.values.astype(np.int16), offsets).to_arrow(),
+                "densities": Ragged(found.densities.astype(np.float32), offsets).to_arrow(),
+                "target": batch["target"],
             }
         )

@@ -2,31 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lotpulse.llm.arrays import Ragged, split_words
+from lotpulse.llm.arrays import Ragged, run_starts, split_words
+
+STEM_LENGTHS = range(3, 10)
+
+# Density is per this many words. A text counts as that much longer, so one word never is dense.
+DENSITY_WORDS = 100
+
+
+@dataclass(frozen=True)
+class Occurrences:
+    """Each text's distinct `terms`, as positions in `vocabulary`, and how much it has of each."""
 
-STEM_LENGTHS = (4, 5, 6)
+    vocabulary: pa.Array
+    terms: Ragged
+    counts: np.ndarray
+    densities: np.ndarray
 
 
-def find_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, Ragged]:
-    """A vocabulary, by default all terms there are, and each text's distinct positions in it."""
+def find_terms(texts: pa.Array, wanted: Sequence[str] | None = None) -> Occurrences:
+    """The occurrences of the `wanted` terms, or of all. A null text has none."""
     distinct, chunks = split_words(texts)
     words = pc.split_pattern_regex(pc.utf8_lower(distinct), r"[^\p{L}\p{M}]+")
     origins, words = np.asarray(pc.list_parent_indices(words)), words.flatten().cast(pa.string())
+    if wanted is not None:
+        vocabulary = pa.array(wanted, pa.string())
+        may_match = pc.is_in(_stems(words, STEM_LENGTHS[0]), _stems(vocabulary, STEM_LENGTHS[0]))
+        origins, words = origins[np.asarray(may_match)], words.filter(may_match)
+
     lengths = np.asarray(pc.utf8_length(words))
-    forms = [words.filter(lengths > 0)] + [
-        pc.utf8_replace_slice(words.filter(lengths >= length), length, 2**31 - 1, "*")
-        for length in STEM_LENGTHS
-    ]
-    terms = pa.concat_arrays(forms)
+    stems = (_stems(words.filter(lengths >= length), length) for length in STEM_LENGTHS)
+    terms = pa.concat_arrays([words.filter(lengths > 0), *stems])
     origins = np.concatenate([origins[lengths >= length] for length in (1, *STEM_LENGTHS)])
-
-    vocabulary = terms.unique() if vocabulary is None else vocabulary
+    if wanted is None:
+        vocabulary = terms.unique()
     positions = np.asarray(pc.index_in(terms, vocabulary).fill_null(-1))
     by_chunk = Ragged.grouped(origins[positions >= 0], positions[positions >= 0], len(distinct))
-    chunks = chunks.where((by_chunk.lengths > 0)[chunks.values])
-    found = by_chunk.take(chunks.values)
-    return vocabulary, Ragged(found.values, found.offsets[chunks.offsets]).distinct()
+
+    matching = chunks.where((by_chunk.lengths > 0)[chunks.values])
+    spread = by_chunk.take(matching.values)
+    every = Ragged(spread.values, spread.offsets[matching.offsets]).sorted()
+    is_first = run_starts(every.values, every.rows)
+    found, counts = every.where(is_first), np.diff(np.flatnonzero(is_first), append=len(is_first))
+    densities = counts * DENSITY_WORDS / (chunks.lengths[found.rows] + DENSITY_WORDS)
+    return Occurrences(vocabulary, found, counts, np.minimum(densities, 1.0))
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    return pc.utf8_replace_slice(words, length, 2**31 - 1, "*")

@@ -34,7 +34,10 @@ THRESHOLD = 0.5
 
 # Ballots are counted by Spark and the counts collected, so the voters bound their number.
 MAX_VOTERS = 20
-MINED_LEXICONS = 4
+
+# The mined terms are shared out among some voters, and vote together at each of these densities.
+MINED_SHARES = 3
+MINED_DENSITIES = (0.5, 1.0)
 
 
 @dataclass(frozen=True)
@@ -62,8 +65,9 @@ def fit_toxicity(
     count once: as the least of their texts, and as toxic if any label says so. Null texts are
     empty. Other columns are ignored. Without documents, every text will score 0.1.
     """
-    if not 0 < len(voters) < MAX_VOTERS - MINED_LEXICONS:
-        raise ValueError(f"There must be 1 to {MAX_VOTERS - MINED_LEXICONS - 1} voters")
+    room = MAX_VOTERS - MINED_SHARES - len(MINED_DENSITIES)
+    if not 0 < len(voters) <= room:
+        raise ValueError(f"There must be 1 to {room} voters")
     texts = one_text_per_id(documents)
     known = (
         labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("label"))
@@ -111,12 +115,16 @@ def _sample(texts: DataFrame, facts: DataFrame, size: int) -> DataFrame:
 
 
 def _mined_voters(labelled: DataFrame) -> list[Voter]:
-    """Lexicons that share out the terms that explain the known labels, and one for two of them."""
+    """Voters on the terms that explain the known labels. Any of those may be innocent once."""
     with cached(labelled.select("text", F.col("label").cast("double").alias("target"))) as sample:
         terms = tuple(covering_terms(collect_examples(sample)))
-    shares = [terms[at::MINED_LEXICONS] for at in range(min(MINED_LEXICONS, len(terms)))]
-    voters = [LexiconVoter(f"mined_{at}", share) for at, share in enumerate(shares)]
-    return [*voters, LexiconVoter("mined_several", terms, min_hits=2)] if terms else []
+    shares = [(terms[at::MINED_SHARES], MINED_DENSITIES[0]) for at in range(MINED_SHARES)]
+    lexicons = [*shares, *((terms, density) for density in MINED_DENSITIES)]
+    return [
+        LexiconVoter(f"mined_{at}", lexicon, min_hits=2, min_density=density)
+        for at, (lexicon, density) in enumerate(lexicons)
+        if lexicon
+    ]
 
 
 def _vote(voters: Sequence[Voter], batches: Batches) -> Batches:

@@ -14,11 +14,12 @@ from lotpulse.llm.terms import find_terms
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Votes for a text that has `min_hits` different ones of its `terms` (see `terms`)."""
+    """Votes for a text that has its `terms` at least `min_hits` times and at `min_density`."""
 
     name: str
     terms: tuple[str, ...]
     min_hits: int = 1
+    min_density: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,14 @@ def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     texts = texts.fill_null("")
     lexicons = [voter.terms for voter in voters if isinstance(voter, LexiconVoter)]
     known = sorted(set().union(*lexicons))
-    _, found = find_terms(texts, pa.array(known, pa.string()))
+    found = find_terms(texts, known)
     ballots = np.zeros(len(texts), np.int64)
     for bit, voter in enumerate(voters):
         if isinstance(voter, LexiconVoter):
-            votes = found.sums(np.isin(known, voter.terms)[found.values]) >= voter.min_hits
+            is_listed = np.isin(known, voter.terms)[found.terms.values]
+            hits = found.terms.sums(is_listed * found.counts)
+            densities = np.bincount(found.terms.rows, is_listed * found.densities, len(texts))
+            votes = (hits >= voter.min_hits) & (densities >= voter.min_density)
         else:
             votes = np.asarray(pc.match_substring_regex(texts, voter.pattern))
         ballots |= votes.astype(np.int64) << bit
