@@ -24,7 +24,7 @@ _LONG = np.iinfo(np.int64)
 
 
 def quantized(vector: str | Column, scale: int) -> Column:
-    """Each component x as floor(scale * x); null if the vector or one of them is null or not finite.
+    """Each component x as floor(scale * x); null unless there is a vector and all are finite.
 
     Components beyond the range of a long are taken to its ends.
     """
@@ -46,11 +46,11 @@ def top_k_search(
     shard_rows: int = 32_768,
     query_block_rows: int = 256,
 ) -> DataFrame:
-    """The `k` best of `vectors` (`vec_id`, `impacts`) for each of `queries` (`query_id`, `impacts`).
+    """The `k` best `vectors` (`vec_id`, `impacts`) for all `queries` (`query_id`, `impacts`).
 
     Impacts are arrays of integers. Rows are `query_id`, `rank` from 1, `vec_id` and `score`, the
-    exact inner product; ties go to the smaller `vec_id`. With `skip_own_id`, a query never finds the
-    vector of its own id.
+    exact inner product; ties go to the smaller `vec_id`. With `skip_own_id`, a query never finds
+    the vector of its own id.
 
     Vectors are hashed into shards of about `shard_rows`, and queries into blocks of at least
     `query_block_rows`. One task searches one shard for one block and keeps `k` per query, and these
@@ -97,7 +97,9 @@ class ShardIndex:
             self._blocks.append((ids[rows], postings, postings.min(axis=1), postings.max(axis=1)))
         self.postings_read = 0
 
-    def search(self, weights: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, weights: np.ndarray, k: int, skip: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k` vectors but `skip`, best first."""
         best_ids, best_scores = np.empty(0, np.int64), np.empty(0, np.int64)
         for ids, postings, least, greatest in self._blocks:
@@ -144,9 +146,7 @@ class ShardIndex:
         return rows, scores
 
 
-def _dealt(
-    rows: DataFrame, key: str, own: tuple[str, int], copied: tuple[str, int]
-) -> DataFrame:
+def _dealt(rows: DataFrame, key: str, own: tuple[str, int], copied: tuple[str, int]) -> DataFrame:
     """The usable rows, hashed into one of the `own` groups and copied to all of the others."""
     impacts = F.col("impacts").cast("array<bigint>")
     usable = rows.select(F.col(key).cast("bigint"), impacts.alias("impacts")).where(

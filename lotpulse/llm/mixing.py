@@ -58,9 +58,9 @@ def mix_sources(
     # The key is uniform, so equal ranges of it are equal partitions, and nothing is sampled.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = _unit_interval(F.xxhash64(F.lit(seed), "doc_id", "copy"))
-    restored = [F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in ADDED]
+    kept = [F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in ADDED]
     return (
-        copies.select(*restored, "copy", key.alias("shuffle_key"))
+        copies.select(*kept, "copy", key.alias("shuffle_key"))
         .repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key", "doc_id", "copy")
     )

@@ -1,4 +1,4 @@
-"""Ready-made queries: each text operator with its standard settings on a whole table of a folder."""
+"""Ready-made queries: each text operator with its standard settings on a whole table."""
 
 from __future__ import annotations
 
@@ -105,7 +105,8 @@ def document_pieces(
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that the corpus had before."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_lines(documents.select("doc_id", "text"))
     spans = F.transform("removed_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return cleaned.withColumn("removed_spans", F.array_join(spans, ","))
 

@@ -117,11 +117,12 @@ def _split(vocabulary: Vocabulary, chunk_chars: int, batches: Batches) -> Batche
     for batch in bounded_batches(batches):
         model = vocabulary.encoder()
         for digest, text in zip(strings(batch["digest"]), strings(batch["text"])):
-            if digest not in seen:
-                seen.add(digest)
-                chunks = enumerate(max_plus.split_chunks(model, model.normalized(text), chunk_chars))
-                rows = [{"digest": digest, "chunk": at, **asdict(chunk)} for at, chunk in chunks]
-                yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
+            if digest in seen:
+                continue
+            seen.add(digest)
+            chunks = enumerate(max_plus.split_chunks(model, model.normalized(text), chunk_chars))
+            rows = [{"digest": digest, "chunk": at, **asdict(chunk)} for at, chunk in chunks]
+            yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
 
 
 def _matrices(vocabulary: Vocabulary, batches: Batches) -> Batches:
