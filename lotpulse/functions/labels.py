@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from lotpulse.functions.times import utc_text
 from lotpulse.functions.values import is_finite
 
+# From here on, all the digits that a double has lie before the point.
+_WHOLE_FROM = 1e16
+
 
 def number_text(value: Column, decimals: int = 2) -> Column:
     """A finite number with fixed decimals and no grouping or negative zero.
 
-    Halves go away from zero, judged by the number's decimal form and not its binary one, so
-    2.675 gives `2.68`. Numbers too large for a decimal have no fraction left to lose.
+    Halves go away from zero, judged by the number's shortest decimal form and not its binary one,
+    so 2.675 gives `2.68`.
     """
-    as_decimal = value.try_cast(f"decimal(38, {decimals})").cast("string")
-    as_huge = F.format_string(f"%.{decimals}f", value)
-    return F.when(is_finite(value), F.coalesce(as_decimal, as_huge))
+    rounded = value.try_cast(f"decimal(38, {decimals})").cast("string")
+    no_fraction = F.lit("." + "0" * decimals if decimals else "")
+    return F.when(F.abs(value) < _WHOLE_FROM, rounded).when(
+        is_finite(value), F.concat(_whole_number_text(value), no_fraction)
+    )
 
 
 def value_label(value: Column, unit: Column, decimals: int = 2) -> Column:
@@ -55,3 +60,12 @@ def proximity_message(value: Column, location: Column) -> Column:
         F.lit("cm at "),
         location_label(location),
     )
+
+
+def _whole_number_text(value: Column) -> Column:
+    """The fewest digits that give the number back, then zeros. Java may print more than needed."""
+    forms = [F.format_string(f"%.{digits - 1}e", F.abs(value)) for digits in (15, 16, 17)]
+    exact = (F.when(form.cast("double") == F.abs(value), form) for form in forms)
+    parts = F.split(F.coalesce(*exact, forms[-1]), "e")
+    digits = F.rpad(F.replace(parts[0], F.lit(".")), parts[1].cast("int") + 1, "0")
+    return F.concat(F.when(value < 0, "-").otherwise(""), digits)
