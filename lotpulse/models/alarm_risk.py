@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotpulse.functions.thresholds import badness, is_critical
 from lotpulse.functions.times import HOUR, QUARTER_HOUR, period_start, time_frame
 from lotpulse.functions.values import clamp
+from lotpulse.models.fitting import fit_to_convergence
 from lotpulse.operators.alarms import graded_readings
 from lotpulse.operators.catalog import attach_ranges
 from lotpulse.operators.readings import series_points
@@ -19,7 +20,7 @@ from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import EVENT_ORDER, SERIES
 
 # With so few inputs, reweighted least squares needs far fewer passes than a gradient method.
-_SOLVER = {"family": "binomial", "regParam": 1e-3, "maxIter": 10, "tol": 1e-2}
+_SOLVER = {"family": "binomial", "regParam": 1e-3, "tol": 1e-6}
 
 # Nearness to the critical level fades over this share of the type's range.
 _NEARNESS_SCALE = 0.1
@@ -38,7 +39,8 @@ def critical_alarm_risk(
     training = training.withColumn("label", F.col("went_critical").cast("double"))
     (base_rate,) = training.agg(F.zeroifnull(F.avg("label"))).first()
     if 0 < base_rate < 1:
-        model = GeneralizedLinearRegression(predictionCol="risk", **_SOLVER).fit(training)
+        regression = GeneralizedLinearRegression(predictionCol="risk", **_SOLVER)
+        model = fit_to_convergence(regression, training, lambda summary: summary.numIterations)
         scored = model.transform(examples)
     else:
         scored = examples.withColumn("risk", F.lit(base_rate))

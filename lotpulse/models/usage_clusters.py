@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.times import utc_hour
 from lotpulse.functions.values import LOCATION_FIELDS, present
+from lotpulse.models.fitting import fit_to_convergence
 from lotpulse.operators.monitor import occupancy_readings
 from lotpulse.operators.readings import once_each
 from lotpulse.plans.reuse import checkpointed
@@ -36,10 +37,9 @@ def section_usage_clusters(readings: DataFrame, kinds: int = 4, min_hours: int =
 
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     # Only the row solver copes with fewer distinct profiles than clusters.
-    k_means = KMeans(
-        k=kinds * _FINE_CLUSTERS_PER_KIND, initSteps=kinds, maxIter=5, seed=_SEED, solver="row"
-    )
-    assigned = k_means.fit(vectors).transform(vectors)
+    k_means = KMeans(k=kinds * _FINE_CLUSTERS_PER_KIND, initSteps=kinds, seed=_SEED, solver="row")
+    model = fit_to_convergence(k_means, vectors, lambda summary: summary.numIter)
+    assigned = model.transform(vectors)
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS_PER_DAY)))
     fine = sorted(assigned.groupBy("prediction").agg(F.count("*"), mean_profile).collect())
     fine_ids, sizes, fine_centres = map(np.array, zip(*fine))
