@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from lotpulse.plans.ranks import ranked_median
 from lotpulse.plans.reuse import cached, checkpointed
 from lotpulse.schemas import SERIES
 
-_BASELINE = (
-    "reading_count bigint, kept_count bigint, baseline_mean double, baseline_sd double, rounds int"
-)
 _PEERS = ["parking_lot", "sensor_type"]
 _NEGLIGIBLE_OFFSET = 1e-6
 
@@ -35,21 +30,50 @@ def clipped_baselines(
     A pass discards, for good, all values further than `deviations` from the current mean. The
     column `rounds` counts the passes that discarded something.
 
-    A series of ordinary size goes through all passes in one task. Those that are too large for
-    that stay spread out, and only their statistics travel in each pass.
+    The kept values are always those from `least` to `greatest`, so no pass rewrites or gathers
+    them. Only the statistics of the series that still have outliers travel.
     """
-    usable = readings.where(present(*SERIES) & is_finite()).select("reading_id", *SERIES, "value")
-    sizes = usable.groupBy(*SERIES).count()
-    large = checkpointed(sizes.where(F.col("count") > min_slice_rows(usable)))
-    if large.isEmpty():
-        return _clip_in_memory(usable.distinct(), deviations, max_passes)
-
-    marked, is_large = join_lookup(usable, large, SERIES, "reading_id"), present("count")
-    ordinary, spread_out = (
-        marked.where(side).drop("count").distinct() for side in (~is_large, is_large)
-    )
-    return _clip_in_memory(ordinary, deviations, max_passes).unionByName(
-        _clip_spread_out(spread_out, deviations, max_passes)
+    statistics = [
+        F.count("*").alias("kept_count"),
+        F.avg("value").alias("baseline_mean"),
+        F.stddev_samp("value").alias("baseline_sd"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    ]
+    is_flat = F.col("least") == F.col("greatest")
+
+    def is_outlier(value: str) -> Column:
+        distance = F.abs(F.col(value) - F.col("baseline_mean"))
+        return ~is_flat & (distance > deviations * F.col("baseline_sd"))
+
+    has_outliers = is_outlier("least") | is_outlier("greatest")
+    is_kept = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
+    usable = readings.where(present(*SERIES) & is_finite())
+    with cached(once_each(usable, *SERIES, "value")) as values:
+        summary = checkpointed(
+            values.groupBy(*SERIES).agg(
+                F.count("*").alias("reading_count"), F.lit(0).alias("rounds"), *statistics
+            )
+        )
+        for _ in range(max_passes):
+            unsettled = summary.where(has_outliers)
+            if unsettled.isEmpty():
+                break
+            clipped = (
+                join_lookup(values, unsettled, SERIES, "reading_id")
+                .where(is_kept)
+                .groupBy(*SERIES, "reading_count")
+                .agg((F.max("rounds") + 1).alias("rounds"), *statistics)
+            )
+            summary = checkpointed(summary.where(~has_outliers).union(clipped))
+    spread = F.when(is_flat & (F.col("kept_count") > 1), 0.0).otherwise(F.col("baseline_sd"))
+    return summary.select(
+        *SERIES,
+        "reading_count",
+        "kept_count",
+        "baseline_mean",
+        spread.alias("baseline_sd"),
+        "rounds",
     )
 
 
@@ -88,62 +112,6 @@ def calibration_offsets(
     )
 
 
-def _clip_in_memory(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    def clip(series: np.ndarray) -> tuple:
-        kept, passes = series, 0
-        while passes < max_passes and kept.min() < kept.max():
-            is_outlier = np.abs(kept - kept.mean()) > deviations * kept.std(ddof=1)
-            if not is_outlier.any():
-                break
-            kept, passes = kept[~is_outlier], passes + 1
-        spread = kept.std(ddof=1) if kept.min() < kept.max() else 0.0
-        return len(series), len(kept), kept.mean(), spread if len(kept) > 1 else None, passes
-
-    @F.pandas_udf(_BASELINE)
-    def clip_each(all_series: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, all_series))
-
-    return (
-        values.groupBy(*SERIES)
-        .agg(F.collect_list("value").alias("series"))
-        .select(*SERIES, clip_each("series").alias("baseline"))
-        .select(*SERIES, "baseline.*")
-    )
-
-
-def _clip_spread_out(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """The kept values are always those from `least` to `greatest`, so no pass rewrites them."""
-    statistics = [
-        F.count("*").alias("kept_count"),
-        F.avg("value").alias("baseline_mean"),
-        F.stddev_samp("value").alias("baseline_sd"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-    ]
-    is_flat = F.col("least") == F.col("greatest")
-
-    def is_outlier(value: str) -> Column:
-        distance = F.abs(F.col(value) - F.col("baseline_mean"))
-        return ~is_flat & (distance > deviations * F.col("baseline_sd"))
-
-    has_outliers = is_outlier("least") | is_outlier("greatest")
-    is_kept = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
-    rounds = (F.col("rounds") + has_outliers.cast("int")).alias("rounds")
-    with cached(values) as spread_out:
-        summary = checkpointed(
-            spread_out.groupBy(*SERIES).agg(
-                F.count("*").alias("reading_count"), F.lit(0).alias("rounds"), *statistics
-            )
-        )
-        for _ in range(max_passes):
-            if summary.where(has_outliers).isEmpty():
-                break
-            kept = join_lookup(spread_out, summary, SERIES, "reading_id").where(is_kept)
-            summary = checkpointed(kept.groupBy(*SERIES, "reading_count", rounds).agg(*statistics))
-    spread = F.when(is_flat & (F.col("kept_count") > 1), 0.0).otherwise(F.col("baseline_sd"))
-    return summary.withColumn("baseline_sd", spread).drop("least", "greatest")
-
-
 def _with_window_median(
     cells: DataFrame, keys: Sequence[str], value: Column, name: str
 ) -> DataFrame:
