@@ -14,6 +14,7 @@ from lotpulse.operators.alarms import distinct_alarms, graded_readings, proximit
 from lotpulse.operators.monitor import filter_readings
 from lotpulse.operators.readings import ordered_series
 from lotpulse.plans.as_of import as_of_join
+from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.ordered import OrderedGroups
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import EVENT_ORDER, SECTION, SERIES
@@ -124,20 +125,23 @@ def alarm_sequences(
     """
     alarms = checkpointed(slotted_alarms(readings, rules, within))
     in_next_slot = F.col("event_time") >= plus("slot", within)
-    followers = (
+    followers = checkpointed(
         alarms.withColumn("slot", F.explode(F.array("slot", plus("slot", -within))))
         .groupBy(*SECTION, "slot", F.col("sensor_type").alias("next_type"))
         .agg(
             F.max(F.when(~in_next_slot, F.col("event_time"))).alias("last_in_slot"),
             F.min(F.when(in_next_slot, F.col("event_time"))).alias("first_in_next"),
         )
+        .groupBy(*SECTION, "slot")
+        .agg(F.collect_list(F.struct("next_type", "last_in_slot", "first_in_next")).alias("types"))
     )
     is_followed = (F.col("last_in_slot") > F.col("event_time")) | (
         F.col("first_in_next") <= plus("event_time", within)
     )
     firsts = alarms.withColumnRenamed("sensor_type", "first_type")
     return (
-        firsts.join(followers, [*SECTION, "slot"])
+        join_lookup(firsts, followers, [*SECTION, "slot"], "alarm_id")
+        .select("first_type", "event_time", F.inline("types"))
         .where(is_followed & (F.col("first_type") != F.col("next_type")))
         .groupBy("first_type", "next_type")
         .agg(F.count("*").alias("followed_count"))

@@ -10,8 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotpulse.functions.thresholds import is_critical
-from lotpulse.functions.times import HOUR, MINUTE, micros, plus, seconds_between, time_frame
+from lotpulse.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    micros,
+    period_start,
+    plus,
+    seconds_between,
+    time_frame,
+)
 from lotpulse.operators.alarm_patterns import slotted_alarms
+from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.ranks import top_per_group
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import SECTION
@@ -48,7 +58,7 @@ def incident_groups(
     )
     ties = (
         chained.withColumn("tied_to", F.min("type_chain").over(Window.partitionBy("section_chain")))
-        .select("parking_lot", "type_chain", "tied_to")
+        .select("parking_lot", period_start("slot", DAY).alias("day"), "type_chain", "tied_to")
         .distinct()
     )
     components = checkpointed(_connect_chains(ties))
@@ -61,7 +71,7 @@ def incident_groups(
     )
     incident_of_chain = components.join(incidents, "component")
     incident_of_cell = chained.select(*_CELL, "type_chain").join(incident_of_chain, "type_chain")
-    return alarms.join(incident_of_cell, _CELL).select(
+    return join_lookup(alarms, checkpointed(incident_of_cell), _CELL, "alarm_id").select(
         "alarm_id", "incident_id", "incident_size", "started_at", "ended_at"
     )
 
@@ -151,10 +161,28 @@ def _chains(cells: DataFrame, keys: Sequence[str], gap: timedelta, name: str) ->
 
 
 def _connect_chains(ties: DataFrame) -> DataFrame:
-    """The connected `component` of each type chain, by union-find within each lot."""
+    """The connected `component` of each type chain.
 
-    def components(lot_ties: pd.DataFrame) -> pd.DataFrame:
-        parent = {chain: chain for chain in lot_ties["type_chain"]}
+    Chains are connected within each lot's days. Only the few that show in several days then tie
+    those days' components together.
+    """
+    daily = checkpointed(_connect(ties, ["parking_lot", "day"]))
+    least = F.min("component").over(Window.partitionBy("type_chain"))
+    seams = daily.withColumn("tied_to", least).where(F.col("component") != F.col("tied_to"))
+    merged = _connect(seams.withColumn("type_chain", F.col("component")), ["parking_lot"])
+    return (
+        daily.groupBy("type_chain")
+        .agg(F.min("component").alias("tied_to"))
+        .join(merged.withColumnRenamed("type_chain", "tied_to"), "tied_to", "left")
+        .select("type_chain", F.coalesce("component", "tied_to").alias("component"))
+    )
+
+
+def _connect(ties: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Within each group, by union-find: every chain with the one that names its `component`."""
+
+    def components(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        parent = {chain: chain for chain in (*own["type_chain"], *own["tied_to"])}
 
         def root(chain: int) -> int:
             while parent[chain] != chain:
@@ -162,11 +190,12 @@ def _connect_chains(ties: DataFrame) -> DataFrame:
                 chain = parent[chain]
             return chain
 
-        for chain, tied_to in zip(lot_ties["type_chain"], lot_ties["tied_to"]):
+        for chain, tied_to in zip(own["type_chain"], own["tied_to"]):
             parent[root(chain)] = root(tied_to)
-        return pd.DataFrame({"type_chain": list(parent), "component": list(map(root, parent))})
+        return pd.DataFrame([(key[0], chain, root(chain)) for chain in parent])
 
-    return ties.groupBy("parking_lot").applyInPandas(components, "type_chain long, component long")
+    schema = "parking_lot string, type_chain bigint, component bigint"
+    return ties.groupBy(*keys).applyInPandas(components, schema)
 
 
 def _flood_slots(cells: DataFrame, slot: timedelta, flood_rate: int, calm_rate: int) -> DataFrame:
