@@ -4,172 +4,133 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotpulse.functions.times import HOUR, MINUTE, period_start, time_frame
-from lotpulse.functions.values import LOCATION_FIELDS, MAX_CLOCK_LAG, clamp, clock_within, present
+from lotpulse.functions.times import DAY, HOUR, MINUTE, micros
+from lotpulse.functions.values import LOCATION_FIELDS, MAX_CLOCK_LAG, clock_within, present
+from lotpulse.operators import steps
 from lotpulse.operators.catalog import readings_in_range
 from lotpulse.operators.readings import once_each
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import SECTION, SERIES
 
-_SENSOR = (*SERIES, *SECTION)
+# That module's code travels with the job, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(steps)
 
-# Who may share a change: the sensors of the section, whatever they measure, and those of the same
-# type on the floor, in the lot and across the fleet.
-_NEIGHBOURHOODS = (
-    SECTION,
-    ("sensor_type", "parking_lot", "floor"),
-    ("sensor_type", "parking_lot"),
-    ("sensor_type",),
-)
-# If this share of the others in any neighbourhood jump too, it is the world that changed. They
-# count from half the size of a shift, and this many times their usual scatter.
-_QUORUM = 1 / 3
-_NEIGHBOUR_STRENGTH = 3.0
+_SENSOR = (*SERIES, *SECTION, "range_min", "span")
 
-# Each line is fitted to this many slots, and needs readings in more than half of them.
-_SLOTS_PER_LINE = 5
+# A sensor's peers are the others of its type on the floor, in the lot and across the fleet.
+_PEER_GROUPS = {"on_floor": SECTION[:2], "in_lot": SECTION[:1], "in_fleet": ()}
 
-# Multiples of a sensor's usual scatter: below the first it is frozen, above the second in turmoil.
-_FROZEN, _TURBULENT = 0.1, 2.0
-
-# Scatter below this share of a type's range is arithmetic noise.
-_NO_SCATTER = 1e-5
+_SLOT_MINUTES = 10
+_DAY_MINUTES = DAY // MINUTE
 
 
 def sensor_level_shifts(
     readings: DataFrame,
     catalog: DataFrame,
-    min_share_of_range: float = 0.08,
-    min_strength: float = 8.0,
+    min_share_of_range: float = 0.09,
+    min_strength: float = 5.0,
     hold: timedelta = 2 * HOUR,
-    slot: timedelta = 10 * MINUTE,
 ) -> DataFrame:
-    """One row per shift: the sensor, the slot `shifted_at`, its levels around it and the `shift`.
+    """One row per shift: the sensor, the minute `shifted_at`, its levels around it and the `shift`.
 
-    Two parallel lines are fitted, one on either side of every slot. The `shift` is the gap between
-    them, and its `strength` that gap in units of the scatter around them. The daily cycle leaves no
-    gap, and a surge that swells and ebbs leaves much scatter. A gap is a shift if it is
+    Wherever a sensor's level jumps, the hours around are fitted as a smooth curve, plus multiples
+    of its peers' levels, plus one step. The curve takes up the daily cycle, and the peers the
+    surges that they all see. The `shift` is the step, and its `strength` that in standard errors. A
+    step is a shift if it is
 
     * clear: at least `min_share_of_range`, and of at least `min_strength`;
-    * between two normal stretches: the sensor is neither frozen nor in turmoil;
-    * lasting: the sensor reports before and after, and no move within `hold` undoes half of it;
-    * the sensor's own: its neighbours don't jump with it.
+    * sudden: much of it happens from one reading to the next, and the fit leaves only noise;
+    * the sensor's own: its peers don't jump with it;
+    * lasting: the sensor reports before and after, and no step within `hold` undoes half of it.
 
-    The defaults prefer missing a shift that is buried in noise to reporting a false one.
+    Readings shrink to one level per minute first, and a task takes one day of a sensor with the
+    hours next to it, so neither a chatty sensor nor a long history makes a large group.
     """
-
-    def within(start: timedelta, end: timedelta) -> WindowSpec:
-        return time_frame(_SENSOR, "shifted_at", start, end)
-
-    size, usual, min_size = F.abs("shift"), F.col("usual"), min_share_of_range * F.col("span")
-    noise = F.greatest(usual, F.col("span") * _NO_SCATTER)
-    is_normal = (F.col("variation") >= _FROZEN * usual) & (F.col("scatter") <= _TURBULENT * noise)
-    strength = F.when(is_normal, size / F.greatest("scatter", noise))
-
-    is_clear = (size >= min_size) & (F.col("strength") >= min_strength)
-    rank = F.struct("strength", "shifted_at")
-    is_peak = rank == F.max(rank).over(within(-_SLOTS_PER_LINE * slot, _SLOTS_PER_LINE * slot))
-    falls, rises = (extreme("move").over(within(-hold, hold)) for extreme in (F.min, F.max))
-    is_kept = F.when(F.col("shift") > 0, -falls).otherwise(rises) < size / 2
-    watched = F.least(*map(F.count("*").over, [within(-hold, -slot), within(slot, hold)]))
-    is_suspect = is_clear & is_peak & is_kept & (watched >= hold / slot / 3)
-    jumps = (size >= _NEIGHBOUR_STRENGTH * noise) & (F.abs("move") >= min_size / 2)
-
-    columns = [*_SENSOR, "shifted_at", "level_before", "level_after", "shift", "strength"]
-    gaps = (
-        _gaps(_slot_levels(readings, catalog, slot), slot)
-        .withColumn("usual", F.median("scatter").over(Window.partitionBy(*_SENSOR)))
-        .withColumn("strength", strength)
-        .select(*columns, is_suspect.alias("is_suspect"), (jumps | is_clear).alias("jumps"))
-    )
-    return _unshared(checkpointed(gaps)).select(*columns)
-
-
-def _slot_levels(readings: DataFrame, catalog: DataFrame, slot: timedelta) -> DataFrame:
-    """Each sensor's mean per slot. Its extremes are left out if it can spare them."""
-    usable = readings.where(
-        present("sensor_id", *LOCATION_FIELDS) & clock_within(lag=MAX_CLOCK_LAG)
-    )
-    trimmed = (F.sum("value") - F.min("value") - F.max("value")) / (F.count("*") - 2)
+    hold_minutes = hold // MINUTE
+
+    def is_lasting(step: steps.Step, others: list[steps.Step], minutes: np.ndarray) -> bool:
+        near = (other for other in others if abs(other.minute - step.minute) <= hold_minutes)
+        watched = min(step.minute - minutes[0], minutes[-1] - step.minute)
+        return watched >= hold_minutes / 3 and all(x.size / step.size > -0.5 for x in near)
+
+    def shifts_in(slots: np.ndarray) -> list[dict]:
+        minutes = np.concatenate([slot["minutes"] for slot in slots])
+        levels = np.concatenate([slot["levels"] for slot in slots])
+        middles = [(slot["slot"] + 0.5) * _SLOT_MINUTES - 0.5 for slot in slots]
+        courses = (np.cumsum([slot[group] for slot in slots]) for group in _PEER_GROUPS)
+        peers = np.column_stack([np.interp(minutes, middles, course) for course in courses])
+        found = steps.Course(minutes, levels, peers).steps(min_share_of_range, min_strength)
+        return [vars(step) for step in found if is_lasting(step, found, minutes)]
+
+    @F.pandas_udf("array<struct<minute: bigint, level: double, size: double, strength: double>>")
+    def shifts_in_each(days: pd.Series) -> pd.Series:
+        return days.map(shifts_in)
+
+    margin, start = max(steps.FITS) + hold_minutes + _SLOT_MINUTES, F.col("slot") * _SLOT_MINUTES
+    days = F.sequence(*(F.floor((start + side) / _DAY_MINUTES) for side in (-margin, margin)))
+    slots = F.sort_array(F.collect_list(F.struct("slot", "minutes", "levels", *_PEER_GROUPS)))
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = F.col("range_min") + F.col("level") * F.col("span")
+    shift = F.col("size") * F.col("span")
     return (
-        once_each(
-            readings_in_range(usable, catalog),
+        _with_peer_changes(checkpointed(_slots(readings, catalog)))
+        .withColumn("day", F.explode(days))
+        .repartition(tasks, *_SENSOR, "day")
+        .groupBy(*_SENSOR, "day")
+        .agg(slots.alias("slots"))
+        .select(*_SENSOR, "day", F.inline(shifts_in_each("slots")))
+        .where(F.floor(F.col("minute") / _DAY_MINUTES) == F.col("day"))
+        .select(
             *SERIES,
-            *LOCATION_FIELDS,
-            (F.col("range_max") - F.col("range_min")).alias("span"),
-            period_start("event_time", slot).alias("shifted_at"),
-            "value",
+            *SECTION,
+            F.timestamp_micros(F.col("minute") * micros(MINUTE)).alias("shifted_at"),
+            before.alias("level_before"),
+            (before + shift).alias("level_after"),
+            shift.alias("shift"),
+            "strength",
         )
-        .groupBy(*_SENSOR, "span", "shifted_at")
-        .agg(F.when(F.count("*") > 2, trimmed).otherwise(F.avg("value")).alias("level"))
     )
 
 
-def _gaps(levels: DataFrame, slot: timedelta) -> DataFrame:
-    """Where the lines before and after each slot reach it, and the `scatter` of the worse one.
-
-    `move` is as much of the `shift` as also shows in the two sides' plain means, and `variation`
-    the standard deviation of the quieter side.
-    """
-
-    def line(first: int, last: int) -> Column:
-        frame = time_frame(_SENSOR, "shifted_at", first * slot, last * slot)
-        moments = {
-            "slots": F.count("*"),
-            "time": F.avg("time"),
-            "level": F.avg("level"),
-            "time_variance": F.var_pop("time"),
-            "level_variance": F.var_pop("level"),
-            "covariance": F.covar_pop("time", "level"),
-        }
-        return F.struct(*(moment.over(frame).alias(name) for name, moment in moments.items()))
-
-    before, after = F.col("before"), F.col("after")
-    slope = F.try_divide(
-        before["covariance"] + after["covariance"], before["time_variance"] + after["time_variance"]
+def _slots(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per sensor and slot: its `minutes`, their `levels`, and its `change` from the slot before."""
+    usable = readings.where(
+        present("sensor_id", *LOCATION_FIELDS) & clock_within(lag=MAX_CLOCK_LAG)
     )
-
-    def level_here(side: Column) -> Column:
-        return side["level"] + slope * (F.col("time") - side["time"])
-
-    def misfit(side: Column) -> Column:
-        explained = slope * (2 * side["covariance"] - slope * side["time_variance"])
-        return F.abs(side["level_variance"] - explained)
-
-    shift, rise = level_here(after) - level_here(before), after["level"] - before["level"]
+    span = (F.col("range_max") - F.col("range_min")).alias("span")
+    minute = F.floor(F.unix_seconds("event_time") / MINUTE.total_seconds()).alias("minute")
+    columns = [*SERIES, *LOCATION_FIELDS, "range_min", span, minute, "value"]
+    in_time = Window.partitionBy(*_SENSOR).orderBy("slot")
+    follows_on = F.lag("slot").over(in_time) == F.col("slot") - 1
+    points = F.sort_array(F.collect_list(F.struct("minute", "level")))
     return (
-        levels.withColumn("time", F.col("shifted_at").cast("double"))
-        .withColumns({"before": line(-_SLOTS_PER_LINE, -1), "after": line(1, _SLOTS_PER_LINE)})
-        .where(F.least(before["slots"], after["slots"]) > _SLOTS_PER_LINE / 2)
-        .withColumns(
-            {
-                "level_before": level_here(before),
-                "level_after": level_here(after),
-                "shift": shift,
-                "move": clamp(shift, F.least(rise, F.lit(0.0)), F.greatest(rise, F.lit(0.0))),
-                "scatter": F.sqrt(F.greatest(misfit(before), misfit(after))),
-                "variation": F.sqrt(F.least(before["level_variance"], after["level_variance"])),
-            }
+        once_each(readings_in_range(usable, catalog), *columns)
+        .groupBy(*_SENSOR, "minute")
+        .agg(F.avg((F.col("value") - F.col("range_min")) / F.col("span")).alias("level"))
+        .groupBy(*_SENSOR, F.floor(F.col("minute") / _SLOT_MINUTES).alias("slot"))
+        .agg(
+            points["minute"].alias("minutes"),
+            points["level"].alias("levels"),
+            F.median("level").alias("middle"),
         )
+        .withColumn("change", F.when(follows_on, F.col("middle") - F.lag("middle").over(in_time)))
     )
 
 
-def _unshared(gaps: DataFrame) -> DataFrame:
-    """The suspects that have no quorum of jumping sensors in any of their neighbourhoods."""
-    neighbourhoods = (
-        F.struct(*(F.when(F.lit(name in shared), F.col(name)).alias(name) for name in _SENSOR[1:]))
-        for shared in _NEIGHBOURHOODS
-    )
-    placed = gaps.withColumn("neighbourhood", F.explode(F.array(*neighbourhoods)))
-    others_jumping = F.try_divide(F.count_if("jumps") - 1, F.count("*") - 1)
-    shares = placed.groupBy("neighbourhood", "shifted_at").agg(others_jumping.alias("share"))
-    return (
-        placed.where("is_suspect")
-        .join(shares, ["neighbourhood", "shifted_at"])
-        .groupBy(*gaps.columns)
-        .agg(F.zeroifnull(F.max("share")).alias("share"))
-        .where(F.col("share") < _QUORUM)
-    )
+def _with_peer_changes(slots: DataFrame) -> DataFrame:
+    """For each group of peers, add the mean change of the others in the slot; 0 without any."""
+    sums = F.sum("change").alias("sum"), F.count("change").alias("n")
+    others = F.col("n") - present("change").cast("int")
+    mean = F.zeroifnull(F.try_divide(F.col("sum") - F.zeroifnull("change"), others))
+    compared = slots
+    for group, place in _PEER_GROUPS.items():
+        keys = ["sensor_type", "slot", *place]
+        totals = slots.groupBy(*keys).agg(*sums)
+        compared = compared.join(totals, keys).withColumn(group, mean).drop("sum", "n")
+    return compared

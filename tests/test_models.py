@@ -225,12 +225,13 @@ def test_surges_spikes_and_thawing_sensors_are_no_shifts(spark, catalog):
     assert_rows(sensor_level_shifts(readings(spark, rows), catalog), [])
 
 
-def test_most_shifts_planted_in_the_fleet_are_found(spark, fleet_dir, catalog):
+@pytest.mark.parametrize("share", [0.15, 0.25])
+def test_most_shifts_planted_in_the_fleet_are_found(spark, fleet_dir, catalog, share):
     fleet = attach_ranges(Tables(spark, fleet_dir).readings, catalog)
     planted_at = F.timestamp_seconds(at(120).timestamp() + F.crc32("sensor_id") % (16 * 3600))
     span = F.col("range_max") - F.col("range_min")
-    step = F.when(F.col("event_time") >= planted_at, span / 4).otherwise(0)
-    squeezed = F.col("range_min") + (F.col("value") - F.col("range_min")) * 3 / 4
+    step = F.when(F.col("event_time") >= planted_at, span * share).otherwise(0)
+    squeezed = F.col("range_min") + (F.col("value") - F.col("range_min")) * (1 - share)
 
     shifts = sensor_level_shifts(
         fleet.withColumn("value", squeezed + step).drop("range_min", "range_max"), catalog
@@ -238,7 +239,7 @@ def test_most_shifts_planted_in_the_fleet_are_found(spark, fleet_dir, catalog):
     is_hit = F.abs(seconds_between("shifted_at", planted_at)) <= 20 * 60
     hits, listed = shifts.agg(F.count_if(is_hit), F.count("*")).first()
     sensors = fleet.groupBy("sensor_id").count().where("count > 100").dropna().count()
-    assert hits >= 0.5 * sensors and hits >= 0.9 * listed
+    assert hits >= 0.8 * sensors and hits >= 0.9 * listed
 
 
 def test_the_first_new_and_sustained_alarm_is_the_likeliest_cause(spark, rules):
