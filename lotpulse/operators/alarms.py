@@ -14,8 +14,10 @@ from lotpulse.functions.thresholds import is_critical, is_warning, severity_of
 from lotpulse.functions.values import LOCATION_FIELDS, is_finite, present
 from lotpulse.operators.catalog import attach_units
 from lotpulse.operators.readings import once_each
-from lotpulse.plans.lookups import broadcast_if_small
-from lotpulse.plans.ranks import newest_first, top_overall, top_per_group
+from lotpulse.plans.lookups import broadcast_if_small, join_pruning
+from lotpulse.plans.ranks import newest_first, top_distinct_per_group, top_overall, top_per_group
+from lotpulse.plans.reuse import checkpointed
+from lotpulse.schemas import SECTION
 
 DISTANCE = "distance"
 
@@ -24,9 +26,13 @@ PROXIMITY_LIMIT = 50.0
 
 ANY = ""
 
+_VIEW = ("severity_filter", "type_filter")
+
 
 def attach_rules(readings: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of each reading's rule. Types without one drop out unless `how` is `left`."""
+    if how == "inner":
+        return join_pruning(readings, rules, "sensor_type")
     return readings.join(broadcast_if_small(rules), "sensor_type", how)
 
 
@@ -55,6 +61,21 @@ def low_threshold_alarms(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return threshold_alarms(readings, rules.where(F.col("direction") == "low"))
 
 
+def new_alarms(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """A row of the alarm table, still unacknowledged, for each row that raises an alarm."""
+    return threshold_alarms(readings, rules).select(
+        F.col("reading_id").alias("alarm_id"),
+        "event_time",
+        F.col("received_at").alias("raised_at"),
+        "sensor_type",
+        "value",
+        "severity",
+        "message",
+        *LOCATION_FIELDS,
+        F.lit(False).alias("acknowledged"),
+    )
+
+
 def distinct_alarms(readings: DataFrame, rules: DataFrame, *columns: Column | str) -> DataFrame:
     """`alarm_id` and the given columns, once per alarm however often its reading is stored."""
     alarms = once_each(threshold_alarms(readings, rules), *columns)
@@ -114,34 +135,55 @@ def recent_alarms(
 def alarm_cards(
     readings: DataFrame, rules: DataFrame, acks: DataFrame, catalog: DataFrame, limit: int = 10
 ) -> DataFrame:
-    """The newest alarm cards for every pair of severity and type filter, `ANY` included.
-
-    The newest of a wider view are among the newest of the narrow views in it, so all alarms are
-    ranked once, per severity and type, and only the winners are ranked again.
-    """
-    newest = newest_first(["received_at", "alarm_id"])
-    alarms = distinct_alarms(
-        readings, rules, "received_at", "sensor_type", "value", "severity", "message", "location"
-    )
-    candidates = (
-        top_per_group(alarms, ["severity", "sensor_type"], newest, limit)
-        .withColumn("severity_filter", F.explode(F.array("severity", F.lit(ANY))))
-        .withColumn("type_filter", F.explode(F.array_distinct(F.array("sensor_type", F.lit(ANY)))))
-    )
-    cards = top_per_group(candidates, ["severity_filter", "type_filter"], newest, limit)
-    return attach_units(acknowledge_alarms(cards, acks), catalog).select(
-        "severity_filter",
-        "type_filter",
+    """The newest alarm cards for every pair of severity and type filter, `ANY` included."""
+    alarms = new_alarms(readings, rules).drop("event_time")
+    cards = _flagged(_newest_of_every_view(alarms, limit), acks)
+    return attach_units(cards, catalog).select(
+        *_VIEW,
         "position",
         "alarm_id",
-        "received_at",
+        F.col("raised_at").alias("received_at"),
         alarm_title(F.col("severity"), F.col("message")).alias("title"),
         value_label(F.col("value"), F.col("unit")).alias("value_label"),
-        location_label(F.col("location")).alias("location_label"),
+        location_label(F.struct(*SECTION)).alias("location_label"),
         "acknowledged",
     )
 
 
+def alarm_page(
+    alarms: DataFrame,
+    acks: DataFrame,
+    severity: str | None = None,
+    sensor_type: str | None = None,
+    limit: int = 10,
+) -> DataFrame:
+    """The newest rows of an alarm table that match two filters, beside its active counts.
+
+    A filter is an exact value, or empty for all. Without either, every pair of filters is served.
+    Acknowledged alarms stay in the lists, flagged. The counts and `last_update` cover the whole
+    table, whatever the filters. No reading is read.
+    """
+    alarms = alarms.drop("acknowledged")
+    if severity is None and sensor_type is None:
+        lists = _newest_of_every_view(alarms, limit)
+    else:
+        view = {name: F.lit(given or ANY) for name, given in zip(_VIEW, (severity, sensor_type))}
+        lists = recent_alarms(alarms, limit, severity, sensor_type).withColumns(view)
+    counts = active_alarm_counts(acknowledge_alarms(alarms, acks), "raised_at")
+    figures = counts.select(F.struct("critical_count", "warning_count", "last_update")).scalar()
+    return (
+        _flagged(lists, acks)
+        .withColumn("figures", figures)
+        .select(
+            *_VIEW,
+            "position",
+            "alarm_id",
+            F.col("raised_at").alias("received_at"),
+            *("sensor_type", "value", "severity", *SECTION, "acknowledged", "figures.*"),
+        )
+    )
+
+
 def is_proximity_alert(limit: float = PROXIMITY_LIMIT) -> Column:
     """True for a distance reading that is strictly below `limit` centimetres."""
     return (F.col("sensor_type") == DISTANCE) & is_finite() & (F.col("value") < limit)
@@ -152,7 +194,28 @@ def proximity_alerts(readings: DataFrame, limit: float = PROXIMITY_LIMIT) -> Dat
     return readings.where(is_proximity_alert(limit))
 
 
-def outbox_entries(alerts: DataFrame) -> DataFrame:
+def outbox_entries(alerts: DataFrame, *details: str) -> DataFrame:
     """One outgoing notification per proximity alert. Its `body` is null if the place is unknown."""
     body = proximity_message(F.col("value"), F.col("location"))
-    return alerts.select("reading_id", "event_time", body.alias("body"))
+    return alerts.select("reading_id", "event_time", body.alias("body"), *details)
+
+
+def _newest_of_every_view(alarms: DataFrame, limit: int) -> DataFrame:
+    """The newest of a wider view are among the newest of the narrow views in it.
+
+    So all alarms are ranked once, per severity and type, and only the winners are ranked again.
+    """
+    newest = newest_first(["raised_at", "alarm_id"])
+    candidates = (
+        top_distinct_per_group(alarms, ["severity", "sensor_type"], newest, limit, "alarm_id")
+        .withColumn("severity_filter", F.explode(F.array("severity", F.lit(ANY))))
+        .withColumn("type_filter", F.explode(F.array_distinct(F.array("sensor_type", F.lit(ANY)))))
+    )
+    return top_per_group(candidates, _VIEW, newest, limit)
+
+
+def _flagged(listed: DataFrame, acks: DataFrame) -> DataFrame:
+    """Set `acknowledged` on a few alarms, without shuffling the acknowledgements of the others."""
+    listed = checkpointed(listed)
+    own = acks.join(broadcast_if_small(listed.select("alarm_id")), "alarm_id", "left_semi")
+    return acknowledge_alarms(listed, own)

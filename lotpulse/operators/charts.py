@@ -26,7 +26,8 @@ from lotpulse.functions.times import (
 from lotpulse.functions.values import present, zero_if_below
 from lotpulse.operators.alarms import graded_readings
 from lotpulse.operators.readings import ordered_series, series_points
-from lotpulse.plans.ranks import newest_first, top_per_group
+from lotpulse.plans.ranks import newest_first, top_distinct_per_group
+from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import EVENT_ORDER, SERIES
 
 CHART_POINTS = 20
@@ -45,9 +46,9 @@ def trailing_points(
     order: Sequence[str] = EVENT_ORDER,
 ) -> DataFrame:
     """The last `limit` distinct points per key, with `point_number` from 1 for the oldest kept."""
-    kept = top_per_group(points.distinct(), keys, newest_first(order), limit).drop("position")
+    kept = top_distinct_per_group(points, keys, newest_first(order), limit, row_id=order[-1])
     oldest_first = Window.partitionBy(*keys).orderBy(*order)
-    return kept.withColumn("point_number", F.row_number().over(oldest_first))
+    return kept.drop("position").withColumn("point_number", F.row_number().over(oldest_first))
 
 
 def chart_downsample(readings: DataFrame) -> DataFrame:
@@ -134,11 +135,8 @@ def smoothed_series(readings: DataFrame, alpha: float = 0.1) -> DataFrame:
     step = F.col("index") % lap_length
     weight_at_lap_end = F.pow(F.lit(decay), lap_length - 1 - step)
     share = F.when(F.col("index") == 0, 1.0).otherwise(alpha) * F.col("value")
-    points = (
-        ordered_series(readings)
-        .preceding(sums={"index": F.lit(1)})
-        .rows.withColumns({"lap": F.col("index") - step, "term": share * weight_at_lap_end})
-    )
+    numbered = checkpointed(ordered_series(readings).preceding(sums={"index": F.lit(1)}).rows)
+    points = numbered.withColumns({"lap": F.col("index") - step, "term": share * weight_at_lap_end})
 
     later_laps = (
         F.struct(

@@ -4,34 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from operator import ge, le, lt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotpulse.functions.times import MINUTE, micros, micros_between, utc_date
+from lotpulse.functions.times import HOUR, MINUTE, micros, micros_between, period_start, utc_date
+from lotpulse.functions.values import is_finite
 from lotpulse.plans.ordered import ordered_groups
 from lotpulse.schemas import WINDOW_KEY, WINDOW_VALUES
 
 WRITE_ORDER = ("written_at", "write_id")
 
 
-def aggregate_history(
-    aggregates: DataFrame, sensor_type: str, start: datetime, end: datetime
+def stored_windows(
+    aggregates: DataFrame,
+    sensor_type: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The windows of one type that start in `[start, end)`; whatever isn't given doesn't limit.
+
+    Type and range reach the store. A table laid out by `window_date` is also filtered on that
+    column, so other dates aren't opened.
+    """
+    if sensor_type is not None:
+        aggregates = aggregates.where(F.col("sensor_type") == sensor_type)
+    for bound, by_time, by_date in ((start, ge, ge), (end, lt, le)):
+        if bound is None:
+            continue
+        aggregates = aggregates.where(by_time(F.col("window_start"), F.lit(bound)))
+        if "window_date" in aggregates.columns:
+            aggregates = aggregates.where(by_date(F.col("window_date"), utc_date(F.lit(bound))))
+    return aggregates
+
+
+def hourly_history(
+    aggregates: DataFrame,
+    sensor_type: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """One type's windows that start in `[start, end)`, with their `point_number` in time order.
+    """Each type's hours, from the stored windows alone: their number, mean, least and greatest.
 
-    The range reaches the scan. A table laid out by `window_date` is also filtered on that column,
-    so other dates aren't opened.
+    The store keeps no reading counts, so every window weighs the same. Only finite values enter,
+    but every window is counted, so that an outage shows as an hour with fewer.
     """
-    first, limit = F.lit(start), F.lit(end)
-    if "window_date" in aggregates.columns:
-        in_dates = F.col("window_date").between(utc_date(first), utc_date(limit))
-        aggregates = aggregates.where(in_dates)
-    wanted = aggregates.where(
-        (F.col("sensor_type") == sensor_type)
-        & (F.col("window_start") >= first)
-        & (F.col("window_start") < limit)
+    folds = zip(WINDOW_VALUES, (F.avg, F.min, F.max))
+    values = (fold(F.when(is_finite(name), F.col(name))).alias(name) for name, fold in folds)
+    return (
+        stored_windows(aggregates, sensor_type, start, end)
+        .groupBy("sensor_type", period_start("window_start", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("window_count"), *values)
     )
+
+
+def aggregate_history(
+    aggregates: DataFrame, sensor_type: str, start: datetime, end: datetime
+) -> DataFrame:
+    """One type's windows that start in `[start, end)`, with their `point_number` in time order."""
+    wanted = stored_windows(aggregates, sensor_type, start, end)
     points = ordered_groups(wanted, ["sensor_type"], ["window_start", "window_end"]).ranked().rows
     point_number = F.col("rank").cast("int").alias("point_number")
     return points.select(*WINDOW_KEY, *WINDOW_VALUES, point_number)

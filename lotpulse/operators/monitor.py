@@ -11,7 +11,7 @@ from lotpulse.functions.labels import location_label, time_labels, value_label
 from lotpulse.functions.times import MINUTE, SECOND, next_tick, period_start, plus
 from lotpulse.functions.values import LOCATION_FIELDS, clock_within, is_finite, present
 from lotpulse.operators.catalog import attach_units
-from lotpulse.plans.lookups import broadcast_if_small, lookup_keys
+from lotpulse.plans.lookups import broadcast_if_small
 from lotpulse.plans.ordered import ordered_groups
 from lotpulse.plans.ranks import newest_first, top_overall
 from lotpulse.plans.reuse import checkpointed
@@ -77,15 +77,17 @@ def last_update(rows: DataFrame, time: str = "received_at") -> DataFrame:
 def event_rate(readings: DataFrame, period: timedelta = SECOND) -> DataFrame:
     """Per period with an arrival: events per second, and the events and distinct types so far.
 
-    One scan counts each period's events and finds the period in which each type first arrived.
+    One scan counts the events per period and type. Those counts also tell when a type was new.
     """
     is_type_row = F.grouping("sensor_type") == 0
     per_period = checkpointed(
-        readings.withColumn("period", period_start("received_at", period))
+        readings.groupBy(period_start("received_at", period).alias("period"), "sensor_type")
+        .agg(F.count("*").alias("events"))
+        .withColumn("start", F.col("period"))
         .groupingSets([["period"], ["sensor_type"]], "period", "sensor_type")
         .agg(
-            period_start(F.min("received_at"), period).alias("second_start"),
-            F.when(~is_type_row, F.count("*")).alias("events"),
+            F.min("start").alias("second_start"),
+            F.when(~is_type_row, F.sum("events")).alias("events"),
         )
         .groupBy("second_start")
         .agg(F.sum("events").alias("events"), F.count("sensor_type").alias("new_types"))
@@ -127,27 +129,21 @@ def latest_values(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     is_candidate = is_finite() & clock_within()
     candidate = F.when(is_candidate, F.struct(*EVENT_ORDER, "value"))
-    types = lookup_keys(catalog, "sensor_type")
-    is_registered = F.col("sensor_type").isin(types)
-    by_type = F.collect_list(F.when(is_registered, F.struct("sensor_type", "latest")))
-    defaults = broadcast_if_small(catalog.select("sensor_type", "default_value"))
-    return (
+    seen = checkpointed(
         readings.where(present(*LOCATION_FIELDS))
         .groupBy(*LOCATION_FIELDS, "sensor_type")
         .agg(F.max(candidate).alias("latest"))
-        .groupBy(*SECTION)
-        .agg(F.map_from_entries(by_type).alias("by_type"))
-        .withColumn("sensor_type", F.explode(F.lit(types).cast("array<string>")))
-        .withColumn("latest", F.try_element_at("by_type", "sensor_type"))
-        .join(defaults, "sensor_type")
-        .select(
-            *SECTION,
-            "sensor_type",
-            F.coalesce("latest.value", "default_value").alias("value"),
-            "latest.event_time",
-            "latest.reading_id",
-            F.col("latest").isNull().alias("is_default"),
-        )
+    )
+    defaults = broadcast_if_small(catalog.select("sensor_type", "default_value"))
+    # Every section with every registered type is the result itself, so nothing here is wasted.
+    wanted = seen.select(*SECTION).distinct().join(defaults)
+    return wanted.join(seen, [*SECTION, "sensor_type"], "left").select(
+        *SECTION,
+        "sensor_type",
+        F.coalesce("latest.value", "default_value").alias("value"),
+        "latest.event_time",
+        "latest.reading_id",
+        F.col("latest").isNull().alias("is_default"),
     )
 
 

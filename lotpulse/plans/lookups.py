@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LOOKUP_ROWS = 10_000
@@ -15,7 +15,7 @@ _SALTS_PER_TASK = 8
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it is measured to be small; otherwise leave it to a shuffle."""
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -24,7 +24,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
     A small table is broadcast. Otherwise each key's rows are spread over the tasks by `row_id`,
     and its entry is copied to those tasks only.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS_PER_TASK * tasks)))
@@ -32,15 +32,22 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def lookup_keys(table: DataFrame, key: str) -> list:
-    """The keys of a configuration table, for results that list every one of them."""
-    keys = [value for (value,) in table.select(key).take(MAX_LOOKUP_ROWS + 1)]
-    if len(keys) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"More than {MAX_LOOKUP_ROWS} values of {key} are configured")
-    return keys
+def join_pruning(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join on a text. A small table is broadcast, and its keys filter the scan of `rows`."""
+    keys = _values_if_small(table, F.col(key))
+    if keys is None:
+        return rows.join(table, key)
+    return rows.where(F.col(key).isin(keys)).join(F.broadcast(table), key)
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is within the rows and bytes that may be broadcast. It is measured now."""
+    return _values_if_small(table, F.lit(0)) is not None
+
+
+def _values_if_small(table: DataFrame, value: Column) -> list | None:
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    sizes = [size for (size,) in table.select(row_bytes).take(MAX_LOOKUP_ROWS + 1)]
-    return len(sizes) <= MAX_LOOKUP_ROWS and sum(sizes) <= MAX_LOOKUP_BYTES
+    first_rows = table.select(value, row_bytes).take(MAX_LOOKUP_ROWS + 1)
+    if len(first_rows) > MAX_LOOKUP_ROWS or sum(size for _, size in first_rows) > MAX_LOOKUP_BYTES:
+        return None
+    return [value for value, _ in first_rows]

@@ -202,6 +202,13 @@ def min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def has_flood(rows: DataFrame, row_id: str) -> bool:
+    """Whether a sample shows more copies of some row than a slice holds."""
+    fraction = min(1.0, MIN_SAMPLES_PER_SLICE / min_slice_rows(rows))
+    drawn = rows.select(row_id).sample(fraction=fraction, seed=0).groupBy(row_id).count()
+    return not drawn.where(F.col("count") > MIN_SAMPLES_PER_SLICE).isEmpty()
+
+
 def _large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
 ) -> list[Row]:

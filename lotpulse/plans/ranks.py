@@ -7,17 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotpulse.plans.ordered import has_flood
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:
     """The first `limit` rows of each group, with their `position` from 1.
 
-    Spark applies the limit on both sides of the shuffle, so a large group sends at most `limit`
-    rows per input task.
+    The limit is applied to each input task's rows first, so a large group never meets in one task.
+    """
+    return _cut(rows, keys, order, limit, F.row_number())
+
+
+def top_distinct_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, row_id: str
+) -> DataFrame:
+    """The same where rows with one `row_id` are copies and count once. `order` must end in that id.
+
+    Copies share a position, and are dropped from the few rows that are left. Only a flood of them,
+    which the limit wouldn't thin, is merged beforehand.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= limit)
+    if has_flood(rows, row_id):
+        return top_per_group(rows.distinct(), keys, order, limit)
+    return _cut(rows, keys, order, limit, F.dense_rank()).distinct()
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -40,3 +53,17 @@ def ranked_median(value: str) -> Column:
     """Aggregate over `OrderedGroups.ranked` rows: the middle value, or the mean of the two."""
     is_middle = (F.col("rank") * 2 - F.col("group_size")).between(0, 2)
     return F.avg(F.when(is_middle, F.col(value)))
+
+
+def _cut(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: Column
+) -> DataFrame:
+    def within(rows: DataFrame, *groups: str) -> DataFrame:
+        position = rank.over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+    # Up to this limit, Spark cuts each task's rows before the shuffle by itself.
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = within(by_task, *keys, "_task").drop("_task", "position")
+    return within(rows, *keys)

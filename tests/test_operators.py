@@ -1,6 +1,7 @@
 """Operators on a few rows whose results can be worked out by hand."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -138,3 +139,32 @@ def test_an_incident_follows_links_that_alternate_between_type_and_place(spark,
     rows = readings(spark, [*map(link, range(700)), link(702)])
     sizes = incident_groups(rows, rules).select("incident_id", "incident_size").distinct()
     assert_rows(sizes, [(1, 700), (701, 1)])
+
+
+def test_an_incident_can_run_over_several_midnights(spark, rules):
+    def alarming(sensor_type, section, minutes):
+        location = place(section=section)
+        return [reading(2000.0, m, sensor_type=sensor_type, location=location) for m in minutes]
+
+    rows = [
+        *alarming("temperature", "B", range(1400, 1500, 5)),
+        *alarming("co2_level", "B", [1500]),
+        *alarming("co2_level", "C", range(1505, 4400, 5)),
+        *alarming("noise_level", "D", [1438, 1442]),
+    ]
+    incidents = incident_groups(readings(spark, rows), rules).groupBy("incident_id").count()
+    assert_rows(incidents, [(1, len(rows) - 2), (len(rows) - 1, 2)])
+
+
+def test_huge_numbers_show_their_shortest_digits(spark):
+    numbers = [2e23, -2.82879384806159e17, 1e16, 9007199254740992.0, 2.0**70, 1e23, 1.797e308]
+    rows = table(spark, "value double", [(number,) for number in numbers])
+    expected = [(f"{Decimal(repr(number)):.2f}",) for number in numbers]
+    assert_rows(rows.select(number_text(F.col("value"))), expected)
+
+
+def test_latest_values_take_a_catalog_of_any_size(spark):
+    types = spark.range(10_001).selectExpr("string(id) AS sensor_type", "0D AS default_value")
+    current = monitor.latest_values(readings(spark, [reading(5.0, sensor_type="7")]), types)
+    counts = current.groupBy("value", "is_default").count()
+    assert_rows(counts, [(5.0, False, 1), (0.0, True, 10_000)])

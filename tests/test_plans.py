@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lotpulse.operators import wire
+from lotpulse.operators import alarms, wire
 from lotpulse.plans import lookups
+from lotpulse.plans.ranks import top_distinct_per_group, top_per_group
 from lotpulse.queries.registry import all_queries
 from lotpulse.session import temporary_settings
 from lotpulse.sources.tables import Tables
@@ -56,6 +57,7 @@ def shuffles(plan):
         "ingest_lag": 1,
         "proximity_speed_context": 1,
         "approx_value_percentiles": 1,
+        "trailing_points": 1,
     }.items(),
 )
 def test_shuffles_are_few_and_no_row_goes_through_python(query_plan, name, expected):
@@ -78,11 +80,44 @@ def test_filters_reach_the_scan(query_plan):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", query_plan("aggregate_history"))[1]
     assert "EqualTo(sensor_type,co2_level)" in pushed and "LessThan(window_start" in pushed
     assert "LessThan(value,50.0)" in query_plan("proximity_alerts")
+    assert "In(sensor_type, [avg_speed," in query_plan("high_threshold_alarms")
 
 
 def test_lists_are_cut_before_they_are_shuffled(query_plan):
     assert "TakeOrderedAndProject" in query_plan("recent_readings")
-    assert re.search("WindowGroupLimit .* Partial", query_plan("trailing_points"))
+    _, below_the_limit = re.split("WindowGroupLimit .* Partial", query_plan("trailing_points"))
+    assert shuffles(below_the_limit) == 0
+
+
+def test_alarms_are_cut_before_they_are_shuffled(spark, fleet_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(alarms, "checkpointed", lambda rows: plans.append(plan_of(rows)) or rows)
+    QUERIES["recent_alarms"](spark, fleet_dir)
+    *_, below_the_limit = re.split("WindowGroupLimit .* Partial", plans[0])
+    assert shuffles(below_the_limit) == 0
+
+
+def test_a_long_list_is_cut_in_every_task_first(spark, plan_of):
+    rows = spark.range(0, 40_000, 1, 8).withColumn("group", F.lit(1) + F.col("id") % 2)
+    best = top_per_group(rows, ["group"], [F.desc("id")], 2000)
+    assert "_task" in plan_of(best).rsplit("Exchange ", 1)[1].splitlines()[0]
+    assert best.agg(F.count("*"), F.min("id"), F.max("position")).first() == (4000, 36_000, 2000)
+
+
+def test_a_flood_of_copies_is_merged_before_a_list_is_cut(spark, plan_of, tiny_slices):
+    rows = spark.range(5000).select(F.least("id", F.lit(9)).alias("id"), F.lit("a").alias("group"))
+    best = top_distinct_per_group(rows, ["group"], [F.desc("id")], 2, "id")
+    assert "HashAggregate" in plan_of(best).rsplit("Exchange ", 1)[1]
+    assert sorted(best.select("position", "id").collect()) == [(1, 9), (2, 8)]
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "most_shuffles"),
+    [("smoothed_series", 0, 5), ("value_jumps", 1, 2), ("rolling_anomalies", 1, 2)],
+)
+def test_a_hot_series_costs_few_more_passes(query_plan, tiny_slices, name, scans, most_shuffles):
+    plan = query_plan(name)
+    assert plan.count("sensor_readings.parquet") <= scans and shuffles(plan) <= most_shuffles
 
 
 def test_filters_on_decoded_fields_do_not_parse_again(spark, fleet_dir, plan_of):
