@@ -1,3 +1,3 @@
 """Batch and streaming analytics for parking-lot sensor telemetry, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

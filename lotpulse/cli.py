@@ -1,4 +1,4 @@
-"""Command line: run a ready-made query, a batch job or a streaming job."""
+"""Command line: run a ready-made query, a batch or streaming job, or a view of their tables."""
 
 from __future__ import annotations
 
@@ -8,16 +8,17 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotpulse import schemas
 from lotpulse.functions.times import SECOND, interval_text
 from lotpulse.jobs import aggregate_store, alarm_store, publishing, retention
+from lotpulse.operators.alarms import alarm_page
+from lotpulse.operators.history import hourly_history
 from lotpulse.queries.registry import all_queries
 from lotpulse.session import build_session
 from lotpulse.sources import addresses
 from lotpulse.sources.addresses import stored, streamed
-from lotpulse.sources.stores import aggregate_table
 from lotpulse.streaming import (
     active_alarms,
     alarms,
@@ -26,15 +27,19 @@ from lotpulse.streaming import (
     feed,
     latches,
     monitor,
+    retries,
     silence,
     throttling,
     windows,
 )
-from lotpulse.streaming.running import stream_resume
+from lotpulse.streaming.publishing import publish_overrides, publish_sample_stream, run_shared_topic
+from lotpulse.streaming.running import RESTARTS, RETRY_PAUSE, stream_resume
 from lotpulse.streaming.sinks import CATCH_UP
 
 Opener = Callable[[SparkSession, str], object]
 
+_OUTPUT_HELP = "new Parquet folder; without it the first rows are shown"
+
 
 def utc_time(text: str) -> datetime:
     """An ISO-8601 time, taken as UTC unless it names a zone."""
@@ -52,6 +57,7 @@ _OPENERS: dict[str, Opener] = {
     "catalog": addresses.catalog,
     "rules": addresses.rules,
     "destination": lambda _, address: addresses.open_topic(address),
+    "topic": lambda _, address: addresses.open_topic(address),
 }
 _BATCH_OPENERS: dict[str, Opener] = _OPENERS | {
     "readings": stored(schemas.READINGS),
@@ -59,7 +65,8 @@ _BATCH_OPENERS: dict[str, Opener] = _OPENERS | {
     "acks": stored(schemas.ACKS),
     "quarantine": stored(schemas.QUARANTINE),
     "writes": stored(schemas.AGGREGATE_WRITES),
-    "cut_off": lambda _, text: utc_time(text),
+    "alarms": stored(schemas.ALARMS),
+    "aggregates": lambda spark, address: addresses.aggregate_target(spark, address).read(),
 }
 _STREAM_OPENERS: dict[str, Opener] = _OPENERS | {
     "messages": addresses.stream_source,
@@ -80,17 +87,23 @@ BATCH_JOBS: dict[str, tuple[Callable, dict[str, Opener]]] = {
         {"raw": retention.raw_store, "summary": retention.summary_store},
     ),
     "upsert": (aggregate_store.upsert_aggregates, {"table": addresses.aggregate_target}),
-    "backfill": (aggregate_store.backfill_aggregates, {"table": aggregate_table}),
+    "backfill": (aggregate_store.backfill_aggregates, {"table": addresses.aggregate_target}),
     "zoomable-history": (aggregate_store.write_zoomable_history, {}),
     "sensor-sketches": (aggregate_store.store_sensor_sketches, {}),
     "alarm-log": (alarm_store.write_alarm_log, {}),
 }
 STREAM_JOBS: dict[str, tuple[Callable, dict[str, Opener]]] = {
     "minute-aggregates": (windows.stream_window_stats, {"target": addresses.aggregate_target}),
-    "live-feed": (feed.live_feed, {}),
-    "drop-retries": (feed.drop_retries, {"target": feed.kept_messages_table}),
-    "publish-overrides": (feed.publish_overrides, {}),
+    "live-feed": (
+        feed.live_feed,
+        {"feed": feed.feed_table, "quarantine": feed.quarantine_table, "outbox": feed.outbox_table},
+    ),
+    "drop-retries": (retries.drop_retries, {"target": retries.kept_messages_table}),
+    "publish-samples": (publish_sample_stream, {}),
+    "publish-overrides": (publish_overrides, {}),
+    "shared-topic": (run_shared_topic, {"target": addresses.aggregate_target}),
     "alarms": (alarms.stream_alarms, {}),
+    "reading-alarms": (alarms.stream_reading_alarms, {"target": alarms.alarm_table}),
     "outbox": (alarms.alert_outbox, {}),
     "monitor": (monitor.stream_monitor_counters, {"target": monitor.monitor_table}),
     "current-values": (monitor.stream_latest_values, {"target": monitor.current_values_table}),
@@ -107,6 +120,7 @@ STREAM_JOBS: dict[str, tuple[Callable, dict[str, Opener]]] = {
     "throttle": (throttling.stream_throttled_alerts, {"outbox": throttling.sent_alerts_table}),
     "silent-sensors": (silence.stream_silent_sensors, {"target": silence.silence_table}),
 }
+VIEWS: dict[str, Callable[..., DataFrame]] = {"alarm-page": alarm_page, "history": hourly_history}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -138,24 +152,41 @@ def build_parser() -> argparse.ArgumentParser:
     add_stream = commands("stream", "run a streaming job")
     for name, (job, openers) in STREAM_JOBS.items():
         _define_stream_job(add_stream(name, job), job, _STREAM_OPENERS | openers)
+    add_view = commands("view", "show what a screen would, from the tables that the jobs keep")
+    for name, view in VIEWS.items():
+        _define_view(add_view(name, view), view)
     return parser
 
 
 def _define_query(parser: argparse.ArgumentParser, query: Callable) -> None:
     def run(spark: SparkSession, data: str, output: str | None, **parameters: object) -> None:
-        result = query(spark, data, **parameters)
-        if output:
-            result.write.parquet(output)
-        else:
-            result.show(truncate=False)
+        _present(query(spark, data, **parameters), output)
 
     parser.add_argument("--data", required=True, help="folder that holds the input tables")
-    parser.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
+    parser.add_argument("--output", help=_OUTPUT_HELP)
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
+        if parameter.kind != parameter.VAR_KEYWORD:
+            _add_option(parser, parameter)
+    parser.set_defaults(run=run)
+
+
+def _define_view(parser: argparse.ArgumentParser, view: Callable) -> None:
+    def run(spark: SparkSession, output: str | None, **options: object) -> None:
+        _present(view(**_opened(spark, options, _BATCH_OPENERS)), output)
+
+    parser.add_argument("--output", help=_OUTPUT_HELP)
+    for parameter in inspect.signature(view).parameters.values():
         _add_option(parser, parameter)
     parser.set_defaults(run=run)
 
 
+def _present(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _define_batch_job(
     parser: argparse.ArgumentParser, job: Callable, openers: dict[str, Opener]
 ) -> None:
@@ -168,10 +199,17 @@ def _define_stream_job(
     parser: argparse.ArgumentParser, job: Callable, openers: dict[str, Opener]
 ) -> None:
     def run(
-        spark: SparkSession, once: bool, every: timedelta, restarts: int, **options: object
+        spark: SparkSession,
+        once: bool,
+        every: timedelta,
+        restarts: int,
+        retry_pause: timedelta,
+        **options: object,
     ) -> None:
         trigger = CATCH_UP if once else {"processingTime": interval_text(every)}
-        stream_resume(lambda: job(**_opened(spark, options, openers), trigger=trigger), restarts)
+        stream_resume(
+            lambda: job(**_opened(spark, options, openers), trigger=trigger), restarts, retry_pause
+        )
 
     for parameter in inspect.signature(job).parameters.values():
         if parameter.name != "trigger":
@@ -179,15 +217,18 @@ def _define_stream_job(
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="stop when caught up")
     pace.add_argument("--every", type=seconds, default=10 * SECOND, help="seconds between batches")
-    parser.add_argument("--restarts", type=int, default=3, help="times to resume after a failure")
+    in_a_row = "times in a row to resume after a failure without finishing a batch"
+    parser.add_argument("--restarts", type=int, default=RESTARTS, help=in_a_row)
+    parser.add_argument("--retry-pause", type=seconds, default=RETRY_PAUSE, metavar="SECONDS")
     parser.set_defaults(run=run)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """An option for a parameter. Its default, if it has one, decides how the text is read."""
+    """An option for a parameter. Its default or annotation decides how the text is read."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default in (parameter.empty, None):
-        parser.add_argument(flag, required=default is parameter.empty)
+        convert = utc_time if parameter.annotation.startswith("datetime") else str
+        parser.add_argument(flag, type=convert, required=default is parameter.empty)
     elif isinstance(default, timedelta):
         hint = f"default: {default.total_seconds():g}"
         parser.add_argument(flag, type=seconds, default=default, metavar="SECONDS", help=hint)

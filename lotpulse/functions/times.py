@@ -80,6 +80,11 @@ def utc_text(time: Column | str) -> Column:
     return _utc_wall_clock(time).cast("string")
 
 
+def utc_hour_name(time: Column | str) -> Column:
+    """`YYYY-MM-DD-HH` in UTC, as the name of a folder."""
+    return F.replace(F.substring_index(utc_text(time), ":", 1), F.lit(" "), F.lit("-"))
+
+
 def format_event_time(time: Column | str) -> Column:
     """`YYYY-MM-DDTHH:MM:SS.ffffff` in UTC, as published messages carry it."""
     fraction = F.pmod(F.unix_micros(time), F.lit(micros(SECOND))).cast("string")

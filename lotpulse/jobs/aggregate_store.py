@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.times import utc_date
 from lotpulse.functions.values import is_finite
-from lotpulse.operators.aggregates import coarser_history, minute_history, window_stats
+from lotpulse.operators.aggregates import (
+    COARSER_RESOLUTIONS,
+    coarser_history,
+    minute_history,
+    window_stats,
+)
 from lotpulse.operators.history import WRITE_ORDER, last_writes, repair_report
 from lotpulse.operators.readings import once_each
 from lotpulse.operators.sketches import hourly_sensor_sketches
 from lotpulse.plans.reuse import cached, checkpointed
 from lotpulse.sources.deliveries import split_in_order
-from lotpulse.sources.stores import KeyedTable, PartitionedTable, UpsertTarget
+from lotpulse.sources.stores import PartitionedTable, UpsertTarget
 
 SENSOR_SKETCHES = "sensor_type string, hour_start timestamp, sketch binary"
 
@@ -25,7 +30,7 @@ def upsert_aggregates(writes: DataFrame, table: UpsertTarget, batches: int = 1)
         table.upsert(last_writes(batch))
 
 
-def backfill_aggregates(readings: DataFrame, table: KeyedTable) -> DataFrame:
+def backfill_aggregates(readings: DataFrame, table: UpsertTarget) -> DataFrame:
     """Recompute the minutes that `readings` cover, merge them in, and report on every window.
 
     The report is fixed before the table changes, so it stays valid afterwards. Running again,
@@ -39,15 +44,19 @@ def backfill_aggregates(readings: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def write_zoomable_history(readings: DataFrame, path: str) -> DataFrame:
-    """Write minute, hour and day statistics to a new table, one folder per resolution.
+    """Make minute, hour and day statistics the content of a table, one folder per resolution.
 
     Only the minutes are computed from the readings. The rest is merged from the written minutes.
+    Each run replaces all three, so it also mends one that was interrupted.
     """
     minutes = minute_history(readings)
-    reader = readings.sparkSession.read.schema(minutes.schema)
-    minutes.write.partitionBy("resolution").parquet(path)
-    coarser_history(reader.parquet(path)).write.partitionBy("resolution").parquet(path, "append")
-    return reader.parquet(path).select(*minutes.columns)
+    spark, schema = readings.sparkSession, minutes.schema.toDDL()
+    table = PartitionedTable(spark, path, schema, "resolution", F.col("resolution"))
+    table.create()
+    table.rebuild_partitions(minutes, ["minute"])
+    coarser = coarser_history(table.read_partitions(["minute"]))
+    table.rebuild_partitions(coarser, list(COARSER_RESOLUTIONS))
+    return table.read()
 
 
 def store_sensor_sketches(readings: DataFrame, path: str) -> DataFrame:

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lotpulse.functions.thresholds import CRITICAL, WARNING
 from lotpulse.operators.alarms import alarm_log
+from lotpulse.sources.stores import PartitionedTable
 
 
 def write_alarm_log(readings: DataFrame, rules: DataFrame, acks: DataFrame, path: str) -> DataFrame:
-    """Write every alarm, with its acknowledged flag, to a new table and return that table."""
+    """Make every alarm, with its acknowledged flag, the content of a table, and return that.
+
+    An earlier log stays until the new one is written, so the job can be run again at any time.
+    """
     log = alarm_log(readings, rules, acks)
-    log.write.parquet(path)
-    return readings.sparkSession.read.schema(log.schema).parquet(path)
+    spark, schema = readings.sparkSession, log.schema.toDDL()
+    table = PartitionedTable(spark, path, schema, "severity", F.col("severity"))
+    table.create()
+    table.rebuild_partitions(log, [CRITICAL, WARNING])
+    return table.read()

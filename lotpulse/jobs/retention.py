@@ -30,9 +30,9 @@ def reading_archive(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def archive_readings(readings: DataFrame, archive: KeyedTable) -> None:
-    """Add the readings that the archive lacks. Only their own dates are looked at."""
+    """Add the readings that the archive lacks. Only their own dates and arrivals are looked at."""
     archive.create()
-    archive.insert_missing(readings)
+    archive.insert_missing(readings, "received_at")
 
 
 def salvage_quarantine(quarantine: DataFrame, archive: KeyedTable) -> None:
@@ -71,6 +71,8 @@ def expire_raw_readings(raw: ExpiringTable, summary: PartitionedTable, cut_off:
     part instead of adding to it, even with another cut-off. Once they are gone, a later run starts
     a new part. Nothing is lost or counted twice.
     """
+    raw.create()
+    summary.create()
     is_expired = F.col("received_at") < F.lit(cut_off)
     in_old_dates = F.col("received_date") <= utc_date(F.lit(cut_off))
     expired = raw.scan().where(in_old_dates & is_expired)
@@ -79,8 +81,7 @@ def expire_raw_readings(raw: ExpiringTable, summary: PartitionedTable, cut_off:
     hour_start = period_start("event_time", HOUR).alias("hour_start")
     finite_value = F.when(is_finite(), F.col("value")).alias("value")
 
-    summary.create()
-    summary.replace_partitions(
+    summary.rebuild_partitions(
         once_each(expired, "received_date", *schemas.SERIES, hour_start, finite_value)
         .groupBy("received_date", *_SUMMARY_KEY)
         .agg(*value_stats(), F.count("value").alias("value_count"))

@@ -13,7 +13,11 @@ from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import ARRIVAL_ORDER, WINDOW_KEY
 from lotpulse.session import new_workspace
 from lotpulse.sources.deliveries import split_in_order
-from lotpulse.sources.stores import aggregate_table, create_aggregate_table
+from lotpulse.sources.stores import (
+    aggregate_table,
+    create_aggregate_table,
+    external_aggregate_table,
+)
 from lotpulse.sources.tables import Tables
 from lotpulse.streaming import windows
 from lotpulse.streaming.replay import replay
@@ -51,7 +55,7 @@ def minute_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "minute-aggregates")
     target = create_aggregate_table(spark, f"{work}/aggregates", tables.aggregates)
-    messages = tables.messages_to_decode(streaming=True)
+    messages = tables.stream("sensor_messages")
     wait_for(
         windows.stream_window_stats(
             messages, target, f"{work}/checkpoint", quarantine=f"{work}/quarantine"
@@ -76,7 +80,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = ST
             [delivery],
         )
 
-    messages = Tables(spark, data_dir).messages_to_decode()
+    messages = Tables(spark, data_dir).messages
     before_stop = F.col("received_at") < F.lit(stop_at)
     run_on(messages.where(before_stop))
     at_stop = checkpointed(
@@ -153,6 +157,26 @@ def aggregate_history(
     return history.aggregate_history(Tables(spark, data_dir).aggregates, sensor_type, start, end)
 
 
+def store_history_job(
+    spark: SparkSession,
+    data_dir: str,
+    store_format: str = "orc",
+    sensor_type: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    **store_options: str,
+) -> DataFrame:
+    """Write the history to an external store, and serve each type's hours from that store alone.
+
+    This is what remains to show of times whose raw readings are gone. The store is a Spark format
+    with its options; without any, it is a new folder that stands in for a database.
+    """
+    options = store_options or {"path": new_workspace(spark, "external-history")}
+    store = external_aggregate_table(spark, store_format, **options)
+    store.upsert(Tables(spark, data_dir).aggregates)
+    return history.hourly_history(store.read(), sensor_type, start, end)
+
+
 def aggregate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches missing from each type's stored history, and whether all types lack them.
 

@@ -27,7 +27,7 @@ def threshold_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "alarms")
-    messages = tables.messages_to_decode(streaming=True)
+    messages = tables.stream("sensor_messages")
     wait_for(live.stream_alarms(messages, tables.rules, f"{work}/alarms", f"{work}/checkpoint"))
     return spark.read.schema(schemas.ALARMS).parquet(f"{work}/alarms")
 
@@ -38,7 +38,7 @@ def proximity_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Each distance below 50 cm gives one text, which a notifier can send on from there.
     """
     work = new_workspace(spark, "outbox")
-    messages = Tables(spark, data_dir).messages_to_decode(streaming=True)
+    messages = Tables(spark, data_dir).stream("sensor_messages")
     wait_for(live.alert_outbox(messages, f"{work}/outbox", f"{work}/checkpoint"))
     return spark.read.schema(schemas.OUTBOX).parquet(f"{work}/outbox")
 
@@ -73,7 +73,7 @@ def stream_alarm_escalations(spark: SparkSession, data_dir: str, batches: int =
         split_in_order(tables.acks, ("acked_at", "alarm_id"), batches),
         closing_heartbeats(spark, batches),
     )
-    return spark.read.schema(escalations.ESCALATIONS).parquet(f"{work}/table")
+    return escalations.escalation_table(spark, f"{work}/table").read()
 
 
 def stream_alarm_bursts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

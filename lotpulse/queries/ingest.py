@@ -15,7 +15,8 @@ from lotpulse.session import new_workspace
 from lotpulse.sources.deliveries import split_in_order
 from lotpulse.sources.tables import Tables
 from lotpulse.sources.topics import Topic
-from lotpulse.streaming import feed
+from lotpulse.streaming import feed, retries
+from lotpulse.streaming.publishing import publish_overrides
 from lotpulse.streaming.replay import replay
 from lotpulse.streaming.running import wait_for
 
@@ -29,7 +30,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No message is dropped: one that isn't a JSON object keeps only its id.
     """
-    decoded = wire.decode_readings(Tables(spark, data_dir).messages_to_decode())
+    decoded = wire.decode_readings(Tables(spark, data_dir).messages)
     return wire.flatten_readings(decoded).select(
         "message_id", *schemas.SERIES, "value", "event_time", *LOCATION_FIELDS, *_described()
     )
@@ -41,14 +42,14 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     The table keeps each payload untouched, so that a faulty producer can be traced.
     """
     quarantine = new_workspace(spark, "quarantine")
-    wire.rejected_messages(Tables(spark, data_dir).messages_to_decode()).write.parquet(quarantine)
+    wire.rejected_messages(Tables(spark, data_dir).messages).write.parquet(quarantine)
     stored = spark.read.schema(schemas.QUARANTINE).parquet(quarantine)
     return stored.select("message_id", "received_at", "reason", _payload_bytes())
 
 
 def salvage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that can be mended from rejected messages, with what was wrong."""
-    rejects = wire.rejected_messages(Tables(spark, data_dir).messages_to_decode())
+    rejects = wire.rejected_messages(Tables(spark, data_dir).messages)
     return wire.salvaged_readings(rejects).select(
         "reading_id",
         *schemas.SERIES,
@@ -66,10 +67,11 @@ def live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Any number of jobs can follow the feed at their own pace, without decoding anything.
     """
     work = new_workspace(spark, "live-feed")
-    messages = Tables(spark, data_dir).messages_to_decode(streaming=True)
-    wait_for(feed.live_feed(messages, f"{work}/feed", f"{work}/quarantine", f"{work}/checkpoint"))
-    readings = spark.read.schema(schemas.READINGS).parquet(f"{work}/feed")
-    return readings.select(
+    messages = Tables(spark, data_dir).stream("sensor_messages")
+    readings = feed.feed_table(spark, f"{work}/feed")
+    quarantine = feed.quarantine_table(spark, f"{work}/quarantine")
+    wait_for(feed.live_feed(messages, readings, quarantine, f"{work}/checkpoint"))
+    return readings.read().select(
         "reading_id",
         *schemas.SERIES,
         "value",
@@ -86,9 +88,9 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, batches: int = 2)
     A retry has the very bytes of a message received at most ten minutes before it.
     """
     work = new_workspace(spark, "drop-retries")
-    kept = feed.kept_messages_table(spark, f"{work}/kept")
+    kept = retries.kept_messages_table(spark, f"{work}/kept")
     replay(
-        lambda messages: feed.drop_retries(messages, kept, f"{work}/checkpoint"),
+        lambda messages: retries.drop_retries(messages, kept, f"{work}/checkpoint"),
         f"{work}/inbox",
         split_in_order(Tables(spark, data_dir).messages, ("received_at", "message_id"), batches),
     )
@@ -141,7 +143,7 @@ def publish_overrides_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "published-overrides")
     topic = Topic.folder(f"{work}/topic")
     overrides = tables.stream("manual_overrides")
-    wait_for(feed.publish_overrides(overrides, tables.catalog, topic, f"{work}/checkpoint"))
+    wait_for(publish_overrides(overrides, tables.catalog, topic, f"{work}/checkpoint"))
     return _published_messages(spark, topic).drop("sensor_id")
 
 
@@ -202,7 +204,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Decoding ignores unknown fields, so this is where a change in a producer's format shows.
     """
-    return feed_health.payload_field_census(Tables(spark, data_dir).messages_to_decode())
+    return feed_health.payload_field_census(Tables(spark, data_dir).messages)
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def event_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_workspace(spark, "event-monitor")
     figures = live.monitor_table(spark, f"{work}/figures")
-    messages = Tables(spark, data_dir).messages_to_decode(streaming=True)
+    messages = Tables(spark, data_dir).stream("sensor_messages")
     wait_for(live.stream_monitor_counters(messages, figures, f"{work}/checkpoint"))
     return figures.read()
 
@@ -34,7 +34,7 @@ def current_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "current-values")
     values = live.current_values_table(spark, f"{work}/values")
-    messages = tables.messages_to_decode(streaming=True)
+    messages = tables.stream("sensor_messages")
     wait_for(live.stream_latest_values(messages, tables.catalog, values, f"{work}/checkpoint"))
     return values.read()
 
@@ -44,7 +44,7 @@ def live_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     work = new_workspace(spark, "live-series")
     buffers = live.chart_buffers_table(spark, f"{work}/buffers")
-    messages = tables.messages_to_decode(streaming=True)
+    messages = tables.stream("sensor_messages")
     wait_for(live.stream_trailing_points(messages, tables.catalog, buffers, f"{work}/checkpoint"))
     return buffers.read()
 

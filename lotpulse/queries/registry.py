@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from lotpulse.queries import aggregates, alarms, ingest, learning, monitoring, sensors
+from lotpulse.queries import aggregates, alarms, end_to_end, ingest, learning, monitoring, sensors
 
 _SQL_FOLDER = Path(__file__).parent / "sql"
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
@@ -19,7 +19,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query, grouped by subject."""
     return {
         name: function
-        for module in (ingest, aggregates, monitoring, alarms, sensors, learning)
+        for module in (ingest, aggregates, monitoring, alarms, end_to_end, sensors, learning)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotpulse import schemas
 from lotpulse.sources.defaults import default_catalog, default_rules
-from lotpulse.sources.stores import UpsertTarget, aggregate_table, cassandra_aggregate_table
+from lotpulse.sources.stores import (
+    UpsertTarget,
+    aggregate_table,
+    cassandra_aggregate_table,
+    external_aggregate_table,
+)
 from lotpulse.sources.topics import Topic
 
 STANDARD = "standard"
 _LINES = "lines:"
+_FORMAT = "format:"
 
 
 def open_topic(address: str) -> Topic:
@@ -33,10 +39,13 @@ def stream_source(spark: SparkSession, address: str) -> DataFrame:
 
 
 def aggregate_target(spark: SparkSession, address: str) -> UpsertTarget:
-    """`cassandra://keyspace/table`, or the folder of a Parquet aggregate table."""
+    """`cassandra://keyspace/table`, `format:name?option=value`, or a Parquet table's folder."""
+    if address.startswith(_FORMAT):
+        name, options = _split_options(address.removeprefix(_FORMAT))
+        return external_aggregate_table(spark, name, **options)
     url = urlsplit(address)
     if url.scheme == "cassandra":
-        return cassandra_aggregate_table(url.netloc, url.path.strip("/"))
+        return cassandra_aggregate_table(spark, url.netloc, url.path.strip("/"))
     return aggregate_table(spark, address)
 
 
@@ -68,7 +77,8 @@ def streamed(schema: str) -> Callable[[SparkSession, str], DataFrame]:
 
     def follow(spark: SparkSession, address: str) -> DataFrame:
         folder, options = _split_options(address)
-        return spark.readStream.schema(schema).options(**options).parquet(folder)
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        return reader.options(**options).parquet(folder)
 
     return follow
 

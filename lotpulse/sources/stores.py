@@ -2,12 +2,16 @@
 
 Rows are changed through Spark's dynamic partition overwrite. Tasks write to a staging folder, and
 the touched partitions are swapped in only when all tasks have succeeded, so a failed job or a lost
-executor leaves the table as it was. Repeating a write changes nothing. The swap itself is not a
-transaction: a table takes one writer at a time.
+executor leaves the table as it was. Repeating a write changes nothing.
+
+The swap itself can be interrupted. Where the new rows are made from the old ones, they are
+therefore first put in the table's `_pending` folder, and the next writer finishes whatever it finds
+complete there. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -18,21 +22,29 @@ from pyspark.sql.types import StructType
 
 from lotpulse import schemas
 from lotpulse.functions.times import utc_date
+from lotpulse.plans.lookups import is_small
 from lotpulse.plans.reuse import cached
+from lotpulse.sources.paths import ScratchFolder, StorePath
 
 # Up to this many partitions, a file in each from every task is cheaper than one more shuffle.
 _FEW_PARTITIONS = 16
 
+# A pending change holds its rows, a folder for each partition to empty, and one of two marks.
+_PENDING, _ROWS, _EMPTIED, _READY, _DONE = "_pending", "rows", "emptied", "ready", "done"
+
 
 class UpsertTarget(Protocol):
     """Anything that takes rows by key, with the last write winning."""
 
     def create(self) -> object:
-        """Make the table if it is absent."""
+        """Make the table ready for writing."""
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows that have the keys of `rows`, and add the others."""
 
+    def read(self) -> DataFrame:
+        """The stored rows."""
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -56,14 +68,22 @@ class PartitionedTable:
         self.path = path
         self.partition = partition
         self._derived_as = derived_as
+        self._folder = StorePath(spark, path)
         self._empty = no_rows(spark, schema)
         self.columns = self._empty.columns
         self._stored_schema = self._with_partition(self._empty).schema
 
     def create(self, initial: DataFrame | None = None) -> None:
-        """Make the table, empty or with `initial` rows. One that exists is left as it is."""
-        rows = self._with_partition(self._empty if initial is None else initial)
-        self._writer(self._arranged(rows)).mode("ignore").save(self.path)
+        """Make the table, empty or with `initial` rows, unless it exists. Then mend it if need be.
+
+        Every job calls this before it reads the table for a change.
+        """
+        if initial is None:
+            self._folder.make_folder()
+        else:
+            rows = self._arranged(self._with_partition(initial))
+            self._writer(rows).mode("ignore").save(self.path)
+        self._finish_pending()
 
     def scan(self) -> DataFrame:
         """The stored rows with their partition column. Filters on it skip whole folders."""
@@ -73,9 +93,30 @@ class PartitionedTable:
         """The stored rows."""
         return self.scan().select(*self.columns)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they fall in. Others are untouched."""
+    def replace_partitions(self, rows: DataFrame, emptied: Sequence = ()) -> None:
+        """Make `rows` the whole content of their partitions, and leave none in those `emptied`.
+
+        The rows may come from the table itself: however this is interrupted, they aren't lost.
+        """
+        change = ScratchFolder(self._folder / _PENDING, uuid.uuid4().hex)
+        self._with_partition(rows).write.parquet(str(change / _ROWS))
+        for value in emptied:
+            (change / _EMPTIED / self._folder_name(value)).make_folder()
+        (change / _READY).make_folder()
+        self._apply(change)
+        change.remove()
+
+    def rebuild_partitions(self, rows: DataFrame, values: Sequence = ()) -> None:
+        """Make `rows` the whole content of their partitions, and of those listed in `values`.
+
+        This writes only once, and is for rows that a rerun can compute again from elsewhere.
+        """
+        names = map(self._folder_name, values)
+        old_files = {name: (self._folder / name).names() for name in names}
         self._overwrite(self._with_partition(rows))
+        for name, files in old_files.items():
+            if files and files == (self._folder / name).names():
+                self._write_no_rows(name)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values of `rows`: one per folder, however many rows there are."""
@@ -86,6 +127,26 @@ class PartitionedTable:
         """The rows of some partitions, without opening the others."""
         return self.scan().where(self._is_in(values)).select(*self.columns)
 
+    def _finish_pending(self) -> None:
+        pending = self._folder / _PENDING
+        for name in pending.names():
+            if (pending / name / _READY).exists():
+                self._apply(pending / name)
+
+    def _apply(self, change: StorePath) -> None:
+        self._overwrite(self.spark.read.schema(self._stored_schema).parquet(str(change / _ROWS)))
+        for name in (change / _EMPTIED).names():
+            self._write_no_rows(name)
+        (change / _READY).rename(change / _DONE)
+
+    def _write_no_rows(self, folder_name: str) -> None:
+        """A dynamic overwrite can't empty a partition, so it gets a file without rows."""
+        nothing = self._empty.drop(self.partition)
+        nothing.write.mode("overwrite").parquet(str(self._folder / folder_name))
+
+    def _folder_name(self, value: object) -> str:
+        return f"{self.partition}={value}"
+
     def _is_in(self, values: Sequence) -> Column:
         partition = F.col(self.partition)
         listed = partition.isin([value for value in values if value is not None])
@@ -125,41 +186,59 @@ class KeyedTable(PartitionedTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in rows with distinct keys, rewriting only the partitions that they touch."""
+        self._finish_pending()
         with cached(rows.select(*self.columns)) as changes:
             touched = self.partitions_of(changes)
             if touched:
                 unchanged = self.read_partitions(touched).join(changes, self.keys, "left_anti")
                 self.replace_partitions(unchanged.unionByName(changes))
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append one row for each key that isn't stored yet. No stored file is rewritten."""
-        touched = self.partitions_of(rows)
-        stored = self.read_partitions(touched).select(*self.keys)
-        missing = self._with_partition(
-            rows.dropDuplicates(self.keys).join(stored, self.keys, "left_anti")
-        )
-        if len(touched) > _FEW_PARTITIONS:
-            missing = self._arranged(missing)
-        self._writer(missing).mode("append").save(self.path)
+    def insert_missing(self, rows: DataFrame, time: str) -> None:
+        """Append one row for each key that isn't stored yet. No stored file is rewritten.
+
+        Rows with one key must have the same `time`, never null. Only stored rows within the range
+        of the new ones' times are read, and only their keys are compared; whole rows move once it
+        is known that some are missing.
+        """
+        instant = F.unix_micros(time)
+        ranges = rows.groupBy(self._derived_as).agg(F.min(instant), F.max(instant)).collect()
+        if not ranges:
+            return
+        touched, starts, ends = zip(*ranges)
+        first, last = (F.timestamp_micros(F.lit(bound)) for bound in (min(starts), max(ends)))
+        stored = self.read_partitions(touched).where(F.col(time).between(first, last))
+        stored_keys = stored.select(*self.keys)
+        if stored_keys.isEmpty():
+            self._append(rows.dropDuplicates(self.keys), len(touched))
+            return
+        new_keys = rows.select(*self.keys).distinct().join(stored_keys, self.keys, "left_anti")
+        with cached(new_keys):
+            if is_small(new_keys):
+                few = rows.join(F.broadcast(new_keys), self.keys, "left_semi")
+                missing = few.dropDuplicates(self.keys)
+            else:
+                missing = rows.dropDuplicates(self.keys).join(new_keys, self.keys, "left_semi")
+            self._append(missing, len(touched))
+
+    def _append(self, rows: DataFrame, partitions: int) -> None:
+        rows = self._with_partition(rows)
+        arranged = self._arranged(rows) if partitions > _FEW_PARTITIONS else rows
+        self._writer(arranged).mode("append").save(self.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows).sortWithinPartitions(self.partition, *self.keys)
 
 
 class ExpiringTable(PartitionedTable):
-    """A table from which rows can be taken out again. Its first column must never be null.
+    """A table from which rows can be taken out again. Its partition value must never be null.
 
     It is meant for bulky rows that come roughly in the order of their partitions, so they are
-    written where they are, without a shuffle. A partition can only be overwritten with at least
-    one row, so one that loses all its rows keeps a blank row, which reads skip.
+    written where they are, without a shuffle.
     """
 
-    def scan(self) -> DataFrame:
-        """The stored rows with their partition column, without the blank ones."""
-        return super().scan().where(F.col(self.columns[0]).isNotNull())
-
     def expire(self, condition: Column, in_partitions: Column) -> None:
         """Rewrite, without them, those of the partitions that hold rows matching `condition`."""
+        self._finish_pending()
         is_expired = condition.eqNullSafe(True)
         touched = (
             self.scan()
@@ -169,10 +248,10 @@ class ExpiringTable(PartitionedTable):
             .where("some")
             .collect()
         )
-        emptied = F.lit([row[0] for row in touched if row["all"]])
-        blanks = self.spark.range(1).select(F.explode(emptied).alias(self.partition))
-        thinned = self.scan().where(self._is_in([row[0] for row in touched if not row["all"]]))
-        self._overwrite(thinned.where(~is_expired).unionByName(blanks, allowMissingColumns=True))
+        if touched:
+            thinned = self.read_partitions([row[0] for row in touched if not row["all"]])
+            emptied = [row[0] for row in touched if row["all"]]
+            self.replace_partitions(thinned.where(~is_expired), emptied)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -186,7 +265,7 @@ class SnapshotTable(PartitionedTable):
 
     def publish(self, rows: DataFrame) -> None:
         """Show `rows` from now on. Publishing no rows keeps the previous version."""
-        self.replace_partitions(rows)
+        self.rebuild_partitions(rows)
 
 
 class BatchLog(PartitionedTable):
@@ -203,33 +282,50 @@ class BatchLog(PartitionedTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the output of one micro-batch."""
-        self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self.rebuild_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return super().read().drop("batch_id")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return super().read().where(F.col("batch_id") == batch_id).drop("batch_id")
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """The rows of a range of batches, with their `batch_id`."""
+        if last < 0:
+            return self._empty
+        return super().read().where(F.col("batch_id").between(first, last))
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
-    """A table in a database whose own primary key turns an append into an upsert."""
+    """A table in a database whose own primary key turns an append into an upsert.
+
+    A file format with a `path` option can stand in for it, as long as no key is written twice.
+    """
 
+    spark: SparkSession
     format: str
     options: Mapping[str, str]
-    columns: Sequence[str]
+    schema: str
 
     def create(self) -> None:
         """Do nothing: the table and its replication are defined in the database."""
 
     def upsert(self, rows: DataFrame) -> None:
         """Write the rows through the connector."""
-        writer = rows.select(*self.columns).write.format(self.format).options(**self.options)
+        writer = self._declared(rows).write.format(self.format).options(**self.options)
         writer.mode("append").save()
 
+    def read(self) -> DataFrame:
+        """The stored rows, whoever wrote them. Filters on them are passed to the connector."""
+        reader = self.spark.read.format(self.format).options(**self.options)
+        # A database knows its columns and refuses to be told; files may not.
+        told = reader.schema(self.schema) if "path" in self.options else reader
+        return self._declared(told.load())
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
 
 def aggregate_table(spark: SparkSession, path: str, with_counts: bool = False) -> KeyedTable:
     """Window statistics, keyed by sensor type and window and laid out by the window's UTC date."""
@@ -247,10 +343,12 @@ def create_aggregate_table(
     return table
 
 
-def cassandra_aggregate_table(keyspace: str, table: str) -> ConnectorTable:
+def external_aggregate_table(spark: SparkSession, format: str, **options: str) -> ConnectorTable:
+    """Window statistics in the store that a Spark format and its options name."""
+    return ConnectorTable(spark, format, options, schemas.AGGREGATES)
+
+
+def cassandra_aggregate_table(spark: SparkSession, keyspace: str, table: str) -> ConnectorTable:
     """Window statistics in Cassandra. The Spark Cassandra connector must be on the class path."""
-    return ConnectorTable(
-        "org.apache.spark.sql.cassandra",
-        {"keyspace": keyspace, "table": table},
-        [*schemas.WINDOW_KEY, *schemas.WINDOW_VALUES],
-    )
+    connector = "org.apache.spark.sql.cassandra"
+    return external_aggregate_table(spark, connector, keyspace=keyspace, table=table)

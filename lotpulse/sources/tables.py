@@ -26,17 +26,6 @@ class Tables:
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(schemas.TABLES[name]).parquet(pattern)
 
-    def messages_to_decode(self, streaming: bool = False) -> DataFrame:
-        """The raw messages, spread over all cores if they are stored in a few small files.
-
-        Decoding costs far more than a shuffle. A table of any real size is left as it is.
-        """
-        stored = self.read("sensor_messages")
-        messages = self.stream("sensor_messages") if streaming else stored
-        cores = self.spark.sparkContext.defaultParallelism
-        would_idle = stored.rdd.getNumPartitions() <= cores and len(stored.inputFiles()) < cores / 2
-        return messages.repartition(cores) if would_idle else messages
-
     @property
     def messages(self) -> DataFrame:
         """The raw topic."""

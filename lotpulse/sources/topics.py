@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotpulse.sources.delivery_log import DeliveryLog
+
 # A message id holds the offset above the partition, so ids rise within a partition.
 _PARTITION_BITS = 16
 
+# A follower takes a file in one piece to number its lines, so publishers keep their files small.
+MAX_LINES_PER_FILE = 50_000
+
+# An encoding that gives every byte a character, and so leaves damaged messages as they are.
+_ANY_BYTES = "ISO-8859-1"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -27,11 +36,14 @@ class Topic:
 
     @classmethod
     def folder(cls, path: str, **options: str) -> Topic:
-        """A folder of UTF-8 text files with one message per line."""
-        return cls("text", {"path": path, **options})
+        """A folder of UTF-8 text files with one message per line, for any number of producers."""
+        return _FolderTopic("text", {"path": path, **options})
 
-    def write(self, messages: DataFrame) -> None:
-        """Add unkeyed messages, given in the column `value`."""
+    def write(self, messages: DataFrame, name: str | None = None) -> None:
+        """Add unkeyed messages, given in the column `value`.
+
+        A folder takes messages under one `name` only once; Kafka takes them again.
+        """
         messages.write.format(self.format).options(**self.options).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -42,7 +54,26 @@ class Topic:
     def follow(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream of raw messages, ready for the streaming jobs."""
         records = spark.readStream.format(self.format).options(**self.options).load()
-        return from_kafka_records(records) if self.format == "kafka" else from_file_lines(records)
+        return from_kafka_records(records)
+
+
+class _FolderTopic(Topic):
+    def write(self, messages: DataFrame, name: str | None = None) -> None:
+        log, options = self._open(messages.sparkSession)
+        options = {"maxRecordsPerFile": str(MAX_LINES_PER_FILE), **options}
+        log.add(messages, name or f"batch-{uuid.uuid4().hex}", **options)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        log, options = self._open(spark)
+        return log.read(**options).toDF("payload")
+
+    def follow(self, spark: SparkSession) -> DataFrame:
+        log, options = self._open(spark)
+        return from_text_files(log.follow(wholetext="true", **options))
+
+    def _open(self, spark: SparkSession) -> tuple[DeliveryLog, dict[str, str]]:
+        options = dict(self.options)
+        return DeliveryLog(spark, options.pop("path"), "value string", self.format), options
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -56,17 +87,27 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def from_file_lines(lines: DataFrame) -> DataFrame:
-    """Lines of text files as raw messages, received when their file was written.
+def from_text_files(files: DataFrame) -> DataFrame:
+    """The lines of whole text files as raw messages, received when their file was written.
 
-    Lines have no position. A message is identified by the `reading_id` that its publisher gave
-    it, or else by a hash of file and text; both stay the same when a batch is replayed.
+    A message is identified by a hash of its file's path plus its line number, whatever it says. So
+    equal lines are separate messages, ids rise within a file, and a replayed batch gets the same.
     """
-    published_id = F.get_json_object("value", "$.reading_id").try_cast("bigint")
-    return lines.select(
-        F.coalesce(published_id, F.xxhash64("_metadata.file_path", "value")).alias("message_id"),
-        F.lit(None).cast("int").alias("topic_partition"),
-        F.lit(None).cast("bigint").alias("topic_offset"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").cast("binary").alias("payload"),
+    content = F.decode(F.col("value").cast("binary"), _ANY_BYTES)
+    lines = F.split(F.regexp_replace(content, r"\r?\n\z", ""), r"\r?\n")
+    first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    return (
+        files.where(F.col("value") != "")
+        .select(
+            first_id.alias("first_id"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.posexplode(lines).alias("number", "line"),
+        )
+        .select(
+            (F.col("first_id") + F.col("number")).alias("message_id"),
+            F.lit(None).cast("int").alias("topic_partition"),
+            F.col("number").cast("bigint").alias("topic_offset"),
+            "received_at",
+            F.encode("line", _ANY_BYTES).alias("payload"),
+        )
     )

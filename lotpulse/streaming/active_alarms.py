@@ -12,7 +12,8 @@ from lotpulse.operators.alarms import threshold_alarms
 from lotpulse.operators.catalog import DEFAULT_LOCATION
 from lotpulse.plans.reuse import CacheScope
 from lotpulse.sources.stores import SnapshotTable
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink
+from lotpulse.streaming.folding import Carried, folding_sink
+from lotpulse.streaming.sinks import CATCH_UP, Trigger
 
 _LOT_COUNTS = (
     "parking_lot string, raised_count bigint, critical_count bigint, warning_count bigint, "
@@ -42,7 +43,8 @@ def stream_active_alarms(
     """
     target.create()
 
-    def step(batch: DataFrame, counts: DataFrame, _: int, cache: CacheScope) -> DataFrame:
+    def step(batch: DataFrame, carried: Carried, _: int, cache: CacheScope) -> DataFrame:
+        counts = carried.all()
         figures = [name for name in counts.columns if name != "parking_lot"]
         counts = cache(
             counts.unionByName(_count_changes(batch))
@@ -53,7 +55,7 @@ def stream_active_alarms(
         return counts
 
     status = _alarm_status(readings, overrides, acks, rules)
-    return folding_sink(status, step, _LOT_COUNTS, checkpoint, trigger, mode="update")
+    return folding_sink(status, step, _LOT_COUNTS, ["parking_lot"], checkpoint, trigger, "update")
 
 
 def _alarm_status(

@@ -2,35 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lotpulse.functions.values import LOCATION_FIELDS
-from lotpulse.operators.alarms import DISTANCE, outbox_entries, proximity_alerts, threshold_alarms
+from lotpulse.functions.times import utc_date
+from lotpulse.operators.alarms import DISTANCE, new_alarms, outbox_entries, proximity_alerts
 from lotpulse.operators.wire import messages_mentioning, valid_readings
-from lotpulse.schemas import PLACED_PAYLOAD
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink
+from lotpulse.plans.reuse import cached
+from lotpulse.schemas import ALARMS, PLACED_PAYLOAD
+from lotpulse.sources.stores import KeyedTable
+from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink, micro_batch_sink
 
 
 def stream_alarms(
     messages: DataFrame, rules: DataFrame, table: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append an unacknowledged alarm to `table` for each valid message that reaches a threshold."""
-    alarms = threshold_alarms(valid_readings(messages, PLACED_PAYLOAD), rules).select(
-        F.col("reading_id").alias("alarm_id"),
-        "event_time",
-        F.col("received_at").alias("raised_at"),
-        "sensor_type",
-        "value",
-        "severity",
-        "message",
-        *LOCATION_FIELDS,
-        F.lit(False).alias("acknowledged"),
-    )
+    alarms = new_alarms(valid_readings(messages, PLACED_PAYLOAD), rules)
     return append_sink(alarms, checkpoint, trigger, path=table)
 
 
+def alarm_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `stream_reading_alarms` appends to, laid out by the date they were raised."""
+    return KeyedTable(spark, path, ALARMS, ["alarm_id"], "raised_date", utc_date("raised_at"))
+
+
+def stream_reading_alarms(
+    readings: DataFrame,
+    rules: DataFrame,
+    target: KeyedTable,
+    checkpoint: str,
+    trigger: Trigger = CATCH_UP,
+) -> StreamingQuery:
+    """Append an alarm for each reading that reaches a threshold, once however often it comes.
+
+    The table itself tells which alarms are known, so there is no state and order doesn't matter.
+    """
+    target.create()
+
+    def append(batch: DataFrame) -> None:
+        with cached(batch):
+            target.insert_missing(batch, "raised_at")
+
+    return micro_batch_sink(new_alarms(readings, rules), append, checkpoint, trigger)
+
+
 def alert_outbox(
     messages: DataFrame, outbox: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:

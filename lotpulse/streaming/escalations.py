@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.functions.thresholds import is_critical
-from lotpulse.functions.times import QUARTER_HOUR, SECOND, interval_text, plus
+from lotpulse.functions.times import MINUTE, QUARTER_HOUR, SECOND, interval_text, plus
 from lotpulse.functions.values import present
 from lotpulse.operators.alarms import graded_readings
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink
-from lotpulse.streaming.stream_time import settled_once, watermark_then_filter
+from lotpulse.plans.reuse import cached
+from lotpulse.sources.delivery_log import DeliveryLog
+from lotpulse.streaming.folding import LateRows
+from lotpulse.streaming.sinks import CATCH_UP, Trigger, delivery_name, numbered_batch_sink
+from lotpulse.streaming.stream_time import late_until, settled_once, watermark_then_filter
 
 ESCALATIONS = (
     "alarm_id bigint, parking_lot string, sensor_type string, value double, raised_at timestamp, "
@@ -21,6 +24,11 @@ ESCALATIONS = (
 )
 
 
+def escalation_table(spark: SparkSession, path: str) -> DeliveryLog:
+    """The table that `stream_alarm_escalations` appends to."""
+    return DeliveryLog(spark, path, ESCALATIONS)
+
+
 def stream_alarm_escalations(
     readings: DataFrame,
     acks: DataFrame,
@@ -30,12 +38,16 @@ def stream_alarm_escalations(
     trigger: Trigger = CATCH_UP,
     heartbeats: DataFrame | None = None,
     grace: timedelta = QUARTER_HOUR,
-    disorder: timedelta = SECOND,
+    disorder: timedelta = MINUTE,
+    late: str | None = None,
 ) -> StreamingQuery:
     """Append each critical alarm that isn't acknowledged within `grace` of being received.
 
     An alarm is escalated once both streams have passed its deadline, and is forgotten then, as
     are acknowledgements too old to match. Each stream may be out of order by less than `disorder`.
+    An alarm or acknowledgement further behind can't be judged any more, and goes to the table
+    `late`, by default in the checkpoint.
+
     After a restart, time moves on once each stream has had a new row or a heartbeat.
     """
     graded = graded_readings(readings, rules, "left").select(
@@ -70,7 +82,27 @@ def stream_alarm_escalations(
             plus("raised_at", grace).alias("deadline"),
         )
     )
-    return append_sink(escalations, checkpoint, trigger, path=table)
+
+    # Spark drops late rows without naming them, so every input also goes round the join.
+    inputs = _arrivals(graded.where(is_critical()), "alarm", "raised_at").union(
+        _arrivals(acks, "acknowledgement", "acked_at")
+    )
+    target = escalation_table(readings.sparkSession, table)
+    target.create()
+    late_rows = LateRows(inputs, late, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        is_late = F.col("arrived_at") <= late_until(batch.sparkSession, checkpoint, batch_id)
+        with cached(batch.where(~present("kind") | is_late)) as outcomes:
+            late_rows.report(outcomes.where(present("kind")), batch_id)
+            target.add(outcomes.where(~present("kind")), delivery_name(batch, batch_id))
+
+    outputs = escalations.unionByName(inputs, allowMissingColumns=True)
+    return numbered_batch_sink(outputs, write, checkpoint, trigger)
+
+
+def _arrivals(rows: DataFrame, kind: str, time: str) -> DataFrame:
+    return rows.select("alarm_id", F.lit(kind).alias("kind"), F.col(time).alias("arrived_at"))
 
 
 def _ack_spans(acks: DataFrame, slot: timedelta) -> DataFrame:

@@ -1,122 +1,91 @@
-"""Jobs at the edge of the topic: decoding it into a feed, dropping retries, publishing to it."""
+"""The consumer at the edge of the topic, which decodes every message once for all who follow."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse import schemas
-from lotpulse.functions.times import MINUTE, period_start, plus
 from lotpulse.functions.values import present
-from lotpulse.operators.catalog import override_readings
-from lotpulse.operators.wire import encode_readings, rejected_messages, valid_readings
-from lotpulse.plans.reuse import CacheScope
-from lotpulse.sources.stores import BatchLog
-from lotpulse.sources.topics import Topic
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink, folding_sink
+from lotpulse.operators.alarms import outbox_entries, proximity_alerts
+from lotpulse.operators.wire import decode_readings, quarantine_bad_records, stamp_received
+from lotpulse.plans.reuse import cached
+from lotpulse.sources.delivery_log import DeliveryLog
+from lotpulse.streaming.running import RESTARTS, RETRY_PAUSE, stream_resume
+from lotpulse.streaming.sinks import CATCH_UP, Trigger, delivery_sink
 
-RETRY_MEMORY = 10 * MINUTE
 
-_RECENT_PAYLOADS = "digest binary, last_seen timestamp"
+def feed_table(spark: SparkSession, path: str) -> DeliveryLog:
+    """The valid messages as readings."""
+    return DeliveryLog(spark, path, schemas.READINGS)
 
 
-def live_feed(
-    messages: DataFrame, feed: str, quarantine: str, checkpoint: str, trigger: Trigger = CATCH_UP
-) -> list[StreamingQuery]:
-    """Append valid messages to the `feed` table as readings, and the others to `quarantine`.
-
-    Each table has a query of its own, because only a file sink's log lets consumers follow a table
-    exactly once. The quarantine's query decodes just the three fields that decide validity.
-    """
-    return [
-        append_sink(valid_readings(messages), f"{checkpoint}/feed", trigger, path=feed),
-        quarantine_stream(messages, quarantine, checkpoint, trigger),
-    ]
-
-
-def quarantine_stream(
-    messages: DataFrame, quarantine: str, checkpoint: str, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
-    """Append each unusable message, with its payload and the reason, to the `quarantine` table."""
-    rejects = rejected_messages(messages)
-    return append_sink(rejects, f"{checkpoint}/quarantine", trigger, path=quarantine)
+def quarantine_table(spark: SparkSession, path: str) -> DeliveryLog:
+    """The unusable messages, each with its payload and the reason."""
+    return DeliveryLog(spark, path, schemas.QUARANTINE)
 
 
-def follow_feed(spark: SparkSession, feed: str) -> DataFrame:
-    """The feed as a stream of readings. Each consumer keeps its position in its own checkpoint."""
-    return spark.readStream.schema(schemas.READINGS).parquet(feed)
+def outbox_table(spark: SparkSession, path: str) -> DeliveryLog:
+    """A notification for each proximity alert, with the reading's type and value."""
+    return DeliveryLog(
+        spark, path, f"{schemas.OUTBOX}, received_at timestamp, sensor_type string, value double"
+    )
 
 
-def publish_overrides(
-    overrides: DataFrame,
-    catalog: DataFrame,
-    destination: Topic,
+def live_feed(
+    messages: DataFrame,
+    feed: DeliveryLog,
+    quarantine: DeliveryLog,
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
+    outbox: DeliveryLog | None = None,
 ) -> StreamingQuery:
-    """Publish each usable manual value as a full reading: to a folder exactly once, to Kafka at
-    least once.
+    """Append valid messages to `feed` as readings, and the others to `quarantine`.
+
+    With an `outbox`, proximity alerts go there too. All tables follow one position in the topic,
+    which is read and decoded once. A batch that was written in part is completed on restart.
     """
-    messages = encode_readings(override_readings(overrides, catalog))
-    return append_sink(messages, checkpoint, trigger, destination.format, **destination.options)
+    for table in filter(None, [feed, quarantine, outbox]):
+        table.create()
 
+    def write(batch: DataFrame, delivery: str) -> None:
+        with cached(batch):
+            readings, rejects = quarantine_bad_records(batch)
+            feed.add(readings, delivery)
+            quarantine.add(rejects, delivery)
+            if outbox is not None:
+                details = "received_at", "sensor_type", "value"
+                outbox.add(outbox_entries(proximity_alerts(readings), *details), delivery)
 
-def kept_messages_table(spark: SparkSession, path: str) -> BatchLog:
-    """The table that `drop_retries` appends to."""
-    return BatchLog(spark, path, schemas.MESSAGES)
+    decoded = decode_readings(stamp_received(messages))
+    slim = decoded.withColumn("payload", F.when(present("reason"), F.col("payload")))
+    return delivery_sink(slim, write, checkpoint, trigger)
 
 
-def drop_retries(
+def consume_unattended(
     messages: DataFrame,
-    target: BatchLog,
+    feed: DeliveryLog,
+    quarantine: DeliveryLog,
+    outbox: DeliveryLog,
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
-    memory: timedelta = RETRY_MEMORY,
-) -> StreamingQuery:
-    """Append the messages whose very bytes weren't already received within `memory` before.
+    pause: timedelta = RETRY_PAUSE,
+    restarts: int = RESTARTS,
+) -> None:
+    """Run `live_feed` with all three tables, logging each failure and resuming after `pause`.
 
-    Messages must have distinct ids and come in order of arrival. A dropped copy renews the memory
-    too, which Spark's `dropDuplicatesWithinWatermark` can't express. Only digests are remembered,
-    and only as long as they can still match. A null payload is never a retry.
+    It gives up only when `restarts` attempts in a row have failed without finishing a batch.
     """
-    target.create()
-
-    def step(batch: DataFrame, recent: DataFrame, batch_id: int, cache: CacheScope) -> DataFrame:
-        sightings = cache(_payload_sightings(batch, recent, memory))
-        originals = sightings.where(~F.col("is_retry")).select("message_id")
-        kept = batch.join(originals, "message_id", "left_semi")
-        target.append(kept.unionByName(batch.where(~present("payload"))), batch_id)
-
-        stream_time = sightings.agg(F.max("last_seen")).scalar()
-        return (
-            sightings.where(plus("last_seen", memory) >= stream_time)
-            .groupBy("digest")
-            .agg(F.max("last_seen").alias("last_seen"))
-        )
 
-    return folding_sink(messages, step, _RECENT_PAYLOADS, checkpoint, trigger)
+    def start() -> StreamingQuery:
+        return live_feed(messages, feed, quarantine, checkpoint, trigger, outbox)
 
+    stream_resume(start, restarts, pause)
 
-def _payload_sightings(batch: DataFrame, recent: DataFrame, memory: timedelta) -> DataFrame:
-    """Each payload's first message per slot of length `memory`, and whether even it is a retry.
 
-    Later messages in a slot always are, so a flood of copies shrinks to one row per slot.
-    """
-    first = F.min(F.struct("received_at", "message_id"))
-    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    in_time = Window.partitionBy("digest").orderBy(F.asc_nulls_first("first_seen"))
-    remembered_until = plus(F.lag("last_seen").over(in_time), memory)
-    return (
-        batch.where(present("payload"))
-        .groupBy(digest, period_start("received_at", memory).alias("slot"))
-        .agg(
-            first["message_id"].alias("message_id"),
-            first["received_at"].alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-        .unionByName(recent, allowMissingColumns=True)
-        .withColumn("is_retry", (F.col("first_seen") <= remembered_until).eqNullSafe(True))
-    )
+def follow_feed(spark: SparkSession, feed: str) -> DataFrame:
+    """The feed as a stream of readings. Each consumer keeps its position in its own checkpoint."""
+    return feed_table(spark, feed).follow()

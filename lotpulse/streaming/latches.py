@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.functions.thresholds import CRITICAL, WARNING, badness, is_critical
-from lotpulse.functions.times import utc_date
+from lotpulse.functions.times import utc_hour_name
 from lotpulse.functions.values import is_finite, present
 from lotpulse.operators.alarm_patterns import alarm_runs
 from lotpulse.operators.alarms import graded_readings
@@ -15,19 +15,21 @@ from lotpulse.plans.ordered import ordered_groups
 from lotpulse.plans.reuse import CacheScope
 from lotpulse.schemas import ARRIVAL_ORDER, SERIES
 from lotpulse.sources.stores import KeyedTable, UpsertTarget
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink
+from lotpulse.streaming.folding import Carried, LateRows, folding_sink
+from lotpulse.streaming.sinks import CATCH_UP, Trigger
 
 _LATCHES = (
     "alarm_id bigint, sensor_id string, sensor_type string, opened_at timestamp, "
     "closed_at timestamp, reading_count bigint, worst_value double"
 )
-# An open latch also has its rule's direction and the arrival and id of its last reading.
-_OPEN_LATCHES = f"{_LATCHES}, direction string, received_at timestamp, reading_id bigint"
+# Per series: its open latch if it has one, its rule's direction, and its last reading's arrival.
+_SERIES_STATES = f"{_LATCHES}, direction string, received_at timestamp, reading_id bigint"
 
 
 def latch_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `stream_latched_alarms` keeps."""
-    return KeyedTable(spark, path, _LATCHES, ["alarm_id"], "opened_date", utc_date("opened_at"))
+    """The table that `stream_latched_alarms` keeps, laid out by the hour in which they opened."""
+    opened_hour = utc_hour_name("opened_at")
+    return KeyedTable(spark, path, _LATCHES, ["alarm_id"], "opened_hour", opened_hour)
 
 
 def stream_latched_alarms(
@@ -36,22 +38,38 @@ def stream_latched_alarms(
     target: UpsertTarget,
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
+    late: str | None = None,
 ) -> StreamingQuery:
-    """Upsert the latches of readings that come in order of arrival.
+    """Upsert each series' latches, taking its readings in order of arrival.
 
     A critical reading opens a latch and the next normal one closes it. Warnings do neither, so a
     value that hovers around the critical level gives one alarm instead of many.
+
+    A reading that arrived before one which its series had in an earlier batch goes, with its
+    severity, to the table `late`, by default in the checkpoint.
     """
     target.create()
+    graded = graded_readings(readings.where(present("sensor_id") & is_finite()), rules)
+    graded = graded.select(*SERIES, *ARRIVAL_ORDER, "direction", "severity", "value")
+    late_rows, arrival = LateRows(graded, late, checkpoint), F.struct(*ARRIVAL_ORDER)
 
-    def step(batch: DataFrame, still_open: DataFrame, _: int, cache: CacheScope) -> DataFrame:
-        latches = cache(advance_latches(batch, still_open))
+    def step(batch: DataFrame, carried: Carried, batch_id: int, cache: CacheScope) -> DataFrame:
+        last_readings = cache(batch.groupBy(*SERIES).agg(F.max(arrival).alias("reached")))
+        states = cache(carried.of(last_readings))
+        reached = states.select(*SERIES, arrival.alias("reached"))
+        batch = late_rows.set_aside(batch, arrival, reached, batch_id)
+        latches = cache(advance_latches(batch, states.where(present("alarm_id"))))
         target.upsert(latches.where("has_changed"))
-        return latches.where(~present("closed_at"))
+        still_open = latches.where(~present("closed_at")).drop(*ARRIVAL_ORDER)
+        return (
+            last_readings.union(reached)
+            .groupBy(*SERIES)
+            .agg(F.max("reached").alias("reached"))
+            .select(*SERIES, "reached.*")
+            .join(still_open, list(SERIES), "left")
+        )
 
-    graded = graded_readings(readings.where(present("sensor_id") & is_finite()), rules)
-    graded = graded.select(*SERIES, *ARRIVAL_ORDER, "direction", "severity", "value")
-    return folding_sink(graded, step, _OPEN_LATCHES, checkpoint, trigger)
+    return folding_sink(graded, step, _SERIES_STATES, SERIES, checkpoint, trigger)
 
 
 def advance_latches(graded: DataFrame, still_open: DataFrame) -> DataFrame:

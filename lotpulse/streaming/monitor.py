@@ -14,7 +14,8 @@ from lotpulse.plans.ranks import newest_first, top_per_group
 from lotpulse.plans.reuse import CacheScope, cached
 from lotpulse.schemas import ARRIVAL_ORDER, BARE_PAYLOAD
 from lotpulse.sources.stores import KeyedTable, SnapshotTable, hash_bucket, no_rows
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink, micro_batch_sink
+from lotpulse.streaming.folding import Carried, folding_sink
+from lotpulse.streaming.sinks import CATCH_UP, Trigger, micro_batch_sink
 
 _FIGURES = (
     "total_events bigint, active_sensors bigint, last_update timestamp, events_per_second double"
@@ -43,19 +44,19 @@ def stream_monitor_counters(
     """
     target.create(_figures(no_rows(messages.sparkSession, _TYPE_COUNTERS)))
 
-    def step(batch: DataFrame, counters: DataFrame, _: int, cache: CacheScope) -> DataFrame:
+    def step(batch: DataFrame, carried: Carried, _: int, cache: CacheScope) -> DataFrame:
         arrivals = batch.select(
             "sensor_type",
             F.lit(1).alias("events"),
             F.col("received_at").alias("last_update"),
             F.lit(1).alias("in_last_second"),
         )
-        counters = cache(_merge_counters(counters.unionByName(arrivals), "sensor_type"))
+        counters = cache(_merge_counters(carried.all().unionByName(arrivals), "sensor_type"))
         target.publish(_figures(counters))
         return counters
 
     arrivals = valid_readings(messages, BARE_PAYLOAD).select("sensor_type", "received_at")
-    return folding_sink(arrivals, step, _TYPE_COUNTERS, checkpoint, trigger)
+    return folding_sink(arrivals, step, _TYPE_COUNTERS, ["sensor_type"], checkpoint, trigger)
 
 
 def current_values_table(spark: SparkSession, path: str) -> SnapshotTable:

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 
 from lotpulse.session import temporary_settings
 from lotpulse.streaming.running import Started, wait_for
-
-# After each batch that moves a watermark, Spark runs an empty one to emit what has closed.
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+from lotpulse.streaming.stream_time import EMPTY_BATCHES
 
 
 def replay(start: Callable[..., Started], inbox: str, *sources: Sequence[DataFrame]) -> None:
@@ -28,6 +26,16 @@ def replay(start: Callable[..., Started], inbox: str, *sources: Sequence[DataFra
             folder = f"{inbox}/source-{source}"
             delivery.write.mode("append").parquet(folder)
             streams.append(spark.readStream.schema(delivery.schema).parquet(folder))
-        with temporary_settings(spark, {_EMPTY_BATCHES: str(number == len(steps))}):
+        with temporary_settings(spark, {EMPTY_BATCHES: str(number == len(steps))}):
             started = start(*streams)
         wait_for(started)
+
+
+def in_batches(deliveries: Sequence[DataFrame], inbox: str) -> DataFrame:
+    """The deliveries as one stream of at least as many batches, in no promised order."""
+    for delivery in deliveries:
+        delivery.write.mode("append").parquet(inbox)
+    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
+    files = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files // len(deliveries))
+    return reader.parquet(inbox)

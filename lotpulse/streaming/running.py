@@ -9,17 +9,21 @@ from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lotpulse.functions.times import SECOND
 
 Started = StreamingQuery | Iterable[StreamingQuery]
 
+RESTARTS = 3
+RETRY_PAUSE = 5 * SECOND
+
 _log = logging.getLogger(__name__)
 
 
 def wait_for(started: Started) -> None:
     """Wait until the queries of a job have ended. If one fails, stop the others and raise."""
-    running = [started] if isinstance(started, StreamingQuery) else list(started)
+    running = _listed(started)
     last_logged = dict.fromkeys(running, -1)
     try:
         while running:
@@ -32,34 +36,48 @@ def wait_for(started: Started) -> None:
 
 
 def stream_resume(
-    start: Callable[[], Started], restarts: int, pause: timedelta = 5 * SECOND
+    start: Callable[[], Started], restarts: int = RESTARTS, pause: timedelta = RETRY_PAUSE
 ) -> None:
-    """Run a job to its end, starting it again after a failure up to `restarts` times.
+    """Run a job to its end, starting it again after a failure up to `restarts` times in a row.
 
-    The job goes on from its checkpoint, so nothing is skipped or counted twice.
+    A query that finishes a batch before it fails again begins a new row, so only a job that is
+    stuck gives up. It goes on from its checkpoint, so nothing is skipped or counted twice.
     """
-    for left in reversed(range(restarts + 1)):
+    failures = 0
+    while True:
+        queries = _listed(start())
         try:
-            wait_for(start())
+            wait_for(queries)
             return
         except StreamingQueryException as failure:
-            if not left:
+            has_advanced = all(_finished_batches(query) for query in queries if query.exception())
+            failures = 1 if has_advanced else failures + 1
+            if failures > restarts:
                 raise
             _log.warning("Restarting in %s after: %s", pause, failure)
             time.sleep(pause.total_seconds())
 
 
+def _listed(started: Started) -> list[StreamingQuery]:
+    return [started] if isinstance(started, StreamingQuery) else list(started)
+
+
+def _finished_batches(query: StreamingQuery) -> list[StreamingQueryProgress]:
+    return [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
+
+
 def _log_batches(query: StreamingQuery, after: int) -> int:
     """Log the batches that ran since the batch `after`, and return the id of the last."""
-    for batch in query.recentProgress:
-        if batch.batchId > after and "addBatch" in batch.durationMs:
+    for batch in _finished_batches(query):
+        if batch.batchId > after:
             after = batch.batchId
             _log.info(
-                "Batch %d of %s: %d rows in %d ms, %d rows of state",
+                "Batch %d of %s: %d rows in %d ms, %d rows of state, %d behind the watermark",
                 batch.batchId,
                 batch.sink.description,
                 batch.numInputRows,
                 batch.batchDuration,
                 sum(state.numRowsTotal for state in batch.stateOperators),
+                sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
             )
     return after

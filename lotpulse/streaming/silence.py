@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotpulse.functions.times import QUARTER_HOUR, plus, utc_date
+from lotpulse.functions.times import QUARTER_HOUR, plus, utc_hour_name
 from lotpulse.functions.values import present
 from lotpulse.operators.sensor_faults import activity_spans
 from lotpulse.plans.reuse import CacheScope
+from lotpulse.schemas import ARRIVAL_ORDER
 from lotpulse.sources.stores import KeyedTable, UpsertTarget
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink
+from lotpulse.streaming.folding import Carried, LateRows, folding_sink
+from lotpulse.streaming.sinks import CATCH_UP, Trigger
 
 _NOTICES = "sensor_id string, last_seen timestamp, silent_at timestamp, resumed_at timestamp"
 _LAST_SIGNS = "sensor_id string, last_seen timestamp, has_notice boolean"
 
 
 def silence_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `stream_silent_sensors` keeps."""
+    """The table that `stream_silent_sensors` keeps, laid out by the hour of the last sign."""
     keys = ["sensor_id", "last_seen"]
-    return KeyedTable(spark, path, _NOTICES, keys, "seen_date", utc_date("last_seen"))
+    return KeyedTable(spark, path, _NOTICES, keys, "seen_hour", utc_hour_name("last_seen"))
 
 
 def stream_silent_sensors(
@@ -31,29 +33,44 @@ def stream_silent_sensors(
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
     max_silence: timedelta = QUARTER_HOUR,
+    late: str | None = None,
 ) -> StreamingQuery:
     """Write a notice once a sensor is silent for longer than `max_silence`; close it on its return.
 
-    Readings must come in order of arrival. Time is the newest arrival in the stream, not the wall
-    clock, so a job that was down raises no false notices while it catches up. Each sensor's last
-    sign of life is carried on; rows without a sensor are carried like one, as they move time too.
+    Time is the newest arrival in the stream, not the wall clock, so a job that was down raises no
+    false notices while it catches up. Each sensor's last sign of life is carried on; rows without a
+    sensor are carried like one, as they move time too. A batch deals only with its own sensors and
+    those that have fallen due.
+
+    A sign of life from before one which its sensor gave in an earlier batch changes no notice, and
+    goes to the table `late`, by default in the checkpoint.
     """
     target.create()
+    signs_of_life = readings.select("sensor_id", *ARRIVAL_ORDER)
+    late_rows = LateRows(signs_of_life, late, checkpoint)
+    in_time = Window.partitionBy("sensor_id").orderBy("last_seen", "first_seen")
+    silent_at = plus("last_seen", max_silence)
+
+    def step(batch: DataFrame, carried: Carried, batch_id: int, cache: CacheScope) -> DataFrame:
+        senders = cache(batch.groupBy("sensor_id").agg(F.max("received_at").alias("last_seen")))
+        times = senders.select("last_seen").union(carried.versions.select("last_seen"))
+        (newest,) = times.agg(F.unix_micros(F.max("last_seen"))).first()
+        stream_time = F.timestamp_micros(F.lit(newest).cast("bigint"))
+        due = carried.versions.where(~F.col("has_notice") & (silent_at < stream_time))
+        last_signs = cache(carried.of(senders.select("sensor_id").union(due.select("sensor_id"))))
 
-    def step(batch: DataFrame, last_signs: DataFrame, _: int, cache: CacheScope) -> DataFrame:
-        in_time = Window.partitionBy("sensor_id").orderBy("last_seen", "first_seen")
+        reached = last_signs.select("sensor_id", F.col("last_seen").alias("reached"))
+        batch = late_rows.set_aside(batch, F.col("received_at"), reached, batch_id)
         spans = cache(
             activity_spans(batch, "received_at", max_silence)
             .withColumn("has_notice", F.lit(False))
             .unionByName(last_signs.withColumn("first_seen", F.col("last_seen")))
             .withColumn("resumed_at", F.lead("first_seen").over(in_time))
-            .withColumn("silent_at", plus("last_seen", max_silence))
+            .withColumn("silent_at", silent_at)
         )
-        stream_time = spans.agg(F.max("last_seen")).scalar()
         went_silent = F.coalesce("resumed_at", stream_time) > F.col("silent_at")
         is_news = present("resumed_at") | ~F.col("has_notice")
         target.upsert(spans.where(present("sensor_id") & went_silent & is_news))
         return spans.where(~present("resumed_at")).withColumn("has_notice", went_silent)
 
-    signs_of_life = readings.select("sensor_id", "received_at")
-    return folding_sink(signs_of_life, step, _LAST_SIGNS, checkpoint, trigger)
+    return folding_sink(signs_of_life, step, _LAST_SIGNS, ["sensor_id"], checkpoint, trigger)

@@ -1,4 +1,4 @@
-"""The three ways in which a streaming job ends. Each is checkpointed and safe to restart."""
+"""The ways in which a streaming job ends. Each is checkpointed and safe to restart."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lotpulse.plans.reuse import CacheScope, cache_scope
-from lotpulse.sources.stores import BatchLog
-
 Trigger = Mapping[str, Any]
 
 # Arguments of `DataStreamWriter.trigger`: work off what has arrived and stop, or keep running.
@@ -41,33 +38,41 @@ def micro_batch_sink(
     mode: str = "update",
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`. A restart may replay one, so repeats must be harmless."""
-    writer = _writer(rows, checkpoint, trigger).outputMode(mode)
-    return writer.foreachBatch(lambda batch, _: write(batch)).start()
+    return numbered_batch_sink(rows, lambda batch, _: write(batch), checkpoint, trigger, mode)
 
 
-def folding_sink(
+def numbered_batch_sink(
     rows: DataFrame,
-    step: Callable[[DataFrame, DataFrame, int, CacheScope], DataFrame],
-    carried_schema: str,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: Trigger,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Run `step(batch, carried, batch_id, cache)` per micro-batch; it returns the rows to carry on.
+    """Hand each micro-batch to `write` with its number, which a replayed batch keeps."""
+    return _writer(rows, checkpoint, trigger).outputMode(mode).foreachBatch(write).start()
 
-    This is for order-dependent logic. Spark's per-key state functions would send all rows of a
-    busy sensor or section to one task, whereas a step is an ordinary batch plan that can
-    pre-aggregate and split them. The checkpoint keeps the rows carried by the last two batches,
-    so a replayed batch finds its input unchanged and nothing piles up.
-    """
-    carried = BatchLog(rows.sparkSession, f"{checkpoint}/carried", carried_schema, keep_last=2)
-    carried.create()
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        with cache_scope() as cache:
-            carried.append(step(batch, carried.read_batch(batch_id - 1), batch_id, cache), batch_id)
+def delivery_sink(
+    rows: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    trigger: Trigger,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Hand each micro-batch to `write` with its `delivery_name`."""
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        write(batch, delivery_name(batch, batch_id))
+
+    return numbered_batch_sink(rows, deliver, checkpoint, trigger, mode)
+
 
-    return _writer(rows, checkpoint, trigger).outputMode(mode).foreachBatch(run).start()
+def delivery_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that the running batch keeps on a replay, and that no batch of another job has."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        raise RuntimeError("No micro-batch is running in this thread")
+    return f"{query_id}-{batch_id:010d}"
 
 
 def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:

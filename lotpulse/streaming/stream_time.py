@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotpulse.functions.times import interval_text
+from lotpulse.sources.paths import StorePath
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
+# After each batch that moves a watermark, Spark runs an empty one to emit what has closed.
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def watermark_then_filter(
     rows: DataFrame,
@@ -47,6 +52,14 @@ def settled_once(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).count().drop("count")
 
 
+def late_until(spark: SparkSession, checkpoint: str, batch_id: int) -> Column:
+    """The time up to which Spark drops the rows of a batch: the watermark of the batch before."""
+    if batch_id == 0:
+        return F.timestamp_millis(F.lit(0))
+    _, settings, *_ = StorePath(spark, f"{checkpoint}/offsets/{batch_id - 1}").text().splitlines()
+    return F.timestamp_millis(F.lit(json.loads(settings)["batchWatermarkMs"]))
+
+
 def closing_heartbeats(spark: SparkSession, deliveries: int) -> list[DataFrame]:
     """Heartbeat deliveries for a replay: with the last one, the streams are declared ended."""
     ended = spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).alias("complete_until"))

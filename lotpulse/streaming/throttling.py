@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotpulse.functions.times import MINUTE, micros, plus
+from lotpulse.functions.times import MINUTE, micros, micros_between, plus
 from lotpulse.functions.values import LOCATION_FIELDS, present
 from lotpulse.operators.alarms import proximity_alerts
-from lotpulse.plans.lookups import join_lookup
-from lotpulse.plans.ordered import min_slice_rows
-from lotpulse.plans.ranks import top_per_group
+from lotpulse.plans.chains import chain_members
+from lotpulse.plans.ordered import ordered_groups
 from lotpulse.plans.reuse import CacheScope, checkpointed
 from lotpulse.schemas import ARRIVAL_ORDER, LOCATION
 from lotpulse.sources.stores import BatchLog
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, folding_sink
+from lotpulse.streaming.folding import Carried, LateRows, folding_sink
+from lotpulse.streaming.sinks import CATCH_UP, Trigger
 
 _SENT_ALERTS = (
     "reading_id bigint, parking_lot string, floor string, section string, value double, "
     "sent_at timestamp, held_back bigint"
 )
-# As structs, alerts compare in order of arrival, and places are equal even with null fields.
-_ALERT = "struct<received_at: timestamp, reading_id: bigint, value: double>"
 # Per section: when its next alert may go out, how many it has held back, and the last one seen.
-_PAUSES = f"place {LOCATION}, due_at timestamp, held_back bigint, last_seen {_ALERT}"
-_AT_START = ("place", "due_at", "held_back")
+_PAUSES = (
+    f"place {LOCATION}, due_at timestamp, held_back bigint, "
+    "reached struct<received_at: timestamp, reading_id: bigint>"
+)
+
+# The rank of the last alert that a section sent before the batch.
+_BEFORE_BATCH = -1
 
 
 def sent_alerts_table(spark: SparkSession, path: str) -> BatchLog:
@@ -43,100 +44,83 @@ def stream_throttled_alerts(
     checkpoint: str,
     trigger: Trigger = CATCH_UP,
     pause: timedelta = 10 * MINUTE,
+    late: str | None = None,
 ) -> StreamingQuery:
     """Append a section's alert to the outbox if the last one sent is at least `pause` older.
 
-    Readings must come in order of arrival. An alert that is held back doesn't extend the pause.
+    An alert that is held back doesn't extend the pause. One that arrived before an alert which its
+    section had in an earlier batch goes to the table `late`, by default in the checkpoint.
     """
+    if pause <= timedelta(0):
+        raise ValueError("The pause must be positive")
     outbox.create()
-
-    def step(batch: DataFrame, pauses: DataFrame, batch_id: int, cache: CacheScope) -> DataFrame:
-        sent, pauses = _throttle(cache(batch.distinct()), pauses, pause, cache)
-        entries = sent.select("place.*", "alert.*", "held_back")
-        outbox.append(entries.withColumnRenamed("received_at", "sent_at"), batch_id)
-        return pauses
-
-    alerts = proximity_alerts(readings).select(
-        F.struct(*LOCATION_FIELDS).alias("place"), F.struct(*ARRIVAL_ORDER, "value").alias("alert")
+    # As structs, places are equal even with null fields.
+    place, arrival = F.struct(*LOCATION_FIELDS).alias("place"), F.struct(*ARRIVAL_ORDER)
+    alerts = proximity_alerts(readings).select(place, *ARRIVAL_ORDER, "value")
+    late_rows = LateRows(alerts, late, checkpoint)
+
+    def step(batch: DataFrame, carried: Carried, batch_id: int, cache: CacheScope) -> DataFrame:
+        batch = cache(batch.distinct())
+        before = cache(carried.of(batch))
+        batch = late_rows.set_aside(batch, arrival, before.select("place", "reached"), batch_id)
+        # Copies of a reading may lie on both sides of the edge between two batches.
+        batch = batch.join(before.select("reached.reading_id"), "reading_id", "left_anti")
+        reached = batch.groupBy("place").agg(F.max(arrival).alias("reached"))
+        sections = checkpointed(reached.join(before.drop("reached"), "place", "left"))
+        pauses = cache(_pauses(batch, sections, pause))
+        sent = pauses.where(present("reading_id")).select("place.*", "*")
+        outbox.append(sent, batch_id)
+        return pauses.where(~present("reading_id"))
+
+    return folding_sink(alerts, step, _PAUSES, ["place"], checkpoint, trigger)
+
+
+def _pauses(alerts: DataFrame, sections: DataFrame, pause: timedelta) -> DataFrame:
+    """Every pause that touches the batch, with the alert sent after it unless it is still on.
+
+    If an alert is sent, its successor is the first one that comes a pause later. The alerts to send
+    are thus a chain of successors from the last one sent before, no longer than the pauses that fit
+    into the batch, however many alerts there are.
+    """
+    timeline = checkpointed(_timeline(alerts, sections, pause))
+    links = timeline.where(~F.col("is_alert")).select(
+        "place",
+        (F.col("ends_before") + _BEFORE_BATCH).alias("node"),
+        F.col("alerts_before").alias("successor"),
+        F.col("time").alias("due_at"),
+    )
+    ranked = timeline.where("is_alert").select(
+        "place",
+        F.col("alerts_before").alias("successor"),
+        "reading_id",
+        "value",
+        F.col("time").alias("sent_at"),
+    )
+    (duration,) = ranked.agg(micros_between(F.min("sent_at"), F.max("sent_at"))).first()
+    is_carried = F.col("node") == _BEFORE_BATCH
+    chain = chain_members(links, ["place"], is_carried, (duration or 0) // micros(pause) + 1)
+    held_before = F.zeroifnull(F.when(is_carried, F.col("held_back")))
+    return (
+        chain.join(ranked, ["place", "successor"], "left")
+        .join(sections.drop("due_at"), "place")
+        .withColumn("held_back", held_before + F.col("successor") - F.col("node") - 1)
     )
-    return folding_sink(alerts, step, _PAUSES, checkpoint, trigger)
 
 
-def _throttle(
-    alerts: DataFrame, pauses: DataFrame, pause: timedelta, cache: CacheScope
-) -> tuple[DataFrame, DataFrame]:
-    """The alerts to send, and every section's pause afterwards.
+def _timeline(alerts: DataFrame, sections: DataFrame, pause: timedelta) -> DataFrame:
+    """Each section's alerts, and the ends of the pauses that they would begin, counted in order.
 
-    Whether an alert is sent depends on the one sent before, so each section's are walked in order.
-    A walk has a bounded number of steps. It nearly always reaches the end of the batch; where it
-    doesn't, another walk goes on from there.
-    """
-    sent = []
-    while True:
-        is_unseen = ~present("last_seen") | (F.col("alert") > F.col("last_seen"))
-        unseen = join_lookup(alerts, pauses, ["place"], "alert.reading_id").where(is_unseen)
-        walked = cache(_walk(_steps(unseen, pause), pause))
-        sent.append(walked.select("place", F.inline("sent")))
-        untouched = pauses.join(walked, "place", "left_anti")
-        pauses = untouched.unionByName(walked.select(*pauses.columns))
-        if walked.where("has_more").isEmpty():
-            return reduce(DataFrame.unionByName, sent), pauses
-        pauses = checkpointed(pauses)
-
-
-def _steps(alerts: DataFrame, pause: timedelta) -> DataFrame:
-    """Each section's `steps` in order of arrival, and whether the list `was_cut` to fit one task.
-
-    Time is divided into laps of one pause from when the section is due, so the alerts to send lie
-    early in their laps. Those early alerts are a step each. All the rest of a lap is one step, with
-    their number and the last of them, so a flood shrinks before it is shuffled.
+    The ends keep the order of their alerts, after that of the pause carried into the batch.
     """
-    most_steps = min_slice_rows(alerts)
-    per_lap = math.isqrt(most_steps)
-    since_due = F.unix_micros("alert.received_at") - F.zeroifnull(F.unix_micros("due_at"))
-    alerts = alerts.withColumn("lap", since_due - F.pmod(since_due, F.lit(micros(pause))))
-    early = top_per_group(alerts, ["place", "lap"], [F.asc("alert")], per_lap)
-    rest = (
-        alerts.groupBy(*_AT_START, "lap")
-        .agg(F.max("alert").alias("alert"), (F.count("*") - per_lap).alias("number"))
-        .where(F.col("number") > 0)
-    )
-    steps = rest.unionByName(early.withColumn("number", F.lit(1)).select(*rest.columns))
-    return (
-        top_per_group(steps, ["place"], [F.asc("alert")], most_steps)
-        .groupBy(*_AT_START)
-        .agg(F.sort_array(F.collect_list(F.struct("alert", "number"))).alias("steps"))
-        .withColumn("was_cut", F.size("steps") == most_steps)
-    )
 
+    def event(time: Column, is_alert: bool) -> Column:
+        return F.struct(time.alias("time"), F.lit(is_alert).alias("is_alert"))
 
-def _walk(sections: DataFrame, pause: timedelta) -> DataFrame:
-    """Hold or send step by step. A walk is stuck if the alert to send is hidden inside a step."""
-
-    def advance(state: Column, step: Column) -> Column:
-        alert = step["alert"]
-        passed = state.withField("last_seen", alert)
-        held = passed.withField("held_back", state["held_back"] + step["number"])
-        entry = F.struct(alert.alias("alert"), state["held_back"].alias("held_back"))
-        sent = (
-            passed.withField("sent", F.array_append(state["sent"], entry))
-            .withField("due_at", plus(alert["received_at"], pause))
-            .withField("held_back", F.lit(0).cast("bigint"))
-        )
-        return (
-            F.when(state["is_stuck"], state)
-            .when(alert["received_at"] < state["due_at"], held)
-            .when(step["number"] == 1, sent)
-            .otherwise(state.withField("is_stuck", F.lit(True)))
-        )
-
-    start = F.struct(
-        "due_at",
-        F.zeroifnull("held_back").alias("held_back"),
-        F.lit(None).cast(_ALERT).alias("last_seen"),
-        F.array().cast(f"array<struct<alert: {_ALERT}, held_back: bigint>>").alias("sent"),
-        F.lit(False).alias("is_stuck"),
+    both = F.array(event(F.col("received_at"), True), event(plus("received_at", pause), False))
+    carried = sections.select("place", F.inline(F.array(event(F.col("due_at"), False))))
+    events = alerts.select("place", F.inline(both), "reading_id", "value").unionByName(
+        carried, allowMissingColumns=True
     )
-    has_more = (F.col("was_cut") | F.col("end.is_stuck")).alias("has_more")
-    walked = sections.withColumn("end", F.aggregate("steps", start, advance))
-    return walked.select("place", "end.*", has_more)
+    is_alert = F.col("is_alert").cast("int")
+    ordered = ordered_groups(events, ["place"], ["time", "is_alert", "reading_id"])
+    return ordered.preceding(sums={"alerts_before": is_alert, "ends_before": 1 - is_alert}).rows

@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.functions.times import MINUTE, interval_text, period_start, plus
-from lotpulse.functions.values import is_finite, present
+from lotpulse.functions.values import is_finite, present, value_stats
 from lotpulse.operators.aggregates import window_stats
-from lotpulse.operators.wire import valid_readings
+from lotpulse.operators.wire import decode_readings, stamp_received
+from lotpulse.plans.reuse import cached
 from lotpulse.schemas import BARE_PAYLOAD, COUNTED_AGGREGATES
+from lotpulse.session import temporary_settings
 from lotpulse.sources.stores import UpsertTarget
-from lotpulse.streaming.feed import quarantine_stream
-from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink, micro_batch_sink
+from lotpulse.streaming.feed import quarantine_table
+from lotpulse.streaming.sinks import CATCH_UP, Trigger, append_sink, delivery_sink, micro_batch_sink
+from lotpulse.streaming.stream_time import EMPTY_BATCHES
 
 CLOSED_WINDOWS = f"parking_lot string, {COUNTED_AGGREGATES}"
 
+_REJECT = ("message_id", "received_at", "reason", "payload")
+
+# How long a reject stays in the state: longer than the machine's clock is ever set back.
+_REJECTS_STAY = 5 * MINUTE
+
 
 def stream_window_stats(
     messages: DataFrame,
@@ -27,19 +35,51 @@ def stream_window_stats(
     trigger: Trigger = CATCH_UP,
     quarantine: str | None = None,
     duration: timedelta = MINUTE,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep `target` current with each type's window statistics, counting every valid message.
 
     However late a message is, it counts, so no window is ever forgotten: the state gains a row per
     type and window, whatever the traffic. Only the windows that a batch changed are written.
-    Invalid messages are skipped, and kept in the `quarantine` table if one is given.
+
+    Invalid messages are skipped, and kept in the `quarantine` table if one is given. So that the
+    topic is read and decoded once, each passes through the same aggregate as a group of its own.
+    Only those groups carry the time of their batch, and a watermark on it frees them again.
     """
     target.create()
-    statistics = window_stats(valid_readings(messages, BARE_PAYLOAD), duration)
-    queries = [micro_batch_sink(statistics, target.upsert, f"{checkpoint}/windows", trigger)]
-    if quarantine is not None:
-        queries.append(quarantine_stream(messages, quarantine, checkpoint, trigger))
-    return queries
+    decoded = decode_readings(stamp_received(messages), BARE_PAYLOAD)
+    is_valid = F.col("reason").isNull()
+    if quarantine is None:
+        decoded, rejects = decoded.where(is_valid), None
+    else:
+        rejects = quarantine_table(messages.sparkSession, quarantine)
+        rejects.create()
+    groups = (
+        decoded.select(
+            F.when(is_valid, F.col("reading")).alias("reading"),
+            F.when(~is_valid, F.struct(*_REJECT)).alias("reject"),
+            F.when(~is_valid, F.current_timestamp()).alias("rejected_at"),
+        )
+        .withWatermark("rejected_at", interval_text(_REJECTS_STAY))
+        .groupBy(
+            "reading.sensor_type",
+            period_start("reading.event_time", duration).alias("window_start"),
+            "reject",
+            "rejected_at",
+        )
+        .agg(*value_stats("reading.value"))
+        .withColumn("window_end", plus("window_start", duration))
+    )
+
+    def write(batch: DataFrame, delivery: str) -> None:
+        if rejects is None:
+            target.upsert(batch)
+            return
+        with cached(batch):
+            rejects.add(batch.where(present("reject")).select("reject.*"), delivery)
+            target.upsert(batch.where(~present("reject")))
+
+    with temporary_settings(messages.sparkSession, {EMPTY_BATCHES: "false"}):
+        return delivery_sink(groups, write, f"{checkpoint}/windows", trigger, "update")
 
 
 def stream_watermarked_stats(

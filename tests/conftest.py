@@ -10,6 +10,7 @@ import pytest
 from lotpulse.session import SHARED_FOLDER_SETTING, build_session, temporary_settings
 from lotpulse.sources.defaults import default_catalog, default_rules
 from tests.awkward_tables import TINY_SLICES, write_awkward_tables
+from tests.runs import Runs
 
 # Tests run many plans over few rows, so the JVM's optimizing compiler would never pay off.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -85,3 +86,13 @@ def either_slicing(request):
     """Run a test once on the ordinary paths and once on those for large groups."""
     if request.param == "split":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture
+def runs_of(spark, tmp_path):
+    return lambda start, *layouts: Runs(spark, tmp_path, start, *layouts)
+
+
+@pytest.fixture
+def out(tmp_path):
+    return f"{tmp_path}/out"

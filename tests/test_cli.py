@@ -8,7 +8,7 @@ from lotpulse.sources import addresses
 from lotpulse.sources.stores import aggregate_table
 from lotpulse.sources.topics import from_kafka_records
 from lotpulse.streaming.latches import latch_table
-from tests.building import at, messages, numbered, payload, reading, table
+from tests.building import at, messages, numbered, payload, reading, readings, table
 from tests.comparing import assert_rows, tuples
 
 
@@ -38,7 +38,31 @@ def test_jobs_chain_from_samples_to_aggregates_and_latches(spark, tmp_path):
     minutes = aggregate_table(spark, f"{tmp_path}/minutes").read()
     assert_rows(minutes, [("temperature", at(0), at(1), 35.0, 20.0, 50.0)])
     latches = latch_table(spark, f"{tmp_path}/latches").read()
-    assert_rows(latches.select("alarm_id", "worst_value"), [(2, 50.0)])
+    hottest = spark.read.parquet(f"{tmp_path}/feed").where("value = 50")
+    assert_rows(latches.select("alarm_id", "worst_value"), [(hottest.first().reading_id, 50.0)])
+
+
+def test_views_are_served_from_the_tables_that_jobs_keep(spark, tmp_path):
+    readings(spark, [reading(45.0, 1), reading(36.0, 70)]).write.parquet(f"{tmp_path}/readings")
+    table(spark, schemas.ACKS, [(1, at())]).write.parquet(f"{tmp_path}/acks")
+    store = f"format:json?path={tmp_path}/store"
+    (tmp_path / "store").mkdir()
+
+    run(
+        f"stream reading-alarms --readings {tmp_path}/readings --rules standard"
+        f" --target {tmp_path}/alarms --checkpoint {tmp_path}/state --once"
+    )
+    run(
+        f"view alarm-page --alarms {tmp_path}/alarms --acks {tmp_path}/acks --severity critical"
+        f" --output {tmp_path}/page"
+    )
+    run(f"batch backfill --readings {tmp_path}/readings --table {store}")
+    run(f"view history --aggregates {store} --start 2025-03-11T01:00 --output {tmp_path}/hours")
+
+    page = spark.read.parquet(f"{tmp_path}/page")
+    assert_rows(page.select("alarm_id", "acknowledged", "warning_count"), [(1, True, 1)])
+    hours = spark.read.parquet(f"{tmp_path}/hours")
+    assert_rows(hours, [("temperature", at(60), 1, 36.0, 36.0, 36.0)])
 
 
 def test_a_query_takes_its_parameters_as_options(spark, fleet_dir, tmp_path):

@@ -1,5 +1,7 @@
 """Tables that jobs maintain: what a write changes, what it leaves alone, and what survives."""
 
+import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,10 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotpulse import schemas
-from lotpulse.jobs import aggregate_store, retention
-from lotpulse.operators.history import aggregate_history
+from lotpulse.jobs import aggregate_store, alarm_store, retention
+from lotpulse.operators.history import aggregate_history, hourly_history
 from lotpulse.operators.sketches import approx_active_sensors
-from lotpulse.sources.stores import ConnectorTable, create_aggregate_table
+from lotpulse.sources.stores import ConnectorTable, create_aggregate_table, external_aggregate_table
 from tests.building import NAN, at, reading, readings, table
 from tests.comparing import assert_rows, tuples
 
@@ -31,6 +33,19 @@ def files_in(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
+@contextmanager
+def killed_in_the_swap(stored, lost_folder):
+    """The block's first swap gets as far as removing one old partition."""
+
+    def overwrite(_):
+        shutil.rmtree(f"{stored.path}/{lost_folder}")
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(stored, "_overwrite", overwrite)
+        yield
+
+
 @pytest.fixture
 def history(spark, tmp_path):
     rows = windows(spark, window(0, 1.0), window(1, 2.0), window(DAY, 3.0))
@@ -55,9 +70,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, history):
     failing = history.read().withColumn("avg_value", F.raise_error("lost").cast("double"))
     with pytest.raises(PySparkException):
         history.replace_partitions(failing)
+    history.create()
     assert_rows(history.read(), before)
 
 
+@pytest.mark.parametrize("is_reopened", [True, False])
+def test_an_interrupted_swap_is_finished_by_the_next_writer(spark, history, is_reopened):
+    with killed_in_the_swap(history, "window_date=2025-03-11"):
+        history.upsert(windows(spark, window(1, 5.0)))
+    if is_reopened:
+        history = create_aggregate_table(spark, history.path)
+        assert_rows(history.read(), [window(0, 1.0), window(1, 5.0), window(DAY, 3.0)])
+    history.upsert(windows(spark, window(1, 6.0)))
+    history.create()
+    assert_rows(history.read(), [window(0, 1.0), window(1, 6.0), window(DAY, 3.0)])
+
+
 def test_tasks_that_are_lost_and_retried_write_each_row_once(spark, history):
     def lost_halfway(batches):
         yield from batches
@@ -79,11 +107,34 @@ def test_a_range_of_history_does_not_open_other_dates(spark, history):
 
 
 def test_a_connector_table_gets_exactly_its_columns(spark, tmp_path):
-    target = ConnectorTable("parquet", {"path": f"{tmp_path}/t"}, ["sensor_type", "max_value"])
+    columns = "sensor_type string, max_value double"
+    target = ConnectorTable(spark, "parquet", {"path": f"{tmp_path}/t"}, columns)
     target.upsert(windows(spark, window(0, 1.0)))
     assert_rows(spark.read.parquet(f"{tmp_path}/t"), [("temperature", 1.0)])
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
+def test_history_is_served_from_a_store_that_another_job_wrote(spark, tmp_path, file_format):
+    rows = [window(0, 1.0), window(1, NAN), window(2, 5.0), window(60, None), window(3, 9.0, "x")]
+    windows(spark, *rows).write.save(f"{tmp_path}/store", file_format)
+    stored = external_aggregate_table(spark, file_format, path=f"{tmp_path}/store").read()
+    hours = [("temperature", at(0), 3, 3.0, 1.0, 5.0), ("temperature", at(60), 1, None, None, None)]
+    assert_rows(hourly_history(stored, "temperature"), hours)
+    assert_rows(hourly_history(stored, start=at(3), end=at(60)), [("x", at(0), 1, 9.0, 9.0, 9.0)])
+
+
+def test_rebuilt_tables_hold_only_the_last_run(spark, rules, tmp_path):
+    def rebuilt(*values):
+        rows, acks = readings(spark, map(reading, values)), table(spark, schemas.ACKS, [])
+        log = alarm_store.write_alarm_log(rows, rules, acks, f"{tmp_path}/alarms")
+        levels = aggregate_store.write_zoomable_history(rows, f"{tmp_path}/history")
+        return sorted(tuples(log.select("severity"))), tuples(levels.select("max_value"))
+
+    assert rebuilt(36.0, 45.0) == ([("critical",), ("warning",)], [(45.0,)] * 3)
+    assert rebuilt(37.0) == ([("warning",)], [(37.0,)] * 3)
+    assert rebuilt() == ([], [])
+
+
 def test_backfill_reports_its_changes_and_can_be_repeated(spark, history):
     archived = readings(spark, [reading(7.0, 1), reading(8.0, 2), reading(NAN, 0)])
     report = aggregate_store.backfill_aggregates(archived, history)
@@ -160,6 +211,21 @@ def test_interrupted_expiry_loses_and_doubles_nothing(expiry, monkeypatch):
     assert_rows(retention.hourly_summary(summary), [(*SENSOR_HOUR, 4, 3, 3.0, 1.0, 6.0)])
 
 
+def test_expiry_leaves_no_false_row_for_a_plain_reader(spark, expiry):
+    raw, summary = expiry
+    retention.expire_raw_readings(raw, summary, at(20))
+    assert_rows(spark.read.parquet(raw.path).select("reading_id"), [(4,), (4,), (5,), (5,)])
+
+
+def test_expiry_killed_in_its_swap_keeps_the_younger_rows_of_that_date(expiry):
+    raw, summary = expiry
+    with killed_in_the_swap(raw, "received_date=2025-03-11"):
+        retention.expire_raw_readings(raw, summary, at(20))
+    retention.expire_raw_readings(raw, summary, at(20))
+    assert_rows(raw.read().select("reading_id"), [(4,), (4,), (5,), (5,)])
+    assert_rows(retention.hourly_summary(summary), [(*SENSOR_HOUR, 3, 2, 1.5, 1.0, 2.0)])
+
+
 def test_sketches_of_overlapping_loads_merge(spark, tmp_path):
     def load(first, last):
         sensors = spark.range(first, last).select(

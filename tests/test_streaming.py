@@ -1,7 +1,6 @@
 """What the streaming jobs do between batches, across restarts, and when a batch is replayed."""
 
 from datetime import timedelta
-from pathlib import Path
 from unittest.mock import DEFAULT, Mock
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotpulse import schemas
 from lotpulse.jobs.publishing import load_published
-from lotpulse.operators.alarms import acknowledge_alarms, recent_alarms
+from lotpulse.operators.alarms import acknowledge_alarms, alarm_page, recent_alarms
 from lotpulse.sources.addresses import stream_source
 from lotpulse.sources.stores import aggregate_table
 from lotpulse.sources.topics import Topic
@@ -20,59 +19,19 @@ from lotpulse.streaming import (
     feed,
     latches,
     monitor,
+    publishing,
+    retries,
     silence,
     throttling,
     windows,
 )
 from lotpulse.streaming.escalations import ESCALATIONS, stream_alarm_escalations
-from lotpulse.streaming.replay import replay
+from lotpulse.streaming.replay import in_batches
 from lotpulse.streaming.running import stream_resume, wait_for
 from lotpulse.streaming.sinks import KEEP_RUNNING, append_sink
-from tests.building import at, message, messages, payload, reading, table
+from tests.building import at, message, messages, payload, table
 from tests.comparing import assert_rows, tuples
-
-
-class Runs:
-    """Runs a job on one delivery at a time, restarting it from its checkpoint for each."""
-
-    def __init__(self, spark, folder, start, *layouts):
-        self.spark, self.folder, self.start, self.layouts = spark, folder, start, layouts
-        self.checkpoint = f"{folder}/checkpoint"
-        self.streams = self.query = None
-
-    def deliver(self, *rows_per_source):
-        sources = ([table(self.spark, *pair)] for pair in zip(self.layouts, rows_per_source))
-        replay(self._start, f"{self.folder}/inbox", *sources)
-
-    def replay_last_batch(self):
-        """Restart as after a stop between writing the last batch and confirming it."""
-        for commits in Path(self.checkpoint).rglob("commits"):
-            last = max(int(path.name) for path in commits.glob("[0-9]*"))
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink()
-        wait_for(self._start(*self.streams))
-
-    def state_rows(self):
-        return sum(state.numRowsTotal for state in self.query.lastProgress.stateOperators)
-
-    def _start(self, *streams):
-        self.streams = streams
-        self.query = self.start(*streams, self.checkpoint)
-        return self.query
-
-
-@pytest.fixture
-def runs_of(spark, tmp_path):
-    return lambda start, *layouts: Runs(spark, tmp_path, start, *layouts)
-
-
-@pytest.fixture
-def out(tmp_path):
-    return f"{tmp_path}/out"
-
-
-def arrival(reading_id, value, minute, **fields):
-    return reading(value, minute, reading_id=reading_id, **fields)
+from tests.runs import arrival
 
 
 def counts(aggregates):
@@ -90,7 +49,7 @@ def test_minute_aggregates_count_late_messages_and_survive_a_replay(spark, runs_
     job.replay_last_batch()
     expected = [(at(0), at(1), 2, 15.0, 10.0, 20.0), (at(600), at(601), 1, 30.0, 30.0, 30.0)]
     assert_rows(target.read().drop("sensor_type"), expected)
-    assert_rows(spark.read.parquet(f"{out}-q"), [(3, at(), "malformed", b"?")])
+    assert_rows(feed.quarantine_table(spark, f"{out}-q").read(), [(3, at(), "malformed", b"?")])
 
 
 def test_a_failing_write_stops_the_job_and_the_restart_repeats_it(spark, runs_of, out, monkeypatch):
@@ -121,6 +80,51 @@ def test_a_job_resumes_by_itself_until_its_restarts_are_used_up(spark, out, capl
     assert "Restarting" in caplog.text and caplog.text.count(": 2 rows in") == 1
 
 
+def test_failures_with_progress_between_them_never_use_up_the_restarts(spark, out, caplog):
+    deliveries = [messages(spark, [payload(value), b"?"]).coalesce(1) for value in range(5)]
+    tables = [
+        feed.feed_table(spark, out),
+        feed.quarantine_table(spark, f"{out}-q"),
+        feed.outbox_table(spark, f"{out}-o"),
+    ]
+    tables[1].add = Mock(wraps=tables[1].add, side_effect=[OSError, DEFAULT] * 5)
+    stream = in_batches(deliveries, f"{out}-in")
+    feed.consume_unattended(stream, *tables, f"{out}-at", pause=timedelta(0), restarts=1)
+    assert caplog.text.count("Restarting") == 5
+    assert [stored.read().count() for stored in tables] == [5, 5, 0]
+
+
+@pytest.mark.parametrize("kept", ["feed", "minutes"])
+def test_the_topic_is_read_once_with_a_quarantine(spark, runs_of, out, kept):
+    def start(rows, state):
+        if kept == "feed":
+            return feed.live_feed(rows, feed.feed_table(spark, out), quarantine, state)
+        target = aggregate_table(spark, out)
+        return windows.stream_window_stats(rows, target, state, quarantine=quarantine.path)
+
+    quarantine = feed.quarantine_table(spark, f"{out}-q")
+    job = runs_of(start, schemas.MESSAGES)
+    job.deliver([message(1, payload(1)), message(2, None), message(3, None)])
+    assert [batch.numInputRows for batch in job.query.recentProgress] == [3]
+    assert_rows(quarantine.read().select("message_id"), [(2,), (3,)])
+
+
+def test_rejects_leave_the_state_and_windows_stay(spark, runs_of, out, monkeypatch):
+    monkeypatch.setattr(windows, "_REJECTS_STAY", timedelta(0))
+    target = aggregate_table(spark, out, with_counts=True)
+    job = runs_of(
+        lambda rows, state: windows.stream_window_stats(rows, target, state, quarantine=f"{out}-q"),
+        schemas.MESSAGES,
+    )
+    job.deliver([message(1, payload(1)), message(2, b"?"), message(3, b"?")])
+    job.deliver([message(4, b"?")])
+    job.deliver([message(5, payload(1))])
+    assert_rows(counts(target.read()), [(at(0), 2)])
+    state = spark.read.format("statestore").load(f"{job.checkpoint}/windows")
+    assert_rows(state.select("key.reject.message_id").where("NOT message_id <=> 4"), [(None,)])
+    assert spark.read.parquet(f"{out}-q").count() == 3
+
+
 def test_watermark_frees_closed_windows_and_drops_their_stragglers(spark, runs_of, out):
     target = aggregate_table(spark, out, with_counts=True)
     job = runs_of(
@@ -149,16 +153,15 @@ def test_consumers_follow_the_feed_from_their_own_positions(spark, runs_of, out)
         wait_for(append_sink(feed.follow_feed(spark, out), f"{name}-state", path=name))
         return spark.read.parquet(name).select("reading_id", "received_at", "metadata")
 
-    job = runs_of(
-        lambda rows, state: feed.live_feed(rows, out, f"{out}-q", state), schemas.MESSAGES
-    )
+    tables = feed.feed_table(spark, out), feed.quarantine_table(spark, f"{out}-q")
+    job = runs_of(lambda rows, state: feed.live_feed(rows, *tables, state), schemas.MESSAGES)
     job.deliver([message(1, payload(1, metadata={"note": "x"}), 3), message(2, payload(None))])
     assert_rows(consume(f"{out}-early"), [(1, at(3), [("note", "x")])])
     job.deliver([message(3, payload(1), 4)])
     job.replay_last_batch()
     for name in (f"{out}-early", f"{out}-late"):
         assert_rows(consume(name), [(1, at(3), [("note", "x")]), (3, at(4), None)])
-    assert_rows(spark.read.parquet(f"{out}-q"), [(2, at(), "bad_value", payload(None))])
+    assert_rows(tables[1].read(), [(2, at(), "bad_value", payload(None))])
 
 
 def test_alarms_and_alerts_are_recorded_once(spark, rules, runs_of, out):
@@ -188,10 +191,25 @@ def test_the_alarm_list_is_served_from_the_streamed_table(spark, rules, runs_of,
     assert_rows(shown.select("position", "alarm_id", "acknowledged"), [(1, 2, True), (2, 1, False)])
 
 
+def test_the_page_filters_its_list_but_not_its_counts(spark, rules, runs_of, out):
+    raised = alarms.alarm_table(spark, out)
+    job = runs_of(
+        lambda rows, state: alarms.stream_reading_alarms(rows, rules, raised, state),
+        schemas.READINGS,
+    )
+    job.deliver([arrival(1, 41.0, 1), arrival(2, 42.0, 5), arrival(2, 42.0, 5)])
+    job.deliver([arrival(1, 41.0, 1), arrival(3, 43.0, 2), arrival(4, 36.0, 9)])
+    job.replay_last_batch()
+    page = alarm_page(raised.read(), table(spark, schemas.ACKS, [(2, at())]), "critical", limit=2)
+    shown = page.select("type_filter", "position", "alarm_id", *page.columns[-4:])
+    assert_rows(shown, [("", 1, 2, True, 2, 1, at(9)), ("", 2, 3, False, 2, 1, at(9))])
+
+
 def test_overrides_are_published_once(spark, catalog, runs_of, out):
     topic = Topic.folder(out)
     job = runs_of(
-        lambda rows, state: feed.publish_overrides(rows, catalog, topic, state), schemas.OVERRIDES
+        lambda rows, state: publishing.publish_overrides(rows, catalog, topic, state),
+        schemas.OVERRIDES,
     )
     job.deliver([(1, "light", 5000.0, at()), (2, "ligth", 1.0, at())])
     job.replay_last_batch()
@@ -199,8 +217,8 @@ def test_overrides_are_published_once(spark, catalog, runs_of, out):
 
 
 def test_retries_renew_the_memory_and_old_payloads_are_forgotten(spark, runs_of, out):
-    kept = feed.kept_messages_table(spark, out)
-    job = runs_of(lambda rows, state: feed.drop_retries(rows, kept, state), schemas.MESSAGES)
+    kept = retries.kept_messages_table(spark, out)
+    job = runs_of(lambda rows, state: retries.drop_retries(rows, kept, state), schemas.MESSAGES)
     job.deliver([message(1, b"a", 0), message(2, b"b", 0), message(3, None), message(4, b"a", 10)])
     job.deliver([message(5, b"a", 20), message(6, None, 20)])
     job.replay_last_batch()
