@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotpulse.llm.columns import counting, span
 
 _DOCUMENT = ("doc_id", "version")
+_LAST_ID = 2**63 - 1
 
 
 def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
@@ -20,7 +21,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     Every row is returned with its columns. Added, or replaced if present, are `n_removed_lines`
     and `removed_spans`, the merged ranges of line numbers from 0. Null, empty and shorter texts
     stay as they are; a text that loses every line becomes empty. Rows with one id and text count
-    as one document, and each gets its result.
+    as one document, and each gets its result. Rows without an id come after all others.
 
     Only the first occurrence of each window is sent back to its document, which then knows all its
     other windows to be later ones. A window that every document holds thus shrinks to one row per
@@ -29,7 +30,9 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
     rows = documents.select(
-        "doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row")
+        F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
+        F.xxhash64("text").alias("version"),
+        F.struct("*").alias("row"),
     )
     lines, covered = F.col("lines"), F.col("covered")
     later = F.array_except(_window_starts(lines, window_lines), F.coalesce("firsts", F.array()))

@@ -57,6 +57,11 @@ def test_repeated_rows_are_one_document_and_other_columns_survive(spark):
     assert_rows(result.select("doc_id", "text", "n_removed_lines", "row", "`a.b`"), expected * 2)
 
 
+def test_a_row_without_an_id_comes_last(spark):
+    rows = documents(spark, [{"doc_id": None, "text": "a\nb\nc\nx\ny\nz"}, "a\nb\nc"])
+    assert_rows(cleaned(rows), [(None, "x\ny\nz", 3), (1, "a\nb\nc", 0)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(cleaned(documents(spark, [])), [])
 
