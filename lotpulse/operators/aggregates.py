@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotpulse.functions.thresholds import is_critical, is_warning, severity_of
-from lotpulse.functions.times import DAY, HOUR, MINUTE, interval_text, period_start
+from lotpulse.functions.times import DAY, HOUR, MINUTE, interval_text, micros, period_start
 from lotpulse.functions.values import (
     LOCATION_FIELDS,
     is_finite,
@@ -51,8 +52,14 @@ def window_stats(
 def sliding_window_stats(
     readings: DataFrame, duration: timedelta = MINUTE, slide: timedelta = timedelta(seconds=15)
 ) -> DataFrame:
-    """Statistics of the finite values of each sensor type over overlapping windows."""
-    return window_stats(readings.where(is_finite()), duration, slide=slide)
+    """Statistics of the finite values of each sensor type over overlapping windows.
+
+    Readings are first summed up in the panes that no window's edge cuts, so each is handled once.
+    """
+    pane = timedelta(microseconds=math.gcd(micros(duration), micros(slide)))
+    window = F.window("window_start", interval_text(duration), interval_text(slide))
+    panes = window_stats(readings.where(is_finite()), pane)
+    return window_bounds(panes.groupBy("sensor_type", window).agg(*merged_value_stats()))
 
 
 def window_bounds(windowed: DataFrame) -> DataFrame:

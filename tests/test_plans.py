@@ -47,7 +47,7 @@ def shuffles(plan):
         "high_threshold_alarms": 0,
         "recent_readings": 0,
         "window_stats": 1,
-        "sliding_window_stats": 1,
+        "sliding_window_stats": 2,
         "chart_downsample": 1,
         "value_jumps": 1,
         "rolling_anomalies": 1,
@@ -72,6 +72,11 @@ def test_minute_statistics_read_three_columns_and_sum_before_the_shuffle(query_p
     assert "partial_avg" in plan
 
 
+def test_sliding_windows_copy_panes_and_not_readings(query_plan):
+    of_panes, of_readings = query_plan("sliding_window_stats").rsplit("Exchange ", 1)
+    assert "Expand" in of_panes and "Expand" not in of_readings
+
+
 def test_only_the_needed_field_of_the_location_is_read(query_plan):
     assert "location:struct<parking_lot:string>>" in query_plan("lot_activity")
 
