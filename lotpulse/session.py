@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from lotpulse.sources.paths import ScratchFolder, StorePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results don't depend on any of these.
@@ -69,5 +71,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder for the tables and checkpoints of one run."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder for the tables and checkpoints of one run.
+
+    It lies in a folder made for the purpose, which goes when the application ends.
+    """
+    own = ScratchFolder(StorePath(spark, shared_folder(spark)), f"workspace-{uuid.uuid4().hex}")
+    own.remove_at_exit()
+    return str(own / label)

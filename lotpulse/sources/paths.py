@@ -57,3 +57,7 @@ class ScratchFolder(StorePath):
     def remove(self) -> None:
         """Take the folder away with what was written to it."""
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Do so when the application ends."""
+        self._system.deleteOnExit(self._path)

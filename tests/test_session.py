@@ -12,7 +12,7 @@ from lotpulse.session import SHARED_FOLDER_SETTING, new_workspace, shared_folder
 def test_workspaces_and_checkpoints_lie_in_the_named_folder(spark):
     folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     first, second = (Path(new_workspace(spark, "job")) for _ in range(2))
-    assert first != second and first.parent == second.parent == folder
+    assert first != second and first.parents[1] == second.parents[1] == folder
 
     earlier = set(folder.glob("*/rdd-*"))
     rows = checkpointed(spark.range(3))
