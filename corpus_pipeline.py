@@ -72,11 +72,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each stored as Parquet for the next."""
-    workspace = new_workspace(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, each stored as Parquet for the next.
+
+    Stages go to new folders in `output_dir`, or else to a workspace that ends with the application.
+    """
+    folder = output_dir or new_workspace(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
