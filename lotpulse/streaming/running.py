@@ -45,12 +45,13 @@ def stream_resume(
     """
     failures = 0
     while True:
-        queries = _listed(start())
+        queries = []
         try:
+            queries = _listed(start())
             wait_for(queries)
             return
         except StreamingQueryException as failure:
-            has_advanced = all(_finished_batches(query) for query in queries if query.exception())
+            has_advanced = any(_finished_batches(query) for query in queries if query.exception())
             failures = 1 if has_advanced else failures + 1
             if failures > restarts:
                 raise
