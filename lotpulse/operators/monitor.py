@@ -17,6 +17,9 @@ from lotpulse.plans.ranks import newest_first, top_overall
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import ARRIVAL_ORDER, EVENT_ORDER, SECTION
 
+# Every section is listed with the whole catalog, which is handed out in blocks of about this size.
+_TYPES_PER_BLOCK = 1000
+
 
 def filter_readings(readings: DataFrame, sensor_type: str | None = None) -> DataFrame:
     """The readings of exactly one sensor type, or all if none or an empty one is given."""
@@ -134,9 +137,17 @@ def latest_values(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*LOCATION_FIELDS, "sensor_type")
         .agg(F.max(candidate).alias("latest"))
     )
-    defaults = broadcast_if_small(catalog.select("sensor_type", "default_value"))
-    # Every section with every registered type is the result itself, so nothing here is wasted.
-    wanted = seen.select(*SECTION).distinct().join(defaults)
+    n_blocks = catalog.count() // _TYPES_PER_BLOCK + 1
+    blocks = catalog.groupBy(F.pmod(F.hash("sensor_type"), F.lit(n_blocks)).alias("block")).agg(
+        F.collect_list(F.struct("sensor_type", "default_value")).alias("defaults")
+    )
+    wanted = (
+        seen.select(*SECTION)
+        .distinct()
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .join(broadcast_if_small(blocks), "block")
+        .select(*SECTION, F.inline("defaults"))
+    )
     return wanted.join(seen, [*SECTION, "sensor_type"], "left").select(
         *SECTION,
         "sensor_type",
