@@ -55,7 +55,8 @@ def stream_resume(
             failures = 1 if has_advanced else failures + 1
             if failures > restarts:
                 raise
-            _log.warning("Restarting in %s after: %s", pause, failure)
+            cause, _, _ = str(failure).partition("=== Streaming Query ===")
+            _log.warning("Restarting in %s after: %s", pause, cause)
             time.sleep(pause.total_seconds())
 
 
