@@ -67,6 +67,9 @@ ALLOW_LIST = (
 # Sums of count * log2(count) are kept as integers of this scale, so that sliding never drifts.
 _SCALE = 2**32
 
+# A long run is taken this many windows at a time, which bounds the arrays that it becomes.
+_STRETCH = 4096
+
 
 def find_secrets(
     documents: DataFrame,
@@ -130,8 +133,13 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), zero, none)
         return F.aggregate(F.transform(symbols, lambda _, at: at), empty, slide)["least"]
 
-    symbols = F.transform(F.split(run, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
-    return math.log2(window) - let(symbols, least_total) / float(window * _SCALE)
+    def least_in(stretch: Column) -> Column:
+        symbols = F.transform(F.split(stretch, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
+        return let(symbols, least_total)
+
+    overlapping = f"(?=(.{{1,{_STRETCH + window - 1}}})).{{1,{_STRETCH}}}"
+    totals = F.transform(F.regexp_extract_all(run, F.lit(overlapping), 1), least_in)
+    return math.log2(window) - F.array_min(totals) / float(window * _SCALE)
 
 
 def _shaped_spans(text: Column, shape: Shape, rank: int) -> Column:

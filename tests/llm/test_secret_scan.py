@@ -57,6 +57,7 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     random = Random(4)
     runs = ["".join(random.choices("aaabbcdefgh", k=random.randint(1, 60))) for _ in range(200)]
     runs += ["a" * 8, "a" * 40, "abcdefgh"]
+    runs += ["a" * before + "abcdefgh" + "h" * 5000 for before in range(4087, 4098)]
     rows = table(spark, "run string", [(run,) for run in runs])
     found = rows.withColumn("entropy", peak_entropy(F.col("run"), "abcdefgh", 8))
     assert_rows(found, [(run, best(run)) for run in runs])
@@ -104,6 +105,8 @@ def test_long_repeated_cluttered_and_no_rows(spark):
     text = "é password=hunter22 " * 20_000
     rows = with_clutter(documents(spark, [text]), "spans", "start", "value")
     assert spans_of(rows.union(rows)) == [shaped(text)] * 2
+    runs = ["longCamelCase" * 100_000, "snake_" * 200_000, RANDOM_KEY * 2000]
+    assert spans_of(documents(spark, runs)) == [[], [], [("entropy_base64", 0, 48_000)]]
     assert spans_of(documents(spark, [])) == []
 
 
