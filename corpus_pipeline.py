@@ -7,6 +7,9 @@ ignore any others. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from lotpulse.llm.queries import PIECE_MODEL, training_labels
 from lotpulse.llm.sentence_pieces import encode_pieces
 from lotpulse.llm.toxicity import drop_toxic, fit_toxicity
 from lotpulse.llm.vocabulary import tokenizer_path
-from lotpulse.session import new_workspace
+from lotpulse.session import build_session, new_workspace
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -83,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from a command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="folder for one new table per stage")
+    options = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session("corpus"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,7 +4,7 @@ from random import Random
 
 from sentencepiece import SentencePieceProcessor
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, main
 from tests.building import table
 from tests.comparing import assert_rows, tuples
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clutter
@@ -50,4 +50,6 @@ def test_every_stages_decisions_take_effect(spark, tmp_path, piece_model):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, "doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
-    assert_rows(run(spark, str(tmp_path)), [])
+    main(["--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    for name, _ in STAGES:
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/{name}"), [])
