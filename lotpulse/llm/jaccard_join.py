@@ -24,9 +24,13 @@ from lotpulse.llm.set_relations import similar_sets
 from lotpulse.llm.shingles import shared_shingles
 from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.reuse import checkpointed
+from lotpulse.session import temporary_settings
 
 TOKENS_PER_BLOCK = 1_000_000
 
+# The shuffle of all shingles is by far the largest, and is of no use once its result is safe.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def jaccard_join(
     documents: DataFrame, width: int = 5, percent: int = 75, *, sets_per_block: int = 2048
@@ -44,7 +48,9 @@ def jaccard_join(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the similarity 1 to 100 percent")
-    sets = checkpointed(_keyed(shared_shingles(one_text_per_id(documents), width), percent))
+    shared = shared_shingles(one_text_per_id(documents), width)
+    with temporary_settings(documents.sparkSession, _FREE_SHUFFLES_AT_ONCE):
+        sets = checkpointed(_keyed(shared, percent))
     twins = checkpointed(
         sets.where(F.isnotnull("twin_key"))
         .groupBy("twin_key", "size")
