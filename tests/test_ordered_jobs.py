@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -62,13 +62,24 @@ def deduplicated(spark, runs_of, out):
     return runs_of(lambda rows, state: start(rows, kept, state), schemas.MESSAGES), kept
 
 
-@pytest.mark.parametrize("name", ORDERED_QUERIES)
-def test_one_two_and_seven_batches_give_the_same_result(spark, awkward_dir, name):
-    def run(batches):
-        return all_queries()[name](spark.newSession(), awkward_dir, batches=batches).toArrow()
+@pytest.fixture(scope="module")
+def results_by_batches(request, spark, awkward_dir):
+    """The selected queries' runs, several at a time because one alone leaves most cores idle."""
+
+    def run(name, batches):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        return all_queries()[name](session, awkward_dir, batches=batches).toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = [(test.callspec.params["name"], batches) for batches in (7, 2, 1) for test in tests]
+    with patch.object(folding, "FULL_COPY_EVERY", 3), ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
-    with ThreadPoolExecutor(3) as pool:
-        whole, *split = pool.map(run, (1, 2, 7))
+
+@pytest.mark.parametrize("name", ORDERED_QUERIES)
+def test_one_two_and_seven_batches_give_the_same_result(results_by_batches, name):
+    whole, *split = (results_by_batches[name, batches].result() for batches in (1, 2, 7))
     assert len(whole)
     for result in split:
         assert_rows(result, tuples(whole))
