@@ -26,7 +26,9 @@ from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.session import temporary_settings
 
+# The most tokens in a block, and the fewest sets to which it is cut just to even out the tasks.
 TOKENS_PER_BLOCK = 1_000_000
+MIN_SETS_PER_BLOCK = 128
 
 # The shuffle of all shingles is by far the largest, and is of no use once its result is safe.
 _FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -62,7 +64,7 @@ def jaccard_join(
     )
     linked = checkpointed(
         _cells(twins, _anchors(twins, percent), sets_per_block)
-        .groupBy("anchor", "low_block", "high_block")
+        .groupBy("task", "anchor", "low_block", "high_block")
         .applyInArrow(
             lambda cell: _join_cell(cell, percent), "node bigint, parent bigint, n_links bigint"
         )
@@ -134,8 +136,13 @@ def _anchors(twins: DataFrame, percent: int) -> DataFrame:
 
 
 def _cells(twins: DataFrame, anchors: DataFrame, sets_per_block: int) -> DataFrame:
-    """Each set once for every anchor of it and every block of that anchor."""
-    needed = F.greatest(F.count("*") / sets_per_block, F.sum("n_tokens") / TOKENS_PER_BLOCK)
+    """Each set once for every anchor of it and every block of that anchor.
+
+    An anchor's cells, its pairs of blocks, are dealt to one `task` after another.
+    """
+    tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_sets = min(sets_per_block, max(anchors.count() / tasks, MIN_SETS_PER_BLOCK))
+    needed = F.greatest(F.count("*") / block_sets, F.sum("n_tokens") / TOKENS_PER_BLOCK)
     crowded = (
         anchors.groupBy("anchor")
         .agg(F.least(F.ceil(needed), F.count("*")).cast("int").alias("n_blocks"))
@@ -147,6 +154,8 @@ def _cells(twins: DataFrame, anchors: DataFrame, sets_per_block: int) -> DataFra
         .groupBy("set_id")
         .agg(F.collect_list(place).alias("places"))
     )
+    high = F.col("high_block").cast("bigint")
+    cell_number = F.shiftright(high * (high + 1), 1) + F.col("low_block")
     return (
         twins.drop("twin_key")
         .join(places, "set_id")
@@ -160,6 +169,8 @@ def _cells(twins: DataFrame, anchors: DataFrame, sets_per_block: int) -> DataFra
             F.filter("places.anchor", lambda other: other < F.col("anchor")).alias("earlier"),
             *("block", "set_id", "size", "copies", "tokens"),
         )
+        .withColumn("task", F.pmod(F.hash("anchor") + cell_number, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
     )
 
 
