@@ -10,13 +10,13 @@ from lotpulse.plans.reuse import checkpointed
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """From edges between a `node` and a smaller `parent`: each node with its component's smallest.
+    """From edges of a `node` to a `parent` no greater: each node with its component's smallest.
 
     The smallest nodes themselves get no row. Large-star and small-star steps alternate until every
     component is one star, which takes few rounds even for long chains (Kiveris et al., "Connected
     components in MapReduce and beyond", 2014). Each round is checkpointed.
     """
-    edges = checkpointed(edges.select("node", "parent").distinct())
+    edges = checkpointed(edges.select("node", "parent").where("node <> parent").distinct())
     while not _are_stars(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
     return edges

@@ -4,46 +4,46 @@
 2. Twins, which are similar and alike in size and shared shingles, are joined as one set.
 3. Similar sets have a token in common among their rarest. For each such token, all its sets go to
    the least of them, its anchor; so near copies meet under a few anchors, not under every token.
-4. An anchor's sets are joined in one task (`set_relations`), or block against block if they are
-   many. A pair belongs to the least anchor that has both, so no link is counted twice.
+4. An anchor's sets are joined in one task, or block against block if they are many (`join_cells`).
 5. Tasks give out link counts and a spanning forest, never the pairs, and the forests are merged.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotpulse.llm.arrays import Ragged, runs
+from lotpulse.llm import join_cells
 from lotpulse.llm.columns import or_empty
 from lotpulse.llm.components import smallest_reachable
 from lotpulse.llm.corpus import one_row_per_id, one_text_per_id
-from lotpulse.llm.set_relations import similar_sets
 from lotpulse.llm.shingles import shared_shingles
 from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.session import temporary_settings
 
-# The most tokens in a block, and the fewest sets to which it is cut just to even out the tasks.
-TOKENS_PER_BLOCK = 1_000_000
-MIN_SETS_PER_BLOCK = 128
-
 # The shuffle of all shingles is by far the largest, and is of no use once its result is safe.
 _FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def jaccard_join(
-    documents: DataFrame, width: int = 5, percent: int = 75, *, sets_per_block: int = 2048
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    *,
+    count_links: bool = False,
+    sets_per_block: int = 2048,
 ) -> DataFrame:
-    """For each `doc_id`: `n_shingles`, `component_id` and `n_links`.
+    """For each `doc_id`: `n_shingles`, `component_id` and, with `count_links`, its `n_links`.
 
     A text's set is its distinct runs of `width` words, split at ASCII white space and with A to Z
     in lower case; with fewer words, all of them are one shingle. Two documents link if their sets'
-    intersection is at least `percent` of their union. `n_links` counts a document's links, those
-    to its copies included, and `component_id` is the smallest id that links lead to. No link is
-    missed; shingles are compared by 64-bit hashes.
+    intersection is at least `percent` of their union, and `component_id` is the smallest id that
+    links lead to. Shingles are compared by 64-bit hashes; nothing else is approximate.
+
+    In a crowd of near copies, neighbouring blocks are joined first, and after that only the sets
+    that are still in different components. So a crowd that hangs together costs work in proportion
+    to its size. To count its links, those to exact copies included, every block meets every other.
 
     A null text, or one without words, has an empty set and no link. Rows with one id count once,
     with the least of their texts, and rows without an id not at all. Other columns are ignored.
@@ -62,17 +62,16 @@ def jaccard_join(
             F.first("tokens").alias("tokens"),
         )
     )
-    linked = checkpointed(
-        _cells(twins, _anchors(twins, percent), sets_per_block)
-        .groupBy("task", "anchor", "low_block", "high_block")
-        .applyInArrow(
-            lambda cell: _join_cell(cell, percent), "node bigint, parent bigint, n_links bigint"
-        )
-    )
-    roots = smallest_reachable(linked.where(F.col("node") != F.col("parent")))
-    outcomes = (
+    members = join_cells.with_block_counts(_anchors(twins, percent), sets_per_block)
+    meetings = join_cells.every_block(members) if count_links else join_cells.in_a_ring(members)
+    links = join_cells.join_cells(twins, meetings, percent)
+    roots = smallest_reachable(links)
+    if not count_links:
+        roots = _completed(roots, twins, members, percent)
+
+    outcomes = checkpointed(
         twins.select("twin_key", F.col("set_id").alias("node"), "copies")
-        .unionByName(linked.drop("parent"), allowMissingColumns=True)
+        .unionByName(links.drop("parent"), allowMissingColumns=True)
         .unionByName(roots, allowMissingColumns=True)
         .groupBy("node")
         .agg(
@@ -81,12 +80,13 @@ def jaccard_join(
             (F.max("copies") - 1 + F.zeroifnull(F.sum("n_links"))).alias("n_links"),
         )
     )
-    return join_lookup(sets.drop("tokens"), checkpointed(outcomes), ["twin_key"], "doc_id").select(
+    result = join_lookup(sets.drop("tokens"), outcomes, ["twin_key"], "doc_id").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -135,75 +135,16 @@ def _anchors(twins: DataFrame, percent: int) -> DataFrame:
     return checkpointed(anchored.where(F.isnotnull("anchor")).drop("token").distinct())
 
 
-def _cells(twins: DataFrame, anchors: DataFrame, sets_per_block: int) -> DataFrame:
-    """Each set once for every anchor of it and every block of that anchor.
-
-    An anchor's cells, its pairs of blocks, are dealt to one `task` after another.
-    """
-    tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_sets = min(sets_per_block, max(anchors.count() / tasks, MIN_SETS_PER_BLOCK))
-    needed = F.greatest(F.count("*") / block_sets, F.sum("n_tokens") / TOKENS_PER_BLOCK)
-    crowded = (
-        anchors.groupBy("anchor")
-        .agg(F.least(F.ceil(needed), F.count("*")).cast("int").alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
-    )
-    place = F.struct("anchor", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"))
-    places = (
-        join_lookup(anchors, crowded, ["anchor"], "set_id")
-        .groupBy("set_id")
-        .agg(F.collect_list(place).alias("places"))
-    )
-    high = F.col("high_block").cast("bigint")
-    cell_number = F.shiftright(high * (high + 1), 1) + F.col("low_block")
-    return (
-        twins.drop("twin_key")
-        .join(places, "set_id")
-        .select("*", F.inline("places"))
-        .withColumn("block", F.pmod(F.hash("set_id"), "n_blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            "anchor",
-            F.least("block", "other_block").alias("low_block"),
-            F.greatest("block", "other_block").alias("high_block"),
-            F.filter("places.anchor", lambda other: other < F.col("anchor")).alias("earlier"),
-            *("block", "set_id", "size", "copies", "tokens"),
-        )
-        .withColumn("task", F.pmod(F.hash("anchor") + cell_number, F.lit(tasks)).cast("int"))
-        .repartitionById(tasks, "task")
-    )
-
-
-def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Each linked set as a `node`, with the least set that it reaches here and its `n_links`."""
-    cell = cell.sort_by("size")
-    ids, sizes, copies = (np.asarray(cell[name]) for name in ("set_id", "size", "copies"))
-    parents, n_links = ids.copy(), np.zeros(len(ids), np.int64)
-    wanted = _own_pairs(cell)
-    if wanted.any():
-        for row, partners in similar_sets(Ragged.of_arrow(cell["tokens"]), sizes, percent, wanted):
-            n_links[row] += copies[partners].sum()
-            n_links[partners] += copies[row]
-            met = np.append(parents[partners], parents[row])
-            if met.min() < met.max():
-                parents[np.isin(parents, met)] = met.min()
-    return pa.table({"node": ids, "parent": parents, "n_links": n_links}).filter(n_links > 0)
-
-
-def _own_pairs(cell: pa.Table) -> np.ndarray:
-    """Below the diagonal, the pairs that neither a smaller anchor nor another cell answers for."""
-    wanted = np.tri(len(cell), k=-1, dtype=bool)
-    if cell["low_block"][0] != cell["high_block"][0]:
-        blocks = np.asarray(cell["block"])
-        wanted &= blocks[:, None] != blocks
-    earlier = Ragged.of_arrow(cell["earlier"])
-    order = np.argsort(earlier.values)
-    rows = earlier.rows[order]
-    starts, lengths = runs(earlier.values[order])
-    for start, length in zip(starts[lengths > 1], lengths[lengths > 1]):
-        together = rows[start : start + length]
-        wanted[np.ix_(together, together)] = False
-    return wanted
+def _completed(roots: DataFrame, twins: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The components once the links between a crowd's distant blocks are in as well."""
+    crowded = members.where(F.col("n_blocks") > 1)
+    if crowded.isEmpty():
+        return roots
+    meetings = checkpointed(join_cells.across_components(crowded, roots))
+    if meetings.isEmpty():
+        return roots
+    links = join_cells.join_cells(twins, meetings, percent)
+    return smallest_reachable(roots.unionByName(links.drop("n_links")))
 
 
 def _ceiling(amount: Column, divisor: int) -> Column:

@@ -45,7 +45,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, by 75% similarity on five-word shingles."""
+    """Each document's group of near copies, by 75% similarity on five-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"), width=5, percent=75)
 
 

@@ -2,8 +2,9 @@
 
 Two kinds of skipping are combined (Wang et al., "Leveraging set relations in exact set similarity
 join", 2017). The index holds each token's sets in blocks of equal size, sorted by the token's
-position, so one failed position test discards the rest of a block. And a set that is found similar
-to one already answered never probes the index: its answers are derived from that set's.
+position, so one failed position test discards the rest of a block. And the sets that one probe
+finds to be much alike never probe themselves: the overlaps of the most typical are computed, and
+those of the others derived from them.
 
 A set is given by its full size and its ascending shared tokens. Its other elements, which no set
 has in common with it, count as coming first.
@@ -30,7 +31,7 @@ def similar_sets(
 
     Sets must ascend by size, and `wanted` must be false on and above its diagonal.
     """
-    _, codes = np.unique(tokens.values, return_inverse=True)
+    distinct, codes = np.unique(tokens.values, return_inverse=True)
     sets = Ragged(codes, tokens.offsets)
     index = SkippingIndex(sets, sizes, percent)
     is_open = wanted.any(axis=1)
@@ -42,17 +43,18 @@ def similar_sets(
         if not is_open[row]:
             continue
         is_open[row] = False
-        is_held = np.zeros(len(codes), bool)
+        is_held = np.zeros(len(distinct), bool)
         is_held[sets[row]] = True
         candidates = index.candidates(row)
         compared = sets.take(candidates)
-        answers = confirmed(row, candidates, compared.sums(is_held[compared.values]))
+        overlaps = compared.sums(is_held[compared.values])
+        answers = confirmed(row, candidates, overlaps)
         yield row, answers[wanted[row, answers]]
 
-        followers = answers[is_open[answers]]
+        followers = candidates[is_open[candidates] & (2 * overlaps >= compared.lengths)]
         if len(followers):
             is_open[followers] = False
-            family = Family(sets, sizes, percent, is_held, followers)
+            family = Family(sets, sizes, percent, followers)
             for follower in followers:
                 answers = confirmed(follower, family.rows, family.overlaps(follower))
                 yield follower, answers[wanted[follower, answers]]
@@ -95,19 +97,19 @@ class SkippingIndex:
 
 
 class Family:
-    """The sets near an answered one, the pivot, each known by how it differs from it.
+    """The sets around a pivot, each known by how it differs from it.
 
-    `is_held` flags the pivot's tokens. `rows` are all sets that a follower could be similar to.
+    The pivot is the follower nearest to their majority, which keeps the differences few. `rows` are
+    all sets that a follower could be similar to.
     """
 
-    def __init__(
-        self,
-        sets: Ragged,
-        sizes: np.ndarray,
-        percent: int,
-        is_held: np.ndarray,
-        followers: np.ndarray,
-    ):
+    def __init__(self, sets: Ragged, sizes: np.ndarray, percent: int, followers: np.ndarray):
+        own = sets.take(followers)
+        holders = np.bincount(own.values, minlength=sets.values.max() + 1)
+        agreement = own.sums(2 * holders[own.values] - len(followers))
+        is_held = np.zeros(len(holders), bool)
+        is_held[own[agreement.argmax()]] = True
+
         with_pivot = sets.sums(is_held[sets.values])
         most_added = (sets.lengths - with_pivot)[followers].max()
         least_needed = overlap_needed(sizes[followers].min(), sizes, percent)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotpulse.llm import queries
+from lotpulse.llm import join_cells, queries
 from lotpulse.llm.arrays import Ragged
 from lotpulse.llm.components import smallest_reachable
 from lotpulse.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -91,20 +91,38 @@ def test_a_family_of_near_copies_probes_the_index_once():
 @pytest.mark.parametrize(("width", "percent", "sets_per_block"), [(5, 75, 2048), (2, 60, 16)])
 def test_groups_and_links_are_those_of_all_pairs(spark, corpus, width, percent, sets_per_block):
     rows = documents(spark, corpus).repartition(3)
-    result = jaccard_join(rows, width, percent, sets_per_block=sets_per_block)
+    result = jaccard_join(rows, width, percent, count_links=True, sets_per_block=sets_per_block)
     assert_rows(result, every_pair(corpus, width, percent))
 
 
+def test_links_between_distant_blocks_of_a_crowd_are_found(spark):
+    random = Random(24)
+    texts = [" ".join(random.sample("abcdefghijklmn", random.randint(5, 7))) for _ in range(150)]
+    result = jaccard_join(documents(spark, texts), width=1, sets_per_block=4)
+    assert_rows(result, [row[:3] for row in every_pair(texts, width=1)])
+
+
+def test_a_crowd_that_hangs_together_is_joined_in_one_ring(spark):
+    random = Random(25)
+    base = prose(random, 300)
+    rows = documents(spark, [edited(random, base, 2) for _ in range(3000)])
+    with patch.object(join_cells, "join_cells", wraps=join_cells.join_cells) as rounds:
+        result = jaccard_join(rows, sets_per_block=256)
+    assert_rows(result.groupBy("component_id").count(), [(0, 3000)])
+    [((_, meetings, _), _)] = rounds.call_args_list
+    assert meetings.selectExpr("max(block) > 3", "max(size(partners))").first() == (True, 3)
+
+
 def test_the_result_is_the_same_when_nothing_can_be_broadcast(spark, corpus, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_LOOKUP_ROWS", 0)
     texts = corpus + [max(corpus, key=lambda text: len(words_of(text)))] * 400
-    assert_rows(jaccard_join(documents(spark, texts)), every_pair(texts))
+    assert_rows(jaccard_join(documents(spark, texts), count_links=True), every_pair(texts))
 
 
 def test_very_long_texts_link_exactly_on_the_threshold(spark):
     words = [f"w{number}" for number in range(80_004)]
     texts = [" ".join(words), " ".join(words[:60_004]), " ".join(words[-60_003:])]
-    expected = [(0, 80_000, 0, 1), (1, 60_000, 0, 1), (2, 59_999, 2, 0)]
+    expected = [(0, 80_000, 0), (1, 60_000, 0), (2, 59_999, 2)]
     assert_rows(jaccard_join(documents(spark, texts)), expected)
 
 
@@ -128,5 +146,5 @@ def test_a_long_shuffled_path_is_one_component(spark):
 def test_the_query_groups_the_whole_table(spark, fleet_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(fleet_dir, "documents")}
     ids = sorted(texts)
-    expected = [(ids[a], n, ids[b], links) for a, n, b, links in every_pair(map(texts.get, ids))]
+    expected = [(ids[a], n, ids[b]) for a, n, b, _ in every_pair(map(texts.get, ids))]
     assert_rows(queries.near_duplicate_groups(spark, fleet_dir), expected)
