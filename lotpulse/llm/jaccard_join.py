@@ -18,7 +18,7 @@ from lotpulse.llm.columns import or_empty
 from lotpulse.llm.components import smallest_reachable
 from lotpulse.llm.corpus import one_row_per_id, one_text_per_id
 from lotpulse.llm.shingles import shared_shingles
-from lotpulse.plans.lookups import join_lookup
+from lotpulse.plans.lookups import broadcast_if_small, join_lookup
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.session import temporary_settings
 
@@ -143,7 +143,8 @@ def _completed(roots: DataFrame, twins: DataFrame, members: DataFrame, percent:
     meetings = checkpointed(join_cells.across_components(crowded, roots))
     if meetings.isEmpty():
         return roots
-    links = join_cells.join_cells(twins, meetings, percent)
+    involved = twins.join(broadcast_if_small(meetings.select("set_id")), "set_id", "left_semi")
+    links = join_cells.join_cells(involved, meetings, percent)
     return smallest_reachable(roots.unionByName(links.drop("n_links")))
 
 
