@@ -26,42 +26,33 @@ def alarm_runs(series: OrderedGroups, **sums: Column) -> DataFrame:
     The normal reading that ends a run gets its number too. All other normal readings are dropped.
     Further `sums` are taken, in the same pass, over the earlier rows that remain.
     """
-    is_alarm = present("severity")
-    return (
-        series.look_back(follows_alarm=F.lag(is_alarm, default=False).over(series.window))
-        .where(is_alarm | F.col("follows_alarm"))
-        .preceding(sums={"run": (~is_alarm).cast("int"), **sums})
-        .rows
-    )
+    is_end = F.isnull("severity")
+    return _alarms_and_ends(series).preceding(sums={"run": is_end.cast("int"), **sums}).rows
 
 
 def alarm_episodes(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each sensor's unbroken runs of alarms. A normal reading ends a run; silence doesn't."""
     is_alarm = present("severity")
     series = ordered_series(graded_readings(readings, rules), "direction", "severity")
-    first = F.min(F.struct(*EVENT_ORDER))
-    episodes = (
-        alarm_runs(series)
-        .groupBy(*SERIES, "direction", "run")
-        .agg(
-            first["reading_id"].alias("episode_id"),
-            first["event_time"].alias("started_at"),
-            F.max(F.when(is_alarm, F.col("event_time"))).alias("last_alarm_at"),
-            F.max(F.when(~is_alarm, F.col("event_time"))).alias("cleared_at"),
-            F.count("severity").alias("alarm_count"),
-            F.count_if(is_critical()).alias("critical_count"),
-            badness(F.max(badness("value"))).alias("worst_value"),
-        )
+    episodes = _alarms_and_ends(series).runs(
+        ~F.col("follows_alarm"),
+        sums={"alarm_count": is_alarm.cast("int"), "critical_count": is_critical().cast("int")},
+        minima={"first": F.struct(*EVENT_ORDER), "direction": F.col("direction")},
+        maxima={
+            "last_alarm_at": F.when(is_alarm, F.col("event_time")),
+            "cleared_at": F.when(~is_alarm, F.col("event_time")),
+            "badness": badness("value"),
+        },
     )
     return episodes.select(
-        "episode_id",
+        F.col("first.reading_id").alias("episode_id"),
         *SERIES,
-        "started_at",
+        F.col("first.event_time").alias("started_at"),
         "last_alarm_at",
         "cleared_at",
         "alarm_count",
         "critical_count",
-        "worst_value",
+        badness("badness").alias("worst_value"),
     )
 
 
@@ -154,3 +145,10 @@ def alarm_sequences(
             (F.col("followed_count") / F.col("first_count")).alias("follow_rate"),
         )
     )
+
+
+def _alarms_and_ends(series: OrderedGroups) -> OrderedGroups:
+    """The alarms and the normal readings right after one, each with whether it `follows_alarm`."""
+    is_alarm = present("severity")
+    marked = series.look_back(follows_alarm=F.lag(is_alarm, default=False).over(series.window))
+    return marked.where(is_alarm | F.col("follows_alarm"))

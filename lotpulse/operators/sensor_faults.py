@@ -73,7 +73,7 @@ def stuck_sensors(
     """Runs of the very same value that are long enough, in readings and in time, to be a fault.
 
     Only readings that repeat the one before go on to be grouped, and they are usually few. The
-    first repeat of a run knows the reading that began it, and hands that on to the others.
+    first repeat of a run knows the reading that began it.
     """
     if min_readings < 2:
         raise ValueError("A run of repeated values has at least two readings")
@@ -86,15 +86,18 @@ def stuck_sensors(
             head=F.when(~one_back.eqNullSafe(two_back), previous_reading),
         )
         .where(F.col("is_repeat"))
-        .preceding(maxima={"earlier_head": F.col("head")})
-        .rows.groupBy(*SERIES, F.coalesce("head", "earlier_head").alias("head"), "value")
-        .agg(F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("reading_count"))
+        .runs(
+            present("head"),
+            sums={"repeats": F.lit(1)},
+            minima={"head": F.col("head"), "value": F.col("value")},
+            maxima={"ended_at": F.col("event_time")},
+        )
         .select(
             F.col("head.reading_id").alias("first_reading_id"),
             *SERIES,
             F.col("head.event_time").alias("started_at"),
             "ended_at",
-            "reading_count",
+            (F.col("repeats") + 1).alias("reading_count"),
             "value",
         )
         .where(F.col("reading_count") >= min_readings)

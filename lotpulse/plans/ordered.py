@@ -6,7 +6,8 @@ windows run per slice. Cuts are taken from a sample of whole sort keys, so they
 that share one time. Where the cuts fall never changes a result:
 
 * neighbours are exact because the rows next to a cut are given to both slices;
-* running figures are exact because each slice receives the totals of the slices before it.
+* running figures are exact because each slice receives the totals of the slices before it;
+* runs are exact because the pieces at the ends of the slices are joined up afterwards.
 
 Groups of ordinary size are not cut, and without a large group the plan is a plain window.
 
@@ -36,7 +37,9 @@ SAMPLES_PER_SHARED_ROW = 8
 
 _SLICE = "_slice"
 _SHARED = "_shared"
+_RUN = "_run"
 _EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -125,6 +128,42 @@ class OrderedGroups:
             )
         return replace(self, sliced_rows=rows.drop("_carried"), has_copies=False)
 
+    def runs(
+        self,
+        begins: Column,
+        *,
+        sums: Mapping[str, Column],
+        minima: Mapping[str, Column],
+        maxima: Mapping[str, Column],
+    ) -> DataFrame:
+        """The keys and figures of each run: a row at which one `begins`, and all up to the next.
+
+        The rows are read once. Each slice sums up its own pieces of runs, and only its first and
+        last piece meet those of the other slices.
+        """
+        kinds = ((F.sum, sums), (F.min, minima), (F.max, maxima))
+        figures = [fold(name).alias(name) for fold, columns in kinds for name in columns]
+        number = F.count_if(begins).over(self.window.rowsBetween(*_SO_FAR))
+        rows = self._once_each(self.sliced_rows).withColumn(_RUN, number)
+        rows = rows.withColumns({**sums, **minima, **maxima})
+        if self.in_large_group is None:
+            return rows.groupBy(*self.keys, _RUN).agg(*figures).drop(_RUN)
+
+        place = (*self.keys, _SLICE)
+        is_last = F.isnull(F.lead(_RUN).over(_partitioned_by(place).orderBy(_RUN)))
+        has_beginning = F.col(_RUN) > 0
+        meeting = (*self.keys, "_inside")
+        pieces_so_far = _partitioned_by(meeting).orderBy(_SLICE, _RUN).rowsBetween(*_SO_FAR)
+        return (
+            rows.groupBy(*place, _RUN)
+            .agg(*figures)
+            .withColumn("_inside", F.when(has_beginning & ~is_last, F.col(_SLICE)))
+            .withColumn(_RUN, F.count_if(has_beginning).over(pieces_so_far))
+            .groupBy(*meeting, _RUN)
+            .agg(*figures)
+            .drop("_inside", _RUN)
+        )
+
     @property
     def _slice_window(self) -> WindowSpec:
         return _partitioned_by(self.keys).orderBy(_SLICE)

@@ -70,6 +70,21 @@ def test_running_figures_and_ranks_cross_cuts(spark, rows, either_slicing):
     assert_rows(running.ranked().rows.select("id", "total", "peak", "rank", "group_size"), expected)
 
 
+@pytest.mark.parametrize("begins_below", [0, 10, 300, 1000])
+def test_runs_of_any_length_are_joined_across_cuts(spark, rows, either_slicing, begins_below):
+    runs = []
+    for key, members in groupby(rows, key=lambda row: row[:2]):
+        for index, (*_, value) in enumerate(members):
+            if index == 0 or value < begins_below:
+                runs.append((key, []))
+            runs[-1][1].append(value)
+    value = F.col("value")
+    result = ordered_groups(table(spark, LAYOUT, rows * 2), KEYS, ORDER, has_copies=True).runs(
+        value < begins_below, sums={"total": value}, minima={"low": value}, maxima={"value": value}
+    )
+    assert_rows(result, [(*key, sum(run), min(run), max(run)) for key, run in runs])
+
+
 def test_a_table_without_keys_is_one_group(spark, rows, either_slicing):
     ranked = ordered_groups(table(spark, LAYOUT, rows), [], ["id"]).ranked().rows
     expected = enumerate(sorted(row[3] for row in rows), start=1)

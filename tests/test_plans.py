@@ -118,7 +118,13 @@ def test_a_flood_of_copies_is_merged_before_a_list_is_cut(spark, plan_of, tiny_s
 
 @pytest.mark.parametrize(
     ("name", "scans", "most_shuffles"),
-    [("smoothed_series", 0, 5), ("value_jumps", 1, 2), ("rolling_anomalies", 1, 2)],
+    [
+        ("smoothed_series", 0, 5),
+        ("value_jumps", 1, 2),
+        ("rolling_anomalies", 1, 2),
+        ("alarm_episodes", 1, 2),
+        ("stuck_sensors", 1, 2),
+    ],
 )
 def test_a_hot_series_costs_few_more_passes(query_plan, tiny_slices, name, scans, most_shuffles):
     plan = query_plan(name)
