@@ -17,6 +17,7 @@ from lotpulse.operators.catalog import readings_in_range
 from lotpulse.operators.readings import once_each
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import SECTION, SERIES
+from lotpulse.session import shuffle_partitions
 
 # That module's code travels with the job, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(steps)
@@ -75,7 +76,7 @@ def sensor_level_shifts(
     margin, start = max(steps.FITS) + hold_minutes + _SLOT_MINUTES, F.col("slot") * _SLOT_MINUTES
     days = F.sequence(*(F.floor((start + side) / _DAY_MINUTES) for side in (-margin, margin)))
     slots = F.sort_array(F.collect_list(F.struct("slot", "minutes", "levels", *_PEER_GROUPS)))
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(readings.sparkSession)
     before = F.col("range_min") + F.col("level") * F.col("span")
     shift = F.col("size") * F.col("span")
     return (

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotpulse.session import shuffle_partitions
+
 MAX_LOOKUP_ROWS = 10_000
 MAX_LOOKUP_BYTES = 8 * 1024 * 1024
 
@@ -21,12 +23,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Left join to a table of any size with one row per key, even if one key has many `rows`.
 
-    A small table is broadcast. Otherwise each key's rows are spread over the tasks by `row_id`,
-    and its entry is copied to those tasks only.
+    A table that is measured to be small is broadcast, and any other goes through `join_salted`.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return join_salted(rows, table, keys, row_id)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Left join that spreads each key's `rows` over the tasks by `row_id`.
+
+    The key's one row of `table` is copied to those tasks only. `rows` are read twice, `table` once.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS_PER_TASK * tasks)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

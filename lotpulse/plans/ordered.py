@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotpulse.plans.reuse import cached
+from lotpulse.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.lotpulse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -256,8 +257,8 @@ def _large_groups(
     Groups and cuts are in ascending order. A cut holds, as JSON, the two sort keys that bound its
     shared rows. Both are sampled rows, `reach - 1` samples apart, so at least `reach` are shared.
     """
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_slices = min(SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions, MAX_SLICES)
+    tasks = shuffle_partitions(rows.sparkSession)
+    most_slices = min(SLICES_PER_SHUFFLE_PARTITION * tasks, MAX_SLICES)
     per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_SHARED_ROW * reach)
 
     def cut_after(sample: Column, index: Column) -> Column:
