@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotpulse.llm.columns import counting
 from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.reuse import checkpointed
+from lotpulse.session import shuffle_partitions
 
 ADDED = ("copy", "shuffle_key")
 
@@ -39,7 +40,8 @@ def mix_sources(
     Rows keep their columns. Added, or replaced if present, are `copy`, counted from 0, and
     `shuffle_key`, by which the result ascends across all partitions. Null is a source like any
     other. Null and empty texts have no size, and are repeated at their source's rate. Rows with one
-    id get one draw, and each is repeated that often. An empty table stays empty.
+    id get one draw, and each is repeated that often. A row without an id is drawn by its text
+    instead. An empty table stays empty.
     """
     rates = repetition_rates(documents, weights, temperature=temperature, epochs=epochs, size=size)
     # The rows' own columns travel under numbers, out of the way of the working ones.
@@ -47,17 +49,18 @@ def mix_sources(
     carried = [F.col(f"`{name.replace('`', '``')}`").alias(alias) for alias, name in own.items()]
     # Unlike null, a struct that holds null finds itself in a join.
     source = F.struct("source").alias("source")
-    rows = documents.select("doc_id", source, *carried)
-    draw = _unit_interval(F.xxhash64(F.lit(seed), "doc_id"))
-    counted = join_lookup(rows, rates.select(source, "rate"), ["source"], "doc_id").select(
-        "doc_id", *own, poisson_quantile(draw, F.col("rate")).alias("copies")
+    identity = F.struct("doc_id", F.when(F.isnull("doc_id"), F.xxhash64("text")))
+    rows = documents.select(identity.alias("identity"), source, *carried)
+    draw = _unit_interval(F.xxhash64(F.lit(seed), "identity"))
+    counted = join_lookup(rows, rates.select(source, "rate"), ["source"], "identity").select(
+        "identity", *own, poisson_quantile(draw, F.col("rate")).alias("copies")
     )
     highest_rate = rates.agg(F.max("rate")).first()[0] or 0
     copies = _exploded(counted, spread=highest_rate > COPIES_PER_BLOCK)
 
     # The key is uniform, so equal ranges of it are equal partitions, and nothing is sampled.
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = _unit_interval(F.xxhash64(F.lit(seed), "doc_id", "copy"))
+    partitions = shuffle_partitions(documents.sparkSession)
+    key = _unit_interval(F.xxhash64(F.lit(seed), "identity", "copy"))
     kept = [F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in ADDED]
     return (
         copies.select(*kept, "copy", key.alias("shuffle_key"))
@@ -129,8 +132,8 @@ def _exploded(counted: DataFrame, spread: bool) -> DataFrame:
     n_blocks = F.ceil(F.col("copies") / COPIES_PER_BLOCK)
     blocks = counted.withColumn("block", F.explode(counting(F.lit(0), n_blocks)))
     if spread:
-        partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(partitions, "doc_id", "block")
+        partitions = shuffle_partitions(counted.sparkSession)
+        blocks = blocks.repartition(partitions, "identity", "block")
     first = F.col("block") * COPIES_PER_BLOCK
     numbers = counting(first, F.least("copies", first + COPIES_PER_BLOCK))
     return blocks.withColumn("copy", F.explode(numbers))

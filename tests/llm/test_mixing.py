@@ -82,6 +82,14 @@ def test_odd_and_repeated_rows_keep_their_columns(spark):
     assert_rows(mixed.groupBy("doc_id", "copy").count().select("count").distinct(), [(2,)])
 
 
+def test_rows_without_an_id_are_drawn_and_placed_one_by_one(spark):
+    rows = documents(spark, [{"doc_id": None, "text": f"{number:04d}"} for number in range(4000)])
+    mixed = tuples(mix_sources(rows, epochs=3).select("text", F.spark_partition_id()))
+    copies = np.bincount([int(text) for text, _ in mixed], minlength=4000)
+    assert (copies.mean(), copies.var()) == pytest.approx((3, 3), rel=0.1)
+    assert max(Counter(task for _, task in mixed).values()) < len(mixed) / 6
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_without_any_text_the_mix_is_empty(spark, texts):
     assert_rows(mix_sources(documents(spark, texts)), [])
