@@ -17,6 +17,9 @@ from lotpulse.llm import max_plus
 from lotpulse.llm.arrays import Ragged, bounded_batches, slices, strings
 from lotpulse.llm.columns import or_empty
 from lotpulse.llm.vocabulary import Vocabulary
+from lotpulse.plans.lookups import join_salted
+from lotpulse.plans.reuse import checkpointed
+from lotpulse.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,9 +43,9 @@ def encode_pieces(documents: DataFrame, model_path: str, chunk_chars: int = 32_7
     traced back by itself (see `max_plus`). A text of one chunk has nothing to combine and is
     encoded where it is read.
 
-    Null and empty texts have no ids. Repeated rows each get theirs, though copies of a long text
-    are encoded once. Other columns are ignored. Decoding restores a text unless the model
-    normalizes it; every model reads its own space mark, U+2581, as a space.
+    Null and empty texts have no ids. Repeated rows each get theirs; copies of a long text are
+    encoded once, and handed out by many tasks. Other columns are ignored. Decoding restores a text
+    unless the model normalizes it; every model reads its own space mark, U+2581, as a space.
     """
     vocabulary = Vocabulary(documents.sparkSession, model_path)
     texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
@@ -56,7 +59,9 @@ def encode_pieces(documents: DataFrame, model_path: str, chunk_chars: int = 32_7
     verified = _decoded(scanned, vocabulary).select(
         "digest", "piece_ids", (F.sha2("text", 256) == F.col("digest")).alias("round_trip")
     )
-    return short.unionByName(long.drop("text").join(verified, "digest").drop("digest"))
+    holders = checkpointed(long.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    handed_out = join_salted(holders, verified, ["digest"], "row")
+    return short.unionByName(handed_out.drop("digest", "row"))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -84,7 +89,7 @@ def _decoded(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _scanned(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
     """The `piece_ids` of each distinct `digest`. Only matrices and results meet in one task."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(texts.sparkSession)
     chunks = (
         texts.mapInArrow(partial(_split, vocabulary, chunk_chars), from_arrow_schema(_CHUNKS))
         .repartition(partitions, *_KEY)

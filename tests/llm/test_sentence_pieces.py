@@ -1,5 +1,6 @@
 """The max-plus scan against the SentencePiece library, for BPE and unigram models."""
 
+from collections import Counter
 from functools import reduce
 from itertools import pairwise, product
 from pathlib import Path
@@ -7,10 +8,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from lotpulse.llm import max_plus, queries
 from lotpulse.llm.sentence_pieces import decode_pieces, encode_pieces
+from lotpulse.session import temporary_settings
 from tests.building import table
 from tests.comparing import assert_rows, tuples
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows, with_clutter
@@ -78,6 +81,16 @@ def test_very_long_and_repeated_rows_each_get_their_ids(spark, piece_model):
     assert_rows(encode_pieces(documents(spark, []), piece_model), [])
 
 
+def test_copies_of_one_long_text_get_their_ids_in_many_tasks(spark, piece_model):
+    rows = documents(spark, [{"doc_id": 7, "text": prose(Random(26), 50)}] * 2000)
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, no_help):
+        encoded = encode_pieces(rows, piece_model, chunk_chars=100)
+        per_task = Counter(tuples(encoded.select(F.spark_partition_id(), "round_trip")))
+    assert per_task.total() == 2000 and max(per_task.values()) < 600
+    assert all(round_trip for _, round_trip in per_task)
+
+
 def test_ids_that_mean_nothing_decode_to_null(spark, piece_model):
     cases = [(None, None), ([], ""), ([1, 264, 2], "a"), ([264, None], None), ([32_000], None)]
     rows = table(spark, "n int, piece_ids array<int>", enumerate(ids for ids, _ in cases))
