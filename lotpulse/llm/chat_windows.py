@@ -50,7 +50,7 @@ def format_conversations(
 
 
 def _numbered(turns: DataFrame, token_count: Column | None) -> DataFrame:
-    """The turns with their `tokens`, their `position`, and the latest earlier `system` turn."""
+    """The turns with `tokens`, `position`, earlier `n_systems` and the latest such `system`."""
     estimate = F.regexp_count(or_empty("text"), F.lit(_TOKEN))
     tokens = estimate if token_count is None else F.coalesce(token_count, estimate)
     rows = turns.select(
@@ -61,13 +61,17 @@ def _numbered(turns: DataFrame, token_count: Column | None) -> DataFrame:
         or_empty("text").alias("text"),
         (tokens.cast("bigint") + _MARKER_TOKENS).alias("tokens"),
     )
-    system = F.when(F.col("role") == "system", F.struct(*_ORDER, "tokens"))
-    ordered = ordered_groups(rows, ["conv_id"], _ORDER)
-    return ordered.preceding(sums={"position": F.lit(1)}, maxima={"system": system}).rows
+    is_system = F.col("role") == "system"
+    counts = {"position": F.lit(1), "n_systems": is_system.cast("int")}
+    latest = {"system": F.when(is_system, F.struct(*_ORDER, "tokens"))}
+    return ordered_groups(rows, ["conv_id"], _ORDER).preceding(sums=counts, maxima=latest).rows
 
 
 def _segments(numbered: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
-    """Arrays of consecutive `turns`, of which the first `n_lent` belong to the segment before."""
+    """Arrays of consecutive `turns`, of which the first `n_lent` belong to the segment before.
+
+    The system turn in force at the first of them is `inherited`. No turn holds a copy of one.
+    """
     position = F.col("position")
     own, following = (F.floor((position + ahead) / segment_turns) for ahead in (0, history_turns))
     needs_system = F.col("system").isNotNull() & (F.col("role") != "system")
@@ -75,14 +79,19 @@ def _segments(numbered: DataFrame, segment_turns: int, history_turns: int) -> Da
         position,
         "tokens",
         F.struct("role", "text").alias("content"),
-        F.when(needs_system, F.struct("system.role", "system.text")).alias("system"),
+        "n_systems",
+        needs_system.alias("needs_system"),
         F.when(needs_system, F.col("system.tokens")).otherwise(0).alias("system_tokens"),
     )
+    is_first = position == F.col("segment") * segment_turns - history_turns
+    inherited = F.when(is_first & needs_system, F.struct("system.role", "system.text"))
     return (
         numbered.withColumn("segment", F.explode(F.sequence(own, following)))
+        .withColumns({"turn": turn, "inherited": inherited})
         .groupBy("conv_id", "segment")
         .agg(
-            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.max("inherited").alias("inherited"),
             F.count_if(own < F.col("segment")).cast("int").alias("n_lent"),
         )
     )
@@ -106,20 +115,26 @@ def _windows(segments: DataFrame, budget: int, history_turns: int) -> DataFrame:
     def window(cut: Column, at: Column) -> Column:
         start, first = cut["start"], cut["first"]
         stop = F.coalesce(F.get(cuts, at + 1)["first"], F.size(turns))
-        retained = F.array_compact(F.array(turns[start]["system"]))
-        contents = F.concat(retained, F.slice(turns, start + 1, stop - start)["content"])
+        needs_system = turns[start]["needs_system"]
+        system_at = turns[start]["n_systems"] - turns[0]["n_systems"]
         return F.struct(
             turns[first]["position"].alias("first_turn"),
-            (F.size(retained) + first - start).alias("n_context"),
+            (needs_system.cast("int") + first - start).alias("n_context"),
             cost(start, stop).alias("n_tokens"),
-            contents.alias("contents"),
+            F.when(needs_system, system_at.cast("int")).alias("system_at"),
+            F.slice(turns, start + 1, stop - start)["content"].alias("contents"),
         )
 
     no_cuts = F.array().cast("array<struct<start:int,first:int>>")
+    own_systems = F.filter(turns["content"], lambda turn: turn["role"] == "system")
+    systems = F.array_prepend(own_systems, F.col("inherited"))
+    retained = F.array_compact(F.array(F.get("systems", "system_at")))
     return (
         segments.withColumn("before", F.array_prepend(running_totals(turns["tokens"]), 0))
         .withColumn("cuts", F.aggregate(counting(F.col("n_lent"), F.size(turns)), no_cuts, place))
-        .select("conv_id", F.inline(F.transform(cuts, window)))
+        .withColumn("systems", systems)
+        .select("conv_id", "systems", F.inline(F.transform(cuts, window)))
+        .withColumn("contents", F.concat(retained, "contents"))
     )
 
 

@@ -1,10 +1,12 @@
 """Budgeted chat windows against a step-by-step layout. Every conversation here is made up."""
 
 from random import Random
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
-from lotpulse.llm import chat_template
+from lotpulse.llm import chat_template, chat_windows
 from lotpulse.llm.chat_windows import format_conversations
 from lotpulse.llm.corpus import SCHEMAS, read_table
 from tests.building import table
@@ -78,6 +80,16 @@ def test_a_very_long_turn_is_flagged_but_not_cut(spark):
     assert [window[1:3] for window in read_back(windows)][1] == (turns[:1], turns[2:3])
 
 
+@pytest.mark.parametrize("history", [0, 3])
+def test_a_long_system_turn_is_in_every_window_but_once_in_a_segment(spark, history):
+    turns = [("system", "rule " * 4000), *[("user", "Go"), ("assistant", "Gone")] * 40]
+    with patch.object(chat_windows, "_windows", wraps=chat_windows._windows) as cutting:
+        windows = format_conversations(turns_table(spark, [turns]), 50, history, segment_turns=32)
+    assert [window[1] for window in read_back(windows)] == [[], *[turns[:1]] * 80]
+    segments = cutting.call_args.args[0]
+    assert segments.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] < 30_000
+
+
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a")]
     rows += [(None, 0, None, None), *[(None, 2, "assistant", None)] * 2]
