@@ -17,6 +17,7 @@ from lotpulse.llm.columns import counting
 from lotpulse.llm.set_relations import similar_sets
 from lotpulse.plans.lookups import join_lookup
 from lotpulse.plans.reuse import checkpointed
+from lotpulse.session import shuffle_partitions
 
 # The most tokens in a block, and the fewest sets to which it is cut just to even out the tasks.
 TOKENS_PER_BLOCK = 1_000_000
@@ -25,7 +26,8 @@ MIN_SETS_PER_BLOCK = 128
 
 def with_block_counts(members: DataFrame, sets_per_block: int) -> DataFrame:
     """Add to members (`set_id`, `anchor`, `n_tokens`) their anchor's `n_members` and `n_blocks`."""
-    block_sets = min(sets_per_block, max(members.count() / _tasks(members), MIN_SETS_PER_BLOCK))
+    even_share = members.count() / shuffle_partitions(members.sparkSession)
+    block_sets = min(sets_per_block, max(even_share, MIN_SETS_PER_BLOCK))
     needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_tokens") / TOKENS_PER_BLOCK))
     crowds = checkpointed(
         members.groupBy("anchor")
@@ -86,7 +88,7 @@ def join_cells(sets: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
     The parent is the least set that it reaches in the cell. `sets` has each `set_id` with its
     `size`, its `tokens`, and the number of `copies` that a link to it counts for.
     """
-    tasks, high = _tasks(sets), F.col("high_block")
+    tasks, high = shuffle_partitions(sets.sparkSession), F.col("high_block")
     cell_number = F.shiftright(high * (high + 1), 1) + F.col("low_block")
     places = meetings.groupBy("set_id", "component").agg(
         F.collect_list(F.struct("anchor", "block", "partners")).alias("places")
@@ -150,7 +152,3 @@ def _meetings(members: DataFrame, block: Column, partners: Column, component: st
 
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("set_id"), n_blocks)
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotpulse.llm.arrays import Ragged
 from lotpulse.plans.ranks import top_per_group
+from lotpulse.session import shuffle_partitions
 
 # Bounds are kept for blocks of postings. The first is short, to get a threshold cheaply.
 FIRST_BLOCK = 512
@@ -64,7 +65,7 @@ def top_k_search(
         raise ValueError("k must be positive")
     n_shards = math.ceil(vectors.count() / shard_rows) or 1
     n_queries = queries.count()
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(vectors.sparkSession)
     # Every block costs a copy of the vectors: use no more than memory and idle cores call for.
     to_fill_cores = min(math.ceil(partitions / n_shards), n_queries // query_block_rows)
     n_blocks = max(1, to_fill_cores, math.ceil(n_queries / shard_rows))

@@ -30,6 +30,7 @@ from lotpulse.llm.corpus import one_text_per_id
 from lotpulse.llm.perfect_hash import PerfectHash
 from lotpulse.llm.vocabulary import Vocabulary
 from lotpulse.plans.reuse import checkpointed
+from lotpulse.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -66,7 +67,7 @@ def write_token_store(
     id_type = "<u2" if max(vocabulary.encoder().size - 1, end_id) < 2**16 else "<u4"
     placed = checkpointed(
         one_text_per_id(documents)
-        .repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+        .repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
         .sortWithinPartitions("doc_id")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(
@@ -125,7 +126,7 @@ class TokenStore:
         `start` counts the ids of all documents before it. `ids` is binary, always with four
         little-endian bytes for each. Each index file and each shard is read by one task, in order.
         """
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(keys.sparkSession)
         return (
             keys.select(F.col("doc_id").cast("bigint"))
             .dropna()
