@@ -17,10 +17,6 @@ from lotpulse.llm.terms import find_terms
 
 Batches = Iterator[pa.RecordBatch]
 
-# The terms that are densest in positive texts are candidates; the most telling ones are features.
-MAX_CANDIDATES = 20_000
-MAX_TERMS = 1024
-
 # A term is telling if two positive texts have it, and positives hold this share of its density.
 MIN_PRECISION = 0.7
 
@@ -70,19 +66,19 @@ class TermClassifier:
         return pa.array(logistic(margins))
 
 
-def collect_examples(sample: DataFrame) -> Examples:
-    """A bounded sample (`text`, `target`), reduced to its most telling terms, strongest first.
+def collect_examples(sample: DataFrame, lexicon: Sequence[str] = ()) -> Examples:
+    """A bounded sample (`text`, `target`), reduced to the `lexicon` and all its telling terms.
 
-    Spark counts and ranks the terms, and the texts stay with it. Of terms that occur exactly alike,
-    such as a word and its beginning, only the longest is kept.
+    Spark counts the terms, and the texts stay with it. Telling terms come strongest first. Of those
+    that occur exactly alike, such as a word and its beginning, only the longest is kept.
     """
     positive, total = F.col("positive"), F.col("total")
     in_positives = _term_totals(sample.where(F.col("target") >= 0.5), None)
-    candidates = _top_terms(in_positives.where(F.col("texts") > 1), positive, MAX_CANDIDATES)
+    candidates = strings(in_positives.where(F.col("texts") > 1).select("term").toArrow()["term"])
     telling = _term_totals(sample, candidates).where(positive >= MIN_PRECISION * total)
-    terms = _top_terms(telling, positive * positive / total, MAX_TERMS)
+    terms = list(dict.fromkeys([*lexicon, *_ranked_terms(telling, positive * positive / total)]))
 
-    schema = "terms array<smallint>, densities array<float>, target double"
+    schema = "terms array<int>, densities array<float>, target double"
     rows = sample.mapInArrow(partial(_reduce, terms), schema).toArrow()
     found, densities = Ragged.of_arrow(rows["terms"]), Ragged.of_arrow(rows["densities"])
     texts = Ragged.grouped(found.values, found.rows, len(terms))
@@ -90,7 +86,7 @@ def collect_examples(sample: DataFrame) -> Examples:
     firsts = {}
     for term, columns in enumerate(zip(texts, densities)):
         firsts.setdefault(b"".join(column.tobytes() for column in columns), term)
-    kept = np.fromiter(firsts.values(), int)
+    kept = np.union1d(np.arange(len(set(lexicon))), np.fromiter(firsts.values(), int))
     targets = np.asarray(rows["target"])
     return Examples([terms[at] for at in kept], texts.take(kept), densities.take(kept), targets)
 
@@ -160,9 +156,10 @@ def _term_totals(sample: DataFrame, wanted: Sequence[str] | None) -> DataFrame:
     return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
 
-def _top_terms(totals: DataFrame, strength: Column, limit: int) -> list[str]:
-    best = totals.orderBy(F.round(strength, 6).desc(), F.length("term").desc(), "term").limit(limit)
-    return strings(best.select("term").toArrow()["term"])
+def _ranked_terms(totals: DataFrame, strength: Column) -> list[str]:
+    terms = totals.select("term", F.round(strength, 6), F.length("term"))
+    order = [("strength", "descending"), ("length", "descending"), ("term", "ascending")]
+    return strings(terms.toDF("term", "strength", "length").toArrow().sort_by(order)["term"])
 
 
 def _count(wanted: Sequence[str] | None, batches: Batches) -> Batches:
@@ -185,7 +182,7 @@ def _reduce(wanted: Sequence[str], batches: Batches) -> Batches:
         offsets = found.terms.offsets
         yield pa.record_batch(
             {
-                "terms": Ragged(found.terms.values.astype(np.int16), offsets).to_arrow(),
+                "terms": Ragged(found.terms.values.astype(np.int32), offsets).to_arrow(),
                 "densities": Ragged(found.densities.astype(np.float32), offsets).to_arrow(),
                 "target": batch["target"],
             }

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotpulse.llm.arrays import bounded_batches
+from lotpulse.llm.copies import originals, sketches
 from lotpulse.llm.corpus import one_text_per_id
 from lotpulse.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from lotpulse.llm.term_classifier import (
@@ -25,8 +26,8 @@ from lotpulse.llm.term_classifier import (
     covering_terms,
     fit_classifier,
 )
-from lotpulse.llm.voters import STANDARD_VOTERS, LexiconVoter, Voter, cast_votes
-from lotpulse.plans.reuse import cached
+from lotpulse.llm.voters import STANDARD_VOTERS, LexiconVoter, Voter, cast_votes, listed_terms
+from lotpulse.plans.reuse import cache_scope, cached
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -61,6 +62,9 @@ def fit_toxicity(
     jargon of the corpus. The label model covers all documents. Those lexicons are drawn from up to
     `max_sample` labelled documents, and the classifier is trained on up to `max_sample` of all.
 
+    Exact and near copies count once, before either sample is drawn, so a much-copied text teaches
+    no more than another. Copies that differ in their label or in their votes count apart.
+
     Null labels, labels without a document and rows without an id teach nothing. Rows with one id
     count once: as the least of their texts, and as toxic if any label says so. Null texts are
     empty. Other columns are ignored. Without documents, every text will score 0.1.
@@ -75,14 +79,16 @@ def fit_toxicity(
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    labelled = texts.select("doc_id").join(known, "doc_id")
-    voters = (*voters, *_mined_voters(_sample(texts, labelled, max_sample)))
-
-    voted = texts.mapInArrow(partial(_vote, voters), "doc_id bigint, ballot bigint")
-    with cached(voted) as ballots:
+    with cache_scope() as cache:
+        sketched = texts.mapInArrow(_sketch, "doc_id bigint, sketch array<bigint>")
+        sketched = cache(sketched.join(known, "doc_id", "left"))
+        labelled = originals(sketched.where(F.isnotnull("label")), "doc_id", "label")
+        voters = (*voters, *_mined_voters(_sample(texts, labelled, max_sample)))
+
+        voted = texts.mapInArrow(partial(_vote, voters), "doc_id bigint, ballot bigint")
+        ballots = cache(originals(sketched.join(voted, "doc_id"), "doc_id", "ballot", "label"))
         tally = (
-            ballots.join(known, "doc_id", "left")
-            .groupBy("ballot", F.coalesce("label", F.lit(UNKNOWN)).alias("label"))
+            ballots.groupBy("ballot", F.coalesce("label", F.lit(UNKNOWN)).alias("label"))
             .count()
             .toArrow()
             .sort_by([("ballot", "ascending"), ("label", "ascending")])
@@ -90,8 +96,8 @@ def fit_toxicity(
         label_model = fit_label_model(*map(np.asarray, tally.columns), n_voters=len(voters))
         sample = _sample(texts, ballots, max_sample)
         taught = sample.mapInArrow(partial(_believe, label_model), "text string, target double")
-        with cached(taught):
-            return ToxicityModel(voters, label_model, fit_classifier(collect_examples(taught)))
+        examples = collect_examples(cache(taught), listed_terms(voters))
+    return ToxicityModel(voters, label_model, fit_classifier(examples))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -127,6 +133,11 @@ def _mined_voters(labelled: DataFrame) -> list[Voter]:
     ]
 
 
+def _sketch(batches: Batches) -> Batches:
+    for batch in bounded_batches(batches):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "sketch": sketches(batch["text"])})
+
+
 def _vote(voters: Sequence[Voter], batches: Batches) -> Batches:
     for batch in bounded_batches(batches):
         ballots = cast_votes(batch["text"], voters)

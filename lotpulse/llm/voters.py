@@ -54,11 +54,16 @@ STANDARD_VOTERS: tuple[Voter, ...] = (
 )
 
 
+def listed_terms(voters: Sequence[Voter]) -> list[str]:
+    """The terms of all the voters' lexicons, each once."""
+    lexicons = [voter.terms for voter in voters if isinstance(voter, LexiconVoter)]
+    return sorted(set().union(*lexicons))
+
+
 def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     """Each text's ballot: an integer whose bit i is set if voter i calls it toxic."""
     texts = texts.fill_null("")
-    lexicons = [voter.terms for voter in voters if isinstance(voter, LexiconVoter)]
-    known = sorted(set().union(*lexicons))
+    known = listed_terms(voters)
     found = find_terms(texts, known)
     ballots = np.zeros(len(texts), np.int64)
     for bit, voter in enumerate(voters):

@@ -4,6 +4,7 @@ The abusive texts here are made up for the tests.
 """
 
 import zlib
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 
 from lotpulse.llm import queries
 from lotpulse.llm.label_model import UNKNOWN, fit_label_model
+from lotpulse.llm.term_classifier import collect_examples
 from lotpulse.llm.terms import find_terms
 from lotpulse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from lotpulse.llm.voters import STANDARD_VOTERS, cast_votes
@@ -102,6 +104,43 @@ def test_odd_and_repeated_rows_are_scored_by_their_text_alone(spark, anchored):
     assert_rows(kept, [(*row, "clutter") for row in enumerate(ODD_TEXTS)] * 2)
 
 
+def rare_words(random, count):
+    return ["".join(random.choices("bcdfghjkpqwxyz", k=9)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("n_changes", [0, 10])
+def test_a_flood_of_one_toxic_text_hides_no_other_abuse(spark, n_changes):
+    random = Random(23)
+    ordinary = rare_words(random, 500)
+    long = [*ordinary * 3, *["idiot", "moron"] * 15]
+
+    def copy():
+        changed = set(random.sample(range(len(long)), n_changes))
+        return " ".join(prose(random, 1) if at in changed else word for at, word in enumerate(long))
+
+    def abusive(n):
+        return prose(random, 80) + f" {['vrax', 'zorg', 'gluk', 'pfuj'][n % 4]}" * 3
+
+    toxic = [*(copy() for _ in range(200)), *map(abusive, range(40))]
+    texts = [*toxic, *(prose(random, 80) for _ in range(360))]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), labels_table(spark, labels))
+    assert sum(score >= 0.5 for score in scores(model, *map(abusive, range(40)))) == 40
+    assert scores(model, copy())[0] >= 0.5
+    assert max(scores(model, *(f"{prose(random, 80)} {word}" for word in ordinary))) < 0.1
+
+
+def test_every_telling_term_reaches_the_fit_however_many_there_are(spark):
+    words = rare_words(Random(24), 35_000)
+    texts = [[] for _ in range(270)]
+    for word, pair in zip(words, combinations(texts, 2)):
+        for text in pair:
+            text.append(word)
+    rows = [*((" ".join(text), 1.0) for text in texts), ("harmless", 0.0)]
+    examples = collect_examples(table(spark, "text string, target double", rows))
+    assert {f"{word}*" for word in words} <= set(examples.terms)
+
+
 def test_an_empty_corpus_gives_a_model_that_accuses_nobody(spark):
     model = fit_toxicity(documents(spark, []), labels_table(spark, [(1, 1)]))
     assert scores(model, "idiot", None) == pytest.approx([0.1, 0.1])
