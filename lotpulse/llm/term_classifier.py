@@ -20,6 +20,10 @@ Batches = Iterator[pa.RecordBatch]
 # A term is telling if two positive texts have it, and positives hold this share of its density.
 MIN_PRECISION = 0.7
 
+# The negative texts together weigh at most this many times the positive ones. However rare
+# positives are, a term is then chosen and weighted by its mean density in each class.
+MAX_IMBALANCE = 8
+
 # What a term must add to a lexicon, in texts: more than any single one could give it.
 MIN_GAIN = 1.5
 
@@ -72,9 +76,11 @@ def collect_examples(sample: DataFrame, lexicon: Sequence[str] = ()) -> Examples
     Spark counts the terms, and the texts stay with it. Telling terms come strongest first. Of those
     that occur exactly alike, such as a word and its beginning, only the longest is kept.
     """
-    positive, total = F.col("positive"), F.col("total")
     in_positives = _term_totals(sample.where(F.col("target") >= 0.5), None)
     candidates = strings(in_positives.where(F.col("texts") > 1).select("term").toArrow()["term"])
+    balance = _balance(np.asarray(sample.select("target").toArrow()["target"]))
+    positive = F.col("positive")
+    total = positive + balance * (F.col("total") - positive)
     telling = _term_totals(sample, candidates).where(positive >= MIN_PRECISION * total)
     terms = list(dict.fromkeys([*lexicon, *_ranked_terms(telling, positive * positive / total)]))
 
@@ -98,7 +104,8 @@ def covering_terms(examples: Examples) -> list[str]:
     positives share by chance, or by being copies of each other.
     """
     terms, texts, densities = examples.texts.rows, examples.texts.values, examples.densities.values
-    costs = np.bincount(terms, (1 - examples.targets[texts]) * densities).astype(float)
+    in_others = np.bincount(terms, (1 - examples.targets[texts]) * densities)
+    costs = _balance(examples.targets) * in_others
     unexplained, chosen = np.ones(len(examples.targets)), []
     while True:
         explained = examples.targets[texts] * np.clip(unexplained[texts], 0, densities)
@@ -121,14 +128,15 @@ def fit_classifier(examples: Examples) -> TermClassifier:
     densities = examples.densities.values
     values = Ragged(np.concatenate([np.ones(len(densities)), densities]), texts.offsets)
     weights, features = np.zeros(len(texts)), texts.rows
-    intercept = np.log((targets.sum() + 0.1) / ((1 - targets).sum() + 0.9))
+    masses = targets + _balance(targets) * (1 - targets)
+    intercept = np.log((targets.sum() + 0.1) / ((masses - targets).sum() + 0.9))
     margins = np.full(len(targets), intercept)
 
     def step(rows: np.ndarray | slice, x: np.ndarray | float, slope: float, bend: float) -> float:
         """A Newton step, shortened enough never to raise the loss."""
         chances = logistic(margins[rows])
-        slope += np.sum(x * (chances - targets[rows]))
-        bend += np.sum(x * x * chances * (1 - chances))
+        slope += np.sum(x * (masses[rows] * chances - targets[rows]))
+        bend += np.sum(x * x * masses[rows] * chances * (1 - chances))
         return -np.sign(slope) * np.log1p(abs(slope) / bend)
 
     largest_step = np.inf
@@ -137,7 +145,7 @@ def fit_classifier(examples: Examples) -> TermClassifier:
         chance = logistic(intercept)
         change = step(slice(None), 1.0, chance - 0.1, chance * (1 - chance))
         intercept, margins, largest_step = intercept + change, margins + change, abs(change)
-        errors = (targets - logistic(margins))[texts.values]
+        errors = (targets - masses * logistic(margins))[texts.values]
         pulls = np.bincount(features, errors * values.values, len(weights))
         for at in np.flatnonzero((weights > 0) | (pulls > _L1_PENALTY)):
             slope = _L1_PENALTY + _L2_PENALTY * weights[at]
@@ -149,6 +157,11 @@ def fit_classifier(examples: Examples) -> TermClassifier:
     return TermClassifier({term: pair for term, pair in pairs if any(pair)}, float(intercept))
 
 
+def _balance(targets: np.ndarray) -> float:
+    """The weight of a negative text, up to 1, that keeps the classes within `MAX_IMBALANCE`."""
+    return float(min(MAX_IMBALANCE * targets.sum() / max((1 - targets).sum(), 1), 1))
+
+
 def _term_totals(sample: DataFrame, wanted: Sequence[str] | None) -> DataFrame:
     """For each `term`: its `texts`, its `total` density, and the `positive` part of that."""
     schema = "term string, texts bigint, total double, positive double"

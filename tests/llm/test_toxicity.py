@@ -141,6 +141,27 @@ def test_every_telling_term_reaches_the_fit_however_many_there_are(spark):
     assert {f"{word}*" for word in words} <= set(examples.terms)
 
 
+def test_abuse_is_found_in_every_language_when_one_text_in_a_hundred_is_toxic(spark):
+    random = Random(25)
+    stems = {"de": "vrax", "fr": "zorg", "es": "gluk"}
+
+    def text(stem, n_uses):
+        return " ".join([prose(random, 80), *(stem + end for end in rare_words(random, n_uses))])
+
+    toxic = [text(stem, 4) for stem in stems.values() for _ in range(12)]
+    innocent = [text(stem, 1) for stem in stems.values() for _ in range(40)]
+    texts = [*toxic, *innocent, *(prose(random, 80) for _ in range(3444))]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), labels_table(spark, labels))
+
+    def n_flagged(stem, n_uses):
+        fresh = [text(stem, n_uses) for _ in range(20)]
+        return sum(score >= 0.5 for score in scores(model, *fresh))
+
+    assert {lang: n_flagged(stem, 4) for lang, stem in stems.items()} == dict.fromkeys(stems, 20)
+    assert not any(n_flagged(stem, n_uses) for stem in stems.values() for n_uses in (0, 1))
+
+
 def test_an_empty_corpus_gives_a_model_that_accuses_nobody(spark):
     model = fit_toxicity(documents(spark, []), labels_table(spark, [(1, 1)]))
     assert scores(model, "idiot", None) == pytest.approx([0.1, 0.1])
