@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotpulse.llm.arrays import Ragged, bounded_batches, runs, strings
+from lotpulse.llm.copies import originals, sketches
 from lotpulse.llm.vocabulary import Vocabulary
 from lotpulse.llm.word_counts import COUNTS, word_counts
 from lotpulse.plans.lookups import join_lookup
@@ -89,12 +90,15 @@ def fertility_verdicts(
     too few to say what is usual, nothing is held against it. The quartiles behind the bands are
     exact to three decimals, and come from counts that every task sums up first.
 
-    Null and empty texts are `base_failed`. Null is a language like any other. Repeated rows each
-    count and get their verdict. Other columns are ignored.
+    Every row gets its verdict, but a text and its exact or near copies count once in their group,
+    so junk doesn't become usual by being copied.
+
+    Null and empty texts are `base_failed`. Null is a language like any other. Other columns are
+    ignored.
     """
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-    measured = checkpointed(fertility_measures(documents, tokenizer_paths))
+    measured = checkpointed(_sketched_measures(documents, tokenizer_paths))
     checks = {
         f"{name}_{measure}": tolerance
         for name in tokenizer_paths
@@ -113,7 +117,7 @@ def fertility_verdicts(
         base_failed.alias("base_failed"),
         (reasons == "").alias("kept"),
         reasons.alias("reasons"),
-        *measured.drop("doc_id", *COUNTS).columns,
+        *measured.drop("doc_id", "sketch", *COUNTS).columns,
     )
 
 
@@ -126,12 +130,17 @@ def fertility_measures(documents: DataFrame, tokenizer_paths: Mapping[str, str])
     * `<name>_fallback_share`: the share of tokens that are raw bytes;
     * `<name>_token_entropy`: the tokens' entropy, as a share of that of tokens that all differ.
     """
+    return _sketched_measures(documents, tokenizer_paths).drop("sketch")
+
+
+def _sketched_measures(documents: DataFrame, tokenizer_paths: Mapping[str, str]) -> DataFrame:
     spark = documents.sparkSession
     vocabularies = {name: Vocabulary(spark, path) for name, path in tokenizer_paths.items()}
     columns = [
         "doc_id bigint, lang string, script string",
         *(f"{count} bigint" for count in COUNTS),
         *(f"{name}_{measure} double" for name in vocabularies for measure in TOLERANCES),
+        "sketch array<bigint>",
     ]
     rows = documents.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text")
     return rows.mapInArrow(partial(_measure, vocabularies), ", ".join(columns))
@@ -140,8 +149,12 @@ def fertility_measures(documents: DataFrame, tokenizer_paths: Mapping[str, str])
 def _usual_quartiles(measured: DataFrame, columns: list[str], min_group: int) -> DataFrame:
     """For each `group` of script and language: the `usual` quartiles of every column, or null."""
     quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in columns]
+    # Ids may be null or repeated, so a row is known by its content.
+    keyed = measured.withColumn("key", F.xxhash64("sketch", "script", "lang", *columns))
+    distinct = keyed.select("key", "script", "lang", *columns).distinct()
+    counted = distinct.join(originals(keyed, "key", "script", "lang"), "key", "left_semi")
     levels = checkpointed(
-        measured.groupingSets([["script", "lang"], ["script"]], "script", "lang").agg(
+        counted.groupingSets([["script", "lang"], ["script"]], "script", "lang").agg(
             F.when(F.count("*") >= min_group, F.struct(*quartiles)).alias("own"),
             (F.grouping("lang") == 1).alias("is_whole_script"),
         )
@@ -170,7 +183,7 @@ def _measure(
             columns[f"{name}_chars_per_token"] = _ratio(counts["word_chars"], ids.lengths)
             columns[f"{name}_fallback_share"] = _ratio(n_fallbacks, ids.lengths)
             columns[f"{name}_token_entropy"] = _token_entropy(ids, encoder.size)
-        yield pa.record_batch(columns)
+        yield pa.record_batch(columns | {"sketch": sketches(batch["text"])})
 
 
 def _token_entropy(ids: Ragged, vocabulary_size: int) -> pa.Array:

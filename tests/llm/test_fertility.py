@@ -86,6 +86,28 @@ def test_each_text_is_held_to_its_language_or_else_its_script(spark, piece_model
     assert all(measure in reasons[at] for at, (measure, _) in enumerate(junk, len(rows)))
 
 
+@pytest.mark.parametrize("n_changes", [0, 4])
+def test_junk_is_rejected_although_its_copies_are_a_third_of_the_rows(
+    spark, piece_model, n_changes
+):
+    random = Random(14)
+
+    # The junk is made up for the test.
+    def noise():
+        return [random.randbytes(5).hex() for _ in range(200)]
+
+    def copy(words):
+        changed, others = random.sample(range(len(words)), n_changes), noise()
+        return " ".join(others[at] if at in changed else word for at, word in enumerate(words))
+
+    good = [prose(random, 200) for _ in range(120)]
+    junk = [*map(copy, [noise()] * 60), " ".join(noise())]
+    verdicts = fertility_verdicts(documents(spark, [*good, *junk]), {"piece": piece_model})
+    kept = dict(tuples(verdicts.select("doc_id", "kept")))
+    assert sum(kept[at] for at, _ in enumerate(junk, len(good))) == 0
+    assert all(kept[at] for at in range(len(good)))
+
+
 def test_an_empty_table_stays_empty(spark, piece_model):
     assert_rows(fertility_verdicts(documents(spark, []), {"piece": piece_model}), [])
 
