@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,13 +59,15 @@ class Tolerance:
     least_share: float = 0.0
     least_distance: float = 0.0
 
-    def rejects(self, value: Column, quartiles: Column) -> Column:
-        """Whether the value is outside the band. The quartiles of a normal lie 1.349 apart."""
+    def rejects(self, value: Column, quartiles: Column, fixed: Column) -> Column:
+        """Whether the value is outside the band, or outside the `fixed` one without quartiles."""
+        # The quartiles of a normal lie 1.349 apart.
         median, deviation = quartiles[1], (quartiles[2] - quartiles[0]) / 1.349
         reach = F.greatest(
             self.deviations * deviation, self.least_share * median, F.lit(self.least_distance)
         )
-        is_low, is_high = value < median - reach, value > median + reach
+        is_low = value < F.coalesce(median - reach, fixed[0])
+        is_high = value > F.coalesce(median + reach, fixed[1])
         return (is_low & self.is_low_bad) | (is_high & self.is_high_bad)
 
 
@@ -75,6 +77,20 @@ TOLERANCES = {
     "token_entropy": Tolerance(is_low_bad=True, is_high_bad=False, least_distance=0.05),
 }
 
+# Where texts are too few for quartiles: bands that hold prose under general vocabularies of some
+# tens of thousands of tokens. Those may spell a script that isn't listed entirely in raw bytes.
+WIDEST_BANDS = {"chars_per_token": (0.2, 7), "fallback_share": (0, 1), "token_entropy": (0.4, 1)}
+_BY_WORDS = {"chars_per_token": (1.4, 7), "fallback_share": (0, 0.35), "token_entropy": (0.7, 1)}
+_BY_LETTERS = {"chars_per_token": (0.6, 7), "fallback_share": (0, 0.75), "token_entropy": (0.55, 1)}
+_BY_SYLLABLES = {"chars_per_token": (0.3, 4), "fallback_share": (0, 1), "token_entropy": (0.65, 1)}
+SCRIPT_BANDS = {
+    ("Latin",): _BY_WORDS,
+    ("Cyrillic", "Arabic", "Devanagari", "Tamil", "Thai"): _BY_LETTERS,
+    ("Han", "Kana", "Hangul"): _BY_SYLLABLES,
+}
+# Its accents break Vietnamese into letters, unlike the rest of its script.
+LANGUAGE_BANDS = {("vi",): _BY_LETTERS}
+
 
 def fertility_verdicts(
     documents: DataFrame,
@@ -87,7 +103,7 @@ def fertility_verdicts(
     A text is `base_failed` with under 50 words, or over half of them in repeated phrases. Any other
     is kept unless a measure leaves the band around its group's median. The group is all such texts
     of its language and script; if those are under `min_group`, all of its script. If even those are
-    too few to say what is usual, nothing is held against it. The quartiles behind the bands are
+    too few to say what is usual, its script's fixed bands apply. The quartiles behind the bands are
     exact to three decimals, and come from counts that every task sums up first.
 
     Every row gets its verdict, but a text and its exact or near copies count once in their group,
@@ -100,14 +116,14 @@ def fertility_verdicts(
     base_failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
     measured = checkpointed(_sketched_measures(documents, tokenizer_paths))
     checks = {
-        f"{name}_{measure}": tolerance
+        f"{name}_{measure}": partial(tolerance.rejects, fixed=_fixed_band(measure))
         for name in tokenizer_paths
         for measure, tolerance in tolerances.items()
     }
     usual = _usual_quartiles(measured.where(~base_failed), list(checks), min_group)
     outside = [
-        F.when(tolerance.rejects(F.col(column), F.col("usual")[column]), column)
-        for column, tolerance in checks.items()
+        F.when(rejects(F.col(column), F.col("usual")[column]), column)
+        for column, rejects in checks.items()
     ]
     reasons = F.when(base_failed, "base").otherwise(F.concat_ws(",", *outside))
     grouped = measured.withColumn("group", F.struct("script", "lang"))
@@ -169,6 +185,19 @@ def _usual_quartiles(measured: DataFrame, columns: list[str], min_group: int) ->
     )
 
 
+def _fixed_band(measure: str) -> Column:
+    """The least and the most that a measure may be, by the row's `lang` or else its `script`."""
+
+    def limits(bands: Mapping[str, tuple[float, float]]) -> Column:
+        return F.lit([float(limit) for limit in bands[measure]])
+
+    band = limits(WIDEST_BANDS)
+    for column, table in (("script", SCRIPT_BANDS), ("lang", LANGUAGE_BANDS)):
+        for names, bands in table.items():
+            band = F.when(F.col(column).isin(*names), limits(bands)).otherwise(band)
+    return band
+
+
 def _measure(
     vocabularies: Mapping[str, Vocabulary], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -199,12 +228,18 @@ def _token_entropy(ids: Ragged, vocabulary_size: int) -> pa.Array:
     return pa.array(1 - lost / np.maximum(most, 1), mask=ids.lengths == 0)
 
 
-def _main_scripts(texts: pa.Array) -> pa.Array:
-    names = [OTHER_SCRIPT, *SCRIPTS]
-    script_of = np.zeros(0x110000, np.uint8)
-    for number, blocks in enumerate(SCRIPTS.values(), start=1):
+@cache
+def _script_numbers() -> np.ndarray:
+    """For each code point: its script's number from 2, else 1 for a letter and 0 for the rest."""
+    script_of = np.char.isalpha(np.arange(0x110000, dtype="<u4").view("<U1")).astype(np.uint8)
+    for number, blocks in enumerate(SCRIPTS.values(), start=2):
         for first, last in blocks:
             script_of[first : last + 1] = number
+    return script_of
+
+
+def _main_scripts(texts: pa.Array) -> pa.Array:
+    names, script_of = [OTHER_SCRIPT, OTHER_SCRIPT, *SCRIPTS], _script_numbers()
 
     def main_script(text: str) -> str:
         letters = np.bincount(script_of[np.frombuffer(text.encode("utf-32-le"), "<u4")], None, 1)

@@ -108,6 +108,23 @@ def test_junk_is_rejected_although_its_copies_are_a_third_of_the_rows(
     assert all(kept[at] for at in range(len(good)))
 
 
+def test_texts_too_few_for_quartiles_are_held_to_their_scripts_fixed_bands(spark, piece_model):
+    random = Random(15)
+    telugu = str.maketrans("aneiortlms", "అనఎఇఒరతలమస")
+    good = [prose(random, 200), prose(random, 200).translate(CYRILLIC)]
+    good += [f"{prose(random, 200).translate(telugu)} Linux"]
+    # The junk is made up for the test.
+    junk = {
+        "chars_per_token": " ".join(random.randbytes(5).hex() for _ in range(200)),
+        "fallback_share": good[0].replace(" ", "𝒳 "),
+        "token_entropy": " ".join(f"{'ъ' * 30}{word}" for word in good[1].split()),
+    }
+    verdicts = fertility_verdicts(documents(spark, [*good, *junk.values()]), {"piece": piece_model})
+    reasons = dict(tuples(verdicts.where("NOT kept").select("doc_id", "reasons")))
+    assert sorted(reasons) == [3, 4, 5]
+    assert all(measure in reasons[at] for at, measure in enumerate(junk, len(good)))
+
+
 def test_an_empty_table_stays_empty(spark, piece_model):
     assert_rows(fertility_verdicts(documents(spark, []), {"piece": piece_model}), [])
 
