@@ -12,13 +12,13 @@ from lotpulse.functions.values import is_finite, present, zero_if_below
 from lotpulse.operators.catalog import readings_in_range
 from lotpulse.operators.readings import once_each
 from lotpulse.operators.sensor_faults import OUTLIER_DEVIATIONS
-from lotpulse.plans.lookups import join_lookup
-from lotpulse.plans.ordered import min_slice_rows, ordered_groups
+from lotpulse.plans.ordered import distinct_in_parts, min_slice_rows, ordered_groups
 from lotpulse.plans.ranks import ranked_median
 from lotpulse.plans.reuse import cached, checkpointed
 from lotpulse.schemas import SERIES
 
 _PEERS = ["parking_lot", "sensor_type"]
+_BLOCK = [*SERIES, "part"]
 _NEGLIGIBLE_OFFSET = 1e-6
 
 
@@ -30,8 +30,9 @@ def clipped_baselines(
     A pass discards, for good, all values further than `deviations` from the current mean. The
     column `rounds` counts the passes that discarded something.
 
-    The kept values are always those from `least` to `greatest`, so no pass rewrites or gathers
-    them. Only the statistics of the series that still have outliers travel.
+    The values are shuffled once, into blocks, of which a large series has many. The kept ones are
+    always those from `least` to `greatest`, so no pass rewrites or moves a block. Only the
+    statistics of the series that still have outliers travel, however many series those are.
     """
     statistics = [
         F.count("*").alias("kept_count"),
@@ -49,18 +50,21 @@ def clipped_baselines(
     has_outliers = is_outlier("least") | is_outlier("greatest")
     is_kept = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
     usable = readings.where(present(*SERIES) & is_finite())
-    with cached(once_each(usable, *SERIES, "value")) as values:
+    points = distinct_in_parts(usable.select("reading_id", *SERIES, "value"), SERIES, "reading_id")
+    with cached(points.groupBy(*_BLOCK).agg(F.collect_list("value").alias("values"))) as blocks:
         summary = checkpointed(
-            values.groupBy(*SERIES).agg(
-                F.count("*").alias("reading_count"), F.lit(0).alias("rounds"), *statistics
-            )
+            blocks.withColumn("value", F.explode("values"))
+            .groupBy(*SERIES)
+            .agg(F.count("*").alias("reading_count"), F.lit(0).alias("rounds"), *statistics)
         )
         for _ in range(max_passes):
             unsettled = summary.where(has_outliers)
             if unsettled.isEmpty():
                 break
+            bounds = blocks.select(*_BLOCK).join(unsettled, list(SERIES))
             clipped = (
-                join_lookup(values, unsettled, SERIES, "reading_id")
+                blocks.join(bounds.hint("shuffle_hash"), _BLOCK)
+                .withColumn("value", F.explode("values"))
                 .where(is_kept)
                 .groupBy(*SERIES, "reading_count")
                 .agg((F.max("rounds") + 1).alias("rounds"), *statistics)

@@ -237,6 +237,23 @@ def ordered_groups(
     return OrderedGroups(sliced, tuple(keys), tuple(order), has_copies, in_large_group)
 
 
+def distinct_in_parts(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The distinct rows, partitioned by `keys` and a new column `part`. They are sampled now.
+
+    A group of ordinary size is one part, and a large one is dealt into many by `row_id`. So the
+    shuffle that drops the copies also brings together the rows that are summed up next.
+    """
+    large_groups = _large_groups(rows, keys, [row_id], reach=1)
+    if any(group.is_flooded for group in large_groups):
+        rows = rows.distinct()
+    tasks = shuffle_partitions(rows.sparkSession)
+    in_large_group = _group_hash(keys).isin(sorted({group.hash for group in large_groups}))
+    salt = F.pmod(F.xxhash64(row_id), F.lit(SLICES_PER_SHUFFLE_PARTITION * tasks))
+    # Spark would forget a partitioning by a constant, so `part` depends on the keys too.
+    part = F.hash(*keys, F.when(in_large_group, salt))
+    return rows.withColumn("part", part).repartition(tasks, *keys, "part").distinct()
+
+
 def min_slice_rows(rows: DataFrame) -> int:
     """The size up to which the session of `rows` always leaves a group to one task."""
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
