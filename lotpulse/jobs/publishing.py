@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotpulse.functions.values import is_finite, present
 from lotpulse.operators.catalog import sample_readings
 from lotpulse.operators.wire import decode_published, encode_readings
+from lotpulse.plans.repeats import without_copies
 from lotpulse.sources.topics import Topic
 
 
@@ -23,7 +24,7 @@ def publish_samples(samples: DataFrame, catalog: DataFrame, destination: Topic)
 def republish_readings(readings: DataFrame, destination: Topic) -> None:
     """Publish, once each, the archived readings that make valid messages, so as to replay them."""
     valid = readings.where(present("sensor_type", "event_time") & is_finite())
-    publish_readings(valid.dropDuplicates(["reading_id"]), destination)
+    publish_readings(without_copies(valid, "reading_id"), destination)
 
 
 def load_published(spark: SparkSession, topic: Topic) -> DataFrame:

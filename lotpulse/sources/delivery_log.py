@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotpulse.session import temporary_settings
 from lotpulse.sources.paths import ScratchFolder, StorePath
 
 _PARTITION, _INCOMING, _READY = "delivery", "_incoming", "_ready"
 
+# Without this, each task sorts all its rows by their sub-folder, although there is only one.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 class DeliveryLog:
     """Rows in named deliveries, each a sub-folder that appears whole and never changes.
@@ -39,7 +43,8 @@ class DeliveryLog:
             return
         draft = ScratchFolder(self._folder / _INCOMING, f"{name}.{uuid.uuid4().hex}")
         named = rows.select(*StructType.fromDDL(self._schema).names, F.lit(name).alias(_PARTITION))
-        named.write.save(str(draft), self._format, "append", _PARTITION, **options)
+        with temporary_settings(named.sparkSession, _UNSORTED_WRITE):
+            named.write.save(str(draft), self._format, "append", _PARTITION, **options)
         if (draft / folder_name).exists():
             (draft / _READY).make_folder()
             (draft / folder_name).rename(target)

@@ -36,7 +36,11 @@ class Topic:
 
     @classmethod
     def folder(cls, path: str, **options: str) -> Topic:
-        """A folder of UTF-8 text files with one message per line, for any number of producers."""
+        """A folder of UTF-8 text files with one message per line, for any number of producers.
+
+        Files are written with gzip, unless the option `compression` names another codec or `none`.
+        Readers take plain and compressed files alike.
+        """
         return _FolderTopic("text", {"path": path, **options})
 
     def write(self, messages: DataFrame, name: str | None = None) -> None:
@@ -60,7 +64,7 @@ class Topic:
 class _FolderTopic(Topic):
     def write(self, messages: DataFrame, name: str | None = None) -> None:
         log, options = self._open(messages.sparkSession)
-        options = {"maxRecordsPerFile": str(MAX_LINES_PER_FILE), **options}
+        options = {"maxRecordsPerFile": str(MAX_LINES_PER_FILE), "compression": "gzip", **options}
         log.add(messages, name or f"batch-{uuid.uuid4().hex}", **options)
 
     def read(self, spark: SparkSession) -> DataFrame:
