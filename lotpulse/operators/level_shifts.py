@@ -5,16 +5,18 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lotpulse.functions.times import DAY, HOUR, MINUTE, micros
 from lotpulse.functions.values import LOCATION_FIELDS, MAX_CLOCK_LAG, clock_within, present
 from lotpulse.operators import steps
 from lotpulse.operators.catalog import readings_in_range
-from lotpulse.operators.readings import once_each
+from lotpulse.plans.lookups import broadcast_if_small
+from lotpulse.plans.ordered import distinct_in_parts
 from lotpulse.plans.reuse import checkpointed
 from lotpulse.schemas import SECTION, SERIES
 from lotpulse.session import shuffle_partitions
@@ -25,11 +27,14 @@ cloudpickle.register_pickle_by_value(steps)
 _SENSOR = (*SERIES, *SECTION, "range_min", "span")
 
 # A sensor's peers are the others of its type on the floor, in the lot and across the fleet.
-_PEER_GROUPS = {"on_floor": SECTION[:2], "in_lot": SECTION[:1], "in_fleet": ()}
+_PEER_GROUPS = ("on_floor", "in_lot", "in_fleet")
 
 _SLOT_MINUTES = 10
 _DAY_MINUTES = DAY // MINUTE
 
+_FIGURES = dict.fromkeys(("level", "size", "strength"), pa.float64())
+_SHIFTS = pa.list_(pa.struct({"minute": pa.int64(), **_FIGURES}))
+
 
 def sensor_level_shifts(
     readings: DataFrame,
@@ -60,22 +65,25 @@ def sensor_level_shifts(
         watched = min(step.minute - minutes[0], minutes[-1] - step.minute)
         return watched >= hold_minutes / 3 and all(x.size / step.size > -0.5 for x in near)
 
-    def shifts_in(slots: np.ndarray) -> list[dict]:
-        minutes = np.concatenate([slot["minutes"] for slot in slots])
-        levels = np.concatenate([slot["levels"] for slot in slots])
-        middles = [(slot["slot"] + 0.5) * _SLOT_MINUTES - 0.5 for slot in slots]
-        courses = (np.cumsum([slot[group] for slot in slots]) for group in _PEER_GROUPS)
+    def shifts_in(day: pa.StructArray) -> list[dict]:
+        slots = day.take(np.argsort(day.field("slot").to_numpy()))
+        starts = slots.field("slot").to_numpy() * _SLOT_MINUTES
+        levels = slots.field("levels").flatten().to_numpy(zero_copy_only=False)
+        minutes = np.add.outer(starts, np.arange(_SLOT_MINUTES)).ravel()
+        minutes, levels = minutes[~np.isnan(levels)], levels[~np.isnan(levels)]
+        middles = starts + (_SLOT_MINUTES - 1) / 2
+        courses = (np.cumsum(slots.field(group).to_numpy()) for group in _PEER_GROUPS)
         peers = np.column_stack([np.interp(minutes, middles, course) for course in courses])
         found = steps.Course(minutes, levels, peers).steps(min_share_of_range, min_strength)
         return [vars(step) for step in found if is_lasting(step, found, minutes)]
 
-    @F.pandas_udf("array<struct<minute: bigint, level: double, size: double, strength: double>>")
-    def shifts_in_each(days: pd.Series) -> pd.Series:
-        return days.map(shifts_in)
+    @F.arrow_udf(from_arrow_type(_SHIFTS))
+    def shifts_in_each(days: pa.Array) -> pa.Array:
+        return pa.array([shifts_in(day.values) for day in days], _SHIFTS)
 
     margin, start = max(steps.FITS) + hold_minutes + _SLOT_MINUTES, F.col("slot") * _SLOT_MINUTES
     days = F.sequence(*(F.floor((start + side) / _DAY_MINUTES) for side in (-margin, margin)))
-    slots = F.sort_array(F.collect_list(F.struct("slot", "minutes", "levels", *_PEER_GROUPS)))
+    slots = F.collect_list(F.struct("slot", "levels", *_PEER_GROUPS))
     tasks = shuffle_partitions(readings.sparkSession)
     before = F.col("range_min") + F.col("level") * F.col("span")
     shift = F.col("size") * F.col("span")
@@ -100,38 +108,51 @@ def sensor_level_shifts(
 
 
 def _slots(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per sensor and slot: its `minutes`, their `levels`, and its `change` from the slot before."""
+    """Per sensor and slot: each minute's level or null, and the `change` from the slot before."""
     usable = readings.where(
         present("sensor_id", *LOCATION_FIELDS) & clock_within(lag=MAX_CLOCK_LAG)
     )
     span = (F.col("range_max") - F.col("range_min")).alias("span")
     minute = F.floor(F.unix_seconds("event_time") / MINUTE.total_seconds()).alias("minute")
-    columns = [*SERIES, *LOCATION_FIELDS, "range_min", span, minute, "value"]
+    points = readings_in_range(usable, catalog).select(
+        "reading_id", *SERIES, *LOCATION_FIELDS, "range_min", span, minute, "value"
+    )
+    level = (F.col("value") - F.col("range_min")) / F.col("span")
+    place = F.pmod("minute", F.lit(_SLOT_MINUTES))
+    means = [F.avg(F.when(place == each, level)) for each in range(_SLOT_MINUTES)]
+    known = sum(mean.isNotNull().cast("int") for mean in means)
+    lower, upper = (F.get("falling", F.shiftright(F.col("known") - side, 1)) for side in (0, 1))
     in_time = Window.partitionBy(*_SENSOR).orderBy("slot")
     follows_on = F.lag("slot").over(in_time) == F.col("slot") - 1
-    points = F.sort_array(F.collect_list(F.struct("minute", "level")))
     return (
-        once_each(readings_in_range(usable, catalog), *columns)
-        .groupBy(*_SENSOR, "minute")
-        .agg(F.avg((F.col("value") - F.col("range_min")) / F.col("span")).alias("level"))
+        distinct_in_parts(points, SERIES, "reading_id")
         .groupBy(*_SENSOR, F.floor(F.col("minute") / _SLOT_MINUTES).alias("slot"))
-        .agg(
-            points["minute"].alias("minutes"),
-            points["level"].alias("levels"),
-            F.median("level").alias("middle"),
-        )
+        .agg(F.array(*means).alias("levels"), known.alias("known"))
+        .withColumn("falling", F.sort_array("levels", asc=False))
+        .select(*_SENSOR, "slot", "levels", ((lower + upper) / 2).alias("middle"))
         .withColumn("change", F.when(follows_on, F.col("middle") - F.lag("middle").over(in_time)))
+        .drop("middle")
     )
 
 
 def _with_peer_changes(slots: DataFrame) -> DataFrame:
     """For each group of peers, add the mean change of the others in the slot; 0 without any."""
-    sums = F.sum("change").alias("sum"), F.count("change").alias("n")
-    others = F.col("n") - present("change").cast("int")
-    mean = F.zeroifnull(F.try_divide(F.col("sum") - F.zeroifnull("change"), others))
-    compared = slots
-    for group, place in _PEER_GROUPS.items():
-        keys = ["sensor_type", "slot", *place]
-        totals = slots.groupBy(*keys).agg(*sums)
-        compared = compared.join(totals, keys).withColumn(group, mean).drop("sum", "n")
-    return compared
+
+    def of_others(total: Column, count: Column) -> Column:
+        others = count - present("change").cast("int")
+        return F.zeroifnull(F.try_divide(total - F.zeroifnull("change"), others))
+
+    def within(*place: str) -> Column:
+        peers = Window.partitionBy(*keys, *place)
+        return of_others(F.sum("change").over(peers), F.count("change").over(peers))
+
+    keys = ["slot", "sensor_type"]
+    fleet = slots.groupBy(*keys).agg(F.sum("change").alias("sum"), F.count("change").alias("n"))
+    # A floor lies within its lot, so the lots' shuffle serves both.
+    return (
+        slots.withColumn("in_lot", within(*SECTION[:1]))
+        .withColumn("on_floor", within(*SECTION[:2]))
+        .join(broadcast_if_small(checkpointed(fleet)), keys)
+        .withColumn("in_fleet", of_others(F.col("sum"), F.col("n")))
+        .drop("sum", "n")
+    )

@@ -54,10 +54,11 @@ class Course:
             return []
         # The median absolute difference of two normal values is 0.954 of their deviation.
         noise = np.median(np.abs(np.diff(live.levels))) / 0.954 + _LEAST_NOISE
-        middles = pd.Series(live.levels).rolling(3, center=True).median().to_numpy()
+        middles = np.full(len(live.levels), np.nan)
+        middles[1:-1] = np.sort([live.levels[:-2], live.levels[1:-1], live.levels[2:]], axis=0)[1]
         clean = live._where(~(np.abs(live.levels - middles) >= _SPIKE * noise))
 
-        found = [s for at in clean._jumps(min_size) for s in clean._steps_at(at, noise, min_size)]
+        found = clean._steps_at(clean._jumps(min_size), noise, min_size)
         kept = []
         for step in sorted(found, key=lambda step: -step.strength):
             alike = (other for other in kept if other.size * step.size > 0)
@@ -77,48 +78,86 @@ class Course:
     def _jumps(self, min_size: float) -> np.ndarray:
         """The points that begin a jump which is worth a closer look."""
         rises = np.diff(self.levels, prepend=np.nan)
-        means = pd.Series(self.levels).rolling(3).mean()
-        lasting = (means.shift(-2) - means.shift(1)).to_numpy() * np.sign(rises)
+        means = pd.Series(self.levels).rolling(3).mean().to_numpy()
+        lasting = np.full(len(means), np.nan)
+        lasting[1:-2] = (means[3:] - means[:-3]) * np.sign(rises[1:-2])
         is_timed = np.diff(self.minutes, prepend=-np.inf) <= _MAX_GAP
         return np.flatnonzero(is_timed & (np.minimum(abs(rises), lasting) >= _AT_ONCE * min_size))
 
-    def _steps_at(self, at: int, noise: float, min_size: float) -> list[Step]:
-        """What each fit that holds up says about a step just before a point."""
-        fits = [fit for reach in FITS if (fit := self._fit(at, reach, noise))]
-        jump = self.levels[at] - self.levels[at - 1]
+    def _steps_at(self, points: np.ndarray, noise: float, min_size: float) -> list[Step]:
+        """What each fit that holds up says about a step just before each of the points."""
+        found, shortest = [], np.full(len(points), np.nan)
+        for reach in FITS:
+            if not len(points):
+                break
+            (level, size, variance, scatter), squares = self._fit(points, reach, noise)
+            shortest = np.where(np.isnan(shortest), size, shortest)
+            jump = self.levels[points] - self.levels[points - 1]
+            holds_up = (
+                (np.abs(size) >= min_size)
+                & (scatter <= _MAX_SCATTER * noise)
+                & (jump / size >= _AT_ONCE)
+                & (shortest / size >= _IN_SHORTEST)
+            )
+            for one in np.flatnonzero(holds_up):
+                at = points[one]
+                if (self._peer_changes(at) / size[one] < _IN_PEERS).all():
+                    close = self._close_scatter(at, reach, squares[one])
+                    strength = abs(size[one]) / (max(noise, close) * np.sqrt(variance[one]))
+                    found.append(Step(int(self.minutes[at]), level[one], size[one], strength))
+            # No longer fit can hold up where the shortest shows too little of the least step.
+            is_open = ~(shortest * np.sign(jump) < _IN_SHORTEST * min_size)
+            points, shortest = points[is_open], shortest[is_open]
+        return found
+
+    def _peer_changes(self, at: int) -> np.ndarray:
+        """How far each group of peers moves around the moment just before a point."""
         around = self.minutes[at - 1 : at + 1].mean() + np.array([-_MAX_GAP, _MAX_GAP]) / 2
-        shared = np.ravel([np.diff(np.interp(around, self.minutes, one)) for one in self.peers.T])
-        return [
-            step
-            for step, scatter in fits
-            if abs(step.size) >= min_size
-            and scatter <= _MAX_SCATTER * noise
-            and jump / step.size >= _AT_ONCE
-            and fits[0][0].size / step.size >= _IN_SHORTEST
-            and (shared / step.size < _IN_PEERS).all()
-        ]
-
-    def _fit(self, at: int, reach: int, noise: float) -> tuple[Step, float] | None:
-        """The step that best fits beside a curve and the peers' levels, and the scatter left."""
-        offsets = self.minutes - self.minutes[at - 1 : at + 1].mean()
-        is_inside = np.abs(offsets) <= reach
-        offsets, levels = offsets[is_inside], self.levels[is_inside]
-        if min((offsets < 0).sum(), (offsets > 0).sum()) < _MIN_POINTS_PER_SIDE:
-            return None
-        curve = np.vander(offsets / reach, FITS[reach] + 1, increasing=True)
-        terms = np.column_stack([offsets > 0, curve, self.peers[is_inside] - self.peers[at]])
-        penalty = np.diag([1e-9] * (1 + curve.shape[1]) + [_PEER_PENALTY] * self.peers.shape[1])
+        return np.ravel([np.diff(np.interp(around, self.minutes, one)) for one in self.peers.T])
+
+    def _close_scatter(self, at: int, reach: int, squares: np.ndarray) -> float:
+        """The scatter next to a step, from the squared errors of the points within its `reach`."""
+        distances = np.abs(self.minutes - self.minutes[at - 1 : at + 1].mean())
+        distances = distances[distances <= reach]
+        n_close = max(10, np.sum(distances < min(FITS) / 2))
+        return np.sqrt(np.mean(squares[np.argsort(distances)[:n_close]]))
+
+    def _fit(self, points: np.ndarray, reach: int, noise: float) -> tuple[np.ndarray, np.ndarray]:
+        """For all points at once, the step that best fits beside a curve and the peers' levels.
+
+        First come four rows: the level, the size, its variance per unit of noise and the scatter
+        left, all NaN where a side has too few points. Then comes a row of squared errors per fit.
+        """
+        centres = (self.minutes[points - 1] + self.minutes[points]) / 2
+        first = np.searchsorted(self.minutes, centres - reach)
+        end = np.searchsorted(self.minutes, centres + reach, side="right")
+        can_fit = np.minimum(points - first, end - points) >= _MIN_POINTS_PER_SIDE
+        places = np.arange((end - first).max())
+        fits, all_squares = np.full((4, len(points)), np.nan), np.zeros((len(points), len(places)))
+        if not can_fit.any():
+            return fits, all_squares
+        points, centres, first, end = (one[can_fit, None] for one in (points, centres, first, end))
+
+        # Windows are padded to one width with zeros, which add nothing to any sum.
+        is_inside, window = first + places < end, np.minimum(first + places, end - 1)
+        offsets, levels = self.minutes[window] - centres, self.levels[window] * is_inside
+        curve = np.polynomial.polynomial.polyvander(offsets / reach, FITS[reach])
+        terms = np.dstack([offsets > 0, curve, self.peers[window] - self.peers[points]])
+        terms[~is_inside] = 0
+        transposed = np.ascontiguousarray(terms.swapaxes(1, 2))
+        penalty = np.diag([1e-9] * (1 + curve.shape[2]) + [_PEER_PENALTY] * self.peers.shape[1])
 
         # A five-step M-estimator: each step takes more pull off the points far from the curve.
-        weights = np.ones(len(levels))
+        weights = np.ones(levels.shape)
         for _ in range(5):
-            covariance = np.linalg.inv((terms.T * weights) @ terms + penalty)
-            factors = covariance @ (terms.T * weights) @ levels
-            errors = levels - terms @ factors
-            weights = 1 / (1 + (errors / (3 * noise)) ** 4)
-
-        n_close = max(10, np.sum(np.abs(offsets) < min(FITS) / 2))
-        close_errors = errors[np.argsort(np.abs(offsets))[:n_close]]
-        error = max(noise, np.sqrt(np.mean(close_errors**2))) * np.sqrt(covariance[0, 0])
-        step = Step(int(self.minutes[at]), factors[1], factors[0], abs(factors[0]) / error)
-        return step, np.sqrt(errors @ errors / (len(errors) - curve.shape[1] - 2))
+            weighted = transposed * weights[:, None]
+            normal = weighted @ terms + penalty
+            factors = np.linalg.solve(normal, weighted @ levels[..., None])
+            squares = np.square(levels - (terms @ factors)[..., 0])
+            weights = 1 / (1 + np.square(squares / (3 * noise) ** 2))
+
+        scatter = np.sqrt(squares.sum(axis=1) / (is_inside.sum(axis=1) - curve.shape[2] - 2))
+        size, level = factors[:, 0, 0], factors[:, 1, 0]
+        fits[:, can_fit] = level, size, np.linalg.inv(normal)[:, 0, 0], scatter
+        all_squares[can_fit] = squares
+        return fits, all_squares
