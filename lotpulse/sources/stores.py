expire_raw_readings: write raw readings without sorting them

Symptom: Filling the raw store and rewriting a thinned date spilled to disk once a task's rows outgrew its memory.
Evidence: Both writes sorted each task's whole rows by date: 185 MB in a task on 5 million readings, and 3,633 of the 3,758 MB spilled on 50 million (event log).
Fix: The raw store keeps a file open per date and writes rows as they come; only a task that meets more than 16 dates still sorts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 959 -> 1127 s, shuffle 1.27 -> 1.26 GB, spill 2.55 -> 0.00 GB, read 4.86 -> 4.76 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 4960 -> 4612 s, shuffle 9.39 -> 9.36 GB, spill 19.33 -> 0.00 GB, read 30.53 -> 29.85 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 1208 -> 772 MB; with hot keys, at 1 GB of input CPU 1152 -> 980 s, shuffle 1.20 -> 1.20 GB, spill 2.36 -> 0.00 GB, read 4.83 -> 4.71 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 1040 -> 537 MB.

@@ -24,11 +24,16 @@ from lotpulse import schemas
 from lotpulse.functions.times import utc_date
 from lotpulse.plans.lookups import is_small
 from lotpulse.plans.reuse import cached
+from lotpulse.session import temporary_settings
 from lotpulse.sources.paths import ScratchFolder, StorePath
 
 # Up to this many partitions, a file in each from every task is cheaper than one more shuffle.
 _FEW_PARTITIONS = 16
 
+# A task keeps a file open for each of those few, instead of first sorting all its rows by their
+# partition. If it meets more partitions than that, Spark sorts the rows that are left.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PARTITIONS + 1)}
+
 # A pending change holds its rows, a folder for each partition to empty, and one of two marks.
 _PENDING, _ROWS, _EMPTIED, _READY, _DONE = "_pending", "rows", "emptied", "ready", "done"
 
@@ -233,9 +238,14 @@ class ExpiringTable(PartitionedTable):
     """A table from which rows can be taken out again. Its partition value must never be null.
 
     It is meant for bulky rows that come roughly in the order of their partitions, so they are
-    written where they are, without a shuffle.
+    written where they are, without a shuffle or a sort.
     """
 
+    def create(self, initial: DataFrame | None = None) -> None:
+        """Make or mend the table like any other, writing `initial` rows as they come."""
+        with temporary_settings(self.spark, _UNSORTED_WRITE):
+            super().create(initial)
+
     def expire(self, condition: Column, in_partitions: Column) -> None:
         """Rewrite, without them, those of the partitions that hold rows matching `condition`."""
         self._finish_pending()
@@ -253,6 +263,10 @@ class ExpiringTable(PartitionedTable):
             emptied = [row[0] for row in touched if row["all"]]
             self.replace_partitions(thinned.where(~is_expired), emptied)
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        with temporary_settings(self.spark, _UNSORTED_WRITE):
+            super()._overwrite(rows)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows
 

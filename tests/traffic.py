@@ -1,7 +1,8 @@
-"""How much a piece of work shuffles, in a session whose only executor is the local one."""
+"""How much a piece of work shuffles, reads and holds, in a session with only the local executor."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
@@ -16,6 +17,32 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(size for file, size in _shuffle_files(spark).items() if file not in before)
 
 
+def peak_task_bytes(spark: SparkSession, work: Callable[[], object], folder: Path) -> int:
+    """Do the work, and give the most memory that any task takes to sort, group and join."""
+    return max(task["Peak Execution Memory"] for task in _task_metrics(spark, work, folder))
+
+
+def _task_metrics(spark: SparkSession, work: Callable[[], object], folder: Path) -> list[dict]:
+    """Do the work with an event log in `folder`, and give what it records of each task."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = jvm.org.apache.spark.SparkConf(False)
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def _shuffle_files(spark: SparkSession) -> dict[Path, int]:
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     sizes = {}
