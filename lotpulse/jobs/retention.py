@@ -14,7 +14,7 @@ from lotpulse.operators.readings import once_each
 from lotpulse.operators.wire import salvaged_readings
 from lotpulse.plans.lookups import broadcast_if_small
 from lotpulse.plans.reuse import checkpointed
-from lotpulse.sources.stores import ExpiringTable, KeyedTable, PartitionedTable
+from lotpulse.sources.stores import ArchiveTable, ExpiringTable, KeyedTable, PartitionedTable
 
 _SUMMARY_KEY = [*schemas.SERIES, "hour_start"]
 _SUMMARY_PARTS = (
@@ -26,7 +26,7 @@ _SUMMARY_PARTS = (
 def reading_archive(spark: SparkSession, path: str) -> KeyedTable:
     """Every reading once, in a folder for the UTC date on which it was measured."""
     event_date = utc_date("event_time")
-    return KeyedTable(spark, path, schemas.READINGS, ["reading_id"], "event_date", event_date)
+    return ArchiveTable(spark, path, schemas.READINGS, ["reading_id"], "event_date", event_date)
 
 
 def archive_readings(readings: DataFrame, archive: KeyedTable) -> None:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from lotpulse import schemas
 from lotpulse.functions.times import utc_date
 from lotpulse.plans.lookups import is_small
+from lotpulse.plans.repeats import without_copies
 from lotpulse.plans.reuse import cached
 from lotpulse.session import temporary_settings
 from lotpulse.sources.paths import ScratchFolder, StorePath
@@ -214,7 +215,7 @@ class KeyedTable(PartitionedTable):
         stored = self.read_partitions(touched).where(F.col(time).between(first, last))
         stored_keys = stored.select(*self.keys)
         if stored_keys.isEmpty():
-            self._append(rows.dropDuplicates(self.keys), len(touched))
+            self._append(self._one_per_key(rows), len(touched))
             return
         new_keys = rows.select(*self.keys).distinct().join(stored_keys, self.keys, "left_anti")
         with cached(new_keys):
@@ -222,9 +223,12 @@ class KeyedTable(PartitionedTable):
                 few = rows.join(F.broadcast(new_keys), self.keys, "left_semi")
                 missing = few.dropDuplicates(self.keys)
             else:
-                missing = rows.dropDuplicates(self.keys).join(new_keys, self.keys, "left_semi")
+                missing = self._one_per_key(rows).join(new_keys, self.keys, "left_semi")
             self._append(missing, len(touched))
 
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(self.keys)
+
     def _append(self, rows: DataFrame, partitions: int) -> None:
         rows = self._with_partition(rows)
         arranged = self._arranged(rows) if partitions > _FEW_PARTITIONS else rows
@@ -234,6 +238,22 @@ class KeyedTable(PartitionedTable):
         return super()._arranged(rows).sortWithinPartitions(self.partition, *self.keys)
 
 
+class ArchiveTable(KeyedTable):
+    """A table with a single key column, for bulky rows that come in large deliveries.
+
+    Copies are found by their keys, so only rows that may have one are sorted to compare them. In
+    a new delivery to few partitions, all others are written where they are.
+    """
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        (key,) = self.keys
+        return without_copies(rows, key)
+
+    def _append(self, rows: DataFrame, partitions: int) -> None:
+        with temporary_settings(rows.sparkSession, _UNSORTED_WRITE):
+            super()._append(rows, partitions)
+
+
 class ExpiringTable(PartitionedTable):
     """A table from which rows can be taken out again. Its partition value must never be null.
 

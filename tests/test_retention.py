@@ -1,4 +1,4 @@
-"""What tasks hold while readings are stored and expired. All readings are made up."""
+"""What tasks hold while readings are stored, archived and expired. All readings are made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +55,28 @@ def test_expiry_keeps_odd_and_repeated_rows_however_many_dates_a_task_meets(spar
     assert_rows(raw.read(), tuples(readings(spark, left)))
     hours = [(None, "", None, 3, 1, 2.0, 2.0, 2.0)] if dates else []
     assert_rows(retention.hourly_summary(summary), hours)
+
+
+def test_no_task_holds_the_delivery_that_it_archives(spark, bulky, tmp_path):
+    archive = retention.reading_archive(spark, f"{tmp_path}/archive")
+    delivery = bulky.union(bulky.where(F.col("reading_id") % 100 == 0))
+    peak = peak_task_bytes(spark, lambda: retention.archive_readings(delivery, archive), tmp_path)
+    assert peak < BULKY_ROWS * NOTE_BYTES / 4
+    assert_rows(archive.read().select("reading_id"), zip(range(BULKY_ROWS)))
+
+
+@pytest.mark.parametrize("lookup_rows", [0, 1000])
+def test_the_archive_takes_odd_and_repeated_rows_once(spark, out, monkeypatch, lookup_rows):
+    monkeypatch.setattr("lotpulse.plans.lookups.MAX_LOOKUP_ROWS", lookup_rows)
+    first = [
+        reading(None, reading_id=None),
+        reading(NAN, reading_id=1, event_time=None, sensor_type=None, location=None),
+        reading(2.0, DAY, reading_id=2, sensor_type="", metadata={"unit": None, "note": ""}),
+    ]
+    late = [reading(3.0, DAY, reading_id=3, event_time=at(), metadata={})]
+    # A row without an id is taken only from a delivery that overlaps no stored rows.
+    overlapping = first + late * 2 + [reading(4.0, reading_id=4)]
+    archive = retention.reading_archive(spark, out)
+    for delivery in ([], first * 2 + first[-1:] * 500, overlapping, []):
+        retention.archive_readings(readings(spark, delivery), archive)
+    assert_rows(archive.read(), tuples(readings(spark, first + late + overlapping[-1:])))
