archive_readings_by_date: hold fewer ids in each task

Symptom: Archiving a large delivery spilled to disk, also when all of it was already stored.
Evidence: Sorting whole rows took 319 MB in a task on 5 million readings; with copies found by id instead (previous commit), the two stages that hash all ids of a file split still spilled 282 and 207 MB on 50 million (event log).
Fix: Those two stages read splits of at most 32 MB, so a larger delivery makes more tasks, not larger ones; copies of a hot id are still merged before the shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1160 -> 937 s, shuffle 4.47 -> 0.80 GB, spill 2.14 -> 0.00 GB, read 3.13 -> 4.43 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 906 -> 126 MB; at 6 GB of input CPU 5197 -> 3950 s, shuffle 26.92 -> 5.17 GB, spill 22.02 -> 0.00 GB, read 19.65 -> 26.69 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1409 -> 336 MB; with hot keys, at 1 GB of input CPU 1351 -> 969 s, shuffle 4.44 -> 0.80 GB, spill 1.94 -> 0.00 GB, read 3.13 -> 4.43 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 906 -> 126 MB.

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from lotpulse.plans.lookups import MAX_LOOKUP_BYTES
 from lotpulse.plans.reuse import checkpointed
-from lotpulse.session import temporary_settings
+from lotpulse.session import small_tasks
 
 # A row of the bitmap is two longs, so it may be broadcast however many ids are repeated.
 BITMAP_WORDS = MAX_LOOKUP_BYTES // 16
 _BITS_PER_ID = 3
 
-# Spark sizes tasks by shuffled bytes, but an id takes about ten times as many while it is counted.
-_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
-
 
 def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
     """One row for each `row_id`, null included. `rows` must be the same whenever they are read.
@@ -32,7 +29,7 @@ def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
     mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
 
     repeated = rows.groupBy(row_id).count().where(F.col("count") > 1)
-    with temporary_settings(rows.sparkSession, _SMALL_TASKS):
+    with small_tasks(rows.sparkSession):
         bitmap = checkpointed(repeated.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
     marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
     may_repeat = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)

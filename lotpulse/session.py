@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, but a key takes many times as many in a hash table.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 * 1024 * 1024,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 * 1024 * 1024,
+}
+
 
 def build_session(
     app_name: str = "lotpulse", settings: Mapping[str, str] | None = None
@@ -53,6 +59,19 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each task less input inside the block, for work that holds every key that it reads.
+
+    A session whose tasks are smaller still keeps its own sizes.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {
+        name: str(min(most, in_bytes(spark.conf.get(name))))
+        for name, most in _SMALL_TASK_BYTES.items()
+    }
+    return temporary_settings(spark, sizes)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session deals out a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

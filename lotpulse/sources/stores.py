@@ -25,7 +25,7 @@ from lotpulse.functions.times import utc_date
 from lotpulse.plans.lookups import is_small
 from lotpulse.plans.repeats import without_copies
 from lotpulse.plans.reuse import cached
-from lotpulse.session import temporary_settings
+from lotpulse.session import small_tasks, temporary_settings
 from lotpulse.sources.paths import ScratchFolder, StorePath
 
 # Up to this many partitions, a file in each from every task is cheaper than one more shuffle.
@@ -219,7 +219,9 @@ class KeyedTable(PartitionedTable):
             return
         new_keys = rows.select(*self.keys).distinct().join(stored_keys, self.keys, "left_anti")
         with cached(new_keys):
-            if is_small(new_keys):
+            with small_tasks(rows.sparkSession):
+                few_are_new = is_small(new_keys)
+            if few_are_new:
                 few = rows.join(F.broadcast(new_keys), self.keys, "left_semi")
                 missing = few.dropDuplicates(self.keys)
             else:

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotpulse.jobs import retention
+from lotpulse.session import temporary_settings
 from tests.building import NAN, at, numbered, reading, readings
 from tests.comparing import assert_rows, tuples
-from tests.traffic import peak_task_bytes
+from tests.traffic import most_rows_shuffled_by_a_task, peak_task_bytes
 
 DAY = 24 * 60
 BULKY_ROWS, NOTE_BYTES = 4000, 10_000
@@ -65,6 +66,24 @@ def test_no_task_holds_the_delivery_that_it_archives(spark, bulky, tmp_path):
     assert_rows(archive.read().select("reading_id"), zip(range(BULKY_ROWS)))
 
 
+@pytest.mark.parametrize("is_repeat", [False, True])
+def test_no_task_holds_all_the_ids_of_a_large_file(spark, bulky, tmp_path, is_repeat):
+    small_row_groups = {"compression": "none", "parquet.block.size": 2**20}
+    bulky.write.options(**small_row_groups).parquet(f"{tmp_path}/delivery")
+    delivery = spark.read.parquet(f"{tmp_path}/delivery")
+    archive = retention.reading_archive(spark, f"{tmp_path}/archive")
+
+    def deliver():
+        retention.archive_readings(delivery, archive)
+
+    if is_repeat:
+        deliver()
+    task_per_file = {"spark.sql.files.openCostInBytes": "128m"}
+    with temporary_settings(spark, task_per_file):
+        assert most_rows_shuffled_by_a_task(spark, deliver, tmp_path) < BULKY_ROWS
+    assert_rows(archive.read().select("reading_id"), zip(range(BULKY_ROWS)))
+
+
 @pytest.mark.parametrize("lookup_rows", [0, 1000])
 def test_the_archive_takes_odd_and_repeated_rows_once(spark, out, monkeypatch, lookup_rows):
     monkeypatch.setattr("lotpulse.plans.lookups.MAX_LOOKUP_ROWS", lookup_rows)

@@ -22,6 +22,14 @@ def peak_task_bytes(spark: SparkSession, work: Callable[[], object], folder: Pat
     return max(task["Peak Execution Memory"] for task in _task_metrics(spark, work, folder))
 
 
+def most_rows_shuffled_by_a_task(
+    spark: SparkSession, work: Callable[[], object], folder: Path
+) -> int:
+    """Do the work, and give the most rows that any task hands to a shuffle."""
+    tasks = _task_metrics(spark, work, folder)
+    return max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _task_metrics(spark: SparkSession, work: Callable[[], object], folder: Path) -> list[dict]:
     """Do the work with an event log in `folder`, and give what it records of each task."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
