Decode salvaged readings once before archiving them

Symptom: The archive behind archive_readings_by_date now reads a new delivery up to four times, and the salvage job would decode its quarantine on each read.
Evidence: The job handed the archive an unevaluated plan of JSON parsing; this was seen in the code, not measured.
Fix: The job checkpoints the mended readings first and gets a test; the archive's id test now also covers stored ids too many to broadcast, and its figures are in the notes.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1160 -> 937 s, shuffle 4.47 -> 0.80 GB, spill 2.14 -> 0.00 GB, read 3.13 -> 4.43 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 906 -> 126 MB; at 6 GB of input CPU 5197 -> 3950 s, shuffle 26.92 -> 5.17 GB, spill 22.02 -> 0.00 GB, read 19.65 -> 26.69 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1409 -> 336 MB; with hot keys, at 1 GB of input CPU 1351 -> 969 s, shuffle 4.44 -> 0.80 GB, spill 1.94 -> 0.00 GB, read 3.13 -> 4.43 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 906 -> 126 MB.

@@ -37,7 +37,8 @@ def archive_readings(readings: DataFrame, archive: KeyedTable) -> None:
 
 def salvage_quarantine(quarantine: DataFrame, archive: KeyedTable) -> None:
     """Add to the archive, once each, the readings that can be mended from rejected messages."""
-    archive_readings(salvaged_readings(quarantine), archive)
+    # The archive reads a delivery several times, and decoding is the costly part of this one.
+    archive_readings(checkpointed(salvaged_readings(quarantine)), archive)
 
 
 def archive_contents(archive: KeyedTable) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotpulse.jobs import retention
+from lotpulse.operators.wire import rejected_messages
 from lotpulse.session import temporary_settings
-from tests.building import NAN, at, numbered, reading, readings
+from tests.building import NAN, at, messages, numbered, payload, reading, readings
 from tests.comparing import assert_rows, tuples
 from tests.traffic import most_rows_shuffled_by_a_task, peak_task_bytes
 
@@ -78,8 +79,9 @@ def test_no_task_holds_all_the_ids_of_a_large_file(spark, bulky, tmp_path, is_re
 
     if is_repeat:
         deliver()
-    task_per_file = {"spark.sql.files.openCostInBytes": "128m"}
-    with temporary_settings(spark, task_per_file):
+    # As on a large table, no file is split to fill idle cores, and no stored ids are broadcast.
+    large = {"spark.sql.files.openCostInBytes": "1g", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, large):
         assert most_rows_shuffled_by_a_task(spark, deliver, tmp_path) < BULKY_ROWS
     assert_rows(archive.read().select("reading_id"), zip(range(BULKY_ROWS)))
 
@@ -99,3 +101,13 @@ def test_the_archive_takes_odd_and_repeated_rows_once(spark, out, monkeypatch, l
     for delivery in ([], first * 2 + first[-1:] * 500, overlapping, []):
         retention.archive_readings(readings(spark, delivery), archive)
     assert_rows(archive.read(), tuples(readings(spark, first + late + overlapping[-1:])))
+
+
+def test_salvaged_readings_are_archived_once(spark, out):
+    # These faulty messages are made up for the test.
+    faulty = [payload("1.5"), payload(2, timestamp=None), payload("12 cm"), None]
+    quarantine = rejected_messages(messages(spark, faulty))
+    archive = retention.reading_archive(spark, out)
+    for rejects in (quarantine.limit(0), quarantine.union(quarantine), quarantine):
+        retention.salvage_quarantine(rejects, archive)
+    assert_rows(archive.read().select("value"), [(1.5,), (2.0,)])

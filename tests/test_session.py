@@ -6,7 +6,13 @@ from unittest.mock import Mock
 import pytest
 
 from lotpulse.plans.reuse import checkpointed
-from lotpulse.session import SHARED_FOLDER_SETTING, new_workspace, shared_folder, temporary_settings
+from lotpulse.session import (
+    SHARED_FOLDER_SETTING,
+    new_workspace,
+    shared_folder,
+    small_tasks,
+    temporary_settings,
+)
 
 
 def test_workspaces_and_checkpoints_lie_in_the_named_folder(spark):
@@ -34,5 +40,11 @@ def test_temporary_settings_are_undone_even_after_an_error(spark):
     assert [spark.conf.get(name, None) for name in changes] == ["8", None]
 
 
+def test_small_tasks_are_never_larger_than_those_of_the_session(spark):
+    split = "spark.sql.files.maxPartitionBytes"
+    with temporary_settings(spark, {split: "1k"}), small_tasks(spark):
+        assert spark.conf.get(split) == "1024"
+
+
 def test_given_settings_override_the_recommended_ones_in_every_session(spark):
     assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/New_York"
