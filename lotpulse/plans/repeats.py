@@ -21,7 +21,8 @@ def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
 
     The ids alone are counted, right away, and the repeated ones set bits in a bitmap. A row whose
     bits aren't all set has no copy and stays in its task. Only the others are shuffled and
-    compared, so a bit that is set by chance changes no result.
+    compared, so a bit that is set by chance changes no result. Fetching them takes a read of its
+    own, which Spark leaves out if no id is repeated.
     """
     word = F.pmod(F.xxhash64(row_id), F.lit(BITMAP_WORDS)).alias("_word")
     places = (F.pmod(F.hash(row_id, F.lit(seed)), F.lit(64)) for seed in range(_BITS_PER_ID))
@@ -31,7 +32,7 @@ def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
     repeated = rows.groupBy(row_id).count().where(F.col("count") > 1)
     with small_tasks(rows.sparkSession):
         bitmap = checkpointed(repeated.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
-    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    may_repeat = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    single = marked.where(~may_repeat).select(*rows.columns)
-    return single.union(marked.where(may_repeat).select(*rows.columns).dropDuplicates([row_id]))
+    is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    single = rows.join(F.broadcast(bitmap), is_marked, "left_anti")
+    may_repeat = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return single.union(may_repeat.dropDuplicates([row_id]))

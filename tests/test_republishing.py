@@ -9,9 +9,9 @@ import pytest
 
 from lotpulse.jobs.publishing import load_published, republish_readings
 from lotpulse.sources.topics import Topic
-from tests.building import numbered, reading, readings
+from tests.building import NAN, numbered, reading, readings
 from tests.comparing import assert_rows
-from tests.traffic import shuffled_bytes
+from tests.traffic import rows_read, shuffled_bytes
 
 
 def test_readings_without_a_copy_are_not_shuffled(spark, out):
@@ -23,6 +23,30 @@ def test_readings_without_a_copy_are_not_shuffled(spark, out):
     assert_rows(load_published(spark, topic).select("metadata.note"), zip(notes))
 
 
+def test_an_archive_without_copies_is_not_searched_for_them(spark, tmp_path):
+    rows = numbered(reading(1.0, minute) for minute in range(100))
+    readings(spark, rows).write.parquet(f"{tmp_path}/archive")
+    archive, topic = spark.read.parquet(f"{tmp_path}/archive"), Topic.folder(f"{tmp_path}/topic")
+    assert rows_read(spark, lambda: republish_readings(archive, topic), tmp_path) <= 2 * len(rows)
+    assert load_published(spark, topic).count() == len(rows)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_odd_readings_are_published_once_and_invalid_ones_never(spark, out, copies):
+    odd = {"sensor_id": None, "sensor_type": "", "location": None, "metadata": None}
+    rows = [
+        reading(1.0, reading_id=None),
+        reading(2.0, reading_id=2, **odd),
+        reading(NAN, reading_id=3),
+        reading(None, reading_id=4),
+        reading(5.0, reading_id=5, event_time=None),
+        reading(6.0, reading_id=6, sensor_type=None),
+    ]
+    republish_readings(readings(spark, rows * copies), Topic.folder(out))
+    published = load_published(spark, Topic.folder(out)).select("reading_id", "value")
+    assert_rows(published, [(None, 1.0), (2, 2.0)] if copies else [])
+
+
 @pytest.mark.parametrize("words", [1, 1000])
 def test_each_reading_is_published_once_however_full_the_bitmap(spark, out, monkeypatch, words):
     monkeypatch.setattr("lotpulse.plans.repeats.BITMAP_WORDS", words)

@@ -22,6 +22,11 @@ def peak_task_bytes(spark: SparkSession, work: Callable[[], object], folder: Pat
     return max(task["Peak Execution Memory"] for task in _task_metrics(spark, work, folder))
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object], folder: Path) -> int:
+    """Do the work, and give the rows that all its scans read."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, work, folder))
+
+
 def most_rows_shuffled_by_a_task(
     spark: SparkSession, work: Callable[[], object], folder: Path
 ) -> int:
